@@ -7,7 +7,7 @@ from volute.functions.clock import elapsed_seconds
 from volute.functions.sql import exprs, row_per_column
 from volute.operators.columns import MAX_NULL_PCT, missing_as_null
 from volute.operators.history import timed
-from volute.operators.series import Series, following, last_present, previous, running_max, running_sum
+from volute.operators.series import Series, following, last_present, position, running_max, running_sum
 from volute.schema import sensor_columns
 
 
@@ -38,30 +38,24 @@ def outages(readings: DataFrame, series: Series, min_readings: int = 10) -> Data
     A sensor's count of present values stands still during an outage, so it serves as the outage's number.
     """
     sensors = sensor_columns(readings)
-    presence = ", ".join(f"{sensor} IS NOT NULL" for sensor in sensors)
     measures = {
         **{f"{sensor}_seen": running_sum(f"int({sensor} IS NOT NULL)") for sensor in sensors},
         **{f"{sensor}_last": last_present(sensor) for sensor in sensors},
-        "present_before": previous(f"array({presence})"),
+        "seq_no": position(),
         "next_id": following("reading_id"),
     }
 
     def cell(sensor: str) -> dict[str, str]:
-        return {
-            "missing": f"{sensor} IS NULL",
-            "outage_no": f"{sensor}_seen",
-            "carried_value": f"{sensor}_last",
-            "begins": f"coalesce(get(present_before, {sensors.index(sensor)}), true)",
-        }
+        return {"missing": f"{sensor} IS NULL", "outage_no": f"{sensor}_seen", "carried_value": f"{sensor}_last"}
 
     return (
         series.scan(missing_as_null(timed(readings), sensors), measures, distinct=True)
-        .selectExpr("pump_id", "ts", "reading_id", "next_id", row_per_column("sensor", sensors, cell))
+        .selectExpr("pump_id", "ts", "reading_id", "seq_no", "next_id", row_per_column("sensor", sensors, cell))
         .where("missing")
         .groupBy("pump_id", "sensor", "outage_no")
         .agg(
             *exprs(
-                "max(if(begins, reading_id, NULL)) AS first_reading_id",
+                "min_by(reading_id, seq_no) AS first_reading_id",
                 "min(ts) AS start_ts",
                 "max(ts) AS end_ts",
                 "count(*) AS n_readings",
