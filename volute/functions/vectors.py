@@ -1,5 +1,7 @@
 """Moving ``array<double>`` columns between Arrow and NumPy inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -10,6 +12,14 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def rows_by_key(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Each different value of an integer column, with the numbers of the rows that hold it."""
+    keys = column.to_numpy()
+    order = keys.argsort(kind="stable")
+    values, starts = np.unique(keys[order], return_index=True)
+    return zip(values.tolist(), np.split(order, starts[1:]))
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances between the rows of two matrices, exact to about 1e-15 of their squared lengths."""
     squares = (-2 * left) @ right.T

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.sql import exprs
 from volute.functions.values import logistic
+from volute.operators.lookups import attach
 from volute.operators.scaling import FIT
 from volute.schema import COMPONENTS
 
@@ -42,21 +43,22 @@ class TreeParams(NamedTuple):
     scale_pos_weight: int = 100
 
 
-def count_cells(projected: DataFrame) -> DataFrame:
-    """Count rows with ``fit_id``, components, ``variances``, ``label`` and ``held_out`` into each fit's grid.
+def count_cells(projected: DataFrame, spreads: DataFrame) -> DataFrame:
+    """Count rows with ``fit_id``, components, ``label`` and ``held_out`` into each fit's grid.
 
-    The grid is laid out in units of each component's spread, so no pass is spent on finding bin edges.
+    The grid is laid out in units of the fit's component ``spreads``, so no pass is spent on finding bin edges.
     """
-    units = {f"{name}_unit": f"{CORE_WIDTH} * sqrt(get(variances, {n}))" for n, name in enumerate(COMPONENTS)}
-    bins = {
-        f"{name}_bin": f"coalesce(int({BINS} * (atan(try_divide({name}, {name}_unit)) / pi() + 0.5D)), 0)"
-        for name in COMPONENTS
-    }
+    units = {f"{name}_unit": f"{CORE_WIDTH} * get(spreads, {n})" for n, name in enumerate(COMPONENTS)}
+    bins = (
+        f"least(coalesce(int({BINS} * (atan(try_divide({name}, {unit})) / pi() + 0.5D)), 0), {BINS - 1}) AS {name}_bin"
+        for name, unit in zip(COMPONENTS, units.values())
+    )
     return (
-        projected.selectExpr("*", *(f"{unit} AS {name}" for name, unit in units.items()))
-        .groupBy(*FIT, *units, *exprs(*(f"least({value}, {BINS - 1}) AS {name}" for name, value in bins.items())))
+        attach(projected, spreads, FIT)
+        .groupBy(*FIT, *exprs(*bins))
         .agg(
             *exprs(
+                *(f"max({unit}) AS {name}" for name, unit in units.items()),
                 "count_if(NOT held_out AND label = 1) AS n_failures",
                 "count_if(NOT held_out AND label = 0) AS n_others",
                 "count_if(held_out AND label = 1) AS held_failures",

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.functions.sql import exprs, quoted
-from volute.operators.lookups import attach, local_table, settle
-from volute.operators.scaling import Scaler
+from volute.operators.lookups import attach, local_table
+from volute.operators.scaling import MAIN_FIT, Scaler
 from volute.schema import SEED, sensor_columns
 
 N_CLUSTERS = 5
@@ -55,7 +55,7 @@ def fill_from_clusters(readings: DataFrame, n_clusters: int = N_CLUSTERS, seed:
     scaler = Scaler.fit(readings, sensors)
     kept = readings.withColumn("_raw", F.struct(*sensors))
     clustered = assign_clusters(scaler.transform(kept), n_clusters, seed).selectExpr("* EXCEPT (_raw, vector)", "_raw.*")
-    overall = {row.feature: row.train_mean for row in scaler.table().collect()}
+    overall = dict(zip(sensors, scaler.statistics[MAIN_FIT][0]))
     clusters = clustered.groupBy("cluster").agg(*exprs(*(f"avg({quoted(s)}) AS {quoted(s)}" for s in sensors))).collect()
     fills = local_table(
         readings.sparkSession,

@@ -1,133 +1,127 @@
 """Principal components of standardised vectors, per ``fit_id``."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volute.functions.sql import computed_once, row_per_column
-from volute.functions.vectors import to_matrix
-from volute.operators.lookups import attach, settle
-from volute.operators.scaling import FIT, Scaler
+from volute.functions.vectors import rows_by_key, to_matrix
+from volute.operators.lookups import local_table
+from volute.operators.scaling import FIT, Scaler, aggregate_vectors
 from volute.schema import COMPONENTS
 
 # Variances and loadings smaller than this are floating-point noise.
 NOISE = 1e-9
 
 
+class Axes(NamedTuple):
+    """One fit's centre, its sample variances along all principal axes, and a column of loadings per leading axis."""
+
+    n_rows: int
+    center: np.ndarray
+    variances: np.ndarray
+    loadings: np.ndarray
+
+
 def _moment_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition's sums of products per fit. A leading 1 on each vector makes them include the count and sums."""
     sums: dict[int, np.ndarray] = defaultdict(float)
     for batch in batches:
-        fit_ids = batch["fit_id"].to_numpy()
         vectors = np.insert(to_matrix(batch["vector"]), 0, 1.0, axis=1)
-        for fit_id in np.unique(fit_ids):
-            own = vectors[fit_ids == fit_id]
+        for fit_id, rows in rows_by_key(batch["fit_id"]):
+            own = vectors[rows]
             sums[fit_id] += own.T @ own
     if sums:
-        yield pa.record_batch({"fit_id": list(sums), "sums": [matrix.ravel() for matrix in sums.values()]})
+        yield pa.record_batch({"fit_id": list(sums), "vector": [matrix.ravel() for matrix in sums.values()]})
 
 
-def _principal_axes(sums: np.ndarray, features: Sequence[str], n_axes: int) -> dict:
+def _principal_axes(sums: np.ndarray, features: Sequence[str], n_axes: int) -> Axes:
     n = sums[0, 0]
     center = sums[0, 1:] / n
     variances, columns = np.linalg.eigh((sums[1:, 1:] - n * np.outer(center, center)) / max(n - 1, 1))
-    result = {"n_fitted": int(n), "center": center, "variances": np.where(variances < NOISE, 0.0, variances)[::-1]}
-    for rank in range(1, n_axes + 1):
-        axis = columns[:, -rank] if rank <= len(features) else np.zeros(len(features))
+    loadings = np.zeros((len(features), n_axes))
+    for rank, axis in enumerate(columns.T[::-1][:n_axes]):
         leading = min(np.flatnonzero(abs(axis) >= abs(axis).max() - NOISE), key=features.__getitem__)
-        axis = -axis if axis[leading] < 0 else axis
-        result |= {f"axis_{rank}": axis, f"origin_{rank}": center @ axis}
-    return result
+        loadings[:, rank] = axis * np.sign(axis[leading])
+    return Axes(int(n), center, np.where(variances < NOISE, 0.0, variances)[::-1], loadings)
 
 
 @dataclass(frozen=True)
 class Components:
-    """Each fit's centre, its variances along all principal axes, and the ``n_axes`` leading axes.
+    """Each fit's ``n_axes`` leading principal axes.
 
-    An axis is signed so that its largest loading is positive, with ties going to the first feature by name.
+    An axis is signed so that its largest loading is positive, with ties going to the first feature by name. Axes
+    beyond the number of features are all zeros.
     """
 
     features: Sequence[str]
     n_axes: int
-    axes: DataFrame
+    fits: Mapping[int, Axes]
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], n_axes: int = len(COMPONENTS)) -> "Components":
         """Find the axes in one pass, which shuffles one small matrix per partition and fit."""
         side = len(features) + 1
-
-        def solve(cells: pa.Table) -> pa.Table:
-            sums = cells.sort_by("place")["total"].to_numpy().reshape(side, side)
-            solution = {"fit_id": cells["fit_id"][0].as_py(), **_principal_axes(sums, features, n_axes)}
-            return pa.Table.from_pylist([solution])
-
-        per_axis = ", ".join(f"axis_{rank} array<double>, origin_{rank} double" for rank in range(1, n_axes + 1))
-        axes = (
-            rows.select(*FIT, "vector")
-            .mapInArrow(_moment_sums, "fit_id long, sums array<double>")
-            .selectExpr(*FIT, "posexplode(sums) AS (place, part)")
-            .groupBy(*FIT, "place")
-            .agg(F.expr("sum(part) AS total"))
-            .groupBy(*FIT)
-            .applyInArrow(solve, f"fit_id long, n_fitted long, center array<double>, variances array<double>, {per_axis}")
-        )
-        return cls(tuple(features), n_axes, settle(axes))
+        partial_sums = rows.select(*FIT, "vector").mapInArrow(_moment_sums, "fit_id long, vector array<double>")
+        sums = aggregate_vectors(partial_sums, side * side, "sum(value)")
+        axes = {fit_id: _principal_axes(row.reshape(side, side), features, n_axes) for fit_id, row in sums.items()}
+        return cls(tuple(features), n_axes, axes)
 
     def project(self, rows: DataFrame) -> DataFrame:
-        """Replace ``vector`` by its centred coordinates ``pc1``, ``pc2``, ... and add the fit's ``variances``."""
-
-        def coordinate(rank: int) -> str:
-            products = (f"get(vector, {n}) * get(axis_{rank}, {n})" for n in range(len(self.features)))
-            return f"{' + '.join(products)} - origin_{rank}"
-
-        return attach(rows, self.axes, FIT).selectExpr(
-            *(name for name in rows.columns if name != "vector"),
-            "variances",
-            computed_once({f"pc{rank}": coordinate(rank) for rank in range(1, self.n_axes + 1)}),
-        )
-
-    def variances(self) -> DataFrame:
+        """Replace ``vector`` by its centred coordinates ``pc1``, ``pc2``, ..."""
+        fits = rows.sparkSession.sparkContext.broadcast({n: (a.center, a.loadings) for n, a in self.fits.items()})
+        names = [f"pc{rank}" for rank in range(1, self.n_axes + 1)]
+
+        @F.arrow_udf(", ".join(f"{name} double" for name in names))
+        def coordinates(fit_ids: pa.Array, vectors: pa.Array) -> pa.Array:
+            matrix, result = to_matrix(vectors), np.empty((len(vectors), len(names)))
+            for fit_id, own in rows_by_key(fit_ids):
+                center, loadings = fits.value[fit_id]
+                # Unlike a matrix product, this gives equal vectors equal results wherever they lie in a batch.
+                result[own] = np.einsum("rf,af->ra", matrix[own] - center, loadings.T.copy())
+            return pa.StructArray.from_arrays(list(result.T), names)
+
+        projected = rows.withColumn("_point", coordinates("fit_id", "vector"))
+        return projected.selectExpr("* EXCEPT (vector, _point)", "_point.*")
+
+    def spreads(self, spark: SparkSession) -> DataFrame:
+        """A row per fit with the standard deviations of its components as the array ``spreads``."""
+        padded = ((fit_id, np.pad(axes.variances, (0, self.n_axes))) for fit_id, axes in self.fits.items())
+        records = ((fit_id, np.sqrt(variances[: self.n_axes])) for fit_id, variances in padded)
+        return local_table(spark, records, "fit_id long, spreads array<double>")
+
+    def variances(self, spark: SparkSession) -> DataFrame:
         """A row per fit and component with its sample ``variance``, its share of the whole and the running share."""
-
-        def share(variances: str) -> str:
-            return f"try_divide(aggregate({variances}, 0D, (a, b) -> a + b), aggregate(variances, 0D, (a, b) -> a + b))"
-
-        return (
-            self.axes.where("n_fitted > 1")
-            .selectExpr(*FIT, "variances", "posexplode(variances) AS (place, variance)")
-            .selectExpr(
-                *FIT,
-                "place + 1 AS component",
-                "variance",
-                f"{share('array(variance)')} AS ratio",
-                f"{share('slice(variances, 1, place + 1)')} AS cumulative_ratio",
-            )
-        )
-
-    def table(self) -> DataFrame:
-        """A row per fit and feature with its ``center`` and its ``loading_1``, ``loading_2``, ..."""
-
-        def entries(feature: str) -> dict[str, str]:
-            place = self.features.index(feature)
-            loadings = {f"loading_{rank}": f"axis_{rank}[{place}]" for rank in range(1, self.n_axes + 1)}
-            return {"center": f"center[{place}]", **loadings}
-
-        return self.axes.selectExpr(*FIT, row_per_column("feature", self.features, entries))
-
-    def with_scaling(self, scaler: Scaler) -> DataFrame:
-        """``table`` beside the scaling that came before, which is all it takes to project later data."""
-        return scaler.table().join(self.table(), [*FIT, "feature"])
-
-    def loadings(self) -> DataFrame:
+        records = []
+        for fit_id, axes in self.fits.items():
+            running = axes.variances.cumsum()
+            for place, variance in enumerate(axes.variances if axes.n_rows > 1 else ()):
+                shares = (variance / running[-1], running[place] / running[-1]) if running[-1] else (None, None)
+                records.append((fit_id, place + 1, variance, *shares))
+        schema = "fit_id long, component int, variance double, ratio double, cumulative_ratio double"
+        return local_table(spark, records, schema)
+
+    def loadings(self, spark: SparkSession) -> DataFrame:
         """A row per fit, component and feature with the feature's ``loading``."""
-        loadings = ", ".join(f"loading_{rank}" for rank in range(1, min(self.n_axes, len(self.features)) + 1))
-        return (
-            self.table()
-            .selectExpr(*FIT, "feature", f"posexplode(array({loadings})) AS (place, loading)")
-            .selectExpr(*FIT, "place + 1 AS component", "feature", f"if(abs(loading) < {NOISE}, 0D, loading) AS loading")
+        records = (
+            (fit_id, rank, feature, 0.0 if abs(loading) < NOISE else loading)
+            for fit_id, axes in self.fits.items()
+            for rank, axis in enumerate(axes.loadings.T[: len(self.features)], start=1)
+            for feature, loading in zip(self.features, axis)
+        )
+        return local_table(spark, records, "fit_id long, component int, feature string, loading double")
+
+    def with_scaling(self, spark: SparkSession, scaler: Scaler) -> DataFrame:
+        """A row per fit and feature with its scaling, centre and loadings: all it takes to project later data."""
+        records = (
+            (fit_id, feature, *scaler.statistics[fit_id][:, place], axes.center[place], *axes.loadings[place])
+            for fit_id, axes in self.fits.items()
+            for place, feature in enumerate(self.features)
         )
+        numbers = ["train_mean", "train_std", "center", *(f"loading_{rank + 1}" for rank in range(self.n_axes))]
+        return local_table(spark, records, "fit_id long, feature string, " + ", ".join(f"{n} double" for n in numbers))

@@ -9,6 +9,7 @@ from volute.functions.values import failure_label, has_status
 from volute.operators.columns import drop_sparse_columns, missing_as_null
 from volute.operators.series import Measure, Series, last_present, next_present, position, running_min, running_sum
 from volute.schema import BROKEN, sensor_columns
+from volute.session import side_by_side
 
 READING_ID = ("reading_id",)
 
@@ -61,8 +62,12 @@ def backward_fill(readings: DataFrame, series: Series) -> DataFrame:
 
 def clean_history(readings: DataFrame, series: Series | None = None, **measures: Measure) -> DataFrame:
     """Drop the sensors that most readings miss, fill the others per pump, and add operating hours and the label."""
-    dense = drop_sparse_columns(timed(readings), sensor_columns(readings), READING_ID)
-    return forward_fill(labelled(dense), series or pump_series(readings), **measures)
+    dense, series = side_by_side(
+        readings.sparkSession,
+        lambda: drop_sparse_columns(timed(readings), sensor_columns(readings), READING_ID),
+        lambda: series or pump_series(readings),
+    )
+    return forward_fill(labelled(dense), series, **measures)
 
 
 def number_by_time(readings: DataFrame) -> DataFrame:

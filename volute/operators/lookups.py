@@ -22,6 +22,14 @@ def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.table([pa.array(column) for column in columns], names=fields.names), fields)
 
 
+def fetch(rows: DataFrame, limit: int, what: str) -> pa.Table:
+    """Bring rows into memory, or raise ``ValueError`` if there are more than the limit."""
+    head = rows.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
+        raise ValueError(f"{what} take over {limit} rows, too many to hold in memory")
+    return head
+
+
 def settle(facts: DataFrame) -> DataFrame:
     """Compute a table for repeated use: in memory if it proves to have at most ``LOCAL_ROWS`` rows, else stored."""
     head = facts.limit(LOCAL_ROWS + 1).toArrow()
@@ -36,9 +44,12 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     A single row of facts becomes constants, and more are broadcast if their count allows it. Beyond that both sides
     are shuffled, with each large key salted over as many tasks as its size calls for.
     """
-    if not on or (how == "inner" and facts.isLocal() and len(facts.take(2)) == 1):
+    if not on:
+        return _with_constants(rows, facts, on)
+    n_facts = len(facts.select().collect()) if facts.isLocal() else facts.count()
+    if n_facts == 1 and how == "inner":
         return _with_constants(rows, facts, on)
-    if facts.isLocal() or facts.count() <= BROADCAST_ROWS:
+    if n_facts <= BROADCAST_ROWS:
         return rows.join(F.broadcast(facts), list(on), how)
     return _salted_join(rows, facts, list(on), how)
 

@@ -7,19 +7,20 @@ hands back no more than ``k`` candidates per point.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from volute.functions.draws import draw, unit_interval
 from volute.functions.sql import exprs
-from volute.functions.vectors import squared_distances, to_matrix
-from volute.operators.lookups import attach, settle
-from volute.operators.scaling import FIT
+from volute.functions.vectors import rows_by_key, squared_distances, to_matrix
+from volute.operators.lookups import attach, fetch, settle
+from volute.operators.scaling import FIT, MAX_FITS
 from volute.schema import SEED
 from volute.sources.folders import materialize
 
@@ -34,39 +35,51 @@ APPROXIMATE_REACH = 0.4
 
 _DISTANCES_AT_ONCE = 1 << 19
 _FLOAT_SLACK = 1e-9
-_FOUND = """fit_id long, reading_id long, vector array<double>, cell int,
-            neighbour_no int, neighbour_id long, neighbour_vector array<double>, distance double"""
-
-
-def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, cell_points: int = CELL_POINTS) -> DataFrame:
+_FOUND = pa.schema(
+    {
+        "fit_id": pa.int64(),
+        "reading_id": pa.int64(),
+        "vector": pa.list_(pa.float64()),
+        "neighbour_no": pa.int32(),
+        "neighbour_id": pa.int64(),
+        "neighbour_vector": pa.list_(pa.float64()),
+        "distance": pa.float64(),
+    }
+)
+
+
+def nearest_neighbours(
+    points: DataFrame, k: int, reach: float = 1.0, sizes: Mapping[int, int] | None = None
+) -> DataFrame:
     """Each point's ``k`` nearest others in its fit by Euclidean distance, with ties going to the lower id.
 
-    ``points`` has ``fit_id``, ``reading_id`` and ``vector``. The result adds ``neighbour_no``, ``neighbour_id``,
-    ``neighbour_vector`` and ``distance``. It is exact unless ``reach`` is below 1, which visits fewer cells and
-    may return a neighbour up to ``1 / reach`` times as far as the true one.
+    ``points`` has ``fit_id``, ``reading_id`` and ``vector``; ``sizes`` may give their number per fit. The result adds
+    ``neighbour_no``, ``neighbour_id``, ``neighbour_vector`` and ``distance``. It is exact unless ``reach`` is below
+    1, which visits fewer cells and may return a neighbour up to ``1 / reach`` times as far as the true one.
     """
-    points = materialize(points.select(*FIT, "reading_id", "vector"))
-    sizes = points.groupBy(*FIT).agg(F.expr("count(*) AS n_points"))
-    n_points, largest = sizes.agg(*exprs("coalesce(sum(n_points), 0)", "coalesce(max(n_points), 0)")).first()
-    if largest <= cell_points:
-        whole = points.selectExpr("*", "0 AS cell", "true AS is_member", "double('inf') AS radius")
-        return _search_blocks(whole, FIT, k).drop("cell")
-
-    pivots = _choose_pivots(points, sizes, max(cell_points, math.ceil(n_points / MAX_CELLS)))
+    points = points.select(*FIT, "reading_id", "vector")
+    if sizes is None:
+        sizes = dict(zip(*fetch(points.groupBy(*FIT).count(), MAX_FITS, "The fits' sizes").to_pydict().values()))
+    if max(sizes.values(), default=0) <= CELL_POINTS:
+        one_cell = points.selectExpr("*", "true AS is_member", "double('inf') AS radius")
+        return _search_blocks(one_cell, FIT, k)
+
+    points = materialize(points)
+    pivots = _choose_pivots(points, sizes)
     homed = materialize(_with_home_cell(points, pivots))
     # Of points at the very same place, only the lowest k + 1 can be anyone's neighbours.
     twin_no = F.expr("row_number() OVER (PARTITION BY fit_id, vector ORDER BY reading_id)")
     members = materialize(homed.withColumn("twin_no", twin_no).where(f"twin_no <= {k + 1}").drop("twin_no"))
-    block_points = CELLS_PER_BLOCK * cell_points
 
-    at_home = materialize(_search_cells(homed.selectExpr("*", "double('inf') AS radius"), members, k, block_points))
+    at_home = materialize(_search_cells(homed.selectExpr("*", "double('inf') AS radius"), members, k))
     radii = at_home.where(f"neighbour_no = {k}").selectExpr(*FIT, "reading_id", "distance AS radius")
     bounded = homed.join(radii, [*FIT, "reading_id"], "left").fillna(math.inf, ["radius"])
     visits = materialize(_with_cells_in_reach(bounded, pivots, reach))
-    abroad = _search_cells(visits.withColumn("cell", F.explode("cells")).drop("cells"), members, k, block_points)
+    abroad = _search_cells(visits.withColumn("cell", F.explode("cells")).drop("cells"), members, k)
 
     rank = F.expr("row_number() OVER (PARTITION BY fit_id, reading_id ORDER BY distance, neighbour_id)")
-    return at_home.unionByName(abroad).withColumn("neighbour_no", rank).where(f"neighbour_no <= {k}").drop("cell")
+    ranked = at_home.unionByName(abroad).withColumn("neighbour_no", rank)
+    return materialize(ranked.where(f"neighbour_no <= {k}"))
 
 
 def _chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -79,8 +92,9 @@ def _nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(vectors[chunk], pivots).argmin(axis=1) for chunk in chunks])
 
 
-def _choose_pivots(points: DataFrame, sizes: DataFrame, cell_points: int) -> Broadcast:
+def _choose_pivots(points: DataFrame, sizes: Mapping[int, int]) -> Broadcast:
     """A matrix of pivots for each fit that fills more than one cell. ``MAX_CELLS`` bounds their number."""
+    cell_points = max(CELL_POINTS, math.ceil(sum(sizes.values()) / MAX_CELLS))
 
     def spread_out(sample: pa.Table) -> pa.Table:
         vectors = to_matrix(sample.sort_by("drawn")["vector"])
@@ -91,7 +105,7 @@ def _choose_pivots(points: DataFrame, sizes: DataFrame, cell_points: int) -> Bro
         return pa.table({"fit_id": sample["fit_id"][:1], "pivots": [pivots.tolist()]})
 
     chosen = (
-        attach(points, settle(sizes.where(f"n_points > {cell_points}")), FIT)
+        points.where(F.col("fit_id").isin([fit_id for fit_id, size in sizes.items() if size > cell_points]))
         .withColumn("drawn", F.expr(unit_interval(draw("pivot", SEED, "reading_id"))))
         .where(F.col("drawn") < SAMPLES_PER_CELL / cell_points)
         .groupBy(*FIT)
@@ -101,8 +115,7 @@ def _choose_pivots(points: DataFrame, sizes: DataFrame, cell_points: int) -> Bro
 
 
 def _fits_with_pivots(batch: pa.RecordBatch, pivots: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    fit_ids = batch["fit_id"].to_numpy()
-    return ((np.flatnonzero(fit_ids == fit), pivots[fit]) for fit in np.unique(fit_ids) if fit in pivots)
+    return ((rows, pivots[fit_id]) for fit_id, rows in rows_by_key(batch["fit_id"]) if fit_id in pivots)
 
 
 def _with_home_cell(points: DataFrame, pivots: Broadcast) -> DataFrame:
@@ -138,9 +151,9 @@ def _with_cells_in_reach(points: DataFrame, pivots: Broadcast, reach: float) ->
     return points.mapInArrow(route, points.selectExpr("*", "cast(NULL AS array<int>) AS cells").schema)
 
 
-def _search_cells(visitors: DataFrame, members: DataFrame, k: int, block_points: int) -> DataFrame:
+def _search_cells(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Search each cell for its visitors. A crowded cell is dealt into several blocks, on either side."""
-    cell = [*FIT, "cell"]
+    cell, block_points = [*FIT, "cell"], CELLS_PER_BLOCK * CELL_POINTS
     both = visitors.selectExpr("*", "false AS is_member").unionByName(
         members.selectExpr("*", "true AS is_member"), allowMissingColumns=True
     )
@@ -170,7 +183,7 @@ def _search_cells(visitors: DataFrame, members: DataFrame, k: int, block_points:
     return _search_blocks(dealt.repartition(min(n_blocks, 4 * MAX_CELLS), *block), block, k)
 
 
-def _search_blocks(points: DataFrame, block: list[str], k: int) -> DataFrame:
+def _search_blocks(points: DataFrame, block: Sequence[str], k: int) -> DataFrame:
     """In each block, find the ``k`` nearest members of every point that has a ``radius``, within that radius."""
 
     def search(table: pa.Table) -> pa.Table:
@@ -179,17 +192,11 @@ def _search_blocks(points: DataFrame, block: list[str], k: int) -> DataFrame:
         order = np.lexsort((members["reading_id"].to_numpy()[member], distance, visitor))
         rank = np.arange(len(order)) - np.searchsorted(visitor[order], visitor[order]) + 1
         kept = order[rank <= k]
-        found = members.take(member[kept])
-        return (
-            visitors.select(["fit_id", "reading_id", "vector", "cell"])
-            .take(visitor[kept])
-            .append_column("neighbour_no", pa.array(rank[rank <= k], pa.int32()))
-            .append_column("neighbour_id", found["reading_id"])
-            .append_column("neighbour_vector", found["vector"])
-            .append_column("distance", pa.array(distance[kept]))
-        )
+        bases = visitors.select(["fit_id", "reading_id", "vector"]).take(visitor[kept])
+        neighbours = members.select(["reading_id", "vector"]).take(member[kept])
+        return pa.table([*bases.columns, rank[rank <= k], *neighbours.columns, distance[kept]], schema=_FOUND)
 
-    return points.groupBy(*block).applyInArrow(search, _FOUND)
+    return points.groupBy(*block).applyInArrow(search, from_arrow_schema(_FOUND))
 
 
 def _closest(visitors: pa.Table, members: pa.Table, k: int) -> tuple[np.ndarray, ...]:

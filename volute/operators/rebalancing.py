@@ -4,20 +4,22 @@ Rows have ``fit_id``, a ``reading_id`` that is unique within a fit, ``label`` an
 """
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.functions.draws import draw, unit_interval
 from volute.functions.sql import exprs
-from volute.operators.lookups import attach, settle
+from volute.operators.lookups import attach, fetch, local_table
 from volute.operators.neighbours import nearest_neighbours
-from volute.operators.sampling import floor_share, mark_sample
-from volute.operators.scaling import FIT
+from volute.operators.sampling import as_fraction, mark_sample
+from volute.operators.scaling import FIT, MAX_FITS
 from volute.operators.series import Series, position
 from volute.schema import SEED
+from volute.session import side_by_side
 from volute.sources.folders import materialize
 
 SYNTHETIC_ROWS_PER_BLOCK = 50_000
@@ -28,9 +30,17 @@ class TooFewFailures(ValueError):
     """A fit has too few failures to place synthetic ones between them."""
 
 
-def class_counts(rows: DataFrame) -> DataFrame:
-    """Each fit's ``n_failures`` and ``n_others``."""
-    return rows.groupBy(*FIT).agg(*exprs("sum(label) AS n_failures", "sum(1 - label) AS n_others"))
+class ClassCounts(NamedTuple):
+    """How many failures and other readings a fit has."""
+
+    n_failures: int
+    n_others: int
+
+
+def class_counts(rows: DataFrame) -> dict[int, ClassCounts]:
+    """Each fit's class counts."""
+    counts = rows.groupBy(*FIT).agg(*exprs("sum(label) AS n_failures", "sum(1 - label) AS n_others"))
+    return {row.pop("fit_id"): ClassCounts(**row) for row in fetch(counts, MAX_FITS, "The fits' counts").to_pylist()}
 
 
 @dataclass(frozen=True)
@@ -46,51 +56,63 @@ class Rebalancer:
     reach: float = 1.0
     seed: int = SEED
 
-    def failures_after(self, n_failures: str = "n_failures", n_others: str = "n_others") -> str:
-        """SQL for the number of failures after oversampling."""
-        target = f"greatest({n_failures}, {floor_share(n_others, self.oversampled_ratio)})"
-        return f"if({n_failures} > {self.n_neighbours}, {target}, {n_failures})"
+    def oversampled(self, counts: ClassCounts) -> ClassCounts:
+        """The counts after oversampling, which needs more failures than neighbours."""
+        if counts.n_failures <= self.n_neighbours:
+            return counts
+        target = math.floor(counts.n_others * as_fraction(self.oversampled_ratio))
+        return ClassCounts(max(counts.n_failures, target), counts.n_others)
 
-    def others_after(self, n_failures: str = "n_failures", n_others: str = "n_others") -> str:
-        """SQL for the number of other readings that undersampling keeps beside this many failures."""
-        return f"least({n_others}, {floor_share(n_failures, 1 / Fraction(self.undersampled_ratio))})"
+    def undersampled(self, counts: ClassCounts) -> ClassCounts:
+        """The counts after undersampling."""
+        target = math.floor(counts.n_failures / as_fraction(self.undersampled_ratio))
+        return ClassCounts(counts.n_failures, min(counts.n_others, target))
 
     def mark_kept(self, rows: DataFrame) -> DataFrame:
         """Undersample alone: add ``kept``, true for every failure and for an exact random share of the others."""
-        return self._mark_kept(rows, class_counts(rows), "n_failures")
+        return self._mark_kept(rows, class_counts(rows))
 
     def synthesize(self, rows: DataFrame) -> DataFrame:
         """Oversample alone, by SMOTE (Chawla et al., JAIR 2002): the synthetic failures, numbered from 1 per fit.
 
         Each lies a uniform ``fraction`` of the way from a random failure to one of that failure's neighbours.
         """
-        return self._synthesize(rows, settle(class_counts(rows)))
+        return self._synthesize(rows, class_counts(rows))
 
     def rebalance(self, rows: DataFrame) -> DataFrame:
         """The real failures, the synthetic ones (``is_synthetic``) and the other readings that are kept."""
-        counts = settle(class_counts(rows))
-        synthetic = self._synthesize(rows, counts).selectExpr("*", "1 AS label", "true AS is_synthetic")
-        real = self._mark_kept(rows, counts, self.failures_after()).where("kept").drop("kept")
-        return real.selectExpr("*", "false AS is_synthetic").unionByName(synthetic, allowMissingColumns=True)
-
-    def _mark_kept(self, rows: DataFrame, counts: DataFrame, n_failures: str) -> DataFrame:
-        quotas = counts.selectExpr(*FIT, "n_others AS n", f"{self.others_after(n_failures)} AS quota")
+        counts = class_counts(rows)
+        synthetic, marked = side_by_side(
+            rows.sparkSession,
+            lambda: self._synthesize(rows, counts),
+            lambda: self._mark_kept(rows, {fit_id: self.oversampled(own) for fit_id, own in counts.items()}),
+        )
+        real = marked.where("kept").selectExpr("* EXCEPT (kept)", "false AS is_synthetic")
+        return real.unionByName(synthetic.selectExpr("*", "1 AS label", "true AS is_synthetic"), allowMissingColumns=True)
+
+    def _mark_kept(self, rows: DataFrame, counts: Mapping[int, ClassCounts]) -> DataFrame:
+        quotas = local_table(
+            rows.sparkSession,
+            ((fit_id, own.n_others, self.undersampled(own).n_others) for fit_id, own in counts.items()),
+            "fit_id long, n long, quota long",
+        )
         drawn = f"if(label = 0, {draw('undersample', self.seed, 'reading_id')}, NULL)"
         return mark_sample(rows, quotas, FIT, drawn, "kept").withColumn("kept", F.expr("kept OR label = 1"))
 
-    def _synthesize(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
-        orders = counts.selectExpr(*FIT, "n_failures", f"{self.failures_after()} - n_failures AS n_new")
-        fewest, n_new = orders.agg(*exprs("coalesce(min(n_failures), 0)", "sum(n_new)")).first()
-        if fewest <= self.n_neighbours:
-            raise TooFewFailures(f"Oversampling needs at least {self.n_neighbours + 1} failures, but found {fewest}")
-
-        segments = materialize(nearest_neighbours(rows.where("label = 1"), self.n_neighbours, self.reach))
-        numbered = Series.plan(segments, FIT, ["reading_id", "neighbour_no"]).scan(segments, {"segment_no": position()})
-        n_segments = f"{self.n_neighbours} * n_failures"
-        draws = _numbered_up_to_n_new(orders, n_new).selectExpr(
+    def _synthesize(self, rows: DataFrame, counts: Mapping[int, ClassCounts]) -> DataFrame:
+        k, sizes = self.n_neighbours, {fit_id: own.n_failures for fit_id, own in counts.items()}
+        fewest = min(sizes.values(), default=0)
+        if fewest <= k:
+            raise TooFewFailures(f"Oversampling needs at least {k + 1} failures, but found {fewest}")
+
+        segments = nearest_neighbours(rows.where("label = 1"), k, self.reach, sizes)
+        series = Series.plan(segments, FIT, ["reading_id", "neighbour_no"], k * sum(sizes.values()))
+        numbered = materialize(series.scan(segments, {"segment_no": position()}))
+        orders = [(fit_id, k * n, self.oversampled(counts[fit_id]).n_failures - n) for fit_id, n in sizes.items()]
+        draws = _numbered_up_to_n_new(rows.sparkSession, orders).selectExpr(
             *FIT,
             "synthetic_no",
-            f"pmod({draw('segment', self.seed, 'synthetic_no')}, {n_segments}) + 1 AS segment_no",
+            f"pmod({draw('segment', self.seed, 'synthetic_no')}, n_segments) + 1 AS segment_no",
             f"{unit_interval(draw('fraction', self.seed, 'synthetic_no'))} AS fraction",
         )
         return attach(draws, numbered, [*FIT, "segment_no"]).selectExpr(
@@ -103,13 +125,15 @@ class Rebalancer:
         )
 
 
-def _numbered_up_to_n_new(orders: DataFrame, n_rows: int) -> DataFrame:
-    """Repeat each fit's row with ``synthetic_no`` 1 to ``n_new``, in blocks that are spread over tasks first."""
+def _numbered_up_to_n_new(spark: SparkSession, orders: Sequence[tuple[int, int, int]]) -> DataFrame:
+    """Repeat each (fit, segments, new rows) order with ``synthetic_no`` from 1, in blocks spread over tasks."""
     size = SYNTHETIC_ROWS_PER_BLOCK
+    n_tasks = math.ceil(sum(n_new for _, _, n_new in orders) / size)
     return (
-        orders.where("n_new > 0")
+        local_table(spark, orders, "fit_id long, n_segments long, n_new long")
+        .where("n_new > 0")
         .selectExpr("*", f"explode(sequence(1L, n_new, {size}L)) AS first_no")
-        .repartition(min(math.ceil(n_rows / size) or 1, MAX_GENERATING_TASKS))
+        .repartition(min(max(n_tasks, 1), MAX_GENERATING_TASKS))
         .selectExpr("*", f"explode(sequence(first_no, least(first_no + {size - 1}, n_new))) AS synthetic_no")
     )
 

@@ -17,16 +17,9 @@ TEST_SHARE = 0.3
 N_FOLDS = 3
 
 
-def floor_share(count: str, share: float | Fraction) -> str:
-    """SQL for ``floor(count * share)`` in whole numbers, taking 0.1 as exactly a tenth."""
-    ratio = Fraction(share).limit_denominator(10_000)
-    return f"(({count}) * {ratio.numerator} div {ratio.denominator})"
-
-
-def ceil_share(count: str, share: float | Fraction) -> str:
-    """SQL for ``ceil(count * share)`` in whole numbers."""
-    ratio = Fraction(share).limit_denominator(10_000)
-    return f"((({count}) * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator})"
+def as_fraction(share: float) -> Fraction:
+    """The fraction that a share stands for, so that 0.3 of ten rows is three and not a hair more."""
+    return Fraction(share).limit_denominator(100_000)
 
 
 def mark_sample(rows: DataFrame, quotas: DataFrame, by: Sequence[str], drawn: str, name: str) -> DataFrame:
@@ -39,7 +32,7 @@ def mark_sample(rows: DataFrame, quotas: DataFrame, by: Sequence[str], drawn: st
     expected_rank = f"{unit_interval('_draw')} * n"
     slack = "(8 * sqrt(quota) + 40)"
     cutoffs = (
-        attach(rows.selectExpr(*by, f"{drawn} AS _draw"), settle(quotas.select(*by, "n", "quota")), by)
+        attach(rows.selectExpr(*by, f"{drawn} AS _draw"), quotas, by)
         .where(f"{expected_rank} < quota + {slack}")
         .withColumn("is_sure", F.expr(f"{expected_rank} < quota - {slack}"))
         .groupBy(*by)
@@ -69,19 +62,20 @@ def hold_out(
     """Add ``held_out``, true for exactly ``ceil(share * n)`` random rows of each stratum's ``n`` distinct ones."""
     if not 0 <= share <= 1:
         raise ValueError(f"The share to hold out must lie from 0 to 1, not {share}")
-    quotas = rows.groupBy(*strata).agg(*exprs("count(*) AS n", f"{ceil_share('count(*)', share)} AS quota"))
-    return mark_sample(rows, quotas, strata, draw("holdout", seed, *identity), "held_out")
+    parts, whole = as_fraction(share).as_integer_ratio()
+    quotas = rows.groupBy(*strata).agg(*exprs("count(*) AS n", f"(count(*) * {parts} + {whole - 1}) div {whole} AS quota"))
+    return mark_sample(rows, settle(quotas), strata, draw("holdout", seed, *identity), "held_out")
 
 
 def assign_folds(rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS) -> DataFrame:
     """Add ``fold``: each label's rows, in ``order``, are cut into consecutive blocks of equal size, larger first.
 
-    Rows that agree in ``order`` count once. Only that column list is ranked; the rows themselves stay in place.
+    ``order`` must tell the rows apart. Only those columns are ranked; the rows themselves stay in place.
     """
     if n_folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {n_folds}")
     places = rows.select("label", *order)
-    ranked = Series.plan(places, ["label"], order).scan(places, {"_place": position(), "_n": total("1")}, distinct=True)
+    ranked = Series.plan(places, ["label"], order).scan(places, {"_place": position(), "_n": total("1")})
     place = f"struct({listed(order)})"
     starts = {
         f"_start{before}": f"_place = {before} * (_n div {n_folds}) + least({before}, _n % {n_folds}) + 1"

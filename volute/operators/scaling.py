@@ -4,17 +4,20 @@ Like every training step, this works per ``fit_id``. Folds, months or pumps that
 so fitted together, in the same passes over the data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volute.functions.sql import exprs, listed, quoted, row_per_column
-from volute.operators.lookups import attach, settle
+from volute.functions.sql import exprs, listed, quoted
+from volute.operators.lookups import attach, fetch, local_table
 
 FIT = ("fit_id",)
 MAIN_FIT = 0
+# What is learnt per fit is held in memory and broadcast, so more fits than this must be trained in turns.
+MAX_FITS = 10_000
 
 
 def as_one_fit(rows: DataFrame) -> DataFrame:
@@ -27,30 +30,44 @@ def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("vector", F.expr(f"cast(array({listed(features)}) AS array<double>)")).drop(*features)
 
 
+def aggregate_vectors(rows: DataFrame, length: int, *aggregates: str) -> dict[int, np.ndarray]:
+    """Aggregate each ``value`` of the rows' ``vector`` per fit, giving a matrix with one row per aggregate.
+
+    Exploding the vector keeps the generated code small, which is much faster than an aggregate per element.
+    """
+    elements = rows.selectExpr(*FIT, "posexplode(vector) AS (place, value)")
+    results = fetch(elements.groupBy(*FIT, "place").agg(*exprs(*aggregates)), MAX_FITS * length, "The fits' statistics")
+    fit_ids, _, *columns = results.sort_by([("fit_id", "ascending"), ("place", "ascending")]).columns
+    matrices = np.stack([column.to_numpy().reshape(-1, length) for column in columns], axis=1)
+    return dict(zip(fit_ids.to_pylist()[::length], matrices))
+
+
 @dataclass(frozen=True)
 class Scaler:
-    """Each fit's ``means`` and population ``deviations``, as arrays in the order of ``features``."""
+    """Each fit's means and population deviations, as two rows in the order of ``features``."""
 
     features: Sequence[str]
-    statistics: DataFrame
+    statistics: Mapping[int, np.ndarray]
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         """Measure the present values. A constant or empty feature gets a deviation of exactly 0."""
-        values = [f"double({quoted(feature)})" for feature in features]
-        means = ", ".join(f"coalesce(avg({value}), 0D)" for value in values)
-        deviations = ", ".join(f"if(min({value}) < max({value}), stddev_pop({value}), 0D)" for value in values)
-        statistics = rows.groupBy(*FIT).agg(*exprs(f"array({means}) AS means", f"array({deviations}) AS deviations"))
-        return cls(tuple(features), settle(statistics))
+        mean, deviation = "coalesce(avg(value), 0D)", "if(min(value) < max(value), stddev_pop(value), 0D)"
+        return cls(tuple(features), aggregate_vectors(assemble(rows, features), len(features), mean, deviation))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the feature columns by their standardised ``vector``. Missing and constant values become 0."""
-        scaled = {
-            feature: F.expr(f"coalesce(try_divide({quoted(feature)} - get(means, {n}), get(deviations, {n})), 0D)")
-            for n, feature in enumerate(self.features)
-        }
-        standardised = attach(rows, self.statistics, FIT).withColumns(scaled)
-        return assemble(standardised, self.features).drop("means", "deviations")
+        places = range(len(self.features))
+        names = [*(f"_mean{n}" for n in places), *(f"_factor{n}" for n in places)]
+        statistics = local_table(
+            rows.sparkSession,
+            ((fit, *means, *(1 / d if d else 0.0 for d in deviations)) for fit, (means, deviations) in self.statistics.items()),
+            "fit_id long, " + ", ".join(f"{name} double NOT NULL" for name in names),
+        )
+        scaled = ", ".join(f"coalesce(({quoted(self.features[n])} - _mean{n}) * _factor{n}, 0D) + 0D" for n in places)
+        return attach(rows, statistics, FIT).selectExpr(
+            f"* EXCEPT ({listed([*names, *self.features])})", f"array({scaled}) AS vector"
+        )
 
     def unpack(self, rows: DataFrame) -> DataFrame:
         """Replace ``vector`` by a column per feature."""
@@ -58,11 +75,11 @@ class Scaler:
             "* EXCEPT (vector)", *(f"get(vector, {n}) AS {quoted(feature)}" for n, feature in enumerate(self.features))
         )
 
-    def table(self) -> DataFrame:
+    def table(self, spark: SparkSession) -> DataFrame:
         """A row per fit and feature with its ``place`` in the vector, its ``train_mean`` and its ``train_std``."""
-
-        def statistics(feature: str) -> dict[str, str]:
-            place = self.features.index(feature)
-            return {"place": str(place), "train_mean": f"means[{place}]", "train_std": f"deviations[{place}]"}
-
-        return self.statistics.selectExpr(*FIT, row_per_column("feature", self.features, statistics))
+        records = (
+            (fit_id, feature, place, *matrix[:, place])
+            for fit_id, matrix in self.statistics.items()
+            for place, feature in enumerate(self.features)
+        )
+        return local_table(spark, records, "fit_id long, feature string, place int, train_mean double, train_std double")

@@ -8,21 +8,22 @@ each slice, and one summary row per slice carries it across the cuts. The cuts a
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from volute.functions.sql import EXACT_JSON, exprs, listed, quoted
+from volute.functions.sql import EXACT_JSON, computed_once, exprs, listed, quoted
 from volute.schema import SEED
 
-MIN_SLICE_ROWS = 1_000
+MIN_SLICE_ROWS = 4_000
 MAX_SLICE_ROWS = 500_000
 MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 32
 # A series is left whole unless it would fill more than this many slices.
 UNCUT_SLICES = 4
+# From this many rows on, windows get a task per slice's worth of rows instead of the session's number of tasks.
+MANY_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Measure:
 
     ``within`` is the window over a slice's rows and ``summary`` the aggregate of a slice. ``across`` is the window
     over a series' summaries, and ``merge`` combines a row's own result with what its slice was handed.
-    ``counts_rows`` marks a summary that repeated rows would distort.
+    The two flags mark a summary and a window that repeated rows would distort.
     """
 
     value: str
@@ -39,7 +40,8 @@ class Measure:
     summary: str
     across: str
     merge: str = "coalesce({own}, {carried})"
-    counts_rows: bool = False
+    summary_counts_rows: bool = False
+    window_counts_rows: bool = False
 
 
 _LAST_IN_SLICE = "max_by({value}, if({value} IS NULL, NULL, {order}))"
@@ -63,7 +65,8 @@ def previous(value: str) -> Measure:
 
 def following(value: str) -> Measure:
     """The next row's value, which must never be null; null on a series' last row."""
-    return Measure(value, "lead({value}) OVER {ordered}", _FIRST_IN_SLICE, "lead({value}) OVER {ordered}")
+    lead = "lead({value}) OVER {ordered}"
+    return Measure(value, lead, _FIRST_IN_SLICE, lead, window_counts_rows=True)
 
 
 def running_min(value: str) -> Measure:
@@ -86,18 +89,18 @@ def earlier_max(value: str) -> Measure:
 def running_sum(value: str) -> Measure:
     """The sum, up to and including this row, of a value that is never null."""
     merge = "{own} + coalesce({carried}, 0)"
-    return Measure(value, "sum({value}) OVER {up_to}", "sum({value})", "sum({value}) OVER {before}", merge, True)
+    return Measure(value, "sum({value}) OVER {up_to}", "sum({value})", "sum({value}) OVER {before}", merge, True, True)
 
 
 def total(value: str) -> Measure:
     """The sum of a value over the whole series."""
     merge = "coalesce({carried}, {own})"
-    return Measure(value, "sum({value}) OVER {whole}", "sum({value})", "sum({value}) OVER {whole}", merge, True)
+    return Measure(value, "sum({value}) OVER {whole}", "sum({value})", "sum({value}) OVER {whole}", merge, True, True)
 
 
 def position() -> Measure:
     """The row's place in its series, from 1."""
-    return running_sum("1")
+    return replace(running_sum("1"), within="bigint(dense_rank() OVER {ordered})", window_counts_rows=False)
 
 
 def _windows(partition: Sequence[str], order: Sequence[str]) -> dict[str, str]:
@@ -129,31 +132,33 @@ class Series:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[str] = field(default=(), repr=False)
+    n_tasks: int | None = None
 
     @classmethod
-    def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
-    ) -> "Series":
-        """Choose where to cut the long series, from a count and a sample of the key and order columns.
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> "Series":
+        """Choose where to cut the long series, from the number of rows and a sample of their keys and order.
 
         Slices grow with the input once there are ``MAX_SLICES``, which bounds the sample and the cuts. ``rows``
         need only be spread like the rows to be scanned, so pass the cheapest table that is.
         """
-        n_rows = rows.count()
-        slice_rows = slice_rows or _slice_rows(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
+        n_rows = rows.count() if n_rows is None else n_rows
+        slice_rows = _slice_rows(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
         if n_rows <= UNCUT_SLICES * slice_rows:
             return cls(keys, order)
         step = min(SAMPLES_PER_SLICE, slice_rows)
         cuts = (
-            rows.select(*map(quoted, [*keys, *order]))
+            rows.selectExpr(*map(quoted, [*keys, *order]))
             .sample(step / slice_rows, SEED)
             .groupBy(*map(quoted, keys))
             .agg(F.expr(f"sort_array(collect_list(struct({listed([*keys, *order])}))) AS _sample"))
             .where(f"size(_sample) > {UNCUT_SLICES * step}")
             .selectExpr(f"explode(filter(_sample, (point, place) -> place % {step} = {step - 1})) AS cut")
+            .orderBy("cut")
             .select(F.to_json("cut", EXACT_JSON))
+            .take(2 * MAX_SLICES)
         )
-        return cls(keys, order, tuple(cut for (cut,) in cuts.collect()))
+        n_tasks = math.ceil(n_rows / slice_rows) if n_rows >= MANY_ROWS else None
+        return cls(keys, order, tuple(cut for (cut,) in cuts), n_tasks)
 
     def scan(self, rows: DataFrame, *steps: Mapping[str, Measure], distinct: bool = False) -> DataFrame:
         """Add or replace a column per measure. A step's measures may use the columns of earlier steps.
@@ -162,11 +167,12 @@ class Series:
         so dropping them needs no other, unless one row has so many copies that it was sampled as a cut twice.
         """
         if distinct and len(set(self.cuts)) < len(self.cuts):
-            rows = rows.dropDuplicates([*self.keys, *self.order])
-        with_repeats = self._sliced(rows) if self.cuts else rows
-        rows = self._without_repeats(with_repeats) if distinct else with_repeats
+            rows, distinct = rows.dropDuplicates([*self.keys, *self.order]), False
+        unshuffled = self._sliced(rows) if self.cuts else rows
+        rows = unshuffled.repartition(self.n_tasks, *map(quoted, self._piece)) if self.n_tasks else unshuffled
         for measures in steps:
-            rows = with_repeats = self._measure(rows, with_repeats, measures)
+            rows = unshuffled = self._measure(rows, unshuffled, measures, distinct)
+            distinct = False
         return rows.drop("_slice")
 
     @property
@@ -174,61 +180,72 @@ class Series:
         return [*self.keys, "_slice"] if self.cuts else [*self.keys]
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by binary search of the cuts. A series that is left whole gets -1."""
+        """Number each row's slice by binary search of the cuts. A series that is left whole gets -1.
+
+        Each step of the search is a projection with the cuts that it can reach as a literal, which Spark compiles.
+        A search passes the cuts on both sides of a row, so it meets one of the row's series if there is any.
+        """
         place = [*self.keys, *self.order]
         cut_type = ArrayType(rows.select(*map(quoted, place)).schema)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_type, EXACT_JSON))
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-
-        def in_series(cut: str) -> str:
-            return " AND ".join(f"{cut}.{quoted(key)} <=> {quoted(key)}" for key in self.keys) or "true"
-
-        search = f"""transform(array(_slice), _cuts -> aggregate(array({strides}), 0,
-            (_at, _stride) -> if(get(_cuts, _at + _stride - 1) <= struct({listed(place)}), _at + _stride, _at),
-            _at -> if({in_series("get(_cuts, _at - 1)")} OR {in_series("get(_cuts, _at)")}, _at, -1)))[0]"""
-        return rows.withColumn("_slice", cuts).withColumn("_slice", F.expr(search))
-
-    def _without_repeats(self, rows: DataFrame) -> DataFrame:
-        ordered = _windows(self._piece, self.order)["ordered"]
-        first_copy = F.expr(f"rank() OVER {ordered} = row_number() OVER {ordered}")
-        return rows.withColumn("_first_copy", first_copy).where("_first_copy").drop("_first_copy")
-
-    def _measure(self, rows: DataFrame, with_repeats: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        in_series = " AND ".join(f"_cut.{quoted(key)} <=> {quoted(key)}" for key in self.keys) or "true"
+        searching = rows.selectExpr("*", "0 AS _slice", "false AS _is_cut")
+        for level in reversed(range(len(self.cuts).bit_length())):
+            reachable = f"[{','.join(self.cuts[2**level - 1 :: 2 ** (level + 1)])}]"
+            searching = searching.withColumn(
+                "_cut", F.get(F.from_json(F.lit(reachable), cut_type, EXACT_JSON), "_slice")
+            ).selectExpr(
+                "* EXCEPT (_cut, _slice, _is_cut)",
+                f"2 * _slice + if(_cut <= struct({listed(place)}), 1, 0) AS _slice",
+                f"_is_cut OR (_cut IS NOT NULL AND {in_series}) AS _is_cut",
+            )
+        return searching.selectExpr("* EXCEPT (_slice, _is_cut)", computed_once({"_slice": "if(_is_cut, _slice, -1)"}))
+
+    def _windowed(self, rows: DataFrame, measures: Sequence[Measure], distinct: bool) -> DataFrame:
+        """Add each measure's result inside the row's slice. Repeats are dropped by the same window where possible."""
+        if distinct and any(measure.window_counts_rows for measure in measures):
+            rows, distinct = self._windowed(rows, [], distinct), False
         windows = _windows(self._piece, self.order)
-        numbered = dict(enumerate(measures.values()))
-        result = {name: quoted(name) for name in rows.columns}
-        measured = rows.selectExpr(
-            "*", *(f"{m.within.format(value=f'({m.value})', **windows)} AS _own{n}" for n, m in numbered.items())
-        )
+        own = [f"{m.within.format(value=f'({m.value})', **windows)} AS _own{n}" for n, m in enumerate(measures)]
+        if not distinct:
+            return rows.selectExpr("*", *own)
+        first_copy = f"rank() OVER {windows['ordered']} = row_number() OVER {windows['ordered']} AS _first_copy"
+        return rows.selectExpr("*", *own, first_copy).where("_first_copy").drop("_first_copy")
+
+    def _measure(
+        self, rows: DataFrame, unshuffled: DataFrame, named: Mapping[str, Measure], distinct: bool
+    ) -> DataFrame:
+        measures = list(named.values())
+        measured = self._windowed(rows, measures, distinct)
         if self.cuts and measures:
-            same_piece = " AND ".join(f"{quoted(name)} <=> _piece{n}" for n, name in enumerate(self._piece))
             # There are at most two carry rows per cut, so MAX_SLICES bounds the broadcast.
-            measured = measured.join(F.broadcast(self._carry(rows, with_repeats, numbered)), F.expr(same_piece), "left")
-        for n, (name, measure) in enumerate(measures.items()):
-            result[name] = measure.merge.format(own=f"_own{n}", carried=f"_carried{n}") if self.cuts else f"_own{n}"
-        return measured.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in result.items()))
-
-    def _carry(self, rows: DataFrame, with_repeats: DataFrame, measures: Mapping[int, Measure]) -> DataFrame:
+            carry = F.broadcast(self._carry(unshuffled.where("_slice >= 0"), measures, distinct))
+            same_piece = " AND ".join(f"{quoted(name)} <=> _piece{n}" for n, name in enumerate(self._piece))
+            measured = measured.join(carry, F.expr(same_piece), "left")
+        columns = {name: quoted(name) for name in rows.columns}
+        for n, (name, measure) in enumerate(named.items()):
+            merged = measure.merge.format(own=f"_own{n}", carried=f"_carried{n}") if self.cuts else f"_own{n}"
+            columns[name] = f"{merged} AS {quoted(name)}"
+        return measured.selectExpr(*columns.values())
+
+    def _carry(self, rows: DataFrame, measures: Sequence[Measure], distinct: bool) -> DataFrame:
         """What each slice is handed by the other slices of its series.
 
-        Summaries that repeats cannot change are taken before repeats are dropped, and so without shuffling rows.
+        Summaries that repeats cannot change are taken with the repeats in, and so without shuffling any rows.
         """
-        order = f"struct({listed(self.order)})"
-        exact, tolerant = [], []
-        for n, measure in measures.items():
+        piece, order = [quoted(name) for name in self._piece], f"struct({listed(self.order)})"
+        of_distinct, of_all = [], []
+        for n, measure in enumerate(measures):
             summary = f"{measure.summary.format(value=f'({measure.value})', order=order)} AS _summary{n}"
-            (exact if measure.counts_rows and rows is not with_repeats else tolerant).append(summary)
-        parts = [
-            source.where("_slice >= 0").groupBy(*map(quoted, self._piece)).agg(*exprs(*aggregates))
-            for source, aggregates in ((rows, exact), (with_repeats, tolerant))
-            if aggregates
-        ]
-        summaries = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+            (of_distinct if distinct and measure.summary_counts_rows else of_all).append(summary)
+        parts = [rows.groupBy(*piece).agg(*exprs(*of_all))] if of_all else []
+        if of_distinct:
+            parts.append(self._windowed(rows, [], distinct).groupBy(*piece).agg(*exprs(*of_distinct)))
+        summaries = parts[0]
         if len(parts) > 1:
-            merged = (f"any_value(_summary{n}, true) AS _summary{n}" for n in measures)
-            summaries = summaries.groupBy(*map(quoted, self._piece)).agg(*exprs(*merged))
+            either = (f"any_value(_summary{n}, true) AS _summary{n}" for n in range(len(measures)))
+            summaries = summaries.unionByName(parts[1], allowMissingColumns=True).groupBy(*piece).agg(*exprs(*either))
         windows = _windows(self.keys, ["_slice"])
         return summaries.selectExpr(
-            *(f"{quoted(name)} AS _piece{n}" for n, name in enumerate(self._piece)),
-            *(f"{m.across.format(value=f'_summary{n}', **windows)} AS _carried{n}" for n, m in measures.items()),
+            *(f"{name} AS _piece{n}" for n, name in enumerate(piece)),
+            *(f"{m.across.format(value=f'_summary{n}', **windows)} AS _carried{n}" for n, m in enumerate(measures)),
         )

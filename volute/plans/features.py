@@ -38,7 +38,7 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output = Output(spark, output_dir)
     scaler, scaled = scaled_rows(spark, data_dir)
-    output.table("scaling").write(scaler.table().drop("fit_id"))
+    output.table("scaling").write(scaler.table(spark).drop("fit_id"))
     stored = scaler.unpack(output.table("vectors").write(scaled.select("reading_id", "vector", "label")))
     return stored.selectExpr("reading_id", *all_sensors(stored), "operational_hr", "label")
 
@@ -46,20 +46,20 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the variance along every principal component of the standardised features, to choose how many to keep."""
     scaler, scaled = scaled_rows(spark, data_dir)
-    return Components.fit(scaled, scaler.features).variances().drop("fit_id")
+    return Components.fit(scaled, scaler.features).variances(spark).drop("fit_id")
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each feature contributes to the three leading principal components."""
     scaler, scaled = scaled_rows(spark, data_dir)
-    return Components.fit(scaled, scaler.features).loadings().drop("fit_id")
+    return Components.fit(scaled, scaler.features).loadings(spark).drop("fit_id")
 
 
 def pca_project(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce every reading to three principal components. Stores the scaling, centre and loadings as ``axes``."""
     scaler, scaled = scaled_rows(spark, data_dir)
     components = Components.fit(scaled, scaler.features)
-    Output(spark, output_dir).table("axes").write(components.with_scaling(scaler).drop("fit_id"))
+    Output(spark, output_dir).table("axes").write(components.with_scaling(spark, scaler).drop("fit_id"))
     return components.project(scaled).select("reading_id", *COMPONENTS, "label")
 
 

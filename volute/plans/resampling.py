@@ -1,14 +1,17 @@
 """Jobs that choose and make the rows a model is trained and tested on."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.functions.sql import exprs
 from volute.functions.values import failure_label
 from volute.operators.history import timed
+from volute.operators.lookups import local_table
 from volute.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from volute.operators.predictions import reading_labels
-from volute.operators.rebalancing import Rebalancer, resampling_report
-from volute.operators.sampling import N_FOLDS, TEST_SHARE, assign_folds, ceil_share, hold_out
+from volute.operators.rebalancing import ClassCounts, Rebalancer, resampling_report
+from volute.operators.sampling import N_FOLDS, TEST_SHARE, as_fraction, assign_folds, hold_out
 from volute.operators.scaling import as_one_fit
 from volute.plans.inputs import scaled_rows
 from volute.schema import SEED, all_sensors
@@ -75,31 +78,15 @@ def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS)
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows and failures each stage of training preparation holds, without running the stages."""
-    rebalancer = Rebalancer()
     readings = load(spark, data_dir, "sensor_readings")
     copies = readings.groupBy(*exprs("reading_id", "ts IS NOT NULL AS is_timed", f"{failure_label()} AS label")).count()
-    return (
-        copies.agg(
-            *exprs(
-                "coalesce(sum(count), 0) AS n_raw",
-                "coalesce(sum(count * label), 0) AS raw_failures",
-                "count(*) AS n_distinct",
-                "count_if(label = 1) AS distinct_failures",
-                "count_if(is_timed AND label = 1) AS n_failures",
-                "count_if(is_timed AND label = 0) AS n_others",
-            )
-        )
-        .selectExpr("*", f"{rebalancer.failures_after()} AS all_failures")
-        .selectExpr("*", f"all_failures + {rebalancer.others_after('all_failures')} AS n_balanced")
-        .selectExpr("*", f"{ceil_share('n_balanced', TEST_SHARE)} AS n_test")
-        .selectExpr(
-            """stack(7,
-                'raw', n_raw, raw_failures,
-                'distinct', n_distinct, distinct_failures,
-                'cleaned', n_failures + n_others, n_failures,
-                'oversampled', all_failures + n_others, all_failures,
-                'undersampled', n_balanced, all_failures,
-                'train', n_balanced - n_test, NULL,
-                'test', n_test, NULL) AS (stage, n, n_failures)"""
-        )
-    )
+    weights = {"raw": "count", "distinct": "1", "cleaned": "int(is_timed)"}
+    per_class = "array(coalesce(sum({0} * label), 0), coalesce(sum({0} * (1 - label)), 0))"
+    stages = dict(zip(weights, map(ClassCounts._make, copies.agg(*exprs(*map(per_class.format, weights.values()))).first())))
+    stages["oversampled"] = Rebalancer().oversampled(stages["cleaned"])
+    stages["undersampled"] = Rebalancer().undersampled(stages["oversampled"])
+    n_balanced = sum(stages["undersampled"])
+    n_test = math.ceil(n_balanced * as_fraction(TEST_SHARE))
+    records = [(stage, sum(counts), counts.n_failures) for stage, counts in stages.items()]
+    records += [("train", n_balanced - n_test, None), ("test", n_test, None)]
+    return local_table(spark, records, "stage string, n long, n_failures long")

@@ -1,16 +1,18 @@
 """Jobs that train the classifier with given parameters and measure it on real readings that it never saw."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.functions.metrics import COUNTS
-from volute.functions.sql import text
+from volute.functions.sql import exprs, text
 from volute.operators.boosting import TreeParams
 from volute.operators.evaluation import confusion_cells
 from volute.operators.lookups import attach, local_table, settle
 from volute.operators.rebalancing import Rebalancer, class_counts
 from volute.operators.sampling import assign_folds, hold_out
-from volute.operators.scaling import FIT
+from volute.operators.scaling import FIT, MAX_FITS
 from volute.operators.training import Fits, fit_per_fold, prepare_fits
 from volute.plans.inputs import training_rows
 from volute.plans.resampling import SPLIT_NAME
@@ -20,6 +22,8 @@ from volute.sources.store import Output
 
 # With fewer rows of a label, too few are left to oversample once the test rows are set aside.
 MIN_ROWS_PER_LABEL = 6
+# Pumps are dealt into turns by hash, so a turn needs room to spare.
+PUMPS_PER_TURN = MAX_FITS // 2
 
 _BACKTEST_SCHEMA = """month_start date, n_train long, n_test long, n_failures long,
                       tn long, fp long, fn long, tp long, f1 double, roc_auc double"""
@@ -73,16 +77,16 @@ def model_save_reload(
 def per_pump_models(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
     """Train a model of its own for every pump with enough of both labels, and report each pump's holdout result."""
     rows = training_rows(spark, data_dir).withColumn("fit_id", F.col("pump_id"))
-    enough = f"least(n_failures, n_others) >= {MIN_ROWS_PER_LABEL} AS trained"
-    pumps = settle(class_counts(rows).selectExpr(*FIT, "n_failures + n_others AS n_rows", "n_failures", enough))
-    trainable = pumps.where("trained").select(*FIT, "trained")
-    if trainable.isEmpty():
-        blanks = (*(f"bigint(NULL) AS {name}" for name in ("n_test", *COUNTS)), "double(NULL) AS f1")
-        return pumps.selectExpr("*", *blanks).withColumnRenamed("fit_id", "pump_id")
-    split = hold_out(attach(rows, settle(trainable), FIT), strata=[*FIT, "label"])
-    results = prepare_fits(split, feature_columns(rows)).evaluate([params])
-    report = pumps.join(results.selectExpr(*FIT, "n AS n_test", *COUNTS, "f1"), list(FIT), "left")
-    return report.withColumnRenamed("fit_id", "pump_id")
+    enough = f"least(sum(label), sum(1 - label)) >= {MIN_ROWS_PER_LABEL} AS trained"
+    pumps = settle(rows.groupBy(*FIT).agg(*exprs("count(*) AS n_rows", "sum(label) AS n_failures", enough)))
+    trainable = pumps.where("trained").select(*FIT)
+    n_turns = math.ceil(trainable.count() / PUMPS_PER_TURN)
+    results = local_table(spark, [], "fit_id long, n_test long, tn long, fp long, fn long, tp long, f1 double")
+    for turn in range(n_turns):
+        own_rows = attach(rows, settle(trainable.where(f"pmod(xxhash64(fit_id), {n_turns}) = {turn}")), FIT)
+        fits = prepare_fits(hold_out(own_rows, strata=[*FIT, "label"]), feature_columns(rows))
+        results = results.unionByName(fits.evaluate([params]).selectExpr(*FIT, "n AS n_test", *COUNTS, "f1"))
+    return pumps.join(results, list(FIT), "left").withColumnRenamed("fit_id", "pump_id")
 
 
 def rebalancing_comparison(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
@@ -131,7 +135,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str, params: TreeParams = Tr
 def _months_with_enough_history(rows: DataFrame, min_per_label: int) -> dict[int, int]:
     """The months that follow enough rows of both labels, each with the number of rows before it."""
     months, failures_before, others_before = {}, 0, 0
-    for month_no, n_failures, n_others in sorted(class_counts(rows.withColumn("fit_id", F.col("month_no"))).collect()):
+    for month_no, (n_failures, n_others) in sorted(class_counts(rows.withColumn("fit_id", F.col("month_no"))).items()):
         if min(failures_before, others_before) >= min_per_label:
             months[month_no] = failures_before + others_before
         failures_before += n_failures

@@ -14,9 +14,9 @@ from volute.functions.draws import draw
 from volute.functions.metrics import COUNTS
 from volute.operators.boosting import PARAMS_SCHEMA, TreeParams, count_cells
 from volute.operators.components import Components
-from volute.operators.lookups import attach, local_table
+from volute.operators.lookups import attach, local_table, settle
 from volute.operators.rebalancing import Rebalancer, resampling_report
-from volute.operators.sampling import assign_folds, hold_out
+from volute.operators.sampling import N_FOLDS, assign_folds, hold_out
 from volute.operators.scaling import MAIN_FIT, Scaler
 from volute.operators.search import GRID, N_TRIALS, best_trial, guided_search, run_trials, trials_table
 from volute.operators.training import Fits, fit_per_fold
@@ -104,11 +104,12 @@ def _balance_then_split(rows: DataFrame, output: Output) -> Fits:
     )
     components = Components.fit(balanced, scaler.features)
     output.table("row_counts").write(resampling_report(rows, balanced).drop("fit_id"))
-    leading = components.variances().where(F.col("component") <= components.n_axes)
+    leading = components.variances(output.spark).where(F.col("component") <= components.n_axes)
     output.table("component_variances").write(leading.drop("fit_id"))
 
     identity = ("is_synthetic", "row_no")
     split = hold_out(balanced, identity=identity).withColumn("shuffled", F.expr(draw("shuffle", SEED, *identity)))
     folded = components.project(assign_folds(split.where("NOT held_out"), ["shuffled", *identity]))
     entered = fit_per_fold(folded, with_main_fit=True).unionByName(components.project(split.where("held_out")))
-    return Fits(components.with_scaling(scaler), count_cells(entered))
+    spreads = components.spreads(output.spark).withColumn("fit_id", F.expr(f"explode(sequence({MAIN_FIT}L, {N_FOLDS}L))"))
+    return Fits(components.with_scaling(output.spark, scaler), count_cells(entered, settle(spreads)))

@@ -3,12 +3,15 @@
 Trained models are saved in the layout that the scoring jobs read, so any of them can be put into service.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.operators.boosting import NODE_SCHEMA, PARAMS_SCHEMA, TreeParams
-from volute.operators.lookups import local_table
+from volute.operators.lookups import fetch, local_table
 from volute.operators.model import FailureModel, FeatureWeights, Node
+from volute.session import side_by_side
 from volute.sources.store import Table
 from volute.sources.tables import load
 
@@ -27,10 +30,13 @@ def save_model(model: FailureModel, registry: Table, number: int | None = None)
         "model_nodes": (model.nodes, f"model_id long, {NODE_SCHEMA}"),
     }
 
+    def write(folder: str, name: str) -> None:
+        records, schema = tables[name]
+        rows = local_table(registry.spark, ((model.model_id, *record) for record in records), schema)
+        rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
     def fill(folder: str) -> None:
-        for name, (records, schema) in tables.items():
-            rows = local_table(registry.spark, ((model.model_id, *record) for record in records), schema)
-            rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        side_by_side(registry.spark, *(partial(write, folder, name) for name in tables))
 
     return registry.commit(fill, number)
 
@@ -53,12 +59,14 @@ def load_models(spark: SparkSession, path: str, limit: int = MAX_MODEL_ROWS) ->
 
     def parts(table: str, kind: type) -> dict[int, list]:
         found: dict[int, list] = {row.model_id: [] for row in saved}
-        wanted = load(spark, folder, table).where(F.col("model_id").isin(list(found)))
-        for model_id, *values in _collect_checked(wanted.select("model_id", *kind._fields), table):
-            found[model_id].append(kind(*values))
+        wanted = load(spark, folder, table).where(F.col("model_id").isin(list(found))).select("model_id", *kind._fields)
+        for row in fetch(wanted, MAX_MODEL_ROWS, f"The models' {table}").to_pylist():
+            found[row.pop("model_id")].append(kind(**row))
         return found
 
-    features, nodes = parts("model_features", FeatureWeights), parts("model_nodes", Node)
+    features, nodes = side_by_side(
+        spark, lambda: parts("model_features", FeatureWeights), lambda: parts("model_nodes", Node)
+    )
     return [
         FailureModel(
             row.model_id,
@@ -77,10 +85,3 @@ def load_newest_model(spark: SparkSession, path: str) -> FailureModel:
     if not models:
         raise ValueError(f"There is no saved model in {path}")
     return models[0]
-
-
-def _collect_checked(rows: DataFrame, table: str) -> list[Row]:
-    found = rows.take(MAX_MODEL_ROWS + 1)
-    if len(found) > MAX_MODEL_ROWS:
-        raise ValueError(f"{table} has over {MAX_MODEL_ROWS} rows for the models to load")
-    return found
