@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from volute.functions.sql import exprs, quoted, row_per_column
 from volute.functions.values import finite, has_status
-from volute.operators.lookups import attach, settle
+from volute.operators.lookups import attach, count_rows, settle
 from volute.operators.series import Series, position
 from volute.schema import require_columns
 
-MAX_NULL_PCT = 50
+MAX_NULL_PCT = 50.0
 MAX_INDICATOR_COLUMNS = 1_000
 # An exported row index has "unnamed" in its header, or a blank header, which Spark's CSV reader calls _c0.
 INDEX_COLUMN = r"unnamed|^_c[0-9]+$"
@@ -96,12 +96,13 @@ def one_hot(rows: DataFrame, column: str, categories: Sequence[str] | None = Non
 def one_hot_rows(rows: DataFrame, column: str, identity: Sequence[str]) -> DataFrame:
     """``one_hot`` in long form, for any number of values: a row per ``identity`` and indicator."""
     found = settle(_categories(rows, column))
-    numbered = Series.plan(found, [], ["category"]).scan(found, {"place": position()})
-    categories = numbered.selectExpr("category", "int(place - 1) AS column_no")
+    n_categories = count_rows(found)
+    numbered = Series.plan(found, [], ["category"], n_categories).scan(found, {"place": position()})
+    categories = settle(numbered.selectExpr("category", "int(place - 1) AS column_no"))
     slots = (
         rows.select(*map(quoted, [*identity, column]))
         .distinct()
-        .withColumn("column_no", F.expr(f"explode(sequence(0, {found.count()} - 1))"))
+        .withColumn("column_no", F.expr(f"explode(sequence(0, {n_categories - 1}))"))
     )
     return attach(slots, categories, ["column_no"]).select(
         *map(quoted, identity),

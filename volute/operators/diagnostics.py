@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.metrics import COUNTS, confusion_counts, log_loss, metrics
 from volute.functions.sql import computed_once, exprs, number
-from volute.functions.values import is_flagged, logistic
+from volute.functions.values import is_flagged
 from volute.operators.lookups import attach, local_table
 from volute.operators.model import FailureModel
 from volute.schema import COMPONENTS
@@ -43,7 +43,7 @@ def compare_models(rows: DataFrame, models: Sequence[FailureModel]) -> DataFrame
 
 def staged_quality(rows: DataFrame, model: FailureModel) -> DataFrame:
     """The log loss, counts and F1 of the model cut off after each of its trees."""
-    leaves = F.array(*(model.log_odds([tree_no]) for tree_no in model.trees)).cast("array<double>")
+    leaves = F.array(*(model.leaf_sum([tree_no]) for tree_no in model.trees)).cast("array<double>")
     # Readings that reach the same leaves are counted first, so running sums are taken per path and not per reading.
     paths = (
         model.with_components(rows)
@@ -79,8 +79,7 @@ def feature_influence(rows: DataFrame, model: FailureModel) -> DataFrame:
         model.score(rows)
         .selectExpr(*COMPONENTS, "probability", f"posexplode(cast(array({z_values}) AS array<double>)) AS (place, z)")
         .selectExpr("place", "probability", computed_once({name: without_feature(name) for name in COMPONENTS}))
-        .withColumn("log_odds", model.log_odds())
-        .selectExpr("place", "probability", computed_once({"changed": logistic("log_odds")}))
+        .transform(model.with_probability, "changed")
         .groupBy("place")
         .agg(
             *exprs(

@@ -64,12 +64,13 @@ class ParsedExports:
     def readings(self) -> DataFrame:
         """One typed reading per accepted line. Index columns and other unknown ones are dropped."""
         accepted = self._judged(self._lines.distinct()).where(f"verdict = '{ACCEPTED}'")
-        return accepted.selectExpr(
+        numbers = f"transform(slice(places, 2, {len(SENSORS)}), place -> {as_number('get(fields, place)')})"
+        return accepted.selectExpr("*", computed_once({"numbers": numbers})).selectExpr(
             "file_id",
             "line_no",
             "pump_id",
             "ts",
-            *(f"{as_number(_field(sensor))} AS {sensor}" for sensor in SENSORS),
+            *(f"get(numbers, {place}) AS {sensor}" for place, sensor in enumerate(SENSORS)),
             f"{as_text(_field('machine_status'))} AS machine_status",
         )
 

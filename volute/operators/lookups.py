@@ -38,6 +38,11 @@ def settle(facts: DataFrame) -> DataFrame:
     return facts.sparkSession.createDataFrame(head, facts.schema)
 
 
+def count_rows(rows: DataFrame) -> int:
+    """``DataFrame.count``, but without a Spark job for a table that is in memory."""
+    return len(rows.select().collect()) if rows.isLocal() else rows.count()
+
+
 def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, which has one row per key, to ``rows``; ``how`` is ``inner`` or ``left``.
 
@@ -46,7 +51,7 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     """
     if not on:
         return _with_constants(rows, facts, on)
-    n_facts = len(facts.select().collect()) if facts.isLocal() else facts.count()
+    n_facts = count_rows(facts)
     if n_facts == 1 and how == "inner":
         return _with_constants(rows, facts, on)
     if n_facts <= BROADCAST_ROWS:

@@ -1,5 +1,6 @@
 """A fitted failure classifier: scaling, three principal components and boosted trees."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -7,7 +8,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +17,10 @@ from volute.functions.values import flag, logistic
 from volute.operators.boosting import TreeParams
 from volute.schema import COMPONENTS
 
-# Trees are compiled into the query up to this many nodes in all. More would not fit into one JVM method.
-MAX_COMPILED_NODES = 800
+# Trees become SQL up to this many nodes in all. Larger models are walked in NumPy.
+MAX_COMPILED_NODES = 1_000
+# The SQL is summed in steps of about this many nodes, as the JVM leaves longer methods uncompiled.
+NODES_PER_STEP = 120
 
 
 class FeatureWeights(NamedTuple):
@@ -98,29 +101,33 @@ class FailureModel:
             .drop(*centred)
         )
 
-    def log_odds(self, tree_nos: Sequence[int] | None = None) -> Column:
-        """The sum of the leaves that ``pc1`` to ``pc3`` lead to, in all trees or in the given ones."""
-        trees = [self.trees[tree_no] for tree_no in (self.trees if tree_nos is None else tree_nos)]
+    def leaf_sum(self, tree_nos: Sequence[int]) -> Column:
+        """The sum of the leaves that ``pc1`` to ``pc3`` lead to in these trees."""
+        trees = [self.trees[tree_no] for tree_no in tree_nos]
         if len(self.nodes) <= MAX_COMPILED_NODES:
-            return F.expr(" + ".join(map(_as_sql, trees)) or "0D")
+            return F.expr(" + ".join(map(_as_sql, trees)))
 
-        @F.pandas_udf("double")
-        def sum_of_leaves(pc1: pd.Series, pc2: pd.Series, pc3: pd.Series) -> pd.Series:
+        @F.arrow_udf("double")
+        def sum_of_leaves(pc1: pa.Array, pc2: pa.Array, pc3: pa.Array) -> pa.Array:
             components, sums = np.stack([pc1, pc2, pc3]), np.zeros(len(pc1))
             for tree in trees:
                 _add_leaves(tree, components, np.arange(len(sums)), sums)
-            return pd.Series(sums)
+            return pa.array(sums)
 
         return sum_of_leaves(*COMPONENTS)
 
+    def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the probability of failure to rows that have ``pc1`` to ``pc3``."""
+        n_steps = math.ceil(len(self.nodes) / NODES_PER_STEP) if len(self.nodes) <= MAX_COMPILED_NODES else 1
+        rows = rows.withColumn("_log_odds", F.lit(0.0))
+        for step in range(min(n_steps, len(self.trees))):
+            summed = rows.withColumn("_leaves", self.leaf_sum(list(self.trees)[step::n_steps]))
+            rows = summed.selectExpr("* EXCEPT (_log_odds, _leaves)", computed_once({"_log_odds": "_log_odds + _leaves"}))
+        return rows.withColumn(name, F.expr(logistic("_log_odds"))).drop("_log_odds")
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the components, the ``probability`` of failure and the flag ``broken_pred`` to feature rows."""
-        return (
-            self.with_components(rows)
-            .withColumn("_log_odds", self.log_odds())
-            .selectExpr("* EXCEPT (_log_odds)", computed_once({"probability": logistic("_log_odds")}))
-            .withColumn("broken_pred", F.expr(flag("probability")))
-        )
+        return self.with_probability(self.with_components(rows)).withColumn("broken_pred", F.expr(flag("probability")))
 
 
 def _as_sql(tree: Tree, node_no: int = 1) -> str:

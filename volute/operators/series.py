@@ -244,8 +244,8 @@ class Series:
         if len(parts) > 1:
             either = (f"any_value(_summary{n}, true) AS _summary{n}" for n in range(len(measures)))
             summaries = summaries.unionByName(parts[1], allowMissingColumns=True).groupBy(*piece).agg(*exprs(*either))
-        windows = _windows(self.keys, ["_slice"])
-        return summaries.selectExpr(
+        windows = _windows([*self.keys, "_is_cut"], ["_slice"])
+        return summaries.selectExpr("*", "_slice >= 0 AS _is_cut").selectExpr(
             *(f"{name} AS _piece{n}" for n, name in enumerate(piece)),
             *(f"{m.across.format(value=f'_summary{n}', **windows)} AS _carried{n}" for n, m in enumerate(measures)),
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.operators import history
+from volute.operators.columns import MAX_NULL_PCT, drop_sparse_columns, missing_as_null
 from volute.operators.series import Series, position, running_sum
 from volute.schema import all_sensors, sensor_columns
 from volute.sources.store import Output
@@ -20,11 +21,17 @@ def clean_sensor_history(spark: SparkSession, data_dir: str, output_dir: str | N
     keys = ("reading_id", "pump_id", "ts", "seq_no")
     filled = history.clean_history(readings, seq_no=position())
     cleaned = output.table("cleaned").write(filled.select(*keys, *sensor_columns(filled), "machine_status"))
-    output.table("failures").write(history.filter_failures(cleaned))
-    output.table("untimed").write(history.untimed(readings))
+    output.write(failures=history.filter_failures(cleaned), untimed=history.untimed(readings))
     return cleaned.selectExpr(*keys, *all_sensors(cleaned), "machine_status")
 
 
+def drop_sparse_sensors(spark: SparkSession, data_dir: str, max_null_pct: float = MAX_NULL_PCT) -> DataFrame:
+    """Give the readings unfilled, without the columns of the sensors that miss over a percentage of their values."""
+    readings = load(spark, data_dir, "sensor_readings")
+    dense = drop_sparse_columns(readings, sensor_columns(readings), history.READING_ID, max_null_pct)
+    return missing_as_null(dense, sensor_columns(dense)).distinct()
+
+
 def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every failure in the fleet with its gap-filled sensor values and its pump's operating hours."""
     cleaned = history.clean_history(load(spark, data_dir, "sensor_readings"), failure_no=running_sum("label"))

@@ -16,8 +16,7 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     output = Output(spark, output_dir)
     exports = ParsedExports(load(spark, data_dir, "export_lines"))
-    output.table("quarantine").write(exports.rejects())
-    return output.table("readings").write(exports.readings())
+    return output.write(readings=exports.readings(), quarantine=exports.rejects())["readings"]
 
 
 def csv_failure_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

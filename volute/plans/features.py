@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.operators import clustering
-from volute.operators.columns import drop_sparse_columns, missing_as_null, one_hot_rows
+from volute.operators.columns import drop_sparse_columns, missing_as_null, one_hot, one_hot_rows
 from volute.operators.components import Components
 from volute.operators.history import READING_ID, clean_history, timed
 from volute.operators.scaling import as_one_fit
@@ -30,6 +30,12 @@ def status_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot_rows(load(spark, data_dir, "sensor_readings"), "machine_status", READING_ID)
 
 
+def status_indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the machine status as one 0/1 column per status found in the data."""
+    statuses = load(spark, data_dir, "sensor_readings").select(*READING_ID, "machine_status")
+    return one_hot(statuses, "machine_status").distinct()
+
+
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Standardise every feature to mean 0 and variance 1.
 

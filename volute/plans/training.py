@@ -1,22 +1,26 @@
 """Jobs that train the classifier with given parameters and measure it on real readings that it never saw."""
 
 import math
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volute.functions.metrics import COUNTS
+from volute.functions.metrics import COUNTS, metrics
 from volute.functions.sql import exprs, text
 from volute.operators.boosting import TreeParams
-from volute.operators.evaluation import confusion_cells
+from volute.operators.evaluation import confusion_cells, ranking_quality, tally_scores
 from volute.operators.lookups import attach, local_table, settle
 from volute.operators.rebalancing import Rebalancer, class_counts
 from volute.operators.sampling import assign_folds, hold_out
-from volute.operators.scaling import FIT, MAX_FITS
+from volute.operators.scaling import FIT, MAX_FITS, Scaler
 from volute.operators.training import Fits, fit_per_fold, prepare_fits
+from volute.operators.wide_trees import fit_pipeline, score_with
 from volute.plans.inputs import training_rows
 from volute.plans.resampling import SPLIT_NAME
 from volute.schema import COMPONENTS, feature_columns
+from volute.session import side_by_side
+from volute.sources.folders import materialize
 from volute.sources.models import load_newest_model, save_model
 from volute.sources.store import Output
 
@@ -31,9 +35,9 @@ _BACKTEST_SCHEMA = """month_start date, n_train long, n_test long, n_failures lo
 
 def report_holdout(fits: Fits, params: TreeParams, output: Output) -> DataFrame:
     """Store the holdout's ``metrics`` and ``confusion_matrix`` for a single fit, and return the metrics."""
-    metrics = output.table("metrics").write(fits.evaluate([params]).drop(*FIT, "candidate_no"))
-    output.table("confusion_matrix").write(confusion_cells(metrics))
-    return metrics
+    quality = settle(fits.evaluate([params]).drop(*FIT, "candidate_no"))
+    output.write(metrics=quality, confusion_matrix=confusion_cells(quality))
+    return quality
 
 
 def fold_fits(rows: DataFrame, with_main_fit: bool = False) -> Fits:
@@ -109,6 +113,23 @@ def rebalancing_comparison(spark: SparkSession, data_dir: str, params: TreeParam
     return results(None, "none", "weight").unionByName(results(Rebalancer(), "resample", "both"))
 
 
+def component_count_comparison(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
+    """Measure what keeping only three components costs, by fitting Spark ML trees on few, more and all of them."""
+    rows = hold_out(training_rows(spark, data_dir), strata=["label"])
+    features = feature_columns(rows)
+    scaled = Scaler.fit(rows.where("NOT held_out"), features).transform(rows)
+    balanced = materialize(Rebalancer().rebalance(scaled.where("NOT held_out")).select("label", "vector"))
+
+    def scores(n_components: int) -> DataFrame:
+        scored = score_with(fit_pipeline(balanced, n_components, params), scaled.where("held_out"))
+        return scored.selectExpr(f"{n_components} AS n_components", "label", "score")
+
+    counts = sorted({min(count, len(features)) for count in (len(COMPONENTS), 2 * len(COMPONENTS), len(features))})
+    predictions = reduce(DataFrame.union, side_by_side(spark, *(partial(scores, count) for count in counts)))
+    quality = ranking_quality(tally_scores(predictions, ["n_components"]), ["n_components"])
+    return quality.selectExpr("n_components", "n AS n_test", *COUNTS, *metrics("f1"), "roc_auc", "average_precision")
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
     """Check how the classifier would have done in service, retrained each month on everything before it."""
     rows = training_rows(spark, data_dir).withColumn("month_no", F.expr("12L * year(ts) + month(ts) - 1"))

@@ -7,9 +7,11 @@ marker. A failed write therefore leaves the earlier result usable, and a retried
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from volute.session import side_by_side
 from volute.sources.folders import create_empty_file, folders_holding, scratch_folder
 
 COMMIT_MARKER = "_COMMITTED"
@@ -73,3 +75,8 @@ class Output:
     def table(self, name: str) -> Table:
         """The table of this name in the folder."""
         return Table(self.spark, f"{self.path}/{name}")
+
+    def write(self, number: int | None = None, **tables: DataFrame) -> dict[str, DataFrame]:
+        """``Table.write`` for several tables at once, given and returned by name."""
+        writes = (partial(self.table(name).write, rows, number) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, *writes)))

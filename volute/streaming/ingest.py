@@ -20,16 +20,14 @@ def export_writer(lines: DataFrame, output: Output) -> DataStreamWriter:
     ``lines`` is a stream of ``export_lines`` rows or the result of ``watch_export_lines``. Each file must arrive
     whole; one that arrives again is skipped.
     """
-    files = output.table("files")
 
     def load_batch(batch: DataFrame, batch_no: int) -> None:
         if "line_no" not in batch.columns:
             batch = materialize(number_lines(batch))
-        new_lines = unseen(batch, files.appended(before=batch_no), ["file_id"], "file_id")
+        new_lines = unseen(batch, output.table("files").appended(before=batch_no), ["file_id"], "file_id")
         exports = ParsedExports(new_lines)
-        output.table("readings").write(exports.readings(), batch_no)
-        output.table("quarantine").write(exports.rejects(), batch_no)
-        files.write(new_lines.select("file_id").distinct(), batch_no)
+        new_files = new_lines.select("file_id").distinct()
+        output.write(batch_no, readings=exports.readings(), quarantine=exports.rejects(), files=new_files)
 
     return for_each_batch(lines, output, "exports", load_batch)
 
