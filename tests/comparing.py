@@ -1,5 +1,8 @@
 """Running a job's SQL in DuckDB and comparing tables."""
 
+from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -33,3 +36,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     left, right = (table.to_pandas(integer_object_nulls=True) for table in (actual, expected))
     pd.testing.assert_frame_equal(left.drop(columns=doubles), right.drop(columns=doubles), check_exact=True)
     pd.testing.assert_frame_equal(left[doubles], right[doubles], rtol=tolerance, atol=tolerance)
+
+
+def stated_sql(job: Callable) -> str | None:
+    """The SQL beside a job that states its result, if there is any."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
+def frame(rows: DataFrame | pa.Table, *index: str) -> pd.DataFrame:
+    """Rows in pandas, sorted by and indexed on the given columns."""
+    table = (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
+    return table.set_index(list(index)).sort_index() if index else table
+
+
+def roc_area(labels: pd.Series, scores: pd.Series) -> float:
+    """The share of pairs of a failure and another reading that are ranked rightly, by trying them all."""
+    failures, others = scores[labels == 1].to_numpy()[:, None], scores[labels == 0].to_numpy()
+    return (failures > others).mean() + (failures == others).mean() / 2

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volute.functions.sql import exprs, quoted
+from volute.functions.sql import exprs, number, quoted
 from volute.operators.lookups import attach, local_table
 from volute.operators.scaling import MAIN_FIT, Scaler
 from volute.schema import SEED, sensor_columns
@@ -18,6 +18,8 @@ TOLERANCE = 0.01
 
 def assign_clusters(rows: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
     """Add the k-means ``cluster`` of each row's standardised ``vector``."""
+    if rows.where("size(vector) > 0").isEmpty():
+        return rows.withColumn("cluster", F.lit(0))
     points = rows.withColumn("_point", array_to_vector("vector"))
     k_means = KMeans(
         featuresCol="_point", predictionCol="cluster", k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE
@@ -53,17 +55,15 @@ def fill_from_clusters(readings: DataFrame, n_clusters: int = N_CLUSTERS, seed:
     """
     sensors = sensor_columns(readings)
     scaler = Scaler.fit(readings, sensors)
-    kept = readings.withColumn("_raw", F.struct(*sensors))
-    clustered = assign_clusters(scaler.transform(kept), n_clusters, seed).selectExpr("* EXCEPT (_raw, vector)", "_raw.*")
-    overall = dict(zip(sensors, scaler.statistics[MAIN_FIT][0]))
-    clusters = clustered.groupBy("cluster").agg(*exprs(*(f"avg({quoted(s)}) AS {quoted(s)}" for s in sensors))).collect()
+    scaled = scaler.transform(readings.withColumn("_raw", F.struct(*sensors)))
+    clustered = assign_clusters(scaled, n_clusters, seed).selectExpr("* EXCEPT (_raw, vector)", "_raw.*")
+    overall = scaler.statistics[MAIN_FIT][0] if scaler.statistics else ()
+    means = ", ".join(f"coalesce(avg({quoted(sensor)}), {number(mean)})" for sensor, mean in zip(sensors, overall))
+    clusters = clustered.groupBy("cluster").agg(F.expr(f"cast(array({means}) AS array<double>)")).collect()
     fills = local_table(
         readings.sparkSession,
-        (
-            (means.cluster, cluster_no, [overall[s] if means[s] is None else means[s] for s in sensors])
-            for cluster_no, means in enumerate(sorted(clusters, key=lambda means: means.cluster), start=1)
-        ),
-        "cluster int, cluster_no int, fills array<double>",
+        ((cluster_no, *cluster) for cluster_no, cluster in enumerate(sorted(clusters), start=1)),
+        "cluster_no int, cluster int, fills array<double>",
     )
     filled = {sensor: F.expr(f"coalesce({quoted(sensor)}, get(fills, {n}))") for n, sensor in enumerate(sensors)}
     return attach(clustered, fills, ["cluster"]).withColumns(filled).drop("cluster", "fills")

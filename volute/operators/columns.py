@@ -2,14 +2,14 @@
 
 import re
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.functions.sql import exprs, quoted, row_per_column
 from volute.functions.values import finite, has_status
-from volute.operators.lookups import attach, count_rows, settle
+from volute.operators.lookups import attach, count_rows, fetch, settle
 from volute.operators.series import Series, position
 from volute.schema import require_columns
 
@@ -82,15 +82,19 @@ def _categories(rows: DataFrame, column: str) -> DataFrame:
 
 
 def one_hot(rows: DataFrame, column: str, categories: Sequence[str] | None = None) -> DataFrame:
-    """Replace a text column with a 0/1 column ``<column>_<value>`` per value, in sorted order. Null gives all zeros."""
+    """Replace a text column with a 0/1 column ``<column>_<value>`` per value, in sorted order. Null gives all zeros.
+
+    Spark cannot tell column names apart by case, so a name that is taken in another case gets ``_2``, ``_3``, ...
+    """
     if categories is None:
-        categories = sorted(value for (value,) in _categories(rows, column).take(MAX_INDICATOR_COLUMNS + 1))
-    if len(categories) > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"{column} has over {MAX_INDICATOR_COLUMNS} values; use one_hot_rows")
-    return rows.selectExpr(
-        *(quoted(name) for name in rows.columns if name != column),
-        *(f"int({has_status(value, column)}) AS {quoted(f'{column}_{value}')}" for value in categories),
-    )
+        found = fetch(_categories(rows, column), MAX_INDICATOR_COLUMNS, f"The values of {column}")
+        categories = sorted(found["category"].to_pylist())
+    selected = {name.lower(): quoted(name) for name in rows.columns if name != column}
+    for value in categories:
+        names = chain([f"{column}_{value}"], (f"{column}_{value}_{n}" for n in count(2)))
+        name = next(name for name in names if name.lower() not in selected)
+        selected[name.lower()] = f"int({has_status(value, column)}) AS {quoted(name)}"
+    return rows.selectExpr(*selected.values())
 
 
 def one_hot_rows(rows: DataFrame, column: str, identity: Sequence[str]) -> DataFrame:

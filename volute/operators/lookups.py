@@ -35,7 +35,7 @@ def settle(facts: DataFrame) -> DataFrame:
     head = facts.limit(LOCAL_ROWS + 1).toArrow()
     if head.num_rows > LOCAL_ROWS:
         return materialize(facts)
-    return facts.sparkSession.createDataFrame(head, facts.schema)
+    return facts.sparkSession.createDataFrame(head, facts.schema.toNullable())
 
 
 def count_rows(rows: DataFrame) -> int:

@@ -87,4 +87,4 @@ def assign_folds(rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS)
         .agg(*exprs(*(f"max(if({is_start}, {place}, NULL)) AS {name}" for name, is_start in starts.items())))
     )
     fold = " + ".join(["1", *(f"if({place} >= {name}, 1, 0)" for name in starts)])
-    return attach(rows, settle(boundaries), ["label"]).withColumn("fold", F.expr(fold)).drop(*starts)
+    return attach(rows, settle(boundaries), ["label"], "left").withColumn("fold", F.expr(fold)).drop(*starts)

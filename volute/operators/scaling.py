@@ -37,6 +37,8 @@ def aggregate_vectors(rows: DataFrame, length: int, *aggregates: str) -> dict[in
     """
     elements = rows.selectExpr(*FIT, "posexplode(vector) AS (place, value)")
     results = fetch(elements.groupBy(*FIT, "place").agg(*exprs(*aggregates)), MAX_FITS * length, "The fits' statistics")
+    if not results.num_rows:
+        return {}
     fit_ids, _, *columns = results.sort_by([("fit_id", "ascending"), ("place", "ascending")]).columns
     matrices = np.stack([column.to_numpy().reshape(-1, length) for column in columns], axis=1)
     return dict(zip(fit_ids.to_pylist()[::length], matrices))
@@ -57,6 +59,8 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the feature columns by their standardised ``vector``. Missing and constant values become 0."""
+        if not self.features:
+            return assemble(rows, [])
         places = range(len(self.features))
         names = [*(f"_mean{n}" for n in places), *(f"_factor{n}" for n in places)]
         statistics = local_table(

@@ -10,7 +10,7 @@ from volute.functions.metrics import COUNTS, metrics
 from volute.functions.sql import exprs, text
 from volute.operators.boosting import TreeParams
 from volute.operators.evaluation import confusion_cells, ranking_quality, tally_scores
-from volute.operators.lookups import attach, local_table, settle
+from volute.operators.lookups import attach, count_rows, local_table, settle
 from volute.operators.rebalancing import Rebalancer, class_counts
 from volute.operators.sampling import assign_folds, hold_out
 from volute.operators.scaling import FIT, MAX_FITS, Scaler
@@ -83,11 +83,11 @@ def per_pump_models(spark: SparkSession, data_dir: str, params: TreeParams = Tre
     rows = training_rows(spark, data_dir).withColumn("fit_id", F.col("pump_id"))
     enough = f"least(sum(label), sum(1 - label)) >= {MIN_ROWS_PER_LABEL} AS trained"
     pumps = settle(rows.groupBy(*FIT).agg(*exprs("count(*) AS n_rows", "sum(label) AS n_failures", enough)))
-    trainable = pumps.where("trained").select(*FIT)
-    n_turns = math.ceil(trainable.count() / PUMPS_PER_TURN)
+    n_turns = math.ceil(pumps.where("trained").count() / PUMPS_PER_TURN)
+    turns = pumps.where("trained").selectExpr(*FIT, f"pmod(xxhash64(fit_id), {max(n_turns, 1)}) AS turn")
     results = local_table(spark, [], "fit_id long, n_test long, tn long, fp long, fn long, tp long, f1 double")
-    for turn in range(n_turns):
-        own_rows = attach(rows, settle(trainable.where(f"pmod(xxhash64(fit_id), {n_turns}) = {turn}")), FIT)
+    for own_pumps in filter(count_rows, (settle(turns.where(F.col("turn") == turn)) for turn in range(n_turns))):
+        own_rows = attach(rows, own_pumps, FIT)
         fits = prepare_fits(hold_out(own_rows, strata=[*FIT, "label"]), feature_columns(rows))
         results = results.unionByName(fits.evaluate([params]).selectExpr(*FIT, "n AS n_test", *COUNTS, "f1"))
     return pumps.join(results, list(FIT), "left").withColumnRenamed("fit_id", "pump_id")

@@ -25,7 +25,7 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     Spark's own inference makes text of a column that holds ``NA`` or is empty. Here every spelling of a missing value
     is null, an empty column is a double one, times have no zone and a blank header becomes ``Unnamed: <place>``.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    raw = spark.read.csv(path, header=True, escape='"')
     fields = [as_text(quoted(name)) for name in raw.columns]
     kinds = dict(
         raw.selectExpr(f"posexplode(array({', '.join(fields)})) AS (place, field)")

@@ -102,7 +102,7 @@ def stream_latest_values(
     output = Output(spark, output_dir)
     readings = Replay(output, data_dir, "sensor_readings", n_batches)
     run([monitors.latest_values_writer(readings.stream(), output)], readings)
-    return output.table("latest_values").latest()
+    return output.table("latest_values").latest().drop("batch_no")
 
 
 def stream_failure_alerts(

@@ -20,6 +20,20 @@ def for_each_batch(
     return writer.foreachBatch(handle)
 
 
+def store_stateful(stream: DataFrame, output: Output, name: str, mode: str) -> DataStreamWriter:
+    """A writer that stores each batch of a stateful stream in the table ``name``, with its ``batch_no``."""
+    table = output.table(name)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        if batch_no in table.commits():
+            # Spark saves a batch's state only when the batch is computed, even if its rows are stored already.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.write(batch.withColumn("batch_no", F.lit(batch_no)), batch_no)
+
+    return for_each_batch(stream, output, name, store, mode)
+
+
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows inside the batch's range of a column. Parquet statistics let Spark skip the other files."""
     bounds = batch.agg(*exprs(f"min({column}) AS _low", f"max({column}) AS _high"))

@@ -14,7 +14,7 @@ from volute.operators.series import Series, earlier_max, running_sum
 from volute.schema import BROKEN, RECOVERING, sensor_columns
 from volute.sources.folders import materialize
 from volute.sources.store import Output
-from volute.streaming.batches import Upserts, for_each_batch, within_range_of
+from volute.streaming.batches import Upserts, for_each_batch, store_stateful, within_range_of
 
 ALERT_GAP_MINUTES = 10
 
@@ -38,7 +38,7 @@ def latest_values_writer(readings: DataFrame, output: Output) -> DataStreamWrite
             f"{elapsed_seconds('newest.ts', 'pump_ts')} AS stale_seconds",
         )
     )
-    return for_each_batch(values, output, "latest_values", output.table("latest_values").write, "complete")
+    return store_stateful(values, output, "latest_values", "complete")
 
 
 def hourly_health_table(output: Output) -> Upserts:
@@ -62,7 +62,7 @@ def hourly_health_writer(readings: DataFrame, output: Output) -> DataStreamWrite
         .groupBy("pump_id", F.expr(f"{hour_start('ts')} AS hour_start"))
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in tallies), "true AS is_update"))
     )
-    return for_each_batch(hours, output, "hourly_health", hourly_health_table(output).apply, "update")
+    return store_stateful(hours, output, "hourly_health", "update")
 
 
 def alerts_writer(readings: DataFrame, output: Output, gap_minutes: int = ALERT_GAP_MINUTES) -> DataStreamWriter:
