@@ -5,6 +5,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, frame, roc_area, run_sql
 from volute.functions.metrics import metrics
+from volute.operators.correlations import correlations
 from volute.operators.evaluation import approx_roc_auc
 from volute.operators.lookups import local_table
 from volute.operators.profiles import QUANTILES
@@ -58,3 +59,19 @@ def test_sketched_sensor_profiles_are_close(spark, request, fleet):
                 continue
             ranks = np.flatnonzero(np.sort(values) == profile[name]) + 1
             assert abs(ranks - share * len(values)).min() <= 0.001 * len(values) + 1
+
+
+def test_correlations_of_columns_with_gaps_and_a_large_offset(spark):
+    rows = spark.range(0, 50_000, numPartitions=2).selectExpr(
+        "1e9 + sin(id) AS offset",
+        "if(id < 31000, NULL, sin(id) + cos(3 * id)) AS late",
+        "if(id < 31000, id, 0.1D) AS stuck_late",
+        "if(id < 9000, id % 7, NULL) AS early",
+    )
+    actual, table = frame(correlations(rows, rows.columns), "column_a", "column_b"), frame(rows)
+    assert len(actual) == 6
+    for (a, b), (n, correlation) in actual.iterrows():
+        both = table[[a, b]].dropna()
+        assert n == len(both)
+        expected = both[a].corr(both[b]) if both.nunique().min() > 1 else np.nan
+        assert correlation == pytest.approx(expected, abs=1e-6, nan_ok=True)

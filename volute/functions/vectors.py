@@ -7,9 +7,9 @@ import pyarrow as pa
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors as a matrix with a row per vector."""
+    """A non-empty column of equally long vectors as a matrix with a row per vector and NaN for null."""
     vectors = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def rows_by_key(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:

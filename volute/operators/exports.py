@@ -24,6 +24,12 @@ REJECTIONS = ("no_header", "open_quote", "wrong_field_count", "bad_time")
 _WANTED = ("timestamp", *SENSORS, "machine_status")
 
 
+def _spread_out(lines: DataFrame) -> DataFrame:
+    """Text packs so tightly that a few input files would leave most cores idle while it is parsed."""
+    n_cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(n_cores, "file_id", "line_no") if 0 < len(lines.inputFiles()) < n_cores else lines
+
+
 def _split(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", computed_once({"fields": split_fields("raw_line")}))
 
@@ -76,12 +82,12 @@ class ParsedExports:
 
     def rejects(self) -> DataFrame:
         """The lines to quarantine, each with its ``reason``."""
-        rejected = self._judged(self._lines).where(F.col("verdict").isin(*REJECTIONS))
+        rejected = self._judged(_spread_out(self._lines)).where(F.col("verdict").isin(*REJECTIONS))
         return rejected.selectExpr("file_id", "line_no", "pump_id", "verdict AS reason", "raw_line").distinct()
 
     def audit(self) -> DataFrame:
         """Per file: what became of each line after the header, its time span and how often time steps back."""
-        judged = self._judged(self._lines).selectExpr(
+        judged = self._judged(_spread_out(self._lines)).selectExpr(
             "file_id", "line_no", "verdict", f"if(verdict = '{ACCEPTED}', ts, NULL) AS ts"
         )
         series = Series.plan(self._lines, ["file_id"], ["line_no"])

@@ -119,25 +119,6 @@ def sketch_profile(readings: DataFrame) -> DataFrame:
     )
 
 
-def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for every two columns, each over the rows that have both values."""
-    columns = sorted(columns)
-    products = (
-        rows.selectExpr(f"cast(array({listed(columns)}) AS array<double>) AS cells")
-        .selectExpr("cells", "posexplode(cells) AS (a, x)")
-        .where("x IS NOT NULL")
-        .selectExpr("a", "x", "posexplode(cells) AS (b, y)")
-        .where("a < b")
-    )
-    varies = "min(y) < max(y) AND min(if(y IS NULL, NULL, x)) < max(if(y IS NULL, NULL, x))"
-    coefficient = "try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x)) * sqrt(regr_syy(y, x)))"
-    return (
-        products.groupBy("a", "b")
-        .agg(*exprs("count(y) AS n", f"if({varies}, {coefficient}, NULL) AS correlation"))
-        .selectExpr(f"{_name_at('a', columns)} AS column_a", f"{_name_at('b', columns)} AS column_b", "n", "correlation")
-    )
-
-
 def hourly_envelopes(history: DataFrame) -> DataFrame:
     """Per pump, sensor and hour: the first, last, least and greatest value, and the value at the first failure.
 

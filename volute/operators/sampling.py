@@ -77,14 +77,11 @@ def assign_folds(rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS)
     places = rows.select("label", *order)
     ranked = Series.plan(places, ["label"], order).scan(places, {"_place": position(), "_n": total("1")})
     place = f"struct({listed(order)})"
-    starts = {
-        f"_start{before}": f"_place = {before} * (_n div {n_folds}) + least({before}, _n % {n_folds}) + 1"
-        for before in range(1, n_folds)
-    }
-    boundaries = (
-        ranked.where(" OR ".join(starts.values()))
+    first_places = (f"{before} * (_n div {n_folds}) + least({before}, _n % {n_folds}) + 1" for before in range(1, n_folds))
+    starts = (
+        ranked.where(f"_place IN ({', '.join(first_places)})")
         .groupBy("label")
-        .agg(*exprs(*(f"max(if({is_start}, {place}, NULL)) AS {name}" for name, is_start in starts.items())))
+        .agg(F.expr(f"collect_list({place}) AS _starts"))
     )
-    fold = " + ".join(["1", *(f"if({place} >= {name}, 1, 0)" for name in starts)])
-    return attach(rows, settle(boundaries), ["label"], "left").withColumn("fold", F.expr(fold)).drop(*starts)
+    fold = " + ".join(["1", *(f"if({place} >= get(_starts, {n}), 1, 0)" for n in range(n_folds - 1))])
+    return attach(rows, settle(starts), ["label"], "left").withColumn("fold", F.expr(fold)).drop("_starts")

@@ -164,16 +164,16 @@ class Series:
         """Add or replace a column per measure. A step's measures may use the columns of earlier steps.
 
         With ``distinct``, rows that agree in keys and order count once. They meet in the window's own shuffle,
-        so dropping them needs no other, unless one row has so many copies that it was sampled as a cut twice.
+        so dropping them needs no other.
         """
-        if distinct and len(set(self.cuts)) < len(self.cuts):
-            rows, distinct = rows.dropDuplicates([*self.keys, *self.order]), False
         unshuffled = self._sliced(rows) if self.cuts else rows
-        rows = unshuffled.repartition(self.n_tasks, *map(quoted, self._piece)) if self.n_tasks else unshuffled
+        rows = self._without_floods(unshuffled) if distinct else unshuffled
+        if self.n_tasks:
+            rows = rows.repartition(self.n_tasks, *map(quoted, self._piece))
         for measures in steps:
             rows = unshuffled = self._measure(rows, unshuffled, measures, distinct)
             distinct = False
-        return rows.drop("_slice")
+        return rows.drop("_slice", "_on_cut")
 
     @property
     def _piece(self) -> list[str]:
@@ -188,17 +188,30 @@ class Series:
         place = [*self.keys, *self.order]
         cut_type = ArrayType(rows.select(*map(quoted, place)).schema)
         in_series = " AND ".join(f"_cut.{quoted(key)} <=> {quoted(key)}" for key in self.keys) or "true"
-        searching = rows.selectExpr("*", "0 AS _slice", "false AS _is_cut")
+        searching = rows.selectExpr("*", "0 AS _slice", "false AS _is_cut", "false AS _on_cut")
         for level in reversed(range(len(self.cuts).bit_length())):
             reachable = f"[{','.join(self.cuts[2**level - 1 :: 2 ** (level + 1)])}]"
             searching = searching.withColumn(
                 "_cut", F.get(F.from_json(F.lit(reachable), cut_type, EXACT_JSON), "_slice")
             ).selectExpr(
-                "* EXCEPT (_cut, _slice, _is_cut)",
+                "* EXCEPT (_cut, _slice, _is_cut, _on_cut)",
                 f"2 * _slice + if(_cut <= struct({listed(place)}), 1, 0) AS _slice",
                 f"_is_cut OR (_cut IS NOT NULL AND {in_series}) AS _is_cut",
+                f"_on_cut OR _cut <=> struct({listed(place)}) AS _on_cut",
             )
-        return searching.selectExpr("* EXCEPT (_slice, _is_cut)", computed_once({"_slice": "if(_is_cut, _slice, -1)"}))
+        found = {"_slice": "if(_is_cut, _slice, -1)", "_on_cut": "_on_cut" if self._has_floods else "false"}
+        return searching.selectExpr("* EXCEPT (_slice, _is_cut, _on_cut)", computed_once(found))
+
+    @property
+    def _has_floods(self) -> bool:
+        """Whether some row has enough copies to fill a slice, which makes it a cut more than once."""
+        return len(set(self.cuts)) < len(self.cuts)
+
+    def _without_floods(self, rows: DataFrame) -> DataFrame:
+        """Collapse the copies of such rows where they lie, before a shuffle gathers them in one task."""
+        if not self._has_floods:
+            return rows
+        return rows.where("NOT _on_cut").union(rows.where("_on_cut").dropDuplicates([*self.keys, *self.order]))
 
     def _windowed(self, rows: DataFrame, measures: Sequence[Measure], distinct: bool) -> DataFrame:
         """Add each measure's result inside the row's slice. Repeats are dropped by the same window where possible."""
@@ -239,7 +252,8 @@ class Series:
             (of_distinct if distinct and measure.summary_counts_rows else of_all).append(summary)
         parts = [rows.groupBy(*piece).agg(*exprs(*of_all))] if of_all else []
         if of_distinct:
-            parts.append(self._windowed(rows, [], distinct).groupBy(*piece).agg(*exprs(*of_distinct)))
+            first_copies = self._windowed(self._without_floods(rows), [], distinct)
+            parts.append(first_copies.groupBy(*piece).agg(*exprs(*of_distinct)))
         summaries = parts[0]
         if len(parts) > 1:
             either = (f"any_value(_summary{n}, true) AS _summary{n}" for n in range(len(measures)))

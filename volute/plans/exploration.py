@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.operators import profiles
+from volute.operators.correlations import correlations
 from volute.operators.history import clean_history, timed
 from volute.operators.series import position
 from volute.schema import feature_columns, sensor_columns
@@ -36,4 +37,4 @@ def sensor_summary_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the features with each other and with the label, to find redundant and telling sensors."""
     cleaned = clean_history(load(spark, data_dir, "sensor_readings"))
-    return profiles.correlations(cleaned, [*feature_columns(cleaned), "label"])
+    return correlations(cleaned, [*feature_columns(cleaned), "label"])
