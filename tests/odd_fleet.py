@@ -16,7 +16,8 @@ SCHEMAS = {
     | dict.fromkeys(SENSORS, DOUBLE)
     | {"machine_status": TEXT, "received_at": TIME},
     "export_lines": {"file_id": LONG, "line_no": LONG, "pump_id": LONG, "raw_line": TEXT},
-    "prediction_log": {"prediction_id": LONG, "reading_id": LONG, "model_name": TEXT, "score": DOUBLE, "scored_at": TIME},
+    "prediction_log": {"prediction_id": LONG, "reading_id": LONG, "model_name": TEXT}
+    | {"score": DOUBLE, "scored_at": TIME},
     "pumps": {"pump_id": LONG, "site": TEXT, "pump_type": TEXT},
     "saved_models": {"model_id": LONG, "saved_at": TIME, "max_depth": INT, "n_estimators": INT}
     | {"learning_rate": DOUBLE, "scale_pos_weight": INT},
@@ -26,6 +27,8 @@ SCHEMAS = {
     | {"threshold": DOUBLE, "leaf_value": DOUBLE},
 }
 
+ODD_STATUSES = (None, "", "BROKEN ", "Prüflauf", "😀")
+
 # The clocks of the test session's zone skip an hour soon after this.
 START = datetime(2025, 3, 9, 1, 0)
 
@@ -42,7 +45,8 @@ def write_tables(folder: Path, **tables: list) -> str:
 def reading(reading_id: int, seconds: float | None, status: str | None = "NORMAL", pump_id: int = 1, **values) -> dict:
     """A reading taken some seconds after ``START`` that arrives at once."""
     ts = None if seconds is None else START + timedelta(seconds=seconds)
-    return {"reading_id": reading_id, "pump_id": pump_id, "ts": ts, "machine_status": status, "received_at": ts or START} | values
+    keys = {"reading_id": reading_id, "pump_id": pump_id, "ts": ts}
+    return keys | values | {"machine_status": status, "received_at": ts or START}
 
 
 def all_tables() -> dict[str, list]:
@@ -53,7 +57,7 @@ def all_tables() -> dict[str, list]:
         "sensor_readings": readings,
         "export_lines": _export_lines(rng),
         "prediction_log": _prediction_log(rng, readings),
-        "pumps": [(1, "North", "axial"), (2, " north", None), (3, None, "axial"), (5, "ALL", "ALL"), (9, "East", "screw")],
+        "pumps": [(1, "North", "axial"), (2, " north", None), (3, None, "axial"), (5, "ALL", "ALL"), (9, "East", "")],
         **_models(rng),
     }
 
@@ -71,7 +75,7 @@ def _readings(rng: random.Random) -> list[dict]:
     for pump_id, times in seconds_by_pump.items():
         for place, seconds in enumerate(times):
             if rng.random() < 0.3:
-                status = rng.choice(["NORMAL"] * 6 + ["BROKEN"] * 3 + ["RECOVERING", None, "", "BROKEN ", "Prüflauf", "😀"])
+                status = rng.choice(["NORMAL"] * 6 + ["BROKEN"] * 3 + ["RECOVERING", *ODD_STATUSES])
             values = {s: rng.gauss(10 * n, 1) + 4 * (status == "BROKEN") * (n % 3) for n, s in enumerate(SENSORS)}
             for sensor in rng.sample(SENSORS, 3):
                 values[sensor] = rng.choice([None, math.nan, math.inf, -math.inf])
@@ -147,19 +151,24 @@ def _prediction_log(rng: random.Random, readings: list[dict]) -> list[tuple]:
 
 
 def _models(rng: random.Random) -> dict[str, list]:
+    deviations = dict.fromkeys(SENSORS[:4], 2.0) | {"sensor_10": 0.0, "sensor_17": 900.0, "operational_hr": 800.0}
     features = [
-        (model_id, feature, 10.0 * place, std, rng.gauss(0, 0.3), *(rng.gauss(0, 0.5) for _ in range(3)))
+        (model_id, feature, 10.0 * place, deviation, rng.gauss(0, 0.3), *(rng.gauss(0, 0.5) for _ in range(3)))
         for model_id in (1, 2, 3)
-        for place, (feature, std) in enumerate(
-            [*((sensor, 2.0) for sensor in SENSORS[:4]), ("sensor_10", 0.0), ("sensor_17", 900.0), ("operational_hr", 800.0)]
-        )
+        for place, (feature, deviation) in enumerate(deviations.items())
     ]
     nodes = [
-        (model_id, tree_no, node_no, *((rng.randint(1, 3), rng.gauss(0, 1), None) if node_no < 4 else (None, None, rng.gauss(0, 1))))
+        (model_id, tree_no, node_no)
+        + ((rng.randint(1, 3), rng.gauss(0, 1), None) if node_no < 4 else (None, None, rng.gauss(0, 1)))
         for model_id in (1, 2)
         for tree_no in (1, 2, 5)
         for node_no in range(1, 8)
     ]
-    incomplete = [(2, 6, 1, None, 0.5, None), (2, 6, 3, 2, 0.0, None), (2, 6, 6, None, None, 0.4), (2, 7, 2, None, None, 9.0)]
+    incomplete = [
+        (2, 6, 1, None, 0.5, None),
+        (2, 6, 3, 2, 0.0, None),
+        (2, 6, 6, None, None, 0.4),
+        (2, 7, 2, None, None, 9.0),
+    ]
     saved = [(1, START, 2, 3, 0.1, 100), (2, START, 2, 5, 0.1, 100), (3, START - timedelta(days=1), 2, 0, 0.1, 100)]
     return {"saved_models": saved, "model_features": features, "model_nodes": nodes + incomplete}

@@ -29,7 +29,8 @@ def test_dropping_an_absent_column_is_an_error(spark):
 
 
 @pytest.mark.parametrize(
-    ("options", "kept"), [({}, ["a"]), ({"max_null_pct": 75}, ["a", "b"]), ({"max_null_pct": 100, "min_non_null": 2}, ["a"])]
+    ("options", "kept"),
+    [({}, ["a"]), ({"max_null_pct": 75}, ["a", "b"]), ({"max_null_pct": 100, "min_non_null": 2}, ["a"])],
 )
 def test_a_column_exactly_at_the_limit_stays(spark, options, kept):
     records = [(1.0, 1.0, None), (2.0, math.nan, None), (None, math.inf, None), (None, None, None)]
@@ -67,12 +68,14 @@ def test_histogram_edges_and_a_constant_column(spark):
     rows = local_table(spark, zip([0, 1, 2, 50, 99, 100], [1.0, 1.0, None, math.nan, None, None]), "x int, c double")
     bins = histograms(rows, ["x", "c"]).collect()
     assert len(bins) == 51
-    assert {(b.sensor, b.bin): b.n for b in bins if b.n} == {("x", 0): 2, ("x", 1): 1, ("x", 25): 1, ("x", 49): 2, ("c", 0): 2}
+    filled = {(b.sensor, b.bin): b.n for b in bins if b.n}
+    assert filled == {("x", 0): 2, ("x", 1): 1, ("x", 25): 1, ("x", 49): 2, ("c", 0): 2}
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
-    times = [(datetime(2025, 3, 9, 1, 0, 50), datetime(2025, 3, 9, *end)) for end in ((1, 2, 10), (2, 30, 50), (3, 0, 50))]
-    rows = local_table(spark, times, "a timestamp_ntz, b timestamp_ntz").selectExpr(elapsed_hours("a", "b"), hour_start("b"))
+    ends = [datetime(2025, 3, 9, *time) for time in ((1, 2, 10), (2, 30, 50), (3, 0, 50))]
+    spans = local_table(spark, ((datetime(2025, 3, 9, 1, 0, 50), b) for b in ends), "a timestamp_ntz, b timestamp_ntz")
+    rows = spans.selectExpr(elapsed_hours("a", "b"), hour_start("b"))
     assert [(hours, start.hour) for hours, start in rows.collect()] == [(1 / 60, 1), (1.5, 2), (2.0, 3)]
 
 

@@ -37,7 +37,9 @@ def test_monthly_roc_areas_are_close(spark, request, fleet):
 
 def test_scores_that_share_one_bin_are_ranked_exactly(spark):
     predictions = spark.range(400).selectExpr(
-        "id % 2 AS bunched", "int(id % 7 = 0 OR id > 350) AS label", "if(id % 2 = 1, 0.3D + id * 1e-12, id / 400) AS score"
+        "id % 2 AS bunched",
+        "int(id % 7 = 0 OR id > 350) AS label",
+        "if(id % 2 = 1, 0.3D + id * 1e-12, id / 400) AS score",
     )
     expected = [roc_area(group.label, group.score) for _, group in frame(predictions).groupby("bunched")]
     np.testing.assert_allclose(frame(approx_roc_auc(predictions, ["bunched"]), "bunched").roc_auc, expected)

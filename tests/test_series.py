@@ -37,7 +37,8 @@ def by_hand(rows: list[tuple]) -> list[dict]:
     for _, group in groupby(sorted(rows, key=nulls_first), key=lambda row: row[0]):
         own = list(group)
         for n, row in enumerate(own):
-            before, so_far, from_here = ([v for *_, v in part if v is not None] for part in (own[:n], own[: n + 1], own[n:]))
+            parts = own[:n], own[: n + 1], own[n:]
+            before, so_far, from_here = ([value for *_, value in part if value is not None] for part in parts)
             results.append(
                 dict(zip(("pump", "at", "value"), row))
                 | {
@@ -78,7 +79,8 @@ def test_a_hot_series_is_spread_over_tasks(spark, monkeypatch, time):
     rows = spark.range(150_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS pump", f"{time} AS at", "id")
     series = Series.plan(rows, ["pump"], ["at", "id"])
     assert {json.loads(cut)["pump"] for cut in series.cuts} == {-1}
-    hot = series.scan(rows, {"place": s.position()}).selectExpr("*", "spark_partition_id() AS task").toPandas().query("pump < 0")
+    scanned = series.scan(rows, {"place": s.position()}).selectExpr("*", "spark_partition_id() AS task")
+    hot = scanned.toPandas().query("pump < 0")
     assert hot.task.value_counts().max() < len(hot) / 2
     assert hot.sort_values(["at", "id"]).place.tolist() == list(range(1, 50_001))
 

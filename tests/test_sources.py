@@ -10,8 +10,9 @@ from tests.comparing import assert_same_rows
 from volute.operators.columns import drop_columns_matching
 from volute.plans import cleaning, exports, features, scoring
 from volute.schema import sensor_columns
+from volute.session import side_by_side
 from volute.sources.csv_files import read_export_lines, scan_csv
-from volute.sources.folders import materialize
+from volute.sources.folders import exists, materialize, scratch_scope
 from volute.sources.store import Output, Table
 
 
@@ -70,7 +71,8 @@ def test_cleaning_stores_its_tables_and_a_rerun_replaces_them(spark, awkward_fle
     (tmp_path / "notes.txt").write_text("not the job's")
     cleaning.clean_sensor_history(spark, small_fleet, str(tmp_path))
     result = cleaning.clean_sensor_history(spark, awkward_fleet, str(tmp_path))
-    cleaned, failures, untimed = (Output(spark, str(tmp_path)).table(n).latest() for n in ("cleaned", "failures", "untimed"))
+    output = Output(spark, str(tmp_path))
+    cleaned, failures, untimed = (output.table(name).latest() for name in ("cleaned", "failures", "untimed"))
     assert set(sensor_columns(result)) - set(cleaned.columns) == {"sensor_02", "sensor_13", "sensor_17"}
     assert (cleaned.count(), untimed.count()) == (412, 3)
     assert_same_rows(failures, cleaned.where("machine_status = 'BROKEN'"))
@@ -106,3 +108,28 @@ def test_scoring_stores_and_reports_the_flags(spark, small_fleet, tmp_path, capl
     assert flagged.count() == n_flags > 0
     assert "sensor_00" in flagged.columns
     assert f"flags {n_flags} readings" in caplog.text
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = side_by_side(spark, lambda: materialize(outside))
+        stored = Output(spark).table("numbers").write(inside)
+    assert not any(exists(spark, file) for file in inside.inputFiles())
+    assert outside.count() == stored.count() == 3
+
+
+def test_a_folder_is_not_resumed_with_other_arguments(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    output.reserved_for("search", "january").reserved_for("search", "january")
+    with pytest.raises(ValueError, match="choose a new folder"):
+        output.reserved_for("search", "february")
+
+
+def test_a_report_straight_from_a_csv_file_with_more_sensors(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "pump-3.csv").write_text(
+        ",timestamp,sensor_51,machine_status\n0,2025-01-01 01:30:00,,BROKEN\n1,2025-01-01 00:00:00,2.5,NORMAL\n"
+    )
+    (failure,) = exports.csv_failure_report(spark, str(tmp_path), n_sensors=52).collect()
+    assert (failure.pump_id, failure.line_no, failure.operational_hr, failure.sensor_51) == (3, 2, 1.5, 2.5)

@@ -29,7 +29,9 @@ from volute.streaming.merges import FeatureHistory
         (backfill.stream_confusion_counts, "confusion_counts"),
     ],
 )
-def test_a_job_survives_stops_before_and_after_its_last_write(spark, awkward_fleet, tmp_path, monkeypatch, job, last_table):
+def test_a_job_survives_stops_before_and_after_its_last_write(
+    spark, awkward_fleet, tmp_path, monkeypatch, job, last_table
+):
     write, stops = Table.write, {1: "before", 2: "after"}
 
     def stopping_write(table, rows, number=None):
@@ -49,7 +51,11 @@ def test_a_job_survives_stops_before_and_after_its_last_write(spark, awkward_fle
 @pytest.fixture
 def batch_of(spark, tmp_path_factory):
     """Turns readings into a DataFrame."""
-    return lambda *rows: load(spark, write_tables(tmp_path_factory.mktemp("batch"), sensor_readings=rows), "sensor_readings")
+
+    def build(*rows: dict):
+        return load(spark, write_tables(tmp_path_factory.mktemp("batch"), sensor_readings=rows), "sensor_readings")
+
+    return build
 
 
 def feed(output: Output, writer_for, *batches) -> None:
@@ -100,7 +106,7 @@ def test_csv_files_are_picked_up_from_a_folder(spark, tmp_path):
         writer = ingest.export_writer(watch_export_lines(spark, str(tmp_path)), output)
         writer.trigger(availableNow=True).start().awaitTermination()
     assert frame(output.table("readings").appended(), "pump_id").sensor_00.to_dict() == {1: 1.5, 2: 2.5}
-    assert [(row.line_no, row.reason) for row in output.table("quarantine").appended().collect()] == [(3, "wrong_field_count")]
+    assert frame(output.table("quarantine").appended(), "line_no").reason.to_dict() == {3: "wrong_field_count"}
 
 
 def test_scoring_switches_to_each_retrained_model(spark, medium_fleet, tmp_path):

@@ -39,9 +39,8 @@ def test_held_out_rows_do_not_change_what_is_fitted(spark, small_fleet):
     tampered = rows.withColumns({name: F.expr(f"if(held_out, 1 - {name}, {name})") for name in [*features, "label"]})
     honest, other = prepare_fits(rows, features), prepare_fits(tampered, features)
     assert_same_rows(honest.weights, other.weights)
-    assert_same_rows(
-        *(fits.cells.where("n_failures + n_others > 0").drop("held_failures", "held_others") for fits in (honest, other))
-    )
+    fitted_on = (fits.cells.where("n_failures + n_others > 0") for fits in (honest, other))
+    assert_same_rows(*(cells.drop("held_failures", "held_others") for cells in fitted_on))
 
 
 def test_train_classifier(spark, medium_fleet, tmp_path):

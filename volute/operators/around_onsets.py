@@ -22,7 +22,9 @@ def lead_times(onsets: DataFrame, predictions: DataFrame, minutes: int = 60) ->
     The window includes its start and excludes the onset's own time. ``predictions`` has ``pump_id``, ``ts`` and
     ``score``.
     """
-    instants = predictions.groupBy("pump_id", "ts").agg(*exprs("count(*) AS scored", f"sum({flag('score')}) AS flagged"))
+    instants = predictions.groupBy("pump_id", "ts").agg(
+        *exprs("count(*) AS scored", f"sum({flag('score')}) AS flagged")
+    )
     markers = onsets.selectExpr("reading_id", "pump_id", "ts", "explode(array(-1, 1)) AS side").selectExpr(
         "reading_id", "pump_id", "side", f"if(side < 0, ts - INTERVAL {minutes} MINUTE, ts) AS ts"
     )
@@ -69,8 +71,8 @@ def sensor_profile(
     stretches = _stretches(history, edges, series, step).withColumn("edge", F.lit(n_windows + 1))
     timeline = materialize(edges.unionByName(stretches, allowMissingColumns=True))
     opened = {
-        f"open_{window}": running_sum(f"CASE edge WHEN {window} THEN n_onsets WHEN {window + 1} THEN -n_onsets ELSE 0 END")
-        for window in range(n_windows)
+        f"open_{n}": running_sum(f"CASE edge WHEN {n} THEN n_onsets WHEN {n + 1} THEN -n_onsets ELSE 0 END")
+        for n in range(n_windows)
     }
     seen_at = {f"{sensor}_at": previous(f"if({sensor}_n > 0, ts, NULL)") for sensor in sensors}
     scanned = Series.plan(timeline, ["pump_id"], ["ts", "edge"]).scan(timeline, {**opened, **seen_at})

@@ -151,7 +151,7 @@ def _boost(grid: pa.Table, params: TreeParams) -> Iterator[tuple[list, list, np.
 def _grow_tree(
     bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, params: TreeParams
 ) -> tuple[list, list, np.ndarray]:
-    """Grow one tree level by level. Returns (node, axis, last left bin) splits, (node, value) leaves and each cell's leaf."""
+    """Grow a tree level by level: its (node, axis, last left bin) splits, (node, value) leaves and value per cell."""
     splits, leaves, step = [], [], np.zeros(len(gradient))
     cells, slots, node_nos = np.arange(len(gradient)), np.zeros(len(gradient), np.intp), np.array([1])
     for depth in range(params.max_depth + 1):

@@ -4,6 +4,7 @@ Every file has its own header. The headers are reduced to a few numbers per file
 lines of one large file are parsed by as many tasks as any others.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,11 @@ from volute.operators.columns import MAX_NULL_PCT
 from volute.operators.history import forward_fill
 from volute.operators.lookups import attach, settle
 from volute.operators.series import Series, previous, running_sum
-from volute.schema import SENSORS
+from volute.schema import SENSORS, sensor_columns
 
 ACCEPTED = "accepted"
 REJECTIONS = ("no_header", "open_quote", "wrong_field_count", "bad_time")
 
-_WANTED = ("timestamp", *SENSORS, "machine_status")
-
 
 def _spread_out(lines: DataFrame) -> DataFrame:
     """Text packs so tightly that a few input files would leave most cores idle while it is parsed."""
@@ -38,46 +37,52 @@ def _headers(lines: DataFrame) -> DataFrame:
     return _split(lines.where("line_no = 1").select("file_id", "raw_line").distinct())
 
 
-def _field(name: str) -> str:
-    return f"get(fields, get(places, {_WANTED.index(name)}))"
-
-
 class ParsedExports:
     """The lines of some exports, each judged against the header of its file."""
 
-    def __init__(self, lines: DataFrame) -> None:
+    def __init__(self, lines: DataFrame, sensors: Sequence[str] = SENSORS) -> None:
         self._lines = lines.select("file_id", "line_no", "pump_id", "raw_line")
+        self._sensors = sensors
 
     @cached_property
     def _layouts(self) -> DataFrame:
-        places = ", ".join(f"int(array_position(fields, {text(name)})) - 1" for name in _WANTED)
-        headers = _headers(self._lines)
-        return settle(headers.selectExpr("file_id", "array_size(fields) AS n_fields", f"array({places}) AS places"))
+        def place(name: str) -> str:
+            return f"int(array_position(fields, {text(name)})) - 1"
+
+        layouts = _headers(self._lines).selectExpr(
+            "file_id",
+            "array_size(fields) AS n_fields",
+            f"{place('timestamp')} AS time_place",
+            f"{place('machine_status')} AS status_place",
+            f"array({', '.join(map(place, self._sensors))}) AS sensor_places",
+        )
+        return settle(layouts)
 
     def _judged(self, lines: DataFrame) -> DataFrame:
         verdict = f"""CASE
             WHEN line_no = 1 THEN 'header'
             WHEN raw_line = '' THEN 'empty'
-            WHEN places IS NULL THEN 'no_header'
+            WHEN sensor_places IS NULL THEN 'no_header'
             WHEN fields IS NULL THEN 'open_quote'
             WHEN NOT array_size(fields) <=> n_fields THEN 'wrong_field_count'
             WHEN ts IS NULL THEN 'bad_time'
             ELSE '{ACCEPTED}'
         END AS verdict"""
         laid_out = attach(_split(lines), self._layouts, ["file_id"], "left")
-        return laid_out.selectExpr("*", computed_once({"ts": as_time(_field("timestamp"))})).selectExpr("*", verdict)
+        timed = laid_out.selectExpr("*", computed_once({"ts": as_time("get(fields, time_place)")}))
+        return timed.selectExpr("*", verdict)
 
     def readings(self) -> DataFrame:
         """One typed reading per accepted line. Index columns and other unknown ones are dropped."""
         accepted = self._judged(self._lines.distinct()).where(f"verdict = '{ACCEPTED}'")
-        numbers = f"transform(slice(places, 2, {len(SENSORS)}), place -> {as_number('get(fields, place)')})"
+        numbers = f"transform(sensor_places, place -> {as_number('get(fields, place)')})"
         return accepted.selectExpr("*", computed_once({"numbers": numbers})).selectExpr(
             "file_id",
             "line_no",
             "pump_id",
             "ts",
-            *(f"get(numbers, {place}) AS {sensor}" for place, sensor in enumerate(SENSORS)),
-            f"{as_text(_field('machine_status'))} AS machine_status",
+            *(f"get(numbers, {place}) AS {sensor}" for place, sensor in enumerate(self._sensors)),
+            f"{as_text('get(fields, status_place)')} AS machine_status",
         )
 
     def rejects(self) -> DataFrame:
@@ -149,10 +154,11 @@ def clean_each_file(readings: DataFrame) -> DataFrame:
 
     Adds ``n_sensors`` (how many the file keeps), ``operational_hr`` and ``failure_no`` (its failures so far).
     """
-    dense = ", ".join(f"100 * (count(*) - count({sensor})) <= {MAX_NULL_PCT} * count(*)" for sensor in SENSORS)
+    sensors = sensor_columns(readings)
+    dense = ", ".join(f"100 * (count(*) - count({sensor})) <= {MAX_NULL_PCT} * count(*)" for sensor in sensors)
     kept = readings.groupBy("file_id").agg(F.expr(f"array({dense}) AS kept"))
     kept = settle(kept.withColumn("n_sensors", F.expr("size(array_remove(kept, false))")))
     series = Series.plan(readings, ["file_id"], ["ts", "line_no"])
     filled = attach(forward_fill(readings, series, failure_no=running_sum(failure_label())), kept, ["file_id"])
-    blanked = {sensor: F.expr(f"if(get(kept, {place}), {sensor}, NULL)") for place, sensor in enumerate(SENSORS)}
+    blanked = {sensor: F.expr(f"if(get(kept, {place}), {sensor}, NULL)") for place, sensor in enumerate(sensors)}
     return filled.withColumns(blanked).drop("kept")

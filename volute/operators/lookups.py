@@ -11,6 +11,7 @@ from volute.functions.sql import EXACT_JSON, listed, quoted
 from volute.sources.folders import materialize
 
 LOCAL_ROWS = 20_000
+MAX_REPORT_ROWS = 100_000
 BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 1_000_000
 
@@ -30,6 +31,11 @@ def fetch(rows: DataFrame, limit: int, what: str) -> pa.Table:
     return head
 
 
+def in_memory(report: DataFrame) -> DataFrame:
+    """Compute a report of a few rows now, so that it no longer depends on the tables it came from."""
+    return report.sparkSession.createDataFrame(fetch(report, MAX_REPORT_ROWS, "The results"), report.schema)
+
+
 def settle(facts: DataFrame) -> DataFrame:
     """Compute a table for repeated use: in memory if it proves to have at most ``LOCAL_ROWS`` rows, else stored."""
     head = facts.limit(LOCAL_ROWS + 1).toArrow()

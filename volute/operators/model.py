@@ -122,7 +122,8 @@ class FailureModel:
         rows = rows.withColumn("_log_odds", F.lit(0.0))
         for step in range(min(n_steps, len(self.trees))):
             summed = rows.withColumn("_leaves", self.leaf_sum(list(self.trees)[step::n_steps]))
-            rows = summed.selectExpr("* EXCEPT (_log_odds, _leaves)", computed_once({"_log_odds": "_log_odds + _leaves"}))
+            running_total = computed_once({"_log_odds": "_log_odds + _leaves"})
+            rows = summed.selectExpr("* EXCEPT (_log_odds, _leaves)", running_total)
         return rows.withColumn(name, F.expr(logistic("_log_odds"))).drop("_log_odds")
 
     def score(self, rows: DataFrame) -> DataFrame:

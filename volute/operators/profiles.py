@@ -84,7 +84,8 @@ def summary_by_status(readings: DataFrame) -> DataFrame:
 
 def monthly_moments(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """The number, mean and population deviation of each sensor's present values per calendar month."""
-    distinct = readings.selectExpr("reading_id", f"{month_start('ts')} AS month_start", *map(quoted, sensors)).distinct()
+    month = f"{month_start('ts')} AS month_start"
+    distinct = readings.selectExpr("reading_id", month, *map(quoted, sensors)).distinct()
     return (
         _values(distinct, sensors, "month_start")
         .where(f"{finite('value')} IS NOT NULL")

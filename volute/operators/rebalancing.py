@@ -88,7 +88,8 @@ class Rebalancer:
             lambda: self._mark_kept(rows, {fit_id: self.oversampled(own) for fit_id, own in counts.items()}),
         )
         real = marked.where("kept").selectExpr("* EXCEPT (kept)", "false AS is_synthetic")
-        return real.unionByName(synthetic.selectExpr("*", "1 AS label", "true AS is_synthetic"), allowMissingColumns=True)
+        synthetic = synthetic.selectExpr("*", "1 AS label", "true AS is_synthetic")
+        return real.unionByName(synthetic, allowMissingColumns=True)
 
     def _mark_kept(self, rows: DataFrame, counts: Mapping[int, ClassCounts]) -> DataFrame:
         quotas = local_table(

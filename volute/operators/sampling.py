@@ -63,7 +63,8 @@ def hold_out(
     if not 0 <= share <= 1:
         raise ValueError(f"The share to hold out must lie from 0 to 1, not {share}")
     parts, whole = as_fraction(share).as_integer_ratio()
-    quotas = rows.groupBy(*strata).agg(*exprs("count(*) AS n", f"(count(*) * {parts} + {whole - 1}) div {whole} AS quota"))
+    quota = f"(count(*) * {parts} + {whole - 1}) div {whole} AS quota"
+    quotas = rows.groupBy(*strata).agg(*exprs("count(*) AS n", quota))
     return mark_sample(rows, settle(quotas), strata, draw("holdout", seed, *identity), "held_out")
 
 
@@ -77,7 +78,7 @@ def assign_folds(rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS)
     places = rows.select("label", *order)
     ranked = Series.plan(places, ["label"], order).scan(places, {"_place": position(), "_n": total("1")})
     place = f"struct({listed(order)})"
-    first_places = (f"{before} * (_n div {n_folds}) + least({before}, _n % {n_folds}) + 1" for before in range(1, n_folds))
+    first_places = (f"{k} * (_n div {n_folds}) + least({k}, _n % {n_folds}) + 1" for k in range(1, n_folds))
     starts = (
         ranked.where(f"_place IN ({', '.join(first_places)})")
         .groupBy("label")

@@ -63,11 +63,13 @@ class Scaler:
             return assemble(rows, [])
         places = range(len(self.features))
         names = [*(f"_mean{n}" for n in places), *(f"_factor{n}" for n in places)]
-        statistics = local_table(
-            rows.sparkSession,
-            ((fit, *means, *(1 / d if d else 0.0 for d in deviations)) for fit, (means, deviations) in self.statistics.items()),
-            "fit_id long, " + ", ".join(f"{name} double NOT NULL" for name in names),
+        records = (
+            (fit_id, *means, *(1 / deviation if deviation else 0.0 for deviation in deviations))
+            for fit_id, (means, deviations) in self.statistics.items()
         )
+        schema = "fit_id long, " + ", ".join(f"{name} double NOT NULL" for name in names)
+        statistics = local_table(rows.sparkSession, records, schema)
+        # Adding zero turns the negative zero of a constant feature into a plain one.
         scaled = ", ".join(f"coalesce(({quoted(self.features[n])} - _mean{n}) * _factor{n}, 0D) + 0D" for n in places)
         return attach(rows, statistics, FIT).selectExpr(
             f"* EXCEPT ({listed([*names, *self.features])})", f"array({scaled}) AS vector"
@@ -86,4 +88,5 @@ class Scaler:
             for fit_id, matrix in self.statistics.items()
             for place, feature in enumerate(self.features)
         )
-        return local_table(spark, records, "fit_id long, feature string, place int, train_mean double, train_std double")
+        schema = "fit_id long, feature string, place int, train_mean double, train_std double"
+        return local_table(spark, records, schema)

@@ -1,6 +1,7 @@
 """The whole way from raw CSV exports to a tuned model and a scored history."""
 
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,19 +13,24 @@ from volute.operators.scaling import as_one_fit
 from volute.operators.search import N_TRIALS
 from volute.operators.series import Series, position
 from volute.plans.tuning import tune_on_balanced_rows
-from volute.schema import feature_columns, sensor_columns
-from volute.sources.folders import materialize
+from volute.schema import N_SENSORS, feature_columns, sensor_columns, sensor_names
+from volute.sources.csv_files import load_export_lines
+from volute.sources.folders import materialize, scratch_scope
 from volute.sources.models import load_newest_model
 from volute.sources.store import Output
-from volute.sources.tables import load
 
 logger = logging.getLogger(__name__)
 
 _LINE = ("file_id", "line_no", "pump_id", "ts")
 
 
+@scratch_scope()
 def detect_failures_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = N_TRIALS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_trials: int = N_TRIALS,
+    n_sensors: int = N_SENSORS,
 ) -> DataFrame:
     """Load and clean the exports, tune a model on them and score every accepted line, in one restartable job.
 
@@ -32,18 +38,16 @@ def detect_failures_end_to_end(
     ``train_and_evaluate`` stores, ``scored`` and ``flagged``. Run again with the same ``output_dir``, it skips the
     stages that have finished.
     """
-    output = Output(spark, output_dir)
-    exports = ParsedExports(load(spark, data_dir, "export_lines"))
-    output.table("quarantine").resume(exports.rejects)
-    readings = output.table("readings").resume(exports.readings)
-    cleaned = output.table("cleaned").resume(lambda: _clean(readings))
-
-    output.table("histograms").resume(lambda: profiles.histograms(cleaned, sensor_columns(cleaned)))
-    output.table("failure_overlay").resume(lambda: profiles.sensor_values(cleaned, *_LINE, "label = 1 AS is_failure"))
-    features = output.table("features").resume(
-        lambda: as_one_fit(cleaned.select("reading_id", "pump_id", *feature_columns(cleaned), "label"))
-    )
-    tune_on_balanced_rows(lambda: features, output, n_trials)
+    output = Output(spark, output_dir).reserved_for("end to end", data_dir, n_trials, n_sensors)
+    exports = cache(lambda: ParsedExports(load_export_lines(spark, data_dir), sensor_names(n_sensors)))
+    readings = output.table("readings").resume(lambda: exports().readings())
+    cleaned = output.resume(cleaned=lambda: _clean(readings), quarantine=lambda: exports().rejects())["cleaned"]
+    features = output.resume(
+        features=lambda: cleaned.select("reading_id", "pump_id", *feature_columns(cleaned), "label"),
+        histograms=lambda: profiles.histograms(cleaned, sensor_columns(cleaned)),
+        failure_overlay=lambda: profiles.sensor_values(cleaned, *_LINE, "label = 1 AS is_failure"),
+    )["features"]
+    tune_on_balanced_rows(lambda: as_one_fit(features), output, n_trials)
 
     scored = output.table("scored").resume(lambda: load_newest_model(spark, output.table("model").path).score(cleaned))
     flagged = output.table("flagged").resume(lambda: predicted_failures(scored))

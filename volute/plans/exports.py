@@ -4,39 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volute.operators.exports import ParsedExports, clean_each_file, infer_column_types
 from volute.operators.history import filter_failures
-from volute.schema import SENSORS
+from volute.schema import N_SENSORS, sensor_names
+from volute.sources.csv_files import load_export_lines
 from volute.sources.store import Output
-from volute.sources.tables import load
 
 
-def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_sensors: int = N_SENSORS
+) -> DataFrame:
     """Load the exports into typed readings, one per accepted line.
 
     Stores ``readings`` and, with a reason for each rejected line, ``quarantine``. A rerun replaces both.
     """
     output = Output(spark, output_dir)
-    exports = ParsedExports(load(spark, data_dir, "export_lines"))
+    exports = ParsedExports(load_export_lines(spark, data_dir), sensor_names(n_sensors))
     return output.write(readings=exports.readings(), quarantine=exports.rejects())["readings"]
 
 
-def csv_failure_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_failure_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_sensors: int = N_SENSORS
+) -> DataFrame:
     """List what the sensors read at each failure, cleaning every export on its own.
 
     Stores ``readings``, ``quarantine``, ``cleaned`` and ``failures``.
     """
     output = Output(spark, output_dir)
-    cleaned = output.table("cleaned").write(clean_each_file(ingest_csv_exports(spark, data_dir, output.path)))
+    readings = ingest_csv_exports(spark, data_dir, output.path, n_sensors)
+    cleaned = output.table("cleaned").write(clean_each_file(readings))
     failures = filter_failures(cleaned).select(
-        "file_id", "line_no", "pump_id", "ts", "failure_no", "operational_hr", "n_sensors", *SENSORS
+        "file_id", "line_no", "pump_id", "ts", "failure_no", "operational_hr", "n_sensors", *sensor_names(n_sensors)
     )
     return output.table("failures").write(failures)
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export's schema from all its lines and mark the unnamed index columns to drop."""
-    return infer_column_types(load(spark, data_dir, "export_lines"))
+    return infer_column_types(load_export_lines(spark, data_dir))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every export before loading it, and show which files are out of time order."""
-    return ParsedExports(load(spark, data_dir, "export_lines")).audit()
+    return ParsedExports(load_export_lines(spark, data_dir)).audit()

@@ -9,7 +9,7 @@ from volute.operators.history import READING_ID, clean_history, timed
 from volute.operators.scaling import as_one_fit
 from volute.plans.inputs import scaled_rows
 from volute.schema import COMPONENTS, all_sensors, feature_columns, sensor_columns
-from volute.sources.folders import materialize
+from volute.sources.folders import materialize, scratch_scope
 from volute.sources.store import Output
 from volute.sources.tables import load
 
@@ -36,6 +36,7 @@ def status_indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot(statuses, "machine_status").distinct()
 
 
+@scratch_scope()
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Standardise every feature to mean 0 and variance 1.
 
@@ -49,12 +50,14 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.selectExpr("reading_id", *all_sensors(stored), "operational_hr", "label")
 
 
+@scratch_scope()
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the variance along every principal component of the standardised features, to choose how many to keep."""
     scaler, scaled = scaled_rows(spark, data_dir)
     return Components.fit(scaled, scaler.features).variances(spark).drop("fit_id")
 
 
+@scratch_scope()
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each feature contributes to the three leading principal components."""
     scaler, scaled = scaled_rows(spark, data_dir)

@@ -15,7 +15,7 @@ from volute.operators.sampling import N_FOLDS, TEST_SHARE, as_fraction, assign_f
 from volute.operators.scaling import as_one_fit
 from volute.plans.inputs import scaled_rows
 from volute.schema import SEED, all_sensors
-from volute.sources.folders import materialize
+from volute.sources.folders import materialize, scratch_scope
 from volute.sources.store import Output
 from volute.sources.tables import load
 
@@ -52,6 +52,7 @@ def undersample_majority(spark: SparkSession, data_dir: str, seed: int = SEED) -
     return Rebalancer(seed=seed).mark_kept(_labels(spark, data_dir)).select("reading_id", "pump_id", "label", "kept")
 
 
+@scratch_scope()
 def rebalance_classes(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Make the balanced training set: oversample failures to 1:10, then undersample the other readings to 1:2.
 
@@ -82,7 +83,8 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = readings.groupBy(*exprs("reading_id", "ts IS NOT NULL AS is_timed", f"{failure_label()} AS label")).count()
     weights = {"raw": "count", "distinct": "1", "cleaned": "int(is_timed)"}
     per_class = "array(coalesce(sum({0} * label), 0), coalesce(sum({0} * (1 - label)), 0))"
-    stages = dict(zip(weights, map(ClassCounts._make, copies.agg(*exprs(*map(per_class.format, weights.values()))).first())))
+    totals = copies.agg(*exprs(*map(per_class.format, weights.values()))).first()
+    stages = {stage: ClassCounts(*counts) for stage, counts in zip(weights, totals)}
     stages["oversampled"] = Rebalancer().oversampled(stages["cleaned"])
     stages["undersampled"] = Rebalancer().undersampled(stages["oversampled"])
     n_balanced = sum(stages["undersampled"])

@@ -10,9 +10,8 @@ def scoring_of(rows: str, models: str = NEWEST_MODEL, losses: str = "(SELECT ''
 
     Each row is scored once per model and per row of ``losses``, which names a feature to set to 0.
     """
-    components = ", ".join(
-        f"coalesce(sum((CASE WHEN feature = lost THEN 0 ELSE z END - center) * loading_{c}), 0) AS pc{c}" for c in (1, 2, 3)
-    )
+    centred = "(CASE WHEN feature = lost THEN 0 ELSE z END - center)"
+    components = ", ".join(f"coalesce(sum({centred} * loading_{c}), 0) AS pc{c}" for c in (1, 2, 3))
     return f"""
     inputs AS (
         SELECT reading_id, sensor AS feature, value FROM {unpivoted(rows, "reading_id")}

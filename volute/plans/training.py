@@ -10,7 +10,7 @@ from volute.functions.metrics import COUNTS, metrics
 from volute.functions.sql import exprs, text
 from volute.operators.boosting import TreeParams
 from volute.operators.evaluation import confusion_cells, ranking_quality, tally_scores
-from volute.operators.lookups import attach, count_rows, local_table, settle
+from volute.operators.lookups import attach, count_rows, in_memory, local_table, settle
 from volute.operators.rebalancing import Rebalancer, class_counts
 from volute.operators.sampling import assign_folds, hold_out
 from volute.operators.scaling import FIT, MAX_FITS, Scaler
@@ -20,7 +20,7 @@ from volute.plans.inputs import training_rows
 from volute.plans.resampling import SPLIT_NAME
 from volute.schema import COMPONENTS, feature_columns
 from volute.session import side_by_side
-from volute.sources.folders import materialize
+from volute.sources.folders import materialize, scratch_scope
 from volute.sources.models import load_newest_model, save_model
 from volute.sources.store import Output
 
@@ -35,7 +35,7 @@ _BACKTEST_SCHEMA = """month_start date, n_train long, n_test long, n_failures lo
 
 def report_holdout(fits: Fits, params: TreeParams, output: Output) -> DataFrame:
     """Store the holdout's ``metrics`` and ``confusion_matrix`` for a single fit, and return the metrics."""
-    quality = settle(fits.evaluate([params]).drop(*FIT, "candidate_no"))
+    quality = in_memory(fits.evaluate([params]).drop(*FIT, "candidate_no"))
     output.write(metrics=quality, confusion_matrix=confusion_cells(quality))
     return quality
 
@@ -59,9 +59,10 @@ def train_classifier(
     return fits.model(params).score(rows).selectExpr("reading_id", SPLIT_NAME, "label", "probability", "broken_pred")
 
 
+@scratch_scope()
 def cross_validate(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
     """Estimate the classifier's failure F1 on three stratified folds, repeating the whole recipe inside each."""
-    folds = settle(fold_fits(training_rows(spark, data_dir)).evaluate([params]))
+    folds = in_memory(fold_fits(training_rows(spark, data_dir)).evaluate([params]))
     return attach(folds, folds.agg(F.expr("avg(f1) AS mean_f1")), []).selectExpr(
         "int(fit_id) AS fold", "n AS n_rows", "n_failures", *COUNTS, "f1", "mean_f1", "roc_auc"
     )
@@ -93,6 +94,7 @@ def per_pump_models(spark: SparkSession, data_dir: str, params: TreeParams = Tre
     return pumps.join(results, list(FIT), "left").withColumnRenamed("fit_id", "pump_id")
 
 
+@scratch_scope()
 def rebalancing_comparison(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
     """Measure what resampling and the failure weight each contribute, on one untouched holdout."""
     rows = hold_out(training_rows(spark, data_dir), strata=["label"])
@@ -110,9 +112,13 @@ def rebalancing_comparison(spark: SparkSession, data_dir: str, params: TreeParam
             "roc_auc",
         )
 
-    return results(None, "none", "weight").unionByName(results(Rebalancer(), "resample", "both"))
+    plain, resampled = side_by_side(
+        spark, partial(results, None, "none", "weight"), partial(results, Rebalancer(), "resample", "both")
+    )
+    return in_memory(plain.unionByName(resampled))
 
 
+@scratch_scope()
 def component_count_comparison(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
     """Measure what keeping only three components costs, by fitting Spark ML trees on few, more and all of them."""
     rows = hold_out(training_rows(spark, data_dir), strata=["label"])
@@ -126,10 +132,11 @@ def component_count_comparison(spark: SparkSession, data_dir: str, params: TreeP
 
     counts = sorted({min(count, len(features)) for count in (len(COMPONENTS), 2 * len(COMPONENTS), len(features))})
     predictions = reduce(DataFrame.union, side_by_side(spark, *(partial(scores, count) for count in counts)))
-    quality = ranking_quality(tally_scores(predictions, ["n_components"]), ["n_components"])
+    quality = in_memory(ranking_quality(tally_scores(predictions, ["n_components"]), ["n_components"]))
     return quality.selectExpr("n_components", "n AS n_test", *COUNTS, *metrics("f1"), "roc_auc", "average_precision")
 
 
+@scratch_scope()
 def monthly_backtest(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
     """Check how the classifier would have done in service, retrained each month on everything before it."""
     rows = training_rows(spark, data_dir).withColumn("month_no", F.expr("12L * year(ts) + month(ts) - 1"))
@@ -141,7 +148,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str, params: TreeParams = Tr
         .where("month_no <= fit_id")
         .withColumn("held_out", F.expr("month_no = fit_id"))
     )
-    results = prepare_fits(entered, feature_columns(rows)).evaluate([params])
+    results = in_memory(prepare_fits(entered, feature_columns(rows)).evaluate([params]))
     return attach(results, local_table(spark, months.items(), "fit_id long, n_train long"), FIT).selectExpr(
         "make_date(fit_id div 12, fit_id % 12 + 1, 1) AS month_start",
         "n_train",

@@ -23,7 +23,7 @@ from volute.operators.training import Fits, fit_per_fold
 from volute.plans.inputs import training_rows
 from volute.plans.training import fold_fits, report_holdout
 from volute.schema import SEED, feature_columns
-from volute.sources.folders import materialize
+from volute.sources.folders import materialize, scratch_scope
 from volute.sources.models import save_model
 from volute.sources.store import Output
 
@@ -36,20 +36,22 @@ def _resume_fits(output: Output, prepare: Callable[[], Fits]) -> Fits:
     )
 
 
+@scratch_scope()
 def bayes_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = N_TRIALS
 ) -> DataFrame:
     """Tune the trees by cross-validated trials that earlier scores guide, and refit the best on all readings."""
-    output = Output(spark, output_dir)
+    output = Output(spark, output_dir).reserved_for("search", data_dir)
     fits = _resume_fits(output, lambda: fold_fits(training_rows(spark, data_dir), with_main_fit=True))
     trials = guided_search(fits, output.table("trials"), n_trials)
     save_model(fits.model(best_trial(trials).params), output.table("model"))
     return trials_table(spark, trials)
 
 
+@scratch_scope()
 def grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate all 54 combinations of the parameter grid, and refit the best on all readings."""
-    output = Output(spark, output_dir)
+    output = Output(spark, output_dir).reserved_for("search", data_dir)
     fits = _resume_fits(output, lambda: fold_fits(training_rows(spark, data_dir), with_main_fit=True))
     trials = run_trials(fits, GRID)
     save_model(fits.model(best_trial(trials).params), output.table("model"))
@@ -66,9 +68,11 @@ def train_and_evaluate(
     Stores ``row_counts``, ``component_variances``, ``trials``, ``model``, ``metrics``, ``confusion_matrix`` and
     the returned ``summary``.
     """
-    return tune_on_balanced_rows(lambda: training_rows(spark, data_dir), Output(spark, output_dir), n_trials)
+    output = Output(spark, output_dir).reserved_for("train and evaluate", data_dir, n_trials)
+    return tune_on_balanced_rows(lambda: training_rows(spark, data_dir), output, n_trials)
 
 
+@scratch_scope()
 def tune_on_balanced_rows(build_rows: Callable[[], DataFrame], output: Output, n_trials: int) -> DataFrame:
     """``train_and_evaluate`` for any feature rows in one fit. They are only built if a stage still needs them."""
 
@@ -103,13 +107,14 @@ def _balance_then_split(rows: DataFrame, output: Output) -> Fits:
         .selectExpr("fit_id", "label", "vector", "is_synthetic", "coalesce(reading_id, synthetic_no) AS row_no")
     )
     components = Components.fit(balanced, scaler.features)
-    output.table("row_counts").write(resampling_report(rows, balanced).drop("fit_id"))
     leading = components.variances(output.spark).where(F.col("component") <= components.n_axes)
-    output.table("component_variances").write(leading.drop("fit_id"))
+    row_counts = resampling_report(rows, balanced)
+    output.write(row_counts=row_counts.drop("fit_id"), component_variances=leading.drop("fit_id").coalesce(1))
 
     identity = ("is_synthetic", "row_no")
     split = hold_out(balanced, identity=identity).withColumn("shuffled", F.expr(draw("shuffle", SEED, *identity)))
     folded = components.project(assign_folds(split.where("NOT held_out"), ["shuffled", *identity]))
     entered = fit_per_fold(folded, with_main_fit=True).unionByName(components.project(split.where("held_out")))
-    spreads = components.spreads(output.spark).withColumn("fit_id", F.expr(f"explode(sequence({MAIN_FIT}L, {N_FOLDS}L))"))
+    every_fit = F.expr(f"explode(sequence({MAIN_FIT}L, {N_FOLDS}L))")
+    spreads = components.spreads(output.spark).withColumn("fit_id", every_fit)
     return Fits(components.with_scaling(output.spark, scaler), count_cells(entered, settle(spreads)))

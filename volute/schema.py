@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 SENSOR_PREFIX = "sensor_"
-SENSORS = tuple(f"{SENSOR_PREFIX}{number:02d}" for number in range(20))
+N_SENSORS = 20
 
 # The machine statuses that a pump reports. They are compared exactly, so case and spaces matter.
 NORMAL = "NORMAL"
@@ -16,6 +16,14 @@ COMPONENTS = ("pc1", "pc2", "pc3")
 SEED = 42
 
 
+def sensor_names(n_sensors: int) -> tuple[str, ...]:
+    """The columns of a pump with this many sensors: ``sensor_00``, ``sensor_01``, ..."""
+    return tuple(f"{SENSOR_PREFIX}{number:02d}" for number in range(n_sensors))
+
+
+SENSORS = sensor_names(N_SENSORS)
+
+
 def sensor_columns(rows: DataFrame) -> list[str]:
     """The sensor columns that a table has, in table order."""
     return [name for name in rows.columns if name.startswith(SENSOR_PREFIX)]
@@ -28,8 +36,8 @@ def feature_columns(rows: DataFrame) -> list[str]:
 
 def all_sensors(rows: DataFrame) -> list[str]:
     """A select list of the fleet's sensors with null for the dropped ones, which gives reports a fixed schema."""
-    present = set(rows.columns)
-    return [name if name in present else f"double(NULL) AS {name}" for name in SENSORS]
+    present = set(sensor_columns(rows))
+    return [name if name in present else f"double(NULL) AS {name}" for name in sorted(present.union(SENSORS))]
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile longer methods, and expressions over twenty sensors can produce them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember every reading id to drop repeats, which is too much state for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -22,7 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent steps at once, so that one's Spark jobs fill the slots another leaves idle. Returns their results."""
+    """The results of independent steps, run at once so that one's Spark jobs fill the slots another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from volute.functions.csv_text import as_number, as_text, as_time, common_type, narrowest_type
 from volute.functions.sql import quoted, text
 from volute.operators.series import Series, position
-from volute.sources.folders import materialize
+from volute.sources.folders import exists, materialize
+from volute.sources.tables import load
 
 # Finds the pump in paths such as ``pump_id=17/march.csv`` and ``pump-17.csv``.
 PUMP_IN_PATH = r".*pump(?:_id=|[_-])([0-9]+)"
@@ -41,6 +42,13 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def load_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``export_lines`` or, if there is none, the lines of the CSV files in ``<data_dir>/exports``."""
+    if exists(spark, f"{data_dir}/export_lines.parquet"):
+        return load(spark, data_dir, "export_lines")
+    return read_export_lines(spark, f"{data_dir}/exports")
+
+
 def read_export_lines(spark: SparkSession, path: str, pump_pattern: str = PUMP_IN_PATH) -> DataFrame:
     """A folder of logger exports, whose headers may all differ, as an ``export_lines`` table."""
     return number_lines(_located(spark.read.text(path, recursiveFileLookup=True), pump_pattern))
@@ -65,4 +73,4 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Give freshly read lines their ``line_no``. A large file is read in blocks, each of which keeps its order."""
     placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
     numbered = Series.plan(placed, ["file_id"], ["block_start", "place"]).scan(placed, {"line_no": position()})
-    return numbered.select("file_id", "line_no", "pump_id", "raw_line")
+    return materialize(numbered.select("file_id", "line_no", "pump_id", "raw_line"))

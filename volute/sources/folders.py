@@ -2,15 +2,26 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that hold a file of this name."""
     file_system, pattern = _locate(spark, f"{parent}/*/{file_name}")
@@ -46,6 +57,18 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into scratch Parquet, which cuts their lineage and outlives any executor."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    own_folder = scratch_folder(spark)
+    if cleanup := _cleanup.get():
+        file_system, location = _locate(spark, own_folder)
+        cleanup.callback(file_system.cancelDeleteOnExit, location)
+        cleanup.callback(file_system.delete, location, True)
+    rows.write.parquet(f"{own_folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{own_folder}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes inside the block when it ends. Also works as a decorator."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -4,6 +4,7 @@ Nothing is overwritten. Each write goes to a new numbered Parquet folder, which
 marker. A failed write therefore leaves the earlier result usable, and a retried batch is never stored twice.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -76,6 +77,21 @@ class Output:
         """The table of this name in the folder."""
         return Table(self.spark, f"{self.path}/{name}")
 
+    def reserved_for(self, *run: object) -> "Output":
+        """Tie the folder to a job and its arguments, so that no other run takes its stages for its own."""
+        digest = hashlib.sha256(repr(run).encode()).hexdigest()[:16]
+        owners = folders_holding(self.spark, f"{self.path}/run", COMMIT_MARKER)
+        if not owners:
+            create_empty_file(self.spark, f"{self.path}/run/{digest}/{COMMIT_MARKER}")
+        elif owners != [digest]:
+            raise ValueError(f"{self.path} holds a run of another job or with other arguments; choose a new folder")
+        return self
+
+    def resume(self, **stages: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """``Table.resume`` for several independent stages at once, given and returned by name."""
+        steps = (partial(self.table(name).resume, build) for name, build in stages.items())
+        return dict(zip(stages, side_by_side(self.spark, *steps)))
+
     def write(self, number: int | None = None, **tables: DataFrame) -> dict[str, DataFrame]:
         """``Table.write`` for several tables at once, given and returned by name."""
         writes = (partial(self.table(name).write, rows, number) for name, rows in tables.items())

@@ -26,7 +26,8 @@ SELECT pump_id, ts::DATE AS reading_date, count(*) AS n_rows, count(DISTINCT fil
 FROM accepted GROUP BY ALL"""
 
 _LIVE_FILL = """CASE WHEN is_late THEN {s}
-    ELSE last_value({s} IGNORE NULLS) OVER (PARTITION BY pump_id, is_late ORDER BY received_at, reading_id) END AS {s}"""
+    ELSE last_value({s} IGNORE NULLS) OVER (PARTITION BY pump_id, is_late ORDER BY received_at, reading_id)
+    END AS {s}"""
 
 _LIVE = f"""{READINGS},
 arrivals AS (

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from volute.functions.sql import exprs
 from volute.operators.lookups import attach, settle
+from volute.sources.folders import scratch_scope
 from volute.sources.store import Output, Table
 
 
@@ -17,7 +18,7 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A writer that passes each batch and its number to ``handle``, and keeps its progress in the output folder."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.path}/progress/{name}")
-    return writer.foreachBatch(handle)
+    return writer.foreachBatch(scratch_scope()(handle))
 
 
 def store_stateful(stream: DataFrame, output: Output, name: str, mode: str) -> DataStreamWriter:

@@ -1,5 +1,7 @@
 """Loading logger exports as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,14 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from volute.functions.sql import exprs
 from volute.functions.values import failure_label
 from volute.operators.exports import ParsedExports
-from volute.schema import SENSORS
+from volute.schema import SENSORS, sensor_columns
 from volute.sources.csv_files import number_lines
-from volute.sources.folders import materialize
 from volute.sources.store import Output
 from volute.streaming.batches import for_each_batch, unseen
 
 
-def export_writer(lines: DataFrame, output: Output) -> DataStreamWriter:
+def export_writer(lines: DataFrame, output: Output, sensors: Sequence[str] = SENSORS) -> DataStreamWriter:
     """Append accepted lines to ``readings`` and rejected ones to ``quarantine``, and note each file in ``files``.
 
     ``lines`` is a stream of ``export_lines`` rows or the result of ``watch_export_lines``. Each file must arrive
@@ -23,9 +24,9 @@ def export_writer(lines: DataFrame, output: Output) -> DataStreamWriter:
 
     def load_batch(batch: DataFrame, batch_no: int) -> None:
         if "line_no" not in batch.columns:
-            batch = materialize(number_lines(batch))
+            batch = number_lines(batch)
         new_lines = unseen(batch, output.table("files").appended(before=batch_no), ["file_id"], "file_id")
-        exports = ParsedExports(new_lines)
+        exports = ParsedExports(new_lines, sensors)
         new_files = new_lines.select("file_id").distinct()
         output.write(batch_no, readings=exports.readings(), quarantine=exports.rejects(), files=new_files)
 
@@ -38,7 +39,7 @@ def daily_totals(readings: DataFrame) -> DataFrame:
         *exprs(
             "count(*) AS n_rows",
             "count(DISTINCT file_id) AS n_files",
-            f"{' + '.join(f'count({sensor})' for sensor in SENSORS)} AS n_values",
+            f"{' + '.join(f'count({sensor})' for sensor in sensor_columns(readings))} AS n_values",
             f"sum({failure_label()}) AS n_failures",
             "min(ts) AS first_ts",
             "max(ts) AS last_ts",

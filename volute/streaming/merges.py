@@ -10,8 +10,9 @@ from volute.operators.columns import missing_as_null
 from volute.operators.history import READING_ID, pump_series, timed, untimed
 from volute.operators.lookups import attach, settle
 from volute.operators.predictions import PREDICTION_KEY, latest_entries
-from volute.operators.series import last_present, running_min
+from volute.operators.series import Series, last_present, running_min
 from volute.schema import sensor_columns
+from volute.sources.folders import scratch_scope
 from volute.sources.store import Output
 from volute.streaming.batches import Upserts, unseen, within_range_of
 
@@ -28,6 +29,7 @@ class FeatureHistory:
         self.rows = Upserts(output.table("history"), READING_ID)
         self._untimed = output.table("untimed")
 
+    @scratch_scope()
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Merge a batch of raw readings, unless a batch of this number has been merged."""
         if batch_no in self.rows.table.commits():
@@ -46,7 +48,7 @@ class FeatureHistory:
         )
         if stored is not None:
             rows = rows.unionByName(self._affected(stored, rows))
-        self.rows.apply(_refill(rows, sensors), batch_no)
+        self.rows.apply(_refill(rows, pump_series(rows)), batch_no)
 
     def _affected(self, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         """The stored rows that the arrivals may change, after the *anchor* rows whose values carry into them."""
@@ -59,16 +61,20 @@ class FeatureHistory:
         recent = attach(stored, anchors.agg(F.expr("min(anchor_ts) AS oldest_ts")), []).where("ts >= oldest_ts")
         tails = self.rows.resolve(attach(recent, anchors, ["pump_id"]).where("ts >= anchor_ts"))
         return tails.selectExpr(
-            "* EXCEPT (operational_hr, oldest_ts, start_ts, anchor_ts)", "true AS is_update", "ts < start_ts AS is_anchor"
+            "* EXCEPT (operational_hr, oldest_ts, start_ts, anchor_ts)",
+            "true AS is_update",
+            "ts < start_ts AS is_anchor",
         )
 
 
-def _refill(rows: DataFrame, sensors: list[str]) -> DataFrame:
+def _refill(rows: DataFrame, series: Series) -> DataFrame:
+    """Fill the rows afresh from their measured values, and keep those that are new or have changed."""
+    sensors = sensor_columns(rows)
     measures = {
         sensor: last_present(f"if(is_anchor OR get(measured, {place}), {sensor}, NULL)")
         for place, sensor in enumerate(sensors)
     } | {"first_ts": running_min("first_ts")}
-    refilled = pump_series(rows).scan(rows, {f"new_{name}": measure for name, measure in measures.items()}, distinct=True)
+    refilled = series.scan(rows, {f"new_{name}": measure for name, measure in measures.items()}, distinct=True)
     unchanged = " AND ".join(f"{name} <=> new_{name}" for name in measures)
     return refilled.where(f"NOT (is_update AND {unchanged})").selectExpr(
         *(f"new_{name} AS {name}" if name in measures else name for name in rows.columns if name != "is_anchor"),
@@ -82,6 +88,7 @@ class CurrentPredictions:
     def __init__(self, output: Output) -> None:
         self.rows = Upserts(output.table("predictions"), PREDICTION_KEY)
 
+    @scratch_scope()
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Merge a batch of log entries, keeping only those that are newer than what is stored."""
         if batch_no in self.rows.table.commits():
@@ -90,5 +97,6 @@ class CurrentPredictions:
         stored = self.rows.table.appended()
         earlier = batch.limit(0) if stored is None else within_range_of(stored, batch, "reading_id")
         standing = earlier.groupBy(*PREDICTION_KEY).agg(*exprs("max(prediction_id) AS standing_id"))
-        newer = entries.join(standing, list(PREDICTION_KEY), "left").where("coalesce(prediction_id > standing_id, true)")
+        compared = entries.join(standing, list(PREDICTION_KEY), "left")
+        newer = compared.where("standing_id IS NULL OR prediction_id > standing_id")
         self.rows.apply(newer.selectExpr("* EXCEPT (standing_id)", "standing_id IS NOT NULL AS is_update"), batch_no)

@@ -102,7 +102,8 @@ def confusion_writer(readings: DataFrame, log: DataFrame, output: Output) -> Dat
     back what the readings it touches have counted for so far, and counts them afresh.
     """
     evidence, table = output.table("evidence"), output.table("confusion_counts")
-    both = timed(readings).select("reading_id", "pump_id", "ts", "machine_status").unionByName(log, allowMissingColumns=True)
+    statuses = timed(readings).select("reading_id", "pump_id", "ts", "machine_status")
+    both = statuses.unionByName(log, allowMissingColumns=True)
 
     def count_batch(batch: DataFrame, batch_no: int) -> None:
         labels, scores = reading_labels(timed(batch)), latest_entries(batch.where("model_name IS NOT NULL"))

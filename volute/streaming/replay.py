@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from volute.operators.lookups import attach, settle
@@ -23,10 +22,8 @@ class Replay:
             raise ValueError(f"A replay needs at least two batches, not {n_batches}")
         rows, arrival = load(output.spark, data_dir, name), ARRIVAL_ORDER[name]
         shares = ", ".join(f"{n / n_batches}D" for n in range(1, n_batches))
-        cuts = output.table(f"replay/{name}_cuts").resume(
-            lambda: rows.agg(F.expr(f"percentile_approx({arrival}, array({shares})) AS _cuts"), F.lit(n_batches).alias("n"))
-        )
-        cuts = settle(cuts)
+        quantiles = rows.selectExpr(f"percentile_approx({arrival}, array({shares})) AS _cuts", f"{n_batches} AS n")
+        cuts = settle(output.table(f"replay/{name}_cuts").resume(lambda: quantiles))
         placed = attach(rows, cuts.select("_cuts"), [])
         self.batches = [
             placed.where(f"get(_cuts, {n - 1}) IS NULL OR {arrival} > get(_cuts, {n - 1})")
