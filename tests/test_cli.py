@@ -2,9 +2,10 @@
 
 import pytest
 
-from volute.cli import build_parser, main
+from volute.cli import build_parser, job_arguments, main
 from volute.jobs import all_jobs
 from volute.operators.boosting import TreeParams
+from volute.operators.rebalancing import Rebalancer
 
 
 def test_help_lists_every_job():
@@ -12,8 +13,12 @@ def test_help_lists_every_job():
 
 
 def test_options_follow_the_jobs_parameters():
-    options = build_parser().parse_args(["train_classifier", "data", "--params", "3,50,0.05,1000"])
-    assert (options.params, options.output_dir) == (TreeParams(3, 50, 0.05, 1000), None)
+    options = build_parser().parse_args(["train_classifier", "data", "--max-depth", "3", "--reach", "0.4"])
+    assert job_arguments(all_jobs()[options.job], options) == {
+        "output_dir": None,
+        "params": TreeParams(max_depth=3),
+        "rebalancer": Rebalancer(reach=0.4),
+    }
     with pytest.raises(SystemExit):
         build_parser().parse_args(["null_profile", "data", "--bins", "3"])
 

@@ -37,7 +37,7 @@ def test_held_out_rows_do_not_change_what_is_fitted(spark, small_fleet):
     rows = hold_out(training_rows(spark, small_fleet), strata=["label"])
     features = feature_columns(rows)
     tampered = rows.withColumns({name: F.expr(f"if(held_out, 1 - {name}, {name})") for name in [*features, "label"]})
-    honest, other = prepare_fits(rows, features), prepare_fits(tampered, features)
+    honest, other = prepare_fits(rows), prepare_fits(tampered)
     assert_same_rows(honest.weights, other.weights)
     fitted_on = (fits.cells.where("n_failures + n_others > 0") for fits in (honest, other))
     assert_same_rows(*(cells.drop("held_failures", "held_others") for cells in fitted_on))

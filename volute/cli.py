@@ -8,48 +8,50 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from volute.jobs import all_jobs
-from volute.operators.boosting import TreeParams
 from volute.session import build_session
 
 ROWS_SHOWN = 20
 
 
-def _tree_params(text: str) -> TreeParams:
-    max_depth, n_estimators, learning_rate, scale_pos_weight = text.split(",")
-    return TreeParams(int(max_depth), int(n_estimators), float(learning_rate), int(scale_pos_weight))
-
-
-def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        flag, default = f"--{name.replace('_', '-')}", parameter.default
-        if isinstance(default, TreeParams):
-            command.add_argument(flag, type=_tree_params, default=default, metavar="DEPTH,TREES,RATE,WEIGHT")
-        else:
-            kind = str if default is None else type(default)
-            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
+def _defaults(job: Callable) -> dict[str, object]:
+    """A job's optional parameters. One whose default is a named tuple gets an option for each of its fields."""
+    return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job, with an option for each of the job's parameters."""
+    """A subcommand per job, with options that follow the job's parameters."""
     parser = argparse.ArgumentParser(prog="volute", description="Failure detection on labelled pump telemetry.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for job_name, job in all_jobs().items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command = commands.add_parser(job_name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--result", help="a new Parquet folder for the returned rows; otherwise some are shown")
-        _add_options(command, job)
+        for name, default in _defaults(job).items():
+            for option, value in (default._asdict() if isinstance(default, tuple) else {name: default}).items():
+                flag, kind = f"--{option.replace('_', '-')}", str if value is None else type(value)
+                command.add_argument(flag, type=kind, default=value, help=f"default: {value}")
     return parser
 
 
+def job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, object]:
+    """The job's keyword arguments from parsed options."""
+    return {
+        name: default._make(getattr(options, field) for field in default._fields)
+        if isinstance(default, tuple)
+        else getattr(options, name)
+        for name, default in _defaults(job).items()
+    }
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(argv))
-    job, result_dir = all_jobs()[options.pop("job")], options.pop("result")
+    options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("volute").setLevel(logging.INFO)
-    result = job(spark or build_session(), **options)
-    if result_dir:
-        result.write.parquet(result_dir)
+    job = all_jobs()[options.job]
+    result = job(spark or build_session(), options.data_dir, **job_arguments(job, options))
+    if options.result:
+        result.write.parquet(options.result)
     else:
         result.show(ROWS_SHOWN, truncate=False)

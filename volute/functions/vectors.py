@@ -1,6 +1,6 @@
 """Moving ``array<double>`` columns between Arrow and NumPy inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,10 @@ def rows_by_key(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     return zip(values.tolist(), np.split(order, starts[1:]))
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances between the rows of two matrices, exact to about 1e-15 of their squared lengths."""
-    squares = (-2 * left) @ right.T
-    squares += (right**2).sum(axis=1)
-    squares += (left**2).sum(axis=1)[:, None]
-    return squares
+def squared_distances_to(targets: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the squared distances from some vectors to all targets by one matrix product.
+
+    The results are exact to about 1e-15 of the vectors' squared lengths.
+    """
+    right = np.vstack([-2 * targets.T, np.ones(len(targets)), (targets**2).sum(axis=1)])
+    return lambda vectors: np.column_stack([vectors, (vectors**2).sum(axis=1), np.ones(len(vectors))]) @ right

@@ -13,7 +13,7 @@ from volute.schema import SEED, sensor_columns
 N_CLUSTERS = 5
 MAX_ITERATIONS = 100
 # k-means stops once no centre moves further than this many standard deviations.
-TOLERANCE = 0.01
+TOLERANCE = 0.02
 
 
 def assign_clusters(rows: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:

@@ -18,13 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from volute.functions.draws import draw, unit_interval
 from volute.functions.sql import exprs
-from volute.functions.vectors import rows_by_key, squared_distances, to_matrix
+from volute.functions.vectors import rows_by_key, squared_distances_to, to_matrix
 from volute.operators.lookups import attach, fetch, settle
 from volute.operators.scaling import FIT, MAX_FITS
 from volute.schema import SEED
 from volute.sources.folders import materialize
 
-CELL_POINTS = 4_096
+CELL_POINTS = 8_192
 MAX_CELLS = 8_192
 SAMPLES_PER_CELL = 32
 # A block holds at most this many cells' worth of members, and as many of visitors.
@@ -88,8 +88,8 @@ def _chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
 
 
 def _nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    chunks = _chunks(len(vectors), len(pivots))
-    return np.concatenate([squared_distances(vectors[chunk], pivots).argmin(axis=1) for chunk in chunks])
+    to_pivots = squared_distances_to(pivots)
+    return np.concatenate([to_pivots(vectors[chunk]).argmin(axis=1) for chunk in _chunks(len(vectors), len(pivots))])
 
 
 def _choose_pivots(points: DataFrame, sizes: Mapping[int, int]) -> Broadcast:
@@ -129,6 +129,14 @@ def _with_home_cell(points: DataFrame, pivots: Broadcast) -> DataFrame:
     return points.mapInArrow(locate, points.selectExpr("*", "int(NULL) AS cell").schema)
 
 
+def _distances_to_borders(vectors: np.ndarray, homes: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """A shade under each vector's distance to the planes midway between its pivot and the others; NaN for its own."""
+    to_pivots, own = squared_distances_to(pivots), (np.arange(len(vectors)), homes)
+    squares, apart = to_pivots(vectors), np.sqrt(to_pivots(pivots[homes]).clip(0) + _FLOAT_SLACK)
+    apart[own] = np.nan
+    return (squares - squares[own][:, None] - _FLOAT_SLACK * (1 + squares)) / (2 * apart)
+
+
 def _with_cells_in_reach(points: DataFrame, pivots: Broadcast, reach: float) -> DataFrame:
     """List the other ``cells`` whose border with the point's own lies within ``reach`` times its radius."""
 
@@ -138,14 +146,8 @@ def _with_cells_in_reach(points: DataFrame, pivots: Broadcast, reach: float) ->
             cells = [()] * len(batch)
             for fit_rows, own_pivots in _fits_with_pivots(batch, pivots.value):
                 for rows in (fit_rows[chunk] for chunk in _chunks(len(fit_rows), len(own_pivots))):
-                    at_home = np.arange(len(rows)), homes[rows]
-                    squares = squared_distances(vectors[rows], own_pivots)
-                    apart = np.sqrt(squared_distances(own_pivots[homes[rows]], own_pivots).clip(0) + _FLOAT_SLACK)
-                    to_border = (squares - squares[at_home][:, None] - _FLOAT_SLACK * (1 + squares)) / (2 * apart)
-                    in_reach = to_border <= reach * radii[rows, None]
-                    in_reach[at_home] = False
-                    for row, wanted in zip(rows, in_reach):
-                        cells[row] = np.flatnonzero(wanted)
+                    for row, distances in zip(rows, _distances_to_borders(vectors[rows], homes[rows], own_pivots)):
+                        cells[row] = np.flatnonzero(distances <= reach * radii[row])
             yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
 
     return points.mapInArrow(route, points.selectExpr("*", "cast(NULL AS array<int>) AS cells").schema)
@@ -200,21 +202,22 @@ def _search_blocks(points: DataFrame, block: Sequence[str], k: int) -> DataFrame
 
 
 def _closest(visitors: pa.Table, members: pa.Table, k: int) -> tuple[np.ndarray, ...]:
-    """Row numbers and exact distances of every visitor's ``k`` nearest members, and of any that tie with them."""
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(visitors) and len(members):
-        here, there = to_matrix(visitors["vector"]), to_matrix(members["vector"])
-        visitor_ids, member_ids = visitors["reading_id"].to_numpy(), members["reading_id"].to_numpy()
-        limits, lengths = visitors["radius"].to_numpy() ** 2, (here**2).sum(axis=1)
-        for chunk in _chunks(len(here), len(there)):
-            squares, limit = squared_distances(here[chunk], there), limits[chunk]
-            rows = np.flatnonzero(squares.min(axis=1) <= limit + _FLOAT_SLACK * (1 + limit + lengths[chunk]))
-            squares, limit = squares[rows], limit[rows]
-            if len(there) > k:
-                limit = np.minimum(limit, np.partition(squares, k, axis=1)[:, k])
-            hit, member = np.nonzero(squares <= (limit + _FLOAT_SLACK * (1 + limit + lengths[chunk][rows]))[:, None])
-            visitor = chunk.start + rows[hit]
-            other = visitor_ids[visitor] != member_ids[member]
-            visitor, member = visitor[other], member[other]
-            found.append((visitor, member, np.sqrt(((here[visitor] - there[member]) ** 2).sum(axis=1))))
-    return tuple(map(np.concatenate, zip(*found)))
+    """Row numbers and exact distances of a few members per visitor, among which are its ``k`` nearest."""
+    if not len(visitors) or not len(members):
+        return np.empty(0, int), np.empty(0, int), np.empty(0)
+    here, there = to_matrix(visitors["vector"]), to_matrix(members["vector"])
+    to_members, limits = squared_distances_to(there), visitors["radius"].to_numpy() ** 2
+    slack = _FLOAT_SLACK * (1 + (here**2).sum(axis=1))
+    group_starts, hits = np.arange(0, len(there), math.ceil(len(there) / (16 * (k + 1)))), []
+    for chunk in _chunks(len(here), len(there)):
+        squares = to_members(here[chunk])
+        # The best of k + 1 groups of members bound the k nearest others, and are much quicker to find than those.
+        bests = np.sort(np.minimum.reduceat(squares, group_starts, axis=1), axis=1)
+        cutoffs = np.minimum(limits[chunk], bests[:, k] if len(group_starts) > k else np.inf) + slack[chunk]
+        hopeful = np.flatnonzero(bests[:, 0] <= cutoffs)
+        row, member = np.divmod(np.flatnonzero(squares[hopeful] <= cutoffs[hopeful, None]), len(there))
+        hits.append((chunk.start + hopeful[row], member))
+    visitor, member = np.hstack(hits)
+    others = visitors["reading_id"].to_numpy()[visitor] != members["reading_id"].to_numpy()[member]
+    visitor, member = visitor[others], member[others]
+    return visitor, member, np.linalg.norm(here[visitor] - there[member], axis=1)

@@ -5,7 +5,6 @@ Rows have ``fit_id``, a ``reading_id`` that is unique within a fit, ``label`` an
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +42,7 @@ def class_counts(rows: DataFrame) -> dict[int, ClassCounts]:
     return {row.pop("fit_id"): ClassCounts(**row) for row in fetch(counts, MAX_FITS, "The fits' counts").to_pylist()}
 
 
-@dataclass(frozen=True)
-class Rebalancer:
+class Rebalancer(NamedTuple):
     """How far to rebalance. Both ratios are failures per other reading, after that step.
 
     A ``reach`` below 1 finds neighbours approximately, for fits with too many failures for an exact search.

@@ -9,6 +9,7 @@ from volute.operators import profiles
 from volute.operators.exports import ParsedExports
 from volute.operators.history import clean_history
 from volute.operators.predictions import predicted_failures
+from volute.operators.rebalancing import Rebalancer
 from volute.operators.scaling import as_one_fit
 from volute.operators.search import N_TRIALS
 from volute.operators.series import Series, position
@@ -31,6 +32,7 @@ def detect_failures_end_to_end(
     output_dir: str | None = None,
     n_trials: int = N_TRIALS,
     n_sensors: int = N_SENSORS,
+    rebalancer: Rebalancer = Rebalancer(),
 ) -> DataFrame:
     """Load and clean the exports, tune a model on them and score every accepted line, in one restartable job.
 
@@ -38,7 +40,7 @@ def detect_failures_end_to_end(
     ``train_and_evaluate`` stores, ``scored`` and ``flagged``. Run again with the same ``output_dir``, it skips the
     stages that have finished.
     """
-    output = Output(spark, output_dir).reserved_for("end to end", data_dir, n_trials, n_sensors)
+    output = Output(spark, output_dir).reserved_for("end to end", data_dir, n_trials, n_sensors, rebalancer)
     exports = cache(lambda: ParsedExports(load_export_lines(spark, data_dir), sensor_names(n_sensors)))
     readings = output.table("readings").resume(lambda: exports().readings())
     cleaned = output.resume(cleaned=lambda: _clean(readings), quarantine=lambda: exports().rejects())["cleaned"]
@@ -47,7 +49,7 @@ def detect_failures_end_to_end(
         histograms=lambda: profiles.histograms(cleaned, sensor_columns(cleaned)),
         failure_overlay=lambda: profiles.sensor_values(cleaned, *_LINE, "label = 1 AS is_failure"),
     )["features"]
-    tune_on_balanced_rows(lambda: as_one_fit(features), output, n_trials)
+    tune_on_balanced_rows(lambda: as_one_fit(features), output, n_trials, rebalancer)
 
     scored = output.table("scored").resume(lambda: load_newest_model(spark, output.table("model").path).score(cleaned))
     flagged = output.table("flagged").resume(lambda: predicted_failures(scored))

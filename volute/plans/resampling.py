@@ -11,7 +11,7 @@ from volute.operators.lookups import local_table
 from volute.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from volute.operators.predictions import reading_labels
 from volute.operators.rebalancing import ClassCounts, Rebalancer, resampling_report
-from volute.operators.sampling import N_FOLDS, TEST_SHARE, as_fraction, assign_folds, hold_out
+from volute.operators.sampling import N_FOLDS, SPLIT_NAME, TEST_SHARE, as_fraction, assign_folds, hold_out
 from volute.operators.scaling import as_one_fit
 from volute.plans.inputs import scaled_rows
 from volute.schema import SEED, all_sensors
@@ -19,8 +19,6 @@ from volute.sources.folders import materialize, scratch_scope
 from volute.sources.store import Output
 from volute.sources.tables import load
 
-SPLIT_NAME = "if(held_out, 'test', 'train') AS split"
-
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(as_one_fit(reading_labels(timed(load(spark, data_dir, "sensor_readings")))))
@@ -38,29 +36,31 @@ def approx_failure_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_neighbours(spark, data_dir, APPROXIMATE_REACH)
 
 
-def smote_oversample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def smote_oversample(spark: SparkSession, data_dir: str, rebalancer: Rebalancer = Rebalancer()) -> DataFrame:
     """Create synthetic failures between neighbouring real ones until failures number a tenth of the other readings."""
     scaler, scaled = scaled_rows(spark, data_dir)
-    synthetic = scaler.unpack(Rebalancer(seed=seed).synthesize(scaled))
+    synthetic = scaler.unpack(rebalancer.synthesize(scaled))
     return synthetic.selectExpr(
         "synthetic_no", "base_id", "neighbour_id", "fraction", *all_sensors(synthetic), "operational_hr"
     )
 
 
-def undersample_majority(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def undersample_majority(spark: SparkSession, data_dir: str, rebalancer: Rebalancer = Rebalancer()) -> DataFrame:
     """Mark every failure and a random set of exactly twice as many other readings as kept."""
-    return Rebalancer(seed=seed).mark_kept(_labels(spark, data_dir)).select("reading_id", "pump_id", "label", "kept")
+    return rebalancer.mark_kept(_labels(spark, data_dir)).select("reading_id", "pump_id", "label", "kept")
 
 
 @scratch_scope()
-def rebalance_classes(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def rebalance_classes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rebalancer: Rebalancer = Rebalancer()
+) -> DataFrame:
     """Make the balanced training set: oversample failures to 1:10, then undersample the other readings to 1:2.
 
     Stores it as ``balanced``, and the size of each step as ``row_counts``.
     """
     output = Output(spark, output_dir)
     scaler, scaled = scaled_rows(spark, data_dir)
-    balanced = output.table("balanced").write(scaler.unpack(Rebalancer(seed=seed).rebalance(scaled)))
+    balanced = output.table("balanced").write(scaler.unpack(rebalancer.rebalance(scaled)))
     output.table("row_counts").write(resampling_report(scaled, balanced).drop("fit_id"))
     origin = ("reading_id", "is_synthetic", "base_id", "neighbour_id", "fraction")
     return balanced.selectExpr(*origin, *all_sensors(balanced), "operational_hr", "label")
@@ -77,7 +77,7 @@ def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS)
     return assign_folds(_labels(spark, data_dir), ["ts", "reading_id"], n_folds).select("reading_id", "label", "fold")
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, data_dir: str, rebalancer: Rebalancer = Rebalancer()) -> DataFrame:
     """Show how many rows and failures each stage of training preparation holds, without running the stages."""
     readings = load(spark, data_dir, "sensor_readings")
     copies = readings.groupBy(*exprs("reading_id", "ts IS NOT NULL AS is_timed", f"{failure_label()} AS label")).count()
@@ -85,8 +85,8 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_class = "array(coalesce(sum({0} * label), 0), coalesce(sum({0} * (1 - label)), 0))"
     totals = copies.agg(*exprs(*map(per_class.format, weights.values()))).first()
     stages = {stage: ClassCounts(*counts) for stage, counts in zip(weights, totals)}
-    stages["oversampled"] = Rebalancer().oversampled(stages["cleaned"])
-    stages["undersampled"] = Rebalancer().undersampled(stages["oversampled"])
+    stages["oversampled"] = rebalancer.oversampled(stages["cleaned"])
+    stages["undersampled"] = rebalancer.undersampled(stages["oversampled"])
     n_balanced = sum(stages["undersampled"])
     n_test = math.ceil(n_balanced * as_fraction(TEST_SHARE))
     records = [(stage, sum(counts), counts.n_failures) for stage, counts in stages.items()]

@@ -12,12 +12,11 @@ from volute.operators.boosting import TreeParams
 from volute.operators.evaluation import confusion_cells, ranking_quality, tally_scores
 from volute.operators.lookups import attach, count_rows, in_memory, local_table, settle
 from volute.operators.rebalancing import Rebalancer, class_counts
-from volute.operators.sampling import assign_folds, hold_out
+from volute.operators.sampling import SPLIT_NAME, assign_folds, hold_out
 from volute.operators.scaling import FIT, MAX_FITS, Scaler
 from volute.operators.training import Fits, fit_per_fold, prepare_fits
 from volute.operators.wide_trees import fit_pipeline, score_with
 from volute.plans.inputs import training_rows
-from volute.plans.resampling import SPLIT_NAME
 from volute.schema import COMPONENTS, feature_columns
 from volute.session import side_by_side
 from volute.sources.folders import materialize, scratch_scope
@@ -29,82 +28,132 @@ MIN_ROWS_PER_LABEL = 6
 # Pumps are dealt into turns by hash, so a turn needs room to spare.
 PUMPS_PER_TURN = MAX_FITS // 2
 
-_BACKTEST_SCHEMA = """month_start date, n_train long, n_test long, n_failures long,
-                      tn long, fp long, fn long, tp long, f1 double, roc_auc double"""
+_RESULT_SCHEMA = "tn long, fp long, fn long, tp long, f1 double"
 
 
-def report_holdout(fits: Fits, params: TreeParams, output: Output) -> DataFrame:
+def report_holdout(fits: Fits, params: TreeParams, output: Output, number: int | None = None) -> DataFrame:
     """Store the holdout's ``metrics`` and ``confusion_matrix`` for a single fit, and return the metrics."""
     quality = in_memory(fits.evaluate([params]).drop(*FIT, "candidate_no"))
-    output.write(metrics=quality, confusion_matrix=confusion_cells(quality))
+    output.write(number, metrics=quality, confusion_matrix=confusion_cells(quality))
     return quality
 
 
-def fold_fits(rows: DataFrame, with_main_fit: bool = False) -> Fits:
+def fold_fits(rows: DataFrame, rebalancer: Rebalancer, with_main_fit: bool = False) -> Fits:
     """Prepare a fit per validation fold. Each label's rows are cut into folds in time order."""
-    folded = fit_per_fold(assign_folds(rows, ["ts", "reading_id"]), with_main_fit=with_main_fit)
-    return prepare_fits(folded, feature_columns(rows))
+    folded = assign_folds(rows, ["ts", "reading_id"])
+    return prepare_fits(fit_per_fold(folded, with_main_fit=with_main_fit), rebalancer)
 
 
 def train_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: TreeParams = TreeParams()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    params: TreeParams = TreeParams(),
+    rebalancer: Rebalancer = Rebalancer(),
 ) -> DataFrame:
     """Train on 70% of each label and score every reading. No test row is resampled or fitted on.
 
     Stores the test rows' ``metrics`` and ``confusion_matrix``.
     """
     rows = hold_out(training_rows(spark, data_dir), strata=["label"])
-    fits = prepare_fits(rows, feature_columns(rows))
-    report_holdout(fits, params, Output(spark, output_dir))
-    return fits.model(params).score(rows).selectExpr("reading_id", SPLIT_NAME, "label", "probability", "broken_pred")
+    fits, output = prepare_fits(rows, rebalancer), Output(spark, output_dir)
+    model, _ = side_by_side(spark, partial(fits.model, params), partial(report_holdout, fits, params, output))
+    return model.score(rows).selectExpr("reading_id", SPLIT_NAME, "label", "probability", "broken_pred")
 
 
 @scratch_scope()
-def cross_validate(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
+def cross_validate(
+    spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
+) -> DataFrame:
     """Estimate the classifier's failure F1 on three stratified folds, repeating the whole recipe inside each."""
-    folds = in_memory(fold_fits(training_rows(spark, data_dir)).evaluate([params]))
+    folds = in_memory(fold_fits(training_rows(spark, data_dir), rebalancer).evaluate([params]))
     return attach(folds, folds.agg(F.expr("avg(f1) AS mean_f1")), []).selectExpr(
         "int(fit_id) AS fold", "n AS n_rows", "n_failures", *COUNTS, "f1", "mean_f1", "roc_auc"
     )
 
 
 def model_save_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: TreeParams = TreeParams()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    params: TreeParams = TreeParams(),
+    rebalancer: Rebalancer = Rebalancer(),
 ) -> DataFrame:
     """Train on the full history, save the result as ``model``, load it again and score every reading with both."""
     rows = training_rows(spark, data_dir).withColumn("held_out", F.lit(False))
-    trained = prepare_fits(rows, feature_columns(rows)).model(params)
+    trained = prepare_fits(rows, rebalancer).model(params)
     loaded = load_newest_model(spark, save_model(trained, Output(spark, output_dir).table("model")))
     before = trained.score(rows).withColumnRenamed("probability", "trained_probability").drop(*COMPONENTS)
     return loaded.score(before).select("reading_id", "label", "trained_probability", "probability", "broken_pred")
 
 
-def per_pump_models(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
+def per_pump_models(
+    spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
+) -> DataFrame:
     """Train a model of its own for every pump with enough of both labels, and report each pump's holdout result."""
     rows = training_rows(spark, data_dir).withColumn("fit_id", F.col("pump_id"))
     enough = f"least(sum(label), sum(1 - label)) >= {MIN_ROWS_PER_LABEL} AS trained"
     pumps = settle(rows.groupBy(*FIT).agg(*exprs("count(*) AS n_rows", "sum(label) AS n_failures", enough)))
     n_turns = math.ceil(pumps.where("trained").count() / PUMPS_PER_TURN)
-    turns = pumps.where("trained").selectExpr(*FIT, f"pmod(xxhash64(fit_id), {max(n_turns, 1)}) AS turn")
-    results = local_table(spark, [], "fit_id long, n_test long, tn long, fp long, fn long, tp long, f1 double")
-    for own_pumps in filter(count_rows, (settle(turns.where(F.col("turn") == turn)) for turn in range(n_turns))):
-        own_rows = attach(rows, own_pumps, FIT)
-        fits = prepare_fits(hold_out(own_rows, strata=[*FIT, "label"]), feature_columns(rows))
-        results = results.unionByName(fits.evaluate([params]).selectExpr(*FIT, "n AS n_test", *COUNTS, "f1"))
+    results = local_table(spark, [], f"fit_id long, n_test long, {_RESULT_SCHEMA}")
+    for turn in range(n_turns):
+        own_pumps = settle(pumps.where(f"trained AND pmod(xxhash64(fit_id), {n_turns}) = {turn}").select(*FIT))
+        if count_rows(own_pumps):
+            fits = prepare_fits(hold_out(attach(rows, own_pumps, FIT), strata=[*FIT, "label"]), rebalancer)
+            results = results.unionByName(fits.evaluate([params]).selectExpr(*FIT, "n AS n_test", *COUNTS, "f1"))
     return pumps.join(results, list(FIT), "left").withColumnRenamed("fit_id", "pump_id")
 
 
 @scratch_scope()
-def rebalancing_comparison(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
+def monthly_backtest(
+    spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
+) -> DataFrame:
+    """Check how the classifier would have done in service, retrained each month on everything before it."""
+    rows = training_rows(spark, data_dir).withColumn("month_no", F.expr("12L * year(ts) + month(ts) - 1"))
+    months = _months_with_enough_history(rows, rebalancer.n_neighbours + 1)
+    if months:
+        entered = (
+            rows.withColumn("fit_id", F.expr(f"explode(array({', '.join(f'{month_no}L' for month_no in months)}))"))
+            .where("month_no <= fit_id")
+            .withColumn("held_out", F.expr("month_no = fit_id"))
+        )
+        results = in_memory(prepare_fits(entered, rebalancer).evaluate([params]))
+    else:
+        results = local_table(spark, [], f"fit_id long, n long, n_failures long, {_RESULT_SCHEMA}, roc_auc double")
+    return attach(results, local_table(spark, months.items(), "fit_id long, n_train long"), FIT).selectExpr(
+        "make_date(fit_id div 12, fit_id % 12 + 1, 1) AS month_start",
+        "n_train",
+        "n AS n_test",
+        "n_failures",
+        *COUNTS,
+        "f1",
+        "roc_auc",
+    )
+
+
+def _months_with_enough_history(rows: DataFrame, min_per_label: int) -> dict[int, int]:
+    """The months that follow enough rows of both labels, each with the number of rows before it."""
+    months, failures_before, others_before = {}, 0, 0
+    for month_no, counts in sorted(class_counts(rows.withColumn("fit_id", F.col("month_no"))).items()):
+        if min(failures_before, others_before) >= min_per_label:
+            months[month_no] = failures_before + others_before
+        failures_before += counts.n_failures
+        others_before += counts.n_others
+    return months
+
+
+@scratch_scope()
+def rebalancing_comparison(
+    spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
+) -> DataFrame:
     """Measure what resampling and the failure weight each contribute, on one untouched holdout."""
     rows = hold_out(training_rows(spark, data_dir), strata=["label"])
 
-    def results(rebalancer: Rebalancer | None, unweighted: str, weighted: str) -> DataFrame:
-        fits = prepare_fits(rows, feature_columns(rows), rebalancer)
-        n_fit = fits.cells.agg(F.expr("sum(n_failures + n_others) AS n_fit"))
-        return attach(fits.evaluate([params._replace(scale_pos_weight=1), params]), n_fit, []).selectExpr(
+    def results(resampling: Rebalancer | None, unweighted: str, weighted: str) -> DataFrame:
+        fits = prepare_fits(rows, resampling)
+        return fits.evaluate([params._replace(scale_pos_weight=1), params]).selectExpr(
             f"if(candidate_no = 0, {text(unweighted)}, {text(weighted)}) AS strategy",
-            "n_fit",
+            f"{fits.n_fitted()}L AS n_fit",
             "n AS n_test",
             "n_failures AS n_test_failures",
             *COUNTS,
@@ -113,18 +162,20 @@ def rebalancing_comparison(spark: SparkSession, data_dir: str, params: TreeParam
         )
 
     plain, resampled = side_by_side(
-        spark, partial(results, None, "none", "weight"), partial(results, Rebalancer(), "resample", "both")
+        spark, partial(results, None, "none", "weight"), partial(results, rebalancer, "resample", "both")
     )
     return in_memory(plain.unionByName(resampled))
 
 
 @scratch_scope()
-def component_count_comparison(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
-    """Measure what keeping only three components costs, by fitting Spark ML trees on few, more and all of them."""
+def component_count_comparison(
+    spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
+) -> DataFrame:
+    """Measure what keeping only three components costs, by fitting Spark ML trees on three, six and all of them."""
     rows = hold_out(training_rows(spark, data_dir), strata=["label"])
     features = feature_columns(rows)
     scaled = Scaler.fit(rows.where("NOT held_out"), features).transform(rows)
-    balanced = materialize(Rebalancer().rebalance(scaled.where("NOT held_out")).select("label", "vector"))
+    balanced = materialize(rebalancer.rebalance(scaled.where("NOT held_out")).select("label", "vector"))
 
     def scores(n_components: int) -> DataFrame:
         scored = score_with(fit_pipeline(balanced, n_components, params), scaled.where("held_out"))
@@ -134,38 +185,3 @@ def component_count_comparison(spark: SparkSession, data_dir: str, params: TreeP
     predictions = reduce(DataFrame.union, side_by_side(spark, *(partial(scores, count) for count in counts)))
     quality = in_memory(ranking_quality(tally_scores(predictions, ["n_components"]), ["n_components"]))
     return quality.selectExpr("n_components", "n AS n_test", *COUNTS, *metrics("f1"), "roc_auc", "average_precision")
-
-
-@scratch_scope()
-def monthly_backtest(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams()) -> DataFrame:
-    """Check how the classifier would have done in service, retrained each month on everything before it."""
-    rows = training_rows(spark, data_dir).withColumn("month_no", F.expr("12L * year(ts) + month(ts) - 1"))
-    months = _months_with_enough_history(rows, Rebalancer().n_neighbours + 1)
-    if not months:
-        return local_table(spark, [], _BACKTEST_SCHEMA)
-    entered = (
-        rows.withColumn("fit_id", F.expr(f"explode(array({', '.join(f'{month_no}L' for month_no in months)}))"))
-        .where("month_no <= fit_id")
-        .withColumn("held_out", F.expr("month_no = fit_id"))
-    )
-    results = in_memory(prepare_fits(entered, feature_columns(rows)).evaluate([params]))
-    return attach(results, local_table(spark, months.items(), "fit_id long, n_train long"), FIT).selectExpr(
-        "make_date(fit_id div 12, fit_id % 12 + 1, 1) AS month_start",
-        "n_train",
-        "n AS n_test",
-        "n_failures",
-        *COUNTS,
-        "f1",
-        "roc_auc",
-    )
-
-
-def _months_with_enough_history(rows: DataFrame, min_per_label: int) -> dict[int, int]:
-    """The months that follow enough rows of both labels, each with the number of rows before it."""
-    months, failures_before, others_before = {}, 0, 0
-    for month_no, (n_failures, n_others) in sorted(class_counts(rows.withColumn("fit_id", F.col("month_no"))).items()):
-        if min(failures_before, others_before) >= min_per_label:
-            months[month_no] = failures_before + others_before
-        failures_before += n_failures
-        others_before += n_others
-    return months

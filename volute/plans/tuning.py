@@ -23,11 +23,15 @@ from volute.operators.training import Fits, fit_per_fold
 from volute.plans.inputs import training_rows
 from volute.plans.training import fold_fits, report_holdout
 from volute.schema import SEED, feature_columns
+from volute.session import side_by_side
 from volute.sources.folders import materialize, scratch_scope
 from volute.sources.models import save_model
 from volute.sources.store import Output
 
+_HOLDOUT_METRICS = ("accuracy", "precision", "recall", "f1", "mcc", "false_positive_rate", "roc_auc")
 
+
+@scratch_scope()
 def _resume_fits(output: Output, prepare: Callable[[], Fits]) -> Fits:
     prepare = cache(prepare)
     return Fits(
@@ -36,30 +40,49 @@ def _resume_fits(output: Output, prepare: Callable[[], Fits]) -> Fits:
     )
 
 
-@scratch_scope()
+def _search_fits(output: Output, data_dir: str, rebalancer: Rebalancer) -> Fits:
+    """A fit per fold to search with, and the main fit on all readings for the winner."""
+    return _resume_fits(
+        output.reserved_for("search", data_dir, rebalancer),
+        lambda: fold_fits(training_rows(output.spark, data_dir), rebalancer, with_main_fit=True),
+    )
+
+
 def bayes_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = N_TRIALS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_trials: int = N_TRIALS,
+    rebalancer: Rebalancer = Rebalancer(),
 ) -> DataFrame:
-    """Tune the trees by cross-validated trials that earlier scores guide, and refit the best on all readings."""
-    output = Output(spark, output_dir).reserved_for("search", data_dir)
-    fits = _resume_fits(output, lambda: fold_fits(training_rows(spark, data_dir), with_main_fit=True))
+    """Tune the trees by cross-validated trials that earlier scores guide, and refit the best on all readings.
+
+    Stores ``trials`` as they finish, and ``model``.
+    """
+    output = Output(spark, output_dir)
+    fits = _search_fits(output, data_dir, rebalancer)
     trials = guided_search(fits, output.table("trials"), n_trials)
     save_model(fits.model(best_trial(trials).params), output.table("model"))
     return trials_table(spark, trials)
 
 
-@scratch_scope()
-def grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cross-validate all 54 combinations of the parameter grid, and refit the best on all readings."""
-    output = Output(spark, output_dir).reserved_for("search", data_dir)
-    fits = _resume_fits(output, lambda: fold_fits(training_rows(spark, data_dir), with_main_fit=True))
+def grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rebalancer: Rebalancer = Rebalancer()
+) -> DataFrame:
+    """Cross-validate all 54 combinations of the parameter grid, and refit the best on all readings as ``model``."""
+    output = Output(spark, output_dir)
+    fits = _search_fits(output, data_dir, rebalancer)
     trials = run_trials(fits, GRID)
     save_model(fits.model(best_trial(trials).params), output.table("model"))
     return trials_table(spark, trials).drop("trial_no")
 
 
 def train_and_evaluate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = N_TRIALS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_trials: int = N_TRIALS,
+    rebalancer: Rebalancer = Rebalancer(),
 ) -> DataFrame:
     """Scale, rebalance and reduce all readings, then split, tune, save the best model and report its holdout metrics.
 
@@ -68,53 +91,49 @@ def train_and_evaluate(
     Stores ``row_counts``, ``component_variances``, ``trials``, ``model``, ``metrics``, ``confusion_matrix`` and
     the returned ``summary``.
     """
-    output = Output(spark, output_dir).reserved_for("train and evaluate", data_dir, n_trials)
-    return tune_on_balanced_rows(lambda: training_rows(spark, data_dir), output, n_trials)
+    output = Output(spark, output_dir).reserved_for("train and evaluate", data_dir, n_trials, rebalancer)
+    return tune_on_balanced_rows(lambda: training_rows(spark, data_dir), output, n_trials, rebalancer)
 
 
-@scratch_scope()
-def tune_on_balanced_rows(build_rows: Callable[[], DataFrame], output: Output, n_trials: int) -> DataFrame:
+def tune_on_balanced_rows(
+    build_rows: Callable[[], DataFrame], output: Output, n_trials: int, rebalancer: Rebalancer
+) -> DataFrame:
     """``train_and_evaluate`` for any feature rows in one fit. They are only built if a stage still needs them."""
 
     def summary() -> DataFrame:
-        fits = _resume_fits(output, lambda: _balance_then_split(build_rows(), output))
+        fits = _resume_fits(output, lambda: _balance_then_split(build_rows(), rebalancer, output))
         best = best_trial(guided_search(fits, output.table("trials"), n_trials))
         final = fits.where(F.col("fit_id") == MAIN_FIT)
-        save_model(final.model(best.params), output.table("model"))
-        n_fitted = final.cells.agg(F.expr("sum(n_failures + n_others)")).first()[0]
-        tuning = local_table(
-            output.spark, [(n_trials, *best.params, best.mean_f1)], f"n_trials int, {PARAMS_SCHEMA}, cv_f1 double"
-        )
-        return attach(report_holdout(final, best.params, output), tuning, []).selectExpr(
-            f"n + {n_fitted} AS n_rows",
-            "n AS n_test",
-            "n_trials",
-            *TreeParams._fields,
-            "cv_f1",
-            *COUNTS,
-            *("accuracy", "precision", "recall", "f1", "mcc", "false_positive_rate", "roc_auc"),
+        _, quality, n_fitted = side_by_side(
+            output.spark,
+            lambda: save_model(final.model(best.params), output.table("model"), number=0),
+            lambda: report_holdout(final, best.params, output, number=0),
+            final.n_fitted,
         )
+        winner = local_table(output.spark, [(*best.params, best.mean_f1)], f"{PARAMS_SCHEMA}, cv_f1 double")
+        sizes = (f"n + {n_fitted} AS n_rows", "n AS n_test", f"{n_trials} AS n_trials")
+        return attach(quality, winner, []).selectExpr(*sizes, *TreeParams._fields, "cv_f1", *COUNTS, *_HOLDOUT_METRICS)
 
     return output.table("summary").resume(summary)
 
 
-def _balance_then_split(rows: DataFrame, output: Output) -> Fits:
+def _balance_then_split(rows: DataFrame, rebalancer: Rebalancer, output: Output) -> Fits:
     """The main fit holds 30% of the balanced rows out; fits 1 to 3 cross-validate on the rest, in random order."""
+    spark, identity = output.spark, ("is_synthetic", "row_no")
     scaler = Scaler.fit(rows, feature_columns(rows))
-    balanced = materialize(
-        Rebalancer()
-        .rebalance(scaler.transform(rows))
-        .selectExpr("fit_id", "label", "vector", "is_synthetic", "coalesce(reading_id, synthetic_no) AS row_no")
+    balanced = rebalancer.rebalance(scaler.transform(rows)).selectExpr(
+        "fit_id", "label", "vector", "is_synthetic", "coalesce(reading_id, synthetic_no) AS row_no"
     )
     components = Components.fit(balanced, scaler.features)
-    leading = components.variances(output.spark).where(F.col("component") <= components.n_axes)
-    row_counts = resampling_report(rows, balanced)
-    output.write(row_counts=row_counts.drop("fit_id"), component_variances=leading.drop("fit_id").coalesce(1))
-
-    identity = ("is_synthetic", "row_no")
-    split = hold_out(balanced, identity=identity).withColumn("shuffled", F.expr(draw("shuffle", SEED, *identity)))
-    folded = components.project(assign_folds(split.where("NOT held_out"), ["shuffled", *identity]))
-    entered = fit_per_fold(folded, with_main_fit=True).unionByName(components.project(split.where("held_out")))
+    projected = materialize(components.project(balanced))
+    output.write(
+        row_counts=resampling_report(rows, projected).drop("fit_id"),
+        component_variances=components.variances(spark).where(f"component <= {components.n_axes}").drop("fit_id"),
+    )
+
+    split = hold_out(projected, identity=identity).withColumn("shuffled", F.expr(draw("shuffle", SEED, *identity)))
+    folded = assign_folds(split.where("NOT held_out"), ["shuffled", *identity])
+    entered = fit_per_fold(folded, with_main_fit=True).unionByName(split.where("held_out"))
     every_fit = F.expr(f"explode(sequence({MAIN_FIT}L, {N_FOLDS}L))")
-    spreads = components.spreads(output.spark).withColumn("fit_id", every_fit)
-    return Fits(components.with_scaling(output.spark, scaler), count_cells(entered, settle(spreads)))
+    spreads = settle(components.spreads(spark).withColumn("fit_id", every_fit))
+    return Fits(components.with_scaling(spark, scaler), count_cells(entered, spreads))

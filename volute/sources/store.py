@@ -48,7 +48,8 @@ class Table:
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store rows under the next number, or under a batch's own, and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self.commit(rows.write.parquet, number))
+        writer = (rows.coalesce(1) if rows.isLocal() else rows).write
+        return self.spark.read.schema(rows.schema).parquet(self.commit(writer.parquet, number))
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The rows of the last finished write, or None if there is none."""

@@ -11,9 +11,9 @@ from volute.functions.sql import exprs
 from volute.operators.boosting import TreeParams
 from volute.operators.history import labelled
 from volute.operators.model import FailureModel
+from volute.operators.rebalancing import Rebalancer
 from volute.operators.scaling import as_one_fit
 from volute.operators.training import prepare_fits
-from volute.schema import feature_columns
 from volute.sources.models import load_newest_model, save_model
 from volute.sources.store import Output
 from volute.streaming.batches import for_each_batch
@@ -49,16 +49,16 @@ def newest_model(output: Output, initial: FailureModel) -> Callable[[], FailureM
 
 
 def retraining_writer(
-    readings: DataFrame, output: Output, params: TreeParams, growth: float = RETRAIN_GROWTH
+    readings: DataFrame, output: Output, params: TreeParams, rebalancer: Rebalancer = Rebalancer()
 ) -> DataStreamWriter:
     """Save a new ``model`` whenever enough new failures have been scored.
 
     This is a query of its own, so scoring goes on while it trains. It learns from the features as they were served.
     """
-    return for_each_batch(readings, output, "retraining", lambda batch, number: retrain_if_due(output, params, growth))
+    return for_each_batch(readings, output, "retraining", lambda *_: retrain_if_due(output, params, rebalancer))
 
 
-def retrain_if_due(output: Output, params: TreeParams, growth: float = RETRAIN_GROWTH) -> None:
+def retrain_if_due(output: Output, params: TreeParams, rebalancer: Rebalancer) -> None:
     """Train on all of ``scored`` if it is time to. The model is saved under the number of the last batch it saw."""
     scored, registry = output.table("scored"), output.table("model")
     last_scored, last_learnt = max(scored.commits(), default=-1), max(registry.commits(), default=-1)
@@ -68,6 +68,6 @@ def retrain_if_due(output: Output, params: TreeParams, growth: float = RETRAIN_G
     n_failures, n_others, n_learnt = history.agg(
         *exprs("count_if(label = 1)", "count_if(label = 0)", f"count_if(label = 1 AND batch_no <= {last_learnt})")
     ).first()
-    if min(n_failures, n_others) >= MIN_ROWS_PER_LABEL and n_failures > (1 + growth) * n_learnt:
-        fits = prepare_fits(as_one_fit(history).withColumn("held_out", F.lit(False)), feature_columns(history))
+    if min(n_failures, n_others) >= MIN_ROWS_PER_LABEL and n_failures > (1 + RETRAIN_GROWTH) * n_learnt:
+        fits = prepare_fits(as_one_fit(history).withColumn("held_out", F.lit(False)), rebalancer)
         save_model(fits.model(params), registry, last_scored)
