@@ -5,6 +5,7 @@ import pytest
 
 from tests.comparing import frame, run_sql
 from tests.odd_fleet import reading, write_tables
+from volute.operators.clustering import assign_clusters
 from volute.operators.components import Components
 from volute.operators.lookups import local_table
 from volute.operators.scaling import Scaler, as_one_fit, assemble
@@ -100,3 +101,8 @@ def test_there_are_no_more_clusters_than_different_points(spark, tmp_path, value
     for job in (features.cluster_impute, features.operating_mode_clusters):
         cluster_nos = frame(job(spark, data_dir)).cluster_no
         assert (len(cluster_nos), set(cluster_nos)) == (len(values), set(range(1, n_clusters + 1)))
+
+
+def test_far_outliers_do_not_cost_clusters(spark):
+    rows = spark.range(600).selectExpr("array(if(id < 5, pow(1000, id), 0)) AS vector")
+    assert frame(assign_clusters(rows)).cluster.nunique() == 5

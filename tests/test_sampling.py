@@ -39,17 +39,20 @@ def labelled_fits(spark, *sizes: tuple[int, int]):
     return local_table(spark, records, "fit_id long, reading_id long, label int, vector array<double>")
 
 
-def test_neighbours_equal_brute_force_across_cells(spark, tiny_limits):
+@pytest.mark.parametrize("cell_points", [8, 1_000])
+def test_neighbours_equal_brute_force_among_twins_ties_and_outliers(spark, tiny_limits, monkeypatch, cell_points):
+    monkeypatch.setattr(neighbours, "CELL_POINTS", cell_points)
     rng = np.random.default_rng(1)
     fits = {
         1: np.vstack([rng.normal(size=(150, 4)), np.ones((100, 4)), rng.normal(500, 100, size=(3, 4))]),
         2: rng.integers(0, 3, size=(120, 4)).astype(float),
         3: rng.normal(size=(3, 4)),
-        4: rng.normal(size=(1, 4)),
+        4: rng.normal(5, 1e-9, size=(40, 4)),
+        5: rng.normal(size=(1, 4)),
     }
     found = frame(nearest_neighbours(points(spark, fits), 3), "fit_id", "reading_id", "neighbour_no")
-    assert set(found.index.get_level_values("fit_id")) == {1, 2, 3}
-    for fit in (1, 2, 3):
+    assert set(found.index.get_level_values("fit_id")) == {1, 2, 3, 4}
+    for fit in (1, 2, 3, 4):
         ids, distances = three_nearest(fits[fit])
         assert found.loc[fit].neighbour_id.tolist() == ids.ravel().tolist()
         np.testing.assert_allclose(found.loc[fit].distance, distances.ravel())

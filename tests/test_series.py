@@ -1,6 +1,5 @@
 """Sliced windows give what one window over the whole series would, wherever the cuts fall."""
 
-import json
 from itertools import groupby
 
 import pytest
@@ -66,7 +65,7 @@ def by_hand(rows: list[tuple]) -> list[dict]:
 )
 def test_any_cuts_give_the_same_results(spark, values, cuts, n_repeats, names):
     rows = [(*place, value) for place, value in values.items()]
-    series = Series(["pump"], ["at"], [json.dumps({"pump": p, "at": at}) for p, at in sorted(cuts, key=nulls_first)])
+    series = Series(["pump"], ["at"], sorted(cuts, key=nulls_first))
     table = local_table(spark, rows + rows[:n_repeats], SCHEMA)
     scanned = series.scan(table, {name: MEASURES[name] for name in sorted(names)}, distinct=n_repeats > 0)
     actual = [row.asDict() for row in sorted(scanned.collect(), key=nulls_first)]
@@ -78,7 +77,7 @@ def test_a_hot_series_is_spread_over_tasks(spark, monkeypatch, time):
     monkeypatch.setattr(s, "MANY_ROWS", 1)
     rows = spark.range(150_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS pump", f"{time} AS at", "id")
     series = Series.plan(rows, ["pump"], ["at", "id"])
-    assert {json.loads(cut)["pump"] for cut in series.cuts} == {-1}
+    assert {pump for pump, *_ in series.cuts} == {-1}
     scanned = series.scan(rows, {"place": s.position()}).selectExpr("*", "spark_partition_id() AS task")
     hot = scanned.toPandas().query("pump < 0")
     assert hot.task.value_counts().max() < len(hot) / 2
@@ -95,3 +94,12 @@ def test_a_flood_of_copies_is_collapsed_before_the_window(spark):
 def test_the_number_of_cuts_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(s, "MAX_SLICES", 10)
     assert 5 <= len(Series.plan(spark.range(2_000_000), [], ["id"]).cuts) <= 20
+
+
+@pytest.mark.parametrize("n_cuts", [3, 4, 16, 37])
+def test_rows_find_their_slices_through_several_levels_of_cuts(spark, monkeypatch, n_cuts):
+    monkeypatch.setattr(s, "BITS_PER_NODE", 2)
+    series = Series([], ["id"], [(3 * n,) for n in range(1, n_cuts + 1)])
+    slice_size = s.Measure("1", "count(*) OVER {whole}", "count(*)", "{value}", merge="{own}")
+    scanned = series.scan(spark.range(3 * n_cuts + 3), {"place": s.position(), "slice_size": slice_size})
+    assert sorted(map(tuple, scanned.collect())) == [(n, n + 1, 3) for n in range(3 * n_cuts + 3)]

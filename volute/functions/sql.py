@@ -6,9 +6,6 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON options under which a value survives the trip into a literal; by default times lose their microseconds.
-EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever characters it holds."""

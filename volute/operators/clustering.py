@@ -24,7 +24,11 @@ def assign_clusters(rows: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = S
     k_means = KMeans(
         featuresCol="_point", predictionCol="cluster", k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    return k_means.fit(points.select("_point")).transform(points).drop("_point")
+    model = k_means.fit(points.select("_point"))
+    if len(model.clusterCenters()) < n_clusters and model.summary.trainingCost > 0:
+        # Far outliers can take all the draws that choose the first centres. Further draws get past them.
+        model = k_means.setInitSteps(2 * n_clusters).fit(points.select("_point"))
+    return model.transform(points).drop("_point")
 
 
 def operating_modes(scaled: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from volute.functions.sql import EXACT_JSON, listed, quoted
+from volute.functions.sql import listed, quoted
 from volute.sources.folders import materialize
 
 LOCAL_ROWS = 20_000
@@ -15,12 +16,15 @@ MAX_REPORT_ROWS = 100_000
 BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 1_000_000
 
+# By default times lose their microseconds in JSON.
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of Python tuples as a DataFrame that Spark reads without starting Python workers."""
     fields = StructType.fromDDL(schema)
     columns = list(zip(*records)) or [()] * len(fields)
-    return spark.createDataFrame(pa.table([pa.array(column) for column in columns], names=fields.names), fields)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(fields)), fields)
 
 
 def fetch(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -66,8 +70,8 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def _with_constants(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    found = facts.select(F.to_json(F.struct("*"), EXACT_JSON)).first()
-    constants = F.from_json(F.lit(found[0] if found else "{}"), facts.schema, EXACT_JSON)
+    found = facts.select(F.to_json(F.struct("*"), _EXACT_JSON)).first()
+    constants = F.from_json(F.lit(found[0] if found else "{}"), facts.schema, _EXACT_JSON)
     return (
         rows.withColumn("_facts", constants)
         .where(" AND ".join(f"{quoted(key)} = _facts.{quoted(key)}" for key in on) or "true")

@@ -34,7 +34,8 @@ CELLS_PER_BLOCK = 4
 APPROXIMATE_REACH = 0.4
 
 _DISTANCES_AT_ONCE = 1 << 19
-_FLOAT_SLACK = 1e-9
+# Distances from matrix products are slightly off, so every bound that rules a point out gives way by this share.
+_FLOAT_SLACK = 1e-11
 _FOUND = pa.schema(
     {
         "fit_id": pa.int64(),
@@ -60,16 +61,16 @@ def nearest_neighbours(
     points = points.select(*FIT, "reading_id", "vector")
     if sizes is None:
         sizes = dict(zip(*fetch(points.groupBy(*FIT).count(), MAX_FITS, "The fits' sizes").to_pydict().values()))
+    # Of points at the very same place, only the lowest k + 1 can be anyone's neighbours.
+    is_member = f"row_number() OVER (PARTITION BY fit_id, vector ORDER BY reading_id) <= {k + 1} AS is_member"
     if max(sizes.values(), default=0) <= CELL_POINTS:
-        one_cell = points.selectExpr("*", "true AS is_member", "double('inf') AS radius")
+        one_cell = points.repartition(*FIT).selectExpr("*", is_member, "double('inf') AS radius")
         return _search_blocks(one_cell, FIT, k)
 
     points = materialize(points)
     pivots = _choose_pivots(points, sizes)
     homed = materialize(_with_home_cell(points, pivots))
-    # Of points at the very same place, only the lowest k + 1 can be anyone's neighbours.
-    twin_no = F.expr("row_number() OVER (PARTITION BY fit_id, vector ORDER BY reading_id)")
-    members = materialize(homed.withColumn("twin_no", twin_no).where(f"twin_no <= {k + 1}").drop("twin_no"))
+    members = materialize(homed.selectExpr("*", is_member).where("is_member"))
 
     at_home = materialize(_search_cells(homed.selectExpr("*", "double('inf') AS radius"), members, k))
     radii = at_home.where(f"neighbour_no = {k}").selectExpr(*FIT, "reading_id", "distance AS radius")
@@ -132,9 +133,10 @@ def _with_home_cell(points: DataFrame, pivots: Broadcast) -> DataFrame:
 def _distances_to_borders(vectors: np.ndarray, homes: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """A shade under each vector's distance to the planes midway between its pivot and the others; NaN for its own."""
     to_pivots, own = squared_distances_to(pivots), (np.arange(len(vectors)), homes)
-    squares, apart = to_pivots(vectors), np.sqrt(to_pivots(pivots[homes]).clip(0) + _FLOAT_SLACK)
+    slack = _FLOAT_SLACK * (1 + (vectors**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1).max())
+    squares, apart = to_pivots(vectors), np.sqrt(to_pivots(pivots[homes]) + slack)
     apart[own] = np.nan
-    return (squares - squares[own][:, None] - _FLOAT_SLACK * (1 + squares)) / (2 * apart)
+    return (squares - squares[own][:, None] - slack) / (2 * apart)
 
 
 def _with_cells_in_reach(points: DataFrame, pivots: Broadcast, reach: float) -> DataFrame:
@@ -156,9 +158,7 @@ def _with_cells_in_reach(points: DataFrame, pivots: Broadcast, reach: float) ->
 def _search_cells(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Search each cell for its visitors. A crowded cell is dealt into several blocks, on either side."""
     cell, block_points = [*FIT, "cell"], CELLS_PER_BLOCK * CELL_POINTS
-    both = visitors.selectExpr("*", "false AS is_member").unionByName(
-        members.selectExpr("*", "true AS is_member"), allowMissingColumns=True
-    )
+    both = visitors.selectExpr("*", "false AS is_member").unionByName(members, allowMissingColumns=True)
     shares = settle(
         both.groupBy(*cell)
         .agg(
@@ -206,14 +206,16 @@ def _closest(visitors: pa.Table, members: pa.Table, k: int) -> tuple[np.ndarray,
     if not len(visitors) or not len(members):
         return np.empty(0, int), np.empty(0, int), np.empty(0)
     here, there = to_matrix(visitors["vector"]), to_matrix(members["vector"])
-    to_members, limits = squared_distances_to(there), visitors["radius"].to_numpy() ** 2
-    slack = _FLOAT_SLACK * (1 + (here**2).sum(axis=1))
+    middle, limits = np.median(there, axis=0), visitors["radius"].to_numpy() ** 2
+    to_members = squared_distances_to(there - middle)
     group_starts, hits = np.arange(0, len(there), math.ceil(len(there) / (16 * (k + 1)))), []
     for chunk in _chunks(len(here), len(there)):
-        squares = to_members(here[chunk])
+        centred = here[chunk] - middle
+        squares = to_members(centred)
         # The best of k + 1 groups of members bound the k nearest others, and are much quicker to find than those.
         bests = np.sort(np.minimum.reduceat(squares, group_starts, axis=1), axis=1)
-        cutoffs = np.minimum(limits[chunk], bests[:, k] if len(group_starts) > k else np.inf) + slack[chunk]
+        cutoffs = np.minimum(limits[chunk], bests[:, k] if len(group_starts) > k else np.inf)
+        cutoffs += _FLOAT_SLACK * (cutoffs + (centred**2).sum(axis=1))
         hopeful = np.flatnonzero(bests[:, 0] <= cutoffs)
         row, member = np.divmod(np.flatnonzero(squares[hopeful] <= cutoffs[hopeful, None]), len(there))
         hits.append((chunk.start + hopeful[row], member))

@@ -11,10 +11,11 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from volute.functions.sql import EXACT_JSON, computed_once, exprs, listed, quoted
+from volute.functions.sql import computed_once, exprs, listed, quoted
+from volute.operators.lookups import attach, fetch, local_table
 from volute.schema import SEED
+from volute.sources.folders import materialize
 
 MIN_SLICE_ROWS = 4_000
 MAX_SLICE_ROWS = 500_000
@@ -24,6 +25,8 @@ SAMPLES_PER_SLICE = 32
 UNCUT_SLICES = 4
 # From this many rows on, windows get a task per slice's worth of rows instead of the session's number of tasks.
 MANY_ROWS = 1_000_000
+# The cuts are searched as a tree whose nodes have two to the power of this many children.
+BITS_PER_NODE = 6
 
 
 @dataclass(frozen=True)
@@ -122,6 +125,26 @@ def _slice_rows(n_rows: int, parallelism: int) -> int:
     return max(MIN_SLICE_ROWS, min(fair_share, MAX_SLICE_ROWS), math.ceil(n_rows / MAX_SLICES))
 
 
+def _rank_among(rows: DataFrame, cuts: Sequence[tuple]) -> DataFrame:
+    """Add ``_rank``, the number of sorted cuts up to each row's ``_point``, and the cuts ``_below`` and ``_above`` it.
+
+    Each level of the search tree is attached as a small table and searched by halving, all in generated code.
+    """
+    width, fences = 2**BITS_PER_NODE, [None, *cuts]
+    schema = f"_rank int, _fences array<struct<{rows.schema['_point'].dataType.toNullable().toDDL()}>>"
+    rows = rows.selectExpr("*", "0 AS _rank")
+    for level in reversed(range(math.ceil(len(cuts).bit_length() / BITS_PER_NODE))):
+        visible = fences[:: width**level]
+        records = [(start // width, visible[start : start + width + 1]) for start in range(0, len(visible), width)]
+        nodes = local_table(rows.sparkSession, records, schema)
+        rows = attach(rows.drop("_fences", "_at"), nodes if len(records) == 1 else materialize(nodes), ["_rank"])
+        rows = rows.selectExpr("*", "0 AS _at")
+        for stride in (2**bit for bit in reversed(range(BITS_PER_NODE))):
+            rows = rows.withColumn("_at", F.expr(f"if(get(_fences, _at + {stride}) <= _point, _at + {stride}, _at)"))
+        rows = rows.selectExpr("* EXCEPT (_rank)", computed_once({"_rank": f"{width} * _rank + _at"}))
+    return rows.selectExpr("* EXCEPT (_fences, _at)", "get(_fences, _at) AS _below", "get(_fences, _at + 1) AS _above")
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by ``keys`` and sorted by ``order``, which must tell different rows of a series apart.
@@ -131,7 +154,7 @@ class Series:
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[str] = field(default=(), repr=False)
+    cuts: Sequence[tuple] = field(default=(), repr=False)
     n_tasks: int | None = None
 
     @classmethod
@@ -152,13 +175,11 @@ class Series:
             .groupBy(*map(quoted, keys))
             .agg(F.expr(f"sort_array(collect_list(struct({listed([*keys, *order])}))) AS _sample"))
             .where(f"size(_sample) > {UNCUT_SLICES * step}")
-            .selectExpr(f"explode(filter(_sample, (point, place) -> place % {step} = {step - 1})) AS cut")
-            .orderBy("cut")
-            .select(F.to_json("cut", EXACT_JSON))
-            .take(2 * MAX_SLICES)
+            .selectExpr(f"inline(filter(_sample, (point, place) -> place % {step} = {step - 1}))")
+            .orderBy(*map(quoted, [*keys, *order]))
         )
         n_tasks = math.ceil(n_rows / slice_rows) if n_rows >= MANY_ROWS else None
-        return cls(keys, order, tuple(cut for (cut,) in cuts), n_tasks)
+        return cls(keys, order, tuple(zip(*fetch(cuts, 2 * MAX_SLICES, "The cuts").to_pydict().values())), n_tasks)
 
     def scan(self, rows: DataFrame, *steps: Mapping[str, Measure], distinct: bool = False) -> DataFrame:
         """Add or replace a column per measure. A step's measures may use the columns of earlier steps.
@@ -180,27 +201,15 @@ class Series:
         return [*self.keys, "_slice"] if self.cuts else [*self.keys]
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by binary search of the cuts. A series that is left whole gets -1.
-
-        Each step of the search is a projection with the cuts that it can reach as a literal, which Spark compiles.
-        A search passes the cuts on both sides of a row, so it meets one of the row's series if there is any.
-        """
-        place = [*self.keys, *self.order]
-        cut_type = ArrayType(rows.select(*map(quoted, place)).schema)
-        in_series = " AND ".join(f"_cut.{quoted(key)} <=> {quoted(key)}" for key in self.keys) or "true"
-        searching = rows.selectExpr("*", "0 AS _slice", "false AS _is_cut", "false AS _on_cut")
-        for level in reversed(range(len(self.cuts).bit_length())):
-            reachable = f"[{','.join(self.cuts[2**level - 1 :: 2 ** (level + 1)])}]"
-            searching = searching.withColumn(
-                "_cut", F.get(F.from_json(F.lit(reachable), cut_type, EXACT_JSON), "_slice")
-            ).selectExpr(
-                "* EXCEPT (_cut, _slice, _is_cut, _on_cut)",
-                f"2 * _slice + if(_cut <= struct({listed(place)}), 1, 0) AS _slice",
-                f"_is_cut OR (_cut IS NOT NULL AND {in_series}) AS _is_cut",
-                f"_on_cut OR _cut <=> struct({listed(place)}) AS _on_cut",
-            )
-        found = {"_slice": "if(_is_cut, _slice, -1)", "_on_cut": "_on_cut" if self._has_floods else "false"}
-        return searching.selectExpr("* EXCEPT (_slice, _is_cut, _on_cut)", computed_once(found))
+        """Number each row's slice, which is the count of cuts up to it. A series that is left whole gets -1."""
+        points = rows.selectExpr("*", f"struct({listed([*self.keys, *self.order])}) AS _point")
+        is_cut = " OR ".join(
+            " AND ".join([f"{cut} IS NOT NULL", *(f"{cut}.{quoted(key)} <=> {quoted(key)}" for key in self.keys)])
+            for cut in ("_below", "_above")
+        )
+        found = {"_slice": f"if({is_cut}, _rank, -1)", "_on_cut": "_below <=> _point" if self._has_floods else "false"}
+        ranked = _rank_among(points, self.cuts)
+        return ranked.selectExpr(*map(quoted, rows.columns), computed_once(found))
 
     @property
     def _has_floods(self) -> bool:
@@ -258,6 +267,7 @@ class Series:
         if len(parts) > 1:
             either = (f"any_value(_summary{n}, true) AS _summary{n}" for n in range(len(measures)))
             summaries = summaries.unionByName(parts[1], allowMissingColumns=True).groupBy(*piece).agg(*exprs(*either))
+        # The summaries are few, but Spark warns of any window without a partition, as one without keys would be.
         windows = _windows([*self.keys, "_is_cut"], ["_slice"])
         return summaries.selectExpr("*", "_slice >= 0 AS _is_cut").selectExpr(
             *(f"{name} AS _piece{n}" for n, name in enumerate(piece)),

@@ -13,10 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile longer methods, and expressions over twenty sensors can produce them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams remember every reading id to drop repeats, which is too much state for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -14,27 +14,13 @@ from volute.sources.store import Output, Table
 
 
 def for_each_batch(
-    stream: DataFrame, output: Output, name: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
+    stream: DataFrame, output: Output, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that passes each batch and its number to ``handle``, and keeps its progress in the output folder."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.path}/progress/{name}")
+    writer = stream.writeStream.option("checkpointLocation", f"{output.path}/progress/{name}")
     return writer.foreachBatch(scratch_scope()(handle))
 
 
-def store_stateful(stream: DataFrame, output: Output, name: str, mode: str) -> DataStreamWriter:
-    """A writer that stores each batch of a stateful stream in the table ``name``, with its ``batch_no``."""
-    table = output.table(name)
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        if batch_no in table.commits():
-            # Spark saves a batch's state only when the batch is computed, even if its rows are stored already.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.write(batch.withColumn("batch_no", F.lit(batch_no)), batch_no)
-
-    return for_each_batch(stream, output, name, store, mode)
-
-
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows inside the batch's range of a column. Parquet statistics let Spark skip the other files."""
     bounds = batch.agg(*exprs(f"min({column}) AS _low", f"max({column}) AS _high"))
@@ -49,6 +35,15 @@ def unseen(batch: DataFrame, stored: DataFrame | None, key: Sequence[str], risin
     return attach(batch, settle(known), key, "left").where("_known IS NULL").select(*batch.columns)
 
 
+def first_deliveries(readings: DataFrame, ledger: Table, batch_no: int) -> DataFrame:
+    """The batch's distinct readings that no earlier batch held, which are added to the ledger.
+
+    A streaming ``dropDuplicates`` would keep every id as state for good, and send all copies of a reading to one task.
+    """
+    earlier = ledger.appended(before=batch_no)
+    return ledger.write(unseen(readings.distinct(), earlier, ["reading_id"], "received_at"), batch_no)
+
+
 @dataclass(frozen=True)
 class Upserts:
     """A keyed table to which each batch appends only its new and changed rows. A key's last row is its current one."""

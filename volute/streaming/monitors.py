@@ -14,14 +14,19 @@ from volute.operators.series import Series, earlier_max, running_sum
 from volute.schema import BROKEN, RECOVERING, sensor_columns
 from volute.sources.folders import materialize
 from volute.sources.store import Output
-from volute.streaming.batches import Upserts, for_each_batch, store_stateful, within_range_of
+from volute.streaming.batches import Upserts, first_deliveries, for_each_batch, within_range_of
 
 ALERT_GAP_MINUTES = 10
 
+_DELIVERY = ("reading_id", "pump_id", "ts", "received_at")
+
 
 def latest_values_writer(readings: DataFrame, output: Output) -> DataStreamWriter:
-    """Replace ``latest_values`` after each batch: every sensor's newest value per pump, and how stale it is."""
-    sensors = sensor_columns(readings)
+    """Replace ``latest_values`` after each batch: every sensor's newest value per pump, and how stale it is.
+
+    The stream's state is one row per pump.
+    """
+    table, sensors = output.table("latest_values"), sensor_columns(readings)
     newest = (f"max(if({finite(s)} IS NULL, NULL, struct(ts, reading_id, {s} AS value))) AS {s}" for s in sensors)
     values = (
         timed(readings)
@@ -38,7 +43,15 @@ def latest_values_writer(readings: DataFrame, output: Output) -> DataStreamWrite
             f"{elapsed_seconds('newest.ts', 'pump_ts')} AS stale_seconds",
         )
     )
-    return store_stateful(values, output, "latest_values", "complete")
+
+    def store_batch(batch: DataFrame, batch_no: int) -> None:
+        if batch_no in table.commits():
+            # Spark saves a batch's state only when the batch is computed, even if its rows are stored already.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.write(batch, batch_no)
+
+    return for_each_batch(values, output, "latest_values", store_batch).outputMode("complete")
 
 
 def hourly_health_table(output: Output) -> Upserts:
@@ -48,6 +61,7 @@ def hourly_health_table(output: Output) -> Upserts:
 
 def hourly_health_writer(readings: DataFrame, output: Output) -> DataStreamWriter:
     """Count readings, failures and missing values per pump and hour, updating an hour whenever a reading joins it."""
+    hours = hourly_health_table(output)
     tallies = {
         "n_readings": "1",
         "n_broken": f"int({has_status(BROKEN)})",
@@ -55,14 +69,23 @@ def hourly_health_writer(readings: DataFrame, output: Output) -> DataStreamWrite
         "n_missing": count_missing(sensor_columns(readings)),
         "n_late": f"int({arrived_late()})",
     }
-    hours = (
-        timed(readings)
-        .selectExpr("reading_id", "pump_id", "ts", *(f"{value} AS {name}" for name, value in tallies.items()))
-        .dropDuplicates(["reading_id"])
-        .groupBy("pump_id", F.expr(f"{hour_start('ts')} AS hour_start"))
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in tallies), "true AS is_update"))
-    )
-    return store_stateful(hours, output, "hourly_health", "update")
+    tallied = timed(readings).selectExpr(*_DELIVERY, *(f"{value} AS {name}" for name, value in tallies.items()))
+
+    def count_batch(batch: DataFrame, batch_no: int) -> None:
+        parts = first_deliveries(batch, output.table("counted_readings"), batch_no).selectExpr(
+            "pump_id", f"{hour_start('ts')} AS hour_start", *tallies, "false AS is_stored"
+        )
+        stored = hours.table.appended(before=batch_no)
+        if stored is not None:
+            standing = hours.resolve(within_range_of(stored, parts, "hour_start"))
+            parts = parts.unionByName(standing.selectExpr("*", "true AS is_stored"))
+        totals = parts.groupBy(*hours.key).agg(
+            *exprs(*(f"sum({name}) AS {name}" for name in tallies)),
+            *exprs("any(is_stored) AS is_update", "every(is_stored) AS is_unchanged"),
+        )
+        hours.apply(totals.where("NOT is_unchanged").drop("is_unchanged"), batch_no)
+
+    return for_each_batch(tallied, output, "hourly_health", count_batch)
 
 
 def alerts_writer(readings: DataFrame, output: Output, gap_minutes: int = ALERT_GAP_MINUTES) -> DataStreamWriter:
@@ -71,24 +94,21 @@ def alerts_writer(readings: DataFrame, output: Output, gap_minutes: int = ALERT_
     New failures are merged with the standing alerts as spans of time, so a late one can extend or join alerts.
     """
     table = output.table("alerts")
-    spans = (
-        filter_failures(timed(readings))
-        .dropDuplicates(["reading_id"])
-        .selectExpr("pump_id", "ts AS start_ts", "ts AS end_ts", "1L AS n_readings", "received_at AS first_received_at")
-    )
 
     def merge_batch(batch: DataFrame, batch_no: int) -> None:
+        spans = first_deliveries(batch, output.table("alerted_readings"), batch_no).selectExpr(
+            "pump_id", "ts AS start_ts", "ts AS end_ts", "1L AS n_readings", "received_at AS first_received_at"
+        )
         standing = table.latest(before=batch_no)
-        table.write(_merge_spans(batch if standing is None else standing.unionByName(batch), gap_minutes), batch_no)
+        table.write(_merge_spans(spans if standing is None else standing.unionByName(spans), gap_minutes), batch_no)
 
-    return for_each_batch(spans, output, "alerts", merge_batch)
+    return for_each_batch(filter_failures(timed(readings)).select(*_DELIVERY), output, "alerts", merge_batch)
 
 
 def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
     totals = ("max(end_ts) AS end_ts", "sum(n_readings) AS n_readings", "min(first_received_at) AS first_received_at")
-    spans = materialize(spans.groupBy("pump_id", "start_ts").agg(*exprs(*totals)))
     numbered = Series.plan(spans, ["pump_id"], ["start_ts"]).scan(
-        spans,
+        spans.groupBy("pump_id", "start_ts").agg(*exprs(*totals)),
         {"last_end": earlier_max("end_ts")},
         {"alert_no": running_sum(f"if(start_ts - last_end <= INTERVAL {gap_minutes} MINUTE, 0, 1)")},
     )
