@@ -65,7 +65,7 @@ def nearest_neighbours(
     is_member = f"row_number() OVER (PARTITION BY fit_id, vector ORDER BY reading_id) <= {k + 1} AS is_member"
     if max(sizes.values(), default=0) <= CELL_POINTS:
         one_cell = points.repartition(*FIT).selectExpr("*", is_member, "double('inf') AS radius")
-        return _search_blocks(one_cell, FIT, k)
+        return materialize(_search_blocks(one_cell, FIT, k))
 
     points = materialize(points)
     pivots = _choose_pivots(points, sizes)

@@ -62,7 +62,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         file_system, location = _locate(spark, own_folder)
         cleanup.callback(file_system.cancelDeleteOnExit, location)
         cleanup.callback(file_system.delete, location, True)
-    rows.write.parquet(f"{own_folder}/rows")
+    # Scratch tables are read many times, and twenty dictionaries larger than this no longer fit the CPU's cache.
+    rows.write.option("parquet.dictionary.page.size", 65_536).parquet(f"{own_folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{own_folder}/rows")
 
 
