@@ -11,13 +11,21 @@ from volute.sources.tables import load
 
 
 def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense each pump's history into spells of normal running, breakdown and recovery."""
+    """Turn the status of each reading into a timeline of what every pump was doing, and for how long.
+
+    One row per run of one status, which pauses in reporting do not end. ``duration_minutes`` reaches to the start of
+    the next run, and is null for a pump's last.
+    """
     readings = load(spark, data_dir, "sensor_readings")
     return episodes.status_episodes(readings, pump_series(readings))
 
 
 def pump_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each pump's number of breakdowns, the mean time between them and the mean time back to normal."""
+    """Rate the pumps for maintenance planning: how often each breaks down and how soon it runs normally again.
+
+    One row per pump with timed readings. Consecutive failures are one breakdown. ``n_recovered`` counts those that a
+    normal reading follows, and ``mean_hours_to_normal`` averages over them.
+    """
     readings = load(spark, data_dir, "sensor_readings")
     types = load(spark, data_dir, "pumps").select("pump_id", "pump_type")
     reliability = episodes.reliability(readings, pump_series(readings)).join(types, "pump_id", "left")
@@ -25,7 +33,11 @@ def pump_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_profile_around_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each sensor behaves on average from an hour before a breakdown begins to an hour after."""
+    """Average all breakdowns into one typical course per sensor, to see which sensors move first.
+
+    One row per kept sensor and five-minute step from an hour before a breakdown's first reading to an hour after. A
+    reading near several breakdowns counts for each; ``n_onsets`` is the number of those that contribute.
+    """
     readings = load(spark, data_dir, "sensor_readings")
     series = pump_series(readings)
     onsets = materialize(episodes.onsets(readings, series))
@@ -33,13 +45,21 @@ def sensor_profile_around_failures(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def failure_lead_time(spark: SparkSession, data_dir: str, model_name: str = MAIN_DETECTOR) -> DataFrame:
-    """For each breakdown, tell whether a field detector warned in the hour before, and how early."""
+    """Measure how much notice a field detector gives.
+
+    One row per breakdown, with the pump's scored and flagged readings in the hour before it began. ``lead_seconds``
+    runs from the first of those flags, and is null if there was no warning.
+    """
     readings = timed(load(spark, data_dir, "sensor_readings"))
     predictions = judged_predictions(of_model(load(spark, data_dir, "prediction_log"), model_name), readings)
     return around_onsets.lead_times(episodes.onsets(readings, pump_series(readings)), predictions)
 
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each field detector's consecutive flags on a pump into alarms, and tell real alarms from false ones."""
+    """Count alarms as an operator hears them: a detector's unbroken run of flags on a pump is one.
+
+    One row per alarm, with its span, length and peak score. Unscored readings do not interrupt it. It is false if
+    none of its readings is a failure.
+    """
     readings = timed(load(spark, data_dir, "sensor_readings"))
     return episodes.alarms(materialize(judged_predictions(load(spark, data_dir, "prediction_log"), readings)))

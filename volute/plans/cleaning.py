@@ -11,10 +11,11 @@ from volute.sources.tables import load
 
 
 def clean_sensor_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop the mostly empty sensors, fill the others forward and number each pump's readings in time order.
+    """Produce the history that all analysis starts from: usable sensors only, with no gaps after their first value.
 
-    Stores ``cleaned`` without the dropped sensors, its failures as ``failures`` and the readings without a time as
-    ``untimed``. A rerun replaces them. The returned rows have null for a dropped sensor.
+    One row per timed reading; ``seq_no`` is its place in its pump's series. A sensor that over half of the readings
+    miss is null here and absent from the stored table ``cleaned``. Also stores that table's failures as ``failures``
+    and the readings without a time as ``untimed``. A rerun replaces them.
     """
     readings = load(spark, data_dir, "sensor_readings")
     output = Output(spark, output_dir)
@@ -33,7 +34,11 @@ def drop_sparse_sensors(spark: SparkSession, data_dir: str, max_null_pct: float
 
 
 def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every failure in the fleet with its gap-filled sensor values and its pump's operating hours."""
+    """Show what the sensors read, and how long the pump had been in service, whenever a pump was broken.
+
+    One row per timed failure, numbered within its pump. Gaps are filled from earlier readings of any status, and
+    dropped sensors are null.
+    """
     cleaned = history.clean_history(load(spark, data_dir, "sensor_readings"), failure_no=running_sum("label"))
     return history.filter_failures(cleaned).selectExpr(
         "reading_id", "pump_id", "ts", "failure_no", "operational_hr", *all_sensors(cleaned)
@@ -41,20 +46,30 @@ def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forward_fill_single_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill gaps and count operating hours over all readings as one series, for sources without a machine key."""
+    """Treat the whole feed as one machine's: fill it forward and count hours from its very first reading.
+
+    One row per timed reading. No sensor is dropped.
+    """
     readings = history.timed(load(spark, data_dir, "sensor_readings"))
     filled = history.forward_fill(readings, Series.plan(readings, [], ["ts", "reading_id"]))
     return filled.selectExpr("reading_id", "ts", *all_sensors(filled), "operational_hr")
 
 
 def backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each pump's sensor gaps from the next present value."""
+    """Close gaps with the value that a pump reported next, which also covers the start of its series.
+
+    One row per timed reading. No sensor is dropped, and a gap at the end of a series stays null.
+    """
     readings = load(spark, data_dir, "sensor_readings")
     filled = history.backward_fill(readings, history.pump_series(readings))
     return filled.selectExpr("reading_id", "pump_id", "ts", *all_sensors(filled))
 
 
 def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every reading its place in the fleet's time order, and every failure its place among the failures."""
+    """Rank all readings on one fleet-wide timeline, with the untimed ones at its end.
+
+    ``row_no`` counts readings and ``failure_no`` failures, both from 1. The order is in these columns, so it survives
+    any later shuffle.
+    """
     readings = load(spark, data_dir, "sensor_readings")
     return history.number_by_time(readings.select("reading_id", "pump_id", "ts", "machine_status"))

@@ -11,30 +11,49 @@ from volute.sources.tables import load
 
 
 def sensor_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    """Give the distribution of every cleaned sensor in equal-width bins."""
+    """Count each kept sensor's filled values into equal-width bins between its fleet-wide extremes.
+
+    One row per sensor and bin, empty ones included, with the bin's edges ``lo`` and ``hi``. A constant sensor has a
+    single bin.
+    """
     readings = load(spark, data_dir, "sensor_readings")
     cleaned = clean_history(readings)
     return profiles.histograms(cleaned, sensor_columns(cleaned), bins, ranges=timed(readings))
 
 
 def failure_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each cleaned sensor's time series with the failures marked."""
+    """Lay the cleaned history out in long form, for charts that draw a line per sensor and a mark per failure.
+
+    One row per timed reading and kept sensor. ``value`` is null until the sensor's first value on that pump.
+    """
     cleaned = clean_history(load(spark, data_dir, "sensor_readings"))
     points = profiles.sensor_values(cleaned, "reading_id", "pump_id", "ts", "label = 1 AS is_failure")
     return points.select("sensor", "reading_id", "pump_id", "ts", "value", "is_failure")
 
 
 def hourly_plot_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink the failure-marked series to one point per hour without losing peaks or failures."""
+    """Summarise ``failure_overlay`` by clock hour, for charts of histories too long to draw point by point.
+
+    One row per pump, kept sensor and hour with values: the first, last, least and greatest, so that spikes stay
+    visible, with the number of failures and the value at the first of them.
+    """
     return profiles.hourly_envelopes(clean_history(load(spark, data_dir, "sensor_readings"), seq_no=position()))
 
 
 def sensor_summary_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each raw sensor's level and spread in normal, recovering and broken operation."""
+    """See which sensors read differently when a pump is broken or recovering.
+
+    One row per status and sensor, with the count, mean, population deviation and extremes of the unfilled values. All
+    unknown statuses form the group ``OTHER``.
+    """
     return profiles.summary_by_status(load(spark, data_dir, "sensor_readings"))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the features with each other and with the label, to find redundant and telling sensors."""
+    """Correlate the features with each other and with the label, to see which say the same and which signal failure.
+
+    One row per two columns, over the ``n`` readings that have both. The coefficient is null if either is constant on
+    them.
+    """
     cleaned = clean_history(load(spark, data_dir, "sensor_readings"))
     return correlations(cleaned, [*feature_columns(cleaned), "label"])

@@ -12,9 +12,12 @@ from volute.sources.store import Output
 def ingest_csv_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_sensors: int = N_SENSORS
 ) -> DataFrame:
-    """Load the exports into typed readings, one per accepted line.
+    """Parse the offline loggers' CSV text into typed readings, so that it can be used like the live feed.
 
-    Stores ``readings`` and, with a reason for each rejected line, ``quarantine``. A rerun replaces both.
+    One row per accepted line. Columns are found by name in each file's header; a field that is not a finite number
+    gives null. A line is rejected if its file has no header, a quote stays open, its field count is off or its time
+    is not a real ``yyyy-MM-dd HH:mm:ss``. Stores ``readings`` and, with each rejected line's reason, ``quarantine``.
+    A rerun replaces both.
     """
     output = Output(spark, output_dir)
     exports = ParsedExports(load_export_lines(spark, data_dir), sensor_names(n_sensors))
@@ -24,9 +27,11 @@ def ingest_csv_exports(
 def csv_failure_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_sensors: int = N_SENSORS
 ) -> DataFrame:
-    """List what the sensors read at each failure, cleaning every export on its own.
+    """Answer from the exports alone what a pump's sensors showed each time it was broken.
 
-    Stores ``readings``, ``quarantine``, ``cleaned`` and ``failures``.
+    Every file is cleaned on its own: it loses the sensors that it mostly misses (``n_sensors`` remain), and its gaps
+    are filled in time order. One row per failure, numbered within its file. Stores ``readings``, ``quarantine``,
+    ``cleaned`` and ``failures``.
     """
     output = Output(spark, output_dir)
     readings = ingest_csv_exports(spark, data_dir, output.path, n_sensors)
@@ -38,10 +43,18 @@ def csv_failure_report(
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each export's schema from all its lines and mark the unnamed index columns to drop."""
+    """Work out what each export's columns hold, to notice a logger that has changed its format.
+
+    One row per file and header field, with the count of present values and the narrowest type that fits them all:
+    ``empty``, ``integer``, ``double``, ``timestamp`` or ``string``. ``dropped`` marks an exported row index.
+    """
     return infer_column_types(load_export_lines(spark, data_dir))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of every export before loading it, and show which files are out of time order."""
+    """Preview what loading would do with each export, without storing anything.
+
+    One row per file. Its lines after the header are split into empty, headerless, malformed, badly timed and accepted
+    ones. ``n_backward`` counts the accepted lines that are older than the one before.
+    """
     return ParsedExports(load_export_lines(spark, data_dir)).audit()

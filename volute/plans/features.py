@@ -15,9 +15,10 @@ from volute.sources.tables import load
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the table that models learn from: cleaned sensors, operating hours and a binary failure label.
+    """Reduce the cleaned history to numbers: the kept sensors and operating hours, with a 0/1 failure label.
 
-    Stores it as ``features``, without the dropped sensors. The returned rows have null for those.
+    One row per timed reading, unscaled. Stores it as ``features``, where the dropped sensors are absent instead of
+    null. The ids stand beside the features and are never learnt from.
     """
     cleaned = clean_history(load(spark, data_dir, "sensor_readings"))
     features = cleaned.select("reading_id", "pump_id", *feature_columns(cleaned), "label")
@@ -26,7 +27,11 @@ def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def status_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the machine status as one indicator per reading and status found in the data."""
+    """Turn the status into 0/1 indicators in long form, whose schema stays the same whatever statuses turn up.
+
+    One row per reading and different status. ``column_no`` orders the statuses by code point. A reading without a
+    status has only zeros.
+    """
     return one_hot_rows(load(spark, data_dir, "sensor_readings"), "machine_status", READING_ID)
 
 
@@ -38,10 +43,11 @@ def status_indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @scratch_scope()
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Standardise every feature to mean 0 and variance 1.
+    """Put all features on one scale, so that none outweighs the others in distances and components.
 
-    Stores ``vectors``, with one ordered vector per reading, and ``scaling``, with each feature's place in the
-    vector, mean and deviation.
+    One row per timed reading. Each value is its distance from the fleet's mean in population deviations; a value
+    still missing and a constant feature give 0. Stores ``vectors``, with one ordered vector per reading, and
+    ``scaling``, with each feature's place in the vector, mean and deviation.
     """
     output = Output(spark, output_dir)
     scaler, scaled = scaled_rows(spark, data_dir)
@@ -52,20 +58,29 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @scratch_scope()
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the variance along every principal component of the standardised features, to choose how many to keep."""
+    """Tell how much of the standardised features' variance any number of components would retain.
+
+    One row per component, largest first, with its sample variance, its share and the running share.
+    """
     scaler, scaled = scaled_rows(spark, data_dir)
     return Components.fit(scaled, scaler.features).variances(spark).drop("fit_id")
 
 
 @scratch_scope()
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much each feature contributes to the three leading principal components."""
+    """Explain the three leading components in terms of the features they are made of.
+
+    One row per component and feature. Each axis has length 1, and its largest loading is positive.
+    """
     scaler, scaled = scaled_rows(spark, data_dir)
     return Components.fit(scaled, scaler.features).loadings(spark).drop("fit_id")
 
 
 def pca_project(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reduce every reading to three principal components. Stores the scaling, centre and loadings as ``axes``."""
+    """Place every timed reading in the space of the three leading components of its standardised features.
+
+    Stores the scaling, centre and loadings as ``axes``, with which later data can be placed in the same space.
+    """
     scaler, scaled = scaled_rows(spark, data_dir)
     components = Components.fit(scaled, scaler.features)
     Output(spark, output_dir).table("axes").write(components.with_scaling(spark, scaler).drop("fit_id"))
@@ -73,13 +88,21 @@ def pca_project(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def operating_mode_clusters(spark: SparkSession, data_dir: str, n_clusters: int = clustering.N_CLUSTERS) -> DataFrame:
-    """Group the cleaned readings into operating modes without their labels, to see in which modes failures fall."""
+    """Discover the states that pumps run in by k-means on the standardised features. The label plays no part.
+
+    One row per timed reading, with its mode, its distance from that mode's mean and its label. Mode 1 is the most
+    common.
+    """
     _, scaled = scaled_rows(spark, data_dir)
     return clustering.operating_modes(scaled, n_clusters).select("reading_id", "cluster_no", "distance", "label")
 
 
 def cluster_impute(spark: SparkSession, data_dir: str, n_clusters: int = clustering.N_CLUSTERS) -> DataFrame:
-    """Fill missing sensor values from clusters of similar readings instead of from earlier readings."""
+    """Close gaps with what similar readings show, which suits outages too long for the last value to hold.
+
+    One row per timed reading, in the original units, with its k-means cluster. A missing value becomes its sensor's
+    mean in that cluster. Dropped sensors are null.
+    """
     readings = timed(load(spark, data_dir, "sensor_readings"))
     sensors = sensor_columns(drop_sparse_columns(readings, sensor_columns(readings), READING_ID))
     distinct = missing_as_null(readings.select(*READING_ID, *sensors), sensors).distinct()

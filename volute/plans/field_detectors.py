@@ -25,21 +25,31 @@ def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_predictions(spark: SparkSession, data_dir: str, model_name: str = MAIN_DETECTOR) -> DataFrame:
-    """Attach one detector's predictions to the readings, keeping those that it never scored."""
+    """Put one detector's score and flag beside each timed reading's label and operating hours.
+
+    Both are null for a reading that the detector has no prediction for.
+    """
     rows = predictions.labels_with_hours(load(spark, data_dir, "sensor_readings"))
     scored = predictions.join_predictions(rows, load(spark, data_dir, "prediction_log"), model_name)
     return scored.select("reading_id", "pump_id", "ts", "operational_hr", "label", "score", "broken_pred")
 
 
 def actual_or_predicted(spark: SparkSession, data_dir: str, model_name: str = MAIN_DETECTOR) -> DataFrame:
-    """List the readings that are real failures or that one detector flags, and mark where the two overlap."""
+    """Gather the cases worth a look: every failure, and every reading that one detector flags.
+
+    ``outcome`` is ``TP`` if both hold, ``FP`` for a false flag, ``FN`` for a miss and ``UNSCORED`` for a failure
+    without a prediction.
+    """
     rows = predictions.reading_labels(load(spark, data_dir, "sensor_readings"))
     scored = predictions.join_predictions(rows, load(spark, data_dir, "prediction_log"), model_name)
     return predictions.actual_or_predicted(scored).drop("score")
 
 
 def predicted_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every flag with the cleaned sensor values behind it and its detector's number of flags."""
+    """Give an engineer the evidence for each flag: the filled sensors and operating hours of the reading.
+
+    One row per detector and timed reading that it flags. ``n_flagged`` is that detector's number of rows.
+    """
     cleaned = clean_history(load(spark, data_dir, "sensor_readings"))
     flags = predictions.predicted_failures(predictions.current_predictions(load(spark, data_dir, "prediction_log")))
     report = materialize(
@@ -51,42 +61,70 @@ def predicted_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each detector's accuracy, precision, recall, F1, Matthews correlation and false alarm rates."""
+    """Grade each detector on the readings it scored.
+
+    One row per detector, with its confusion counts, accuracy, precision, recall, F1, Matthews correlation, false
+    positive rate and false discovery rate. A detector that flags nothing has a precision of 1.
+    """
     return evaluation.classification_metrics(_judged(spark, data_dir), _PER_MODEL)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each detector's predictions by true and predicted class."""
+    """Tabulate each detector's flags against the real labels.
+
+    Four rows per detector, empty cells included.
+    """
     return evaluation.confusion_cells(classification_metrics(spark, data_dir), _PER_MODEL)
 
 
 def area_under_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each detector's exact areas under the ROC and precision-recall curves."""
+    """Grade how well each detector ranks failures above other readings, wherever its cut is put.
+
+    One row per detector, with the exact ROC area, in which tied scores count half, and the average precision.
+    """
     quality = evaluation.ranking_quality(evaluation.tally_scores(_judged(spark, data_dir), _PER_MODEL), _PER_MODEL)
     return quality.select(*_PER_MODEL, "n", "n_failures", "roc_auc", "average_precision")
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace precision, recall and false positive rate over every possible cut, and mark the cut with the best F1."""
+    """Help to choose a detector's cut, by showing what flagging from each of its scores upwards would give.
+
+    One row per detector and different score. ``is_best`` marks the highest cut with the best F1.
+    """
     return evaluation.threshold_curve(evaluation.tally_scores(_judged(spark, data_dir), _PER_MODEL), _PER_MODEL)
 
 
 def approx_monthly_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each detector's ranking quality month by month with a cheap estimate of the ROC area."""
+    """Watch for detectors that get worse over time.
+
+    One row per detector and month of the readings, with exact counts and a ROC area that is within 0.005 of the true
+    one.
+    """
     monthly = timed(_judged(spark, data_dir)).withColumn("month_start", F.expr(month_start("ts")))
     return evaluation.approx_roc_auc(monthly, [*_PER_MODEL, "month_start"])
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether claimed probabilities match real failure rates, which resampling and class weights distort."""
+    """Tell whether a detector's scores can be read as probabilities.
+
+    Ten rows per detector, one for each tenth of the score range, with the mean score beside the share of real
+    failures.
+    """
     return evaluation.calibration(_judged(spark, data_dir), _PER_MODEL)
 
 
 def metrics_by_site_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each detector's results down by site and pump type, with subtotals, to find where it fails."""
+    """Locate the stations and pump designs on which a detector does badly.
+
+    One row per detector and group at each ``grain``: ``site_type``, ``site``, ``type`` and ``total``. ``ALL`` stands
+    for a column that is summed over, and ``unknown`` for what the register does not say.
+    """
     return evaluation.by_site_and_type(_judged(spark, data_dir), load(spark, data_dir, "pumps"))
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare detectors two by two on the readings both scored, to decide whether one should replace another."""
+    """Tell whether two detectors flag the same readings, and which is right when they differ.
+
+    One row per two detectors, over the readings that both scored.
+    """
     return evaluation.model_agreement(_judged(spark, data_dir))

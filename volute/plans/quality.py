@@ -9,30 +9,48 @@ from volute.sources.tables import load
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values of each column and show which columns miss more than half."""
+    """Tell how empty the time, each sensor and the status are, and so which sensors cleaning is likely to drop.
+
+    One row per column, over all readings. ``is_sparse`` is true if more than half of its values are missing.
+    """
     readings = load(spark, data_dir, "sensor_readings")
     return columns.null_profile(readings, ["ts", *sensor_columns(readings), "machine_status"], ["reading_id"])
 
 
 def reading_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the feed per pump: repeats, missing and clashing times, unknown statuses, blank and late readings."""
+    """Find the pumps whose feed is faulty, and those that are not in the register.
+
+    One row per pump, with its deliveries (``n_rows``), its readings, and how many of those have no time, share a time
+    with another, have an unknown status, hold no sensor value or arrived over an hour late.
+    """
     register = load(spark, data_dir, "pumps").selectExpr("pump_id", "true AS registered")
     quality = profiles.feed_quality(load(spark, data_dir, "sensor_readings"))
     return quality.join(register, "pump_id", "left").fillna(False, ["registered"])
 
 
 def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per pump and sensor how much a forward fill makes up and how old the carried values get."""
+    """Judge how far filled values can be trusted, by how many there are and how stale they get.
+
+    One row per pump and sensor. Its readings are split into present, filled and unfilled ones; the last come before
+    the sensor's first value. ``max_age_seconds`` is the furthest that a value is carried.
+    """
     readings = load(spark, data_dir, "sensor_readings")
     return gaps.fill_audit(readings, pump_series(readings))
 
 
 def sensor_outages(spark: SparkSession, data_dir: str, min_readings: int = 10) -> DataFrame:
-    """Find the long runs of missing values that a forward fill would hide."""
+    """List the stretches in which a sensor was dead, which look like steady values once they are filled.
+
+    One row per run of at least ``min_readings`` consecutive readings of a pump that miss the sensor.
+    ``carried_value`` is what a fill puts there, and ``is_open`` tells that the sensor has not come back.
+    """
     readings = load(spark, data_dir, "sensor_readings")
     return gaps.outages(readings, pump_series(readings), min_readings)
 
 
 def approx_sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each raw sensor's quantiles and number of different values, to spot outliers and stuck sensors."""
+    """Sketch the range and variety of each raw sensor. Wide tails point to spikes, few different values to sticking.
+
+    One row per sensor, with an exact count, five quantiles and an estimate of the number of different values.
+    """
     return profiles.sketch_profile(load(spark, data_dir, "sensor_readings"))

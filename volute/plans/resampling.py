@@ -25,19 +25,29 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_neighbours(spark: SparkSession, data_dir: str, reach: float = 1.0) -> DataFrame:
-    """Find each failure's three nearest other failures, the neighbours that oversampling draws on."""
+    """Link every failure to the three that resemble it most, on any pump, by distance over the standardised features.
+
+    One row per failure and neighbour, nearest first; a tie goes to the lower id.
+    """
     _, scaled = scaled_rows(spark, data_dir)
     neighbours = nearest_neighbours(scaled.where("label = 1"), Rebalancer().n_neighbours, reach)
     return neighbours.select("reading_id", "neighbour_no", "neighbour_id", "distance")
 
 
 def approx_failure_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find three near neighbours for each failure, for a fraction of the work that the three nearest take."""
+    """Give ``failure_neighbours`` for a fraction of the work on large fleets, missing about one neighbour in fifty.
+
+    The distances are true ones.
+    """
     return failure_neighbours(spark, data_dir, APPROXIMATE_REACH)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, rebalancer: Rebalancer = Rebalancer()) -> DataFrame:
-    """Create synthetic failures between neighbouring real ones until failures number a tenth of the other readings."""
+    """Invent plausible failures, so that a classifier sees one for every ten other readings.
+
+    One row per synthetic failure, with its standardised features. It lies ``fraction`` of the way from the real
+    failure ``base_id`` to that one's neighbour ``neighbour_id``. Raises ``TooFewFailures`` below four failures.
+    """
     scaler, scaled = scaled_rows(spark, data_dir)
     synthetic = scaler.unpack(rebalancer.synthesize(scaled))
     return synthetic.selectExpr(
@@ -46,7 +56,10 @@ def smote_oversample(spark: SparkSession, data_dir: str, rebalancer: Rebalancer
 
 
 def undersample_majority(spark: SparkSession, data_dir: str, rebalancer: Rebalancer = Rebalancer()) -> DataFrame:
-    """Mark every failure and a random set of exactly twice as many other readings as kept."""
+    """Thin out the readings that are not failures until two are left per failure.
+
+    One row per timed reading; ``kept`` is true for the failures and for the others that were drawn.
+    """
     return rebalancer.mark_kept(_labels(spark, data_dir)).select("reading_id", "pump_id", "label", "kept")
 
 
@@ -54,9 +67,10 @@ def undersample_majority(spark: SparkSession, data_dir: str, rebalancer: Rebalan
 def rebalance_classes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rebalancer: Rebalancer = Rebalancer()
 ) -> DataFrame:
-    """Make the balanced training set: oversample failures to 1:10, then undersample the other readings to 1:2.
+    """Assemble the rows that trees are trained on: real and synthetic failures, and twice as many other readings.
 
-    Stores it as ``balanced``, and the size of each step as ``row_counts``.
+    The features are standardised. A synthetic row has its parents' ids in place of a ``reading_id``. Stores the rows
+    as ``balanced``, and their number after each step as ``row_counts``.
     """
     output = Output(spark, output_dir)
     scaler, scaled = scaled_rows(spark, data_dir)
@@ -67,18 +81,30 @@ def rebalance_classes(
 
 
 def train_test_split(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Split the readings at random into training rows and an exact share of test rows."""
+    """Set a random share of the timed readings aside for testing, without regard to their labels.
+
+    One row per reading, with ``split`` as ``train`` or ``test``. The number of test rows is exact, with a fraction of
+    a row counting as one.
+    """
     split = hold_out(_labels(spark, data_dir), test_share, seed=seed)
     return split.selectExpr("reading_id", "pump_id", "label", SPLIT_NAME)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
-    """Assign the readings to consecutive validation folds that hold equal shares of the failures."""
+    """Deal the timed readings into validation folds that each get the same mix of labels.
+
+    Each label's readings are cut into consecutive blocks in time order, so readings of one breakdown mostly stay
+    together. Folds count from 1.
+    """
     return assign_folds(_labels(spark, data_dir), ["ts", "reading_id"], n_folds).select("reading_id", "label", "fold")
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str, rebalancer: Rebalancer = Rebalancer()) -> DataFrame:
-    """Show how many rows and failures each stage of training preparation holds, without running the stages."""
+    """Predict the size of a training run from one count of the feed.
+
+    One row per stage: ``raw``, ``distinct``, ``cleaned``, ``oversampled``, ``undersampled``, ``train`` and ``test``.
+    The last two are drawn at random, so their numbers of failures are null.
+    """
     readings = load(spark, data_dir, "sensor_readings")
     copies = readings.groupBy(*exprs("reading_id", "ts IS NOT NULL AS is_timed", f"{failure_label()} AS label")).count()
     weights = {"raw": "count", "distinct": "1", "cleaned": "int(is_timed)"}

@@ -30,9 +30,10 @@ def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Apply the newest saved model to every reading and put its prediction beside the real label.
+    """Run the most recently saved model over the past, to see what it would have flagged.
 
-    Stores ``scored``, with the features, and its flagged rows as ``flagged``. A rerun replaces both.
+    One row per timed reading, with its components, probability, flag and real label. Stores ``scored``, which also
+    has the features, and its flagged rows as ``flagged``, and logs their number. A rerun replaces both.
     """
     model = load_newest_model(spark, model_dir or data_dir)
     output = Output(spark, output_dir)
@@ -43,23 +44,37 @@ def score_history(
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score the whole history with every saved model and pick the one with the best failure F1."""
+    """Decide which saved model to put into service, by letting all of them flag the same history.
+
+    One row per model, with its confusion counts and F1. Of equally good models, the newest ``is_best``.
+    """
     return diagnostics.compare_models(_feature_rows(spark, data_dir), load_models(spark, model_dir or data_dir))
 
 
 def loss_by_tree_count(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Show how the newest model's loss and F1 change with each added tree, to choose the number of trees."""
+    """See where further trees stop helping the most recently saved model.
+
+    One row per tree, with the log loss, counts and F1 that the model has on the history if it ends with that tree.
+    """
     return diagnostics.staged_quality(_feature_rows(spark, data_dir), load_newest_model(spark, model_dir or data_dir))
 
 
 def feature_influence(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Measure how much the newest model's output would change if one feature were lost."""
+    """Tell which sensors the most recently saved model cannot do without.
+
+    One row per feature. The history is scored again as if the feature had no values, giving the mean change in
+    probability and the flags that are lost and gained.
+    """
     model = load_newest_model(spark, model_dir or data_dir)
     return diagnostics.feature_influence(_feature_rows(spark, data_dir), model)
 
 
 def sensor_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Compare each month's raw sensor values with the scaling in the newest model, to see when to retrain."""
+    """Notice when the fleet no longer looks like the data that the most recently saved model was trained on.
+
+    One row per month and sensor of the model, over unfilled values. ``mean_shift`` is in training deviations and
+    ``std_ratio`` a multiple of them; both are null for a sensor that was constant in training.
+    """
     folder = model_folder(spark, model_dir or data_dir)
     newest = newest_first(spark, folder).limit(1).select("model_id")
     scaling = load(spark, folder, "model_features").join(newest, "model_id").withColumnRenamed("feature", "sensor")

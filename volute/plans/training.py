@@ -51,9 +51,9 @@ def train_classifier(
     params: TreeParams = TreeParams(),
     rebalancer: Rebalancer = Rebalancer(),
 ) -> DataFrame:
-    """Train on 70% of each label and score every reading. No test row is resampled or fitted on.
+    """Fit the classifier on 70% of each label and score every timed reading, so that the rest is an honest test.
 
-    Stores the test rows' ``metrics`` and ``confusion_matrix``.
+    Test rows take no part in any fitted step. Stores the test rows' ``metrics`` and ``confusion_matrix``.
     """
     rows = hold_out(training_rows(spark, data_dir), strata=["label"])
     fits, output = prepare_fits(rows, rebalancer), Output(spark, output_dir)
@@ -65,7 +65,10 @@ def train_classifier(
 def cross_validate(
     spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
 ) -> DataFrame:
-    """Estimate the classifier's failure F1 on three stratified folds, repeating the whole recipe inside each."""
+    """Test the whole training recipe three times, each time on a third of the readings that it did not see.
+
+    One row per fold, with its confusion counts, F1 and ROC area, and the mean F1 of all folds.
+    """
     folds = in_memory(fold_fits(training_rows(spark, data_dir), rebalancer).evaluate([params]))
     return attach(folds, folds.agg(F.expr("avg(f1) AS mean_f1")), []).selectExpr(
         "int(fit_id) AS fold", "n AS n_rows", "n_failures", *COUNTS, "f1", "mean_f1", "roc_auc"
@@ -90,7 +93,11 @@ def model_save_reload(
 def per_pump_models(
     spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
 ) -> DataFrame:
-    """Train a model of its own for every pump with enough of both labels, and report each pump's holdout result."""
+    """Find out whether pumps are better served by models of their own than by one for the fleet.
+
+    One row per pump. One with at least six readings of each label is ``trained`` as in ``train_classifier``, on its
+    rows alone, and has its test counts and F1; the others have nulls.
+    """
     rows = training_rows(spark, data_dir).withColumn("fit_id", F.col("pump_id"))
     enough = f"least(sum(label), sum(1 - label)) >= {MIN_ROWS_PER_LABEL} AS trained"
     pumps = settle(rows.groupBy(*FIT).agg(*exprs("count(*) AS n_rows", "sum(label) AS n_failures", enough)))
@@ -108,7 +115,10 @@ def per_pump_models(
 def monthly_backtest(
     spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
 ) -> DataFrame:
-    """Check how the classifier would have done in service, retrained each month on everything before it."""
+    """Replay the past: at the start of each month, train on all earlier readings and flag that month's.
+
+    One row per month that follows enough readings of both labels, with its confusion counts, F1 and ROC area.
+    """
     rows = training_rows(spark, data_dir).withColumn("month_no", F.expr("12L * year(ts) + month(ts) - 1"))
     months = _months_with_enough_history(rows, rebalancer.n_neighbours + 1)
     if months:
@@ -146,7 +156,10 @@ def _months_with_enough_history(rows: DataFrame, min_per_label: int) -> dict[int
 def rebalancing_comparison(
     spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
 ) -> DataFrame:
-    """Measure what resampling and the failure weight each contribute, on one untouched holdout."""
+    """Tell which remedy for rare failures earns its keep: ``none``, ``weight``, ``resample`` or ``both``.
+
+    One row per strategy, with the rows it was fitted on and its results on the same real test rows.
+    """
     rows = hold_out(training_rows(spark, data_dir), strata=["label"])
 
     def results(resampling: Rebalancer | None, unweighted: str, weighted: str) -> DataFrame:

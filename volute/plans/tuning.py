@@ -55,9 +55,10 @@ def bayes_search(
     n_trials: int = N_TRIALS,
     rebalancer: Rebalancer = Rebalancer(),
 ) -> DataFrame:
-    """Tune the trees by cross-validated trials that earlier scores guide, and refit the best on all readings.
+    """Look for the best tree parameters with few trials, by trying next what the scores so far make promising.
 
-    Stores ``trials`` as they finish, and ``model``.
+    One row per trial, scored as in ``cross_validate``. Stores ``trials`` as they finish, and the winner, refitted on
+    all readings, as ``model``.
     """
     output = Output(spark, output_dir)
     fits = _search_fits(output, data_dir, rebalancer)
@@ -69,7 +70,11 @@ def bayes_search(
 def grid_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rebalancer: Rebalancer = Rebalancer()
 ) -> DataFrame:
-    """Cross-validate all 54 combinations of the parameter grid, and refit the best on all readings as ``model``."""
+    """Score every combination of tree count, learning rate and failure weight at the least and greatest depth.
+
+    One row for each of the 54, scored as in ``cross_validate``; a tie goes to the smallest parameters. Stores the
+    winner, refitted on all readings, as ``model``.
+    """
     output = Output(spark, output_dir)
     fits = _search_fits(output, data_dir, rebalancer)
     trials = run_trials(fits, GRID)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volute.functions.csv_text import as_number, as_text, as_time, common_type, narrowest_type
+from volute.functions.csv_text import as_number, as_text, as_time, common_type, is_missing, narrowest_type
 from volute.functions.sql import quoted, text
 from volute.operators.series import Series, position
 from volute.sources.folders import exists, materialize
@@ -27,10 +27,10 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     is null, an empty column is a double one, times have no zone and a blank header becomes ``Unnamed: <place>``.
     """
     raw = spark.read.csv(path, header=True, escape='"')
-    fields = [as_text(quoted(name)) for name in raw.columns]
+    fields = [quoted(name) for name in raw.columns]
     kinds = dict(
         raw.selectExpr(f"posexplode(array({', '.join(fields)})) AS (place, field)")
-        .where("field IS NOT NULL")
+        .where(f"NOT {is_missing('field')}")
         .selectExpr("place", f"{narrowest_type('field')} AS kind")
         .groupBy("place")
         .agg(F.expr(common_type("kind")))

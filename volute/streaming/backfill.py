@@ -19,7 +19,11 @@ _READING = ("reading_id", "pump_id", "ts")
 def merge_late_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Keep the filled feature history up to date batch by batch, repairing the rows that late readings change."""
+    """Grow the filled history one batch at a time, ending as if all readings had been there from the start.
+
+    One row per timed reading; no sensor is dropped. A late reading corrects the fills and hours of stored rows after
+    it. Stores ``history`` and ``untimed``.
+    """
     output = Output(spark, output_dir)
     history = FeatureHistory(output)
     for batch_no, batch in enumerate(Replay(output, data_dir, "sensor_readings", n_batches).batches):
@@ -31,7 +35,11 @@ def merge_late_readings(
 def upsert_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Keep a table of each detector's current prediction per reading as new and repeated scores arrive."""
+    """Fold the detectors' log, one batch at a time, into a table of what each says now about each reading.
+
+    The entry with the highest id stands, whenever it arrived; if its scoring failed, the score is null. Stores
+    ``predictions``.
+    """
     output = Output(spark, output_dir)
     predictions = CurrentPredictions(output)
     for batch_no, batch in enumerate(Replay(output, data_dir, "prediction_log", n_batches).batches):
@@ -42,7 +50,10 @@ def upsert_predictions(
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Load exports as they arrive, exactly once across restarts, and report what is stored per pump and day."""
+    """Run ``ingest_csv_exports`` as a stream that takes up each file once, and total what it has loaded.
+
+    One row per pump and day. Appends to ``readings``, ``quarantine`` and ``files``.
+    """
     output = Output(spark, output_dir)
     lines = Replay(output, data_dir, "export_lines", n_batches)
     run([ingest.export_writer(lines.stream(), output)], lines)
@@ -52,7 +63,11 @@ def stream_csv_ingest(
 def stream_forward_fill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Fill gaps in live readings from each pump's last known values, without revising what was already sent on."""
+    """Pass live readings on with their gaps filled, for consumers that cannot take corrections.
+
+    One row per timed reading. One that arrives after a later reading of its pump ``is_late`` and stays unfilled.
+    Appends to ``filled``.
+    """
     output = Output(spark, output_dir)
     readings = Replay(output, data_dir, "sensor_readings", n_batches)
     run([live_fill.fill_writer(readings.stream(), output)], readings)
@@ -67,7 +82,11 @@ def stream_score_readings(
     model_dir: str | None = None,
     n_batches: int = N_BATCHES,
 ) -> DataFrame:
-    """Flag failures in live readings with the newest saved model."""
+    """Give each live reading a probability of failure as it arrives, from the most recently saved model.
+
+    Its features are those of ``stream_forward_fill``, with hours counted from the pump's earliest time so far.
+    Appends to ``scored``.
+    """
     model = load_newest_model(spark, model_dir or data_dir)
     output = Output(spark, output_dir)
     readings = Replay(output, data_dir, "sensor_readings", n_batches)
@@ -98,7 +117,11 @@ def stream_model_refresh(
 def stream_latest_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Keep a live table of the newest known value of every sensor on every pump, and how stale it is."""
+    """Feed a status board with what every sensor last measured.
+
+    One row per pump and sensor that ever had a value. ``stale_seconds`` is how far that value lags behind the pump's
+    newest reading. Stores ``latest_values``.
+    """
     output = Output(spark, output_dir)
     readings = Replay(output, data_dir, "sensor_readings", n_batches)
     run([monitors.latest_values_writer(readings.stream(), output)], readings)
@@ -108,7 +131,10 @@ def stream_latest_values(
 def stream_failure_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Turn live failures into one alert per breakdown."""
+    """Raise a single alert for a burst of failures instead of one for each.
+
+    One row per alert; a pause of over ten minutes between a pump's failures starts another. Stores ``alerts``.
+    """
     output = Output(spark, output_dir)
     readings = Replay(output, data_dir, "sensor_readings", n_batches)
     run([monitors.alerts_writer(readings.stream(), output)], readings)
@@ -118,7 +144,11 @@ def stream_failure_alerts(
 def stream_hourly_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Count readings, failures and missing values per pump and hour on the live feed."""
+    """Track the volume and quality of each pump's feed by clock hour.
+
+    One row per pump and hour, with its readings, the broken, recovering and late ones among them, and their missing
+    values. A late reading counts in the hour in which it was taken. Stores ``hourly_health``.
+    """
     output = Output(spark, output_dir)
     readings = Replay(output, data_dir, "sensor_readings", n_batches)
     run([monitors.hourly_health_writer(readings.stream(), output)], readings)
@@ -128,7 +158,11 @@ def stream_hourly_health(
 def stream_confusion_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Match live predictions with live labels and keep each detector's daily confusion counts."""
+    """Grade the field detectors day by day while their scores and the real statuses are still coming in.
+
+    One row per detector and day of the readings. A new score for a reading replaces the old one in the counts. Stores
+    ``confusion_counts``.
+    """
     output = Output(spark, output_dir)
     readings = Replay(output, data_dir, "sensor_readings", n_batches)
     log = Replay(output, data_dir, "prediction_log", n_batches)
