@@ -154,7 +154,7 @@ def test_train_and_evaluate(spark, small_fleet, tmp_path):
 
 
 def test_the_whole_job_resumes_after_a_stop(spark, small_fleet, tmp_path, monkeypatch):
-    def fail(*_):
+    def fail(*args, **kwargs):
         raise OSError("The disk is full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from volute.functions.clock import elapsed_seconds
 from volute.functions.sql import exprs, row_per_column
 from volute.functions.values import flag
+from volute.operators.history import forward_fill
 from volute.operators.series import Series, next_present, previous, running_max, running_sum
 from volute.schema import sensor_columns
 from volute.sources.folders import materialize
@@ -53,14 +54,14 @@ def lead_times(onsets: DataFrame, predictions: DataFrame, minutes: int = 60) ->
 
 
 def sensor_profile(
-    history: DataFrame, onsets: DataFrame, series: Series, minutes: int = 60, step: int = 5
+    readings: DataFrame, onsets: DataFrame, series: Series, minutes: int = 60, step: int = 5
 ) -> DataFrame:
-    """Each sensor's mean in every ``step``-minute window from ``minutes`` before onsets to ``minutes`` after.
+    """Each filled sensor's mean in every ``step``-minute window from ``minutes`` before onsets to ``minutes`` after.
 
     The edges of all windows cut a pump's timeline into stretches. All readings of a stretch lie in the same windows,
     so each stretch is summed once and weighted by the number of onsets that hold it at each offset.
     """
-    sensors = sensor_columns(history)
+    sensors = sensor_columns(readings)
     n_windows = 2 * minutes // step
     edges = (
         onsets.selectExpr("pump_id", "ts", f"explode(sequence(0, {n_windows})) AS edge")
@@ -68,7 +69,7 @@ def sensor_profile(
         .agg(F.expr("count(*) AS n_onsets"))
     )
     # A stretch sorts after the edges at its start: it belongs to the windows they open, not to those they close.
-    stretches = _stretches(history, edges, series, step).withColumn("edge", F.lit(n_windows + 1))
+    stretches = _stretches(readings, edges, series, step).withColumn("edge", F.lit(n_windows + 1))
     timeline = materialize(edges.unionByName(stretches, allowMissingColumns=True))
     opened = {
         f"open_{n}": running_sum(f"CASE edge WHEN {n} THEN n_onsets WHEN {n + 1} THEN -n_onsets ELSE 0 END")
@@ -97,14 +98,14 @@ def sensor_profile(
     )
 
 
-def _stretches(history: DataFrame, edges: DataFrame, series: Series, step: int) -> DataFrame:
-    """Count and sum each sensor from every edge to the next, leaving out readings too far from an edge to matter."""
-    sensors = sensor_columns(history)
+def _stretches(readings: DataFrame, edges: DataFrame, series: Series, step: int) -> DataFrame:
+    """Count and sum each filled sensor from every edge to the next, leaving out readings too far from an edge."""
+    sensors = sensor_columns(readings)
     markers = edges.selectExpr("pump_id", "ts", "ts AS edge_ts").distinct()
     # A marker's null reading_id sorts it before the readings of the same instant.
-    timeline = history.select("pump_id", "ts", "reading_id", *sensors).unionByName(markers, allowMissingColumns=True)
+    timeline = readings.select("pump_id", "ts", "reading_id", *sensors).unionByName(markers, allowMissingColumns=True)
     return (
-        series.scan(timeline, {"edge_ts": running_max("edge_ts")})
+        forward_fill(timeline, series, edge_ts=running_max("edge_ts"))
         .where(f"reading_id IS NOT NULL AND ts - edge_ts < INTERVAL {step} MINUTE")
         .groupBy("pump_id", F.col("edge_ts").alias("ts"))
         .agg(

@@ -60,12 +60,15 @@ def backward_fill(readings: DataFrame, series: Series) -> DataFrame:
     return series.scan(missing_as_null(timed(readings), sensors), fills, distinct=True)
 
 
-def clean_history(readings: DataFrame, series: Series | None = None, **measures: Measure) -> DataFrame:
+def without_sparse_sensors(readings: DataFrame) -> DataFrame:
+    """The timed readings without the sensors that over half of them miss."""
+    return drop_sparse_columns(timed(readings), sensor_columns(readings), READING_ID)
+
+
+def clean_history(readings: DataFrame, **measures: Measure) -> DataFrame:
     """Drop the sensors that most readings miss, fill the others per pump, and add operating hours and the label."""
     dense, series = side_by_side(
-        readings.sparkSession,
-        lambda: drop_sparse_columns(timed(readings), sensor_columns(readings), READING_ID),
-        lambda: series or pump_series(readings),
+        readings.sparkSession, lambda: without_sparse_sensors(readings), lambda: pump_series(readings)
     )
     return forward_fill(labelled(dense), series, **measures)
 

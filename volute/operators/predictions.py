@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from volute.functions.clock import elapsed_hours
 from volute.functions.sql import exprs
 from volute.functions.values import failure_label, flag, valid_score
-from volute.operators.history import timed
+from volute.operators.history import forward_fill, timed
 from volute.operators.lookups import attach, settle
+from volute.operators.series import Series
 
 PREDICTION_KEY = ("model_name", "reading_id")
 
@@ -64,6 +65,18 @@ def predicted_failures(scored: DataFrame) -> DataFrame:
     return scored.where("broken_pred = 1")
 
 
+def with_filled_sensors(predictions: DataFrame, readings: DataFrame) -> DataFrame:
+    """Give judged predictions their readings' filled sensors and operating hours.
+
+    Each prediction enters the pump's series as a blank row right after its reading. The fill then hands it the values,
+    which saves shuffling the filled history a second time for a join.
+    """
+    measured = timed(readings).selectExpr("*", "string(NULL) AS model_name")
+    series = Series.plan(measured, ["pump_id"], ["ts", "reading_id", "model_name"])
+    filled = forward_fill(measured.unionByName(predictions, allowMissingColumns=True), series)
+    return filled.where("model_name IS NOT NULL")
+
+
 def actual_or_predicted(scored: DataFrame) -> DataFrame:
     """The real or flagged failures, with an ``outcome`` of TP (both), FP, FN or UNSCORED."""
     outcome = """CASE WHEN broken_pred IS NULL THEN 'UNSCORED' WHEN broken_pred = 0 THEN 'FN'

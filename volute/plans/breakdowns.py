@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.operators import around_onsets, episodes
-from volute.operators.history import clean_history, pump_series, timed
+from volute.operators.history import pump_series, timed, without_sparse_sensors
 from volute.operators.predictions import judged_predictions, of_model
 from volute.plans.field_detectors import MAIN_DETECTOR
+from volute.session import side_by_side
 from volute.sources.folders import materialize
 from volute.sources.tables import load
 
@@ -40,8 +41,10 @@ def sensor_profile_around_failures(spark: SparkSession, data_dir: str) -> DataFr
     """
     readings = load(spark, data_dir, "sensor_readings")
     series = pump_series(readings)
-    onsets = materialize(episodes.onsets(readings, series))
-    return around_onsets.sensor_profile(clean_history(readings, series), onsets, series)
+    dense, onsets = side_by_side(
+        spark, lambda: without_sparse_sensors(readings), lambda: materialize(episodes.onsets(readings, series))
+    )
+    return around_onsets.sensor_profile(dense, onsets, series)
 
 
 def failure_lead_time(spark: SparkSession, data_dir: str, model_name: str = MAIN_DETECTOR) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from volute.functions.clock import month_start
 from volute.operators import evaluation, predictions
-from volute.operators.history import clean_history, timed
+from volute.operators.history import timed, without_sparse_sensors
 from volute.operators.lookups import attach, settle
 from volute.schema import all_sensors
+from volute.session import side_by_side
 from volute.sources.folders import materialize
 from volute.sources.tables import load
 
@@ -50,14 +51,15 @@ def predicted_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per detector and timed reading that it flags. ``n_flagged`` is that detector's number of rows.
     """
-    cleaned = clean_history(load(spark, data_dir, "sensor_readings"))
-    flags = predictions.predicted_failures(predictions.current_predictions(load(spark, data_dir, "prediction_log")))
-    report = materialize(
-        flags.join(cleaned, "reading_id").selectExpr(
-            "model_name", "reading_id", "pump_id", "ts", *all_sensors(cleaned), "operational_hr", "label", "score"
-        )
+    readings = timed(load(spark, data_dir, "sensor_readings"))
+    judged = predictions.judged_predictions(load(spark, data_dir, "prediction_log"), readings)
+    dense, flags = side_by_side(
+        spark, lambda: without_sparse_sensors(readings), lambda: materialize(predictions.predicted_failures(judged))
     )
-    return attach(report, settle(report.groupBy(*_PER_MODEL).agg(F.expr("count(*) AS n_flagged"))), _PER_MODEL)
+    report = predictions.with_filled_sensors(flags, dense).selectExpr(
+        "model_name", "reading_id", "pump_id", "ts", *all_sensors(dense), "operational_hr", "label", "score"
+    )
+    return attach(report, settle(flags.groupBy(*_PER_MODEL).agg(F.expr("count(*) AS n_flagged"))), _PER_MODEL)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

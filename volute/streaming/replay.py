@@ -20,6 +20,7 @@ class Replay:
     def __init__(self, output: Output, data_dir: str, name: str, n_batches: int = N_BATCHES) -> None:
         if n_batches < 2:
             raise ValueError(f"A replay needs at least two batches, not {n_batches}")
+        output.reserved_for("replay", data_dir)
         rows, arrival = load(output.spark, data_dir, name), ARRIVAL_ORDER[name]
         shares = ", ".join(f"{n / n_batches}D" for n in range(1, n_batches))
         quantiles = rows.selectExpr(f"percentile_approx({arrival}, array({shares})) AS _cuts", f"{n_batches} AS n")
