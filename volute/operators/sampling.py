@@ -39,14 +39,14 @@ def mark_sample(rows: DataFrame, quotas: DataFrame, by: Sequence[str], drawn: st
         .groupBy(*by)
         .agg(
             *exprs(
-                "int(max(quota) - count_if(is_sure)) AS n_open",
+                "max(quota) AS quota",
+                "count_if(is_sure) AS n_sure",
                 "sort_array(collect_list(if(is_sure, NULL, _draw))) AS close_calls",
             )
         )
+        .where("quota > 0")
         .selectExpr(
-            *by,
-            """if(n_open <> 0, coalesce(get(close_calls, n_open - 1), raise_error('Draws are not uniform')), NULL)
-               AS _cutoff""",
+            *by, "coalesce(get(close_calls, int(quota - n_sure) - 1), raise_error('Draws are not uniform')) AS _cutoff"
         )
     )
     marked = attach(rows, settle(cutoffs), by, "left")

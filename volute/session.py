@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile longer methods, and expressions over twenty sensors can produce them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Searches and streams repeat more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
