@@ -94,6 +94,16 @@ def test_a_salted_join_equals_a_plain_one(spark, tiny_limits, how):
     assert sorted(attached.collect()) == sorted(rows.join(facts, "key", how).collect())
 
 
+def test_a_salted_join_parts_identical_rows(spark, tiny_limits):
+    rows = spark.range(0, 400, numPartitions=8).selectExpr("int(id < 0) AS key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = attach(rows, spark.range(5).toDF("key"), ["key"]).selectExpr("spark_partition_id()").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) == 400 and len(set(tasks)) > 1
+
+
 def test_fetch_refuses_too_many_rows(spark):
     with pytest.raises(ValueError, match="over 3 rows"):
         lookups.fetch(spark.range(4), 3, "The numbers")

@@ -1,5 +1,6 @@
 """Spark SQL expressions, as text for ``selectExpr``, ``where`` and ``expr``.
 
 Most steps repeat an expression for each of twenty sensors. Text reaches the JVM in one call per column, where
-the same expression built from ``Column`` objects takes dozens.
+the same expression built from ``Column`` objects takes dozens. ``vectors`` holds the helpers for the few steps that
+run in NumPy.
 """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from volute.functions.clock import elapsed_seconds
 from volute.functions.sql import exprs, row_per_column
 from volute.functions.values import flag
-from volute.operators.history import forward_fill
+from volute.operators.history import forward_fill, pump_series
 from volute.operators.series import Series, next_present, previous, running_max, running_sum
 from volute.schema import sensor_columns
 from volute.sources.folders import materialize
@@ -53,9 +53,7 @@ def lead_times(onsets: DataFrame, predictions: DataFrame, minutes: int = 60) ->
     )
 
 
-def sensor_profile(
-    readings: DataFrame, onsets: DataFrame, series: Series, minutes: int = 60, step: int = 5
-) -> DataFrame:
+def sensor_profile(readings: DataFrame, onsets: DataFrame, minutes: int = 60, step: int = 5) -> DataFrame:
     """Each filled sensor's mean in every ``step``-minute window from ``minutes`` before onsets to ``minutes`` after.
 
     The edges of all windows cut a pump's timeline into stretches. All readings of a stretch lie in the same windows,
@@ -69,7 +67,7 @@ def sensor_profile(
         .agg(F.expr("count(*) AS n_onsets"))
     )
     # A stretch sorts after the edges at its start: it belongs to the windows they open, not to those they close.
-    stretches = _stretches(readings, edges, series, step).withColumn("edge", F.lit(n_windows + 1))
+    stretches = _stretches(readings, edges, step).withColumn("edge", F.lit(n_windows + 1))
     timeline = materialize(edges.unionByName(stretches, allowMissingColumns=True))
     opened = {
         f"open_{n}": running_sum(f"CASE edge WHEN {n} THEN n_onsets WHEN {n + 1} THEN -n_onsets ELSE 0 END")
@@ -81,6 +79,8 @@ def sensor_profile(
     def totals(sensor: str) -> dict[str, str]:
         return {"n": f"{sensor}_n", "total": f"{sensor}_total", "seen_at": f"{sensor}_at"}
 
+    # A stretch adds its values to the windows that are open. An edge adds its onsets to the window that it closes, if
+    # the sensor had a value there.
     return (
         scanned.withColumn("window_start", F.expr(f"ts - INTERVAL {step} MINUTE"))
         .selectExpr("*", f"posexplode(array({', '.join(opened)})) AS (window_no, weight)")
@@ -98,14 +98,14 @@ def sensor_profile(
     )
 
 
-def _stretches(readings: DataFrame, edges: DataFrame, series: Series, step: int) -> DataFrame:
+def _stretches(readings: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     """Count and sum each filled sensor from every edge to the next, leaving out readings too far from an edge."""
     sensors = sensor_columns(readings)
     markers = edges.selectExpr("pump_id", "ts", "ts AS edge_ts").distinct()
     # A marker's null reading_id sorts it before the readings of the same instant.
     timeline = readings.select("pump_id", "ts", "reading_id", *sensors).unionByName(markers, allowMissingColumns=True)
     return (
-        forward_fill(timeline, series, edge_ts=running_max("edge_ts"))
+        forward_fill(timeline, pump_series(timeline), edge_ts=running_max("edge_ts"))
         .where(f"reading_id IS NOT NULL AND ts - edge_ts < INTERVAL {step} MINUTE")
         .groupBy("pump_id", F.col("edge_ts").alias("ts"))
         .agg(

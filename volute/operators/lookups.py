@@ -1,4 +1,8 @@
-"""Joining one row of facts per key (a file's header, a fit's statistics) to rows whose keys may be very uneven."""
+"""Tables of facts per key, such as a file's header or a fit's statistics, and joining them to very uneven keys.
+
+Such tables are usually small. Nothing here takes that on trust: each is counted before it is held in memory or
+broadcast.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from volute.functions.sql import listed, quoted
+from volute.functions.sql import quoted
 from volute.sources.folders import materialize
 
 LOCAL_ROWS = 20_000
@@ -83,9 +87,9 @@ def _salted_join(rows: DataFrame, facts: DataFrame, on: list[str], how: str) ->
     sizes = rows.groupBy(*on).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts")).where("_salts > 1")
     # Keys past this limit are smaller than all those before it. They are joined in full, only without salt.
     largest = F.broadcast(settle(sizes.orderBy(F.desc("_salts")).limit(LOCAL_ROWS)))
-    salted = rows.join(largest, on, "left").withColumn(
-        "_salt", F.expr(f"if(_salts IS NULL, 0, pmod(xxhash64({listed(rows.columns)}), _salts))")
-    )
+    # Salting by input partition also parts identical rows, and gives a retried task the same salts.
+    salt = F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
+    salted = rows.join(largest, on, "left").withColumn("_salt", salt)
     copies = facts.join(largest, on, "left").withColumn(
         "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
     )

@@ -40,11 +40,12 @@ def sensor_profile_around_failures(spark: SparkSession, data_dir: str) -> DataFr
     reading near several breakdowns counts for each; ``n_onsets`` is the number of those that contribute.
     """
     readings = load(spark, data_dir, "sensor_readings")
-    series = pump_series(readings)
     dense, onsets = side_by_side(
-        spark, lambda: without_sparse_sensors(readings), lambda: materialize(episodes.onsets(readings, series))
+        spark,
+        lambda: without_sparse_sensors(readings),
+        lambda: materialize(episodes.onsets(readings, pump_series(readings))),
     )
-    return around_onsets.sensor_profile(dense, onsets, series)
+    return around_onsets.sensor_profile(dense, onsets)
 
 
 def failure_lead_time(spark: SparkSession, data_dir: str, model_name: str = MAIN_DETECTOR) -> DataFrame:

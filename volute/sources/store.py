@@ -2,6 +2,7 @@
 
 Nothing is overwritten. Each write goes to a new numbered Parquet folder, which counts only once it holds a commit
 marker. A failed write therefore leaves the earlier result usable, and a retried batch is never stored twice.
+A table takes one writer at a time.
 """
 
 import hashlib
