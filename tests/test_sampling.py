@@ -143,6 +143,12 @@ def test_synthetic_failures_lie_between_real_neighbours(spark, small_fleet):
     assert_between_neighbours(synthetic, scaled, small_fleet)
 
 
+def test_synthetic_failures_do_not_depend_on_stored_order_or_repeats(spark, small_fleet, tmp_path):
+    readings = spark.read.parquet(f"{small_fleet}/sensor_readings.parquet")
+    readings.union(readings.limit(300)).repartition(5).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    assert_same_rows(*(resampling.smote_oversample(spark, data_dir) for data_dir in (small_fleet, str(tmp_path))))
+
+
 def test_the_balanced_set_and_its_report(spark, small_fleet, tmp_path):
     scaled = frame(run_sql(STANDARD_SCALE, small_fleet), "reading_id")
     n_others, n_failures = scaled.label.value_counts()

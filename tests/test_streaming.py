@@ -8,10 +8,10 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_same_rows, frame, roc_area, run_sql, stated_sql
 from tests.odd_fleet import START, reading, write_tables
 from volute.sources.csv_files import watch_export_lines
-from volute.sources.models import load_newest_model
+from volute.sources.models import load_models, load_newest_model, save_model
 from volute.sources.store import Output, Table
 from volute.sources.tables import load
-from volute.streaming import backfill, ingest, live_fill, monitors
+from volute.streaming import backfill, ingest, live_fill, live_scoring, monitors
 from volute.streaming.backfill_sql import STREAM_SCORE_READINGS
 from volute.streaming.merges import FeatureHistory
 
@@ -119,3 +119,28 @@ def test_scoring_switches_to_each_retrained_model(spark, medium_fleet, tmp_path)
     retrained = load_newest_model(spark, Output(spark, str(tmp_path)).table("model").commits()[0])
     assert set(second.model_id) == {retrained.model_id}
     assert roc_area(second.label, second.probability) >= 0.9
+
+
+def test_a_running_stream_takes_up_a_new_model_without_a_restart(spark, awkward_fleet, batch_of, tmp_path):
+    output, inbox = Output(spark), str(tmp_path)
+    first_model, second_model, _ = load_models(spark, awkward_fleet)
+    first, second = batch_of(reading(1, 0, sensor_00=1.0)), batch_of(reading(2, 60))
+    stream = spark.readStream.schema(first.schema).parquet(inbox)
+    query = live_scoring.scoring_writer(stream, output, live_scoring.newest_model(output, first_model)).start()
+
+    def deliver(batch, batch_no: int) -> None:
+        batch.write.mode("append").parquet(inbox)
+        # One call can return on a look at the folder that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert batch_no in output.table("scored").commits()
+
+    try:
+        deliver(first, 0)
+        save_model(second_model, output.table("model"))
+        deliver(second, 1)
+    finally:
+        query.stop()
+    scored = frame(output.table("scored").appended(), "reading_id")
+    assert scored.model_id.tolist() == [first_model.model_id, second_model.model_id]
+    assert scored.sensor_00.tolist() == [1, 1]

@@ -63,6 +63,12 @@ def test_training_needs_four_failures(spark, tmp_path):
     assert training.monthly_backtest(spark, data_dir).isEmpty()
 
 
+def test_features_that_never_vary_give_a_model_that_knows_nothing(spark, tmp_path):
+    rows = [reading(n, 0, "BROKEN" if n % 12 == 0 else "NORMAL", sensor_00=1.0) for n in range(150)]
+    folds = frame(training.cross_validate(spark, write_tables(tmp_path, sensor_readings=rows)))
+    assert folds.roc_auc.tolist() == [0.5] * 3
+
+
 def test_cross_validate(spark, medium_fleet):
     folds = frame(training.cross_validate(spark, medium_fleet), "fold")
     expected = frame(run_sql(STRATIFIED_FOLDS, medium_fleet)).groupby("fold").label
