@@ -45,8 +45,8 @@ def awkward_fleet(tmp_path_factory) -> str:
 def tiny_limits(monkeypatch) -> None:
     """Shrink the size limits, so that small inputs take the paths meant for huge ones."""
     monkeypatch.setattr(series, "MIN_SLICE_ROWS", 2)
-    monkeypatch.setattr(lookups, "LOCAL_ROWS", 2)
-    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(lookups, "LOCAL_BYTES", 64)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 64)
     monkeypatch.setattr(lookups, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(neighbours, "CELL_POINTS", 8)
     monkeypatch.setattr(neighbours, "SAMPLES_PER_CELL", 4)

@@ -1,24 +1,25 @@
 """Tables of facts per key, such as a file's header or a fit's statistics, and joining them to very uneven keys.
 
-Such tables are usually small. Nothing here takes that on trust: each is counted before it is held in memory or
-broadcast.
+Such tables are usually small. Nothing here takes that on trust: each is measured in bytes before it is held in memory
+or broadcast.
 """
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from volute.functions.sql import quoted
 from volute.sources.folders import materialize
 
-LOCAL_ROWS = 20_000
+LOCAL_BYTES = 1 << 20
+BROADCAST_BYTES = 16 << 20
 MAX_REPORT_ROWS = 100_000
-BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 1_000_000
+MAX_SALTED_KEYS = 20_000
 
 # By default times lose their microseconds in JSON.
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -44,31 +45,70 @@ def in_memory(report: DataFrame) -> DataFrame:
     return report.sparkSession.createDataFrame(fetch(report, MAX_REPORT_ROWS, "The results"), report.schema)
 
 
-def settle(facts: DataFrame) -> DataFrame:
-    """Compute a table for repeated use: in memory if it proves to have at most ``LOCAL_ROWS`` rows, else stored."""
-    head = facts.limit(LOCAL_ROWS + 1).toArrow()
-    if head.num_rows > LOCAL_ROWS:
-        return materialize(facts)
-    return facts.sparkSession.createDataFrame(head, facts.schema)
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in memory, which compression on storage would hide."""
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_width(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _width(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (_sum, _item) -> _sum + {_width('_item', kind.elementType)}), 8L)"
+    return f"8L + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8L"
+
+
+def _row_width(rows: DataFrame) -> str:
+    widths = [_width(quoted(field.name), field.dataType) for field in rows.schema]
+    return " + ".join([f"{16 + 8 * widths.count('8L')}L", *(width for width in widths if width != "8L")])
+
+
+def measure(rows: DataFrame) -> tuple[int, int]:
+    """The rows and bytes of a table that is stored or in memory. The latter takes no Spark job."""
+    widths = rows.selectExpr(f"{_row_width(rows)} AS width")
+    if rows.isLocal():
+        each = [row.width for row in widths.collect()]
+        return len(each), sum(each)
+    return tuple(widths.selectExpr("count(*)", "coalesce(sum(width), 0)").first())
 
 
 def count_rows(rows: DataFrame) -> int:
     """``DataFrame.count``, but without a Spark job for a table that is in memory."""
-    return len(rows.select().collect()) if rows.isLocal() else rows.count()
+    return measure(rows.select())[0]
+
+
+def _store_and_weigh(facts: DataFrame) -> tuple[DataFrame, int]:
+    written = Observation()
+    stored = materialize(facts.observe(written, F.expr(f"sum({_row_width(facts)}) AS n_bytes")))
+    return stored, written.get.get("n_bytes") or 0
+
+
+def settle(facts: DataFrame) -> DataFrame:
+    """Compute a table once for repeated use: stored, and held in memory if it proves to fit ``LOCAL_BYTES``."""
+    stored, n_bytes = _store_and_weigh(facts)
+    return facts.sparkSession.createDataFrame(stored.toArrow(), stored.schema) if n_bytes <= LOCAL_BYTES else stored
+
+
+def join_side(facts: DataFrame) -> DataFrame:
+    """Store a table for joins, marked for broadcast if it fits ``BROADCAST_BYTES``.
+
+    A larger one is shuffled straight from storage, which lets adaptive execution split the other side's hot keys.
+    """
+    stored, n_bytes = _store_and_weigh(facts)
+    return F.broadcast(stored) if n_bytes <= BROADCAST_BYTES else stored.hint("merge")
 
 
 def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, which has one row per key, to ``rows``; ``how`` is ``inner`` or ``left``.
 
-    A single row of facts becomes constants, and more are broadcast if their count allows it. Beyond that both sides
+    A single row of facts becomes constants, and more are broadcast if their bytes allow it. Beyond that both sides
     are shuffled, with each large key salted over as many tasks as its size calls for.
     """
     if not on:
         return _with_constants(rows, facts, on)
-    n_facts = count_rows(facts)
+    n_facts, n_bytes = measure(facts)
     if n_facts == 1 and how == "inner":
         return _with_constants(rows, facts, on)
-    if n_facts <= BROADCAST_ROWS:
+    if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), list(on), how)
     return _salted_join(rows, facts, list(on), how)
 
@@ -86,7 +126,7 @@ def _with_constants(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> Dat
 def _salted_join(rows: DataFrame, facts: DataFrame, on: list[str], how: str) -> DataFrame:
     sizes = rows.groupBy(*on).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts")).where("_salts > 1")
     # Keys past this limit are smaller than all those before it. They are joined in full, only without salt.
-    largest = F.broadcast(settle(sizes.orderBy(F.desc("_salts")).limit(LOCAL_ROWS)))
+    largest = F.broadcast(settle(sizes.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
     # Salting by input partition also parts identical rows, and gives a retried task the same salts.
     salt = F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
     salted = rows.join(largest, on, "left").withColumn("_salt", salt)
