@@ -2,7 +2,6 @@ import random
 from itertools import combinations, pairwise
 
 import numpy as np
-import pytest
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, table, words_of
 from volute.llm import list_merging

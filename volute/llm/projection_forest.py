@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.draws import draw, unit_interval
 from volute.functions.vectors import rows_by_key
-from volute.llm.batches import as_lists, map_partitions, offsets_of, per_worker, ranges
+from volute.llm.batches import as_lists, map_partitions, per_worker, ranges
 from volute.llm.words import scramble
 from volute.operators.lookups import join_side
 from volute.schema import SEED
