@@ -48,5 +48,6 @@ def tiny_limits(monkeypatch) -> None:
     monkeypatch.setattr(lookups, "LOCAL_BYTES", 64)
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 64)
     monkeypatch.setattr(lookups, "ROWS_PER_SALT", 20)
-    monkeypatch.setattr(neighbours, "CELL_POINTS", 8)
+    monkeypatch.setattr(neighbours, "N_PROBES", 2)
+    monkeypatch.setattr(neighbours, "TASK_POINTS", 64)
     monkeypatch.setattr(neighbours, "SAMPLES_PER_CELL", 4)

@@ -3,17 +3,19 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.comparing import assert_same_rows, frame, run_sql
 from volute.operators import neighbours, rebalancing
 from volute.operators.lookups import local_table
-from volute.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
+from volute.operators.neighbours import cells_to_search, nearest_neighbours, spread_pivots
 from volute.operators.rebalancing import Rebalancer, TooFewFailures
 from volute.operators.sampling import assign_folds, hold_out
 from volute.plans import resampling
 from volute.plans.features_sql import STANDARD_SCALE
 from volute.plans.resampling_sql import FAILURE_NEIGHBOURS
+from volute.schema import SENSORS
 from volute.sources.store import Output
 
 
@@ -39,9 +41,9 @@ def labelled_fits(spark, *sizes: tuple[int, int]):
     return local_table(spark, records, "fit_id long, reading_id long, label int, vector array<double>")
 
 
-@pytest.mark.parametrize("cell_points", [8, 1_000])
-def test_neighbours_equal_brute_force_among_twins_ties_and_outliers(spark, tiny_limits, monkeypatch, cell_points):
-    monkeypatch.setattr(neighbours, "CELL_POINTS", cell_points)
+@pytest.mark.parametrize("n_probes", [1, 24])
+def test_neighbours_equal_brute_force_among_twins_ties_and_outliers(spark, tiny_limits, monkeypatch, n_probes):
+    monkeypatch.setattr(neighbours, "N_PROBES", n_probes)
     rng = np.random.default_rng(1)
     fits = {
         1: np.vstack([rng.normal(size=(150, 4)), np.ones((100, 4)), rng.normal(500, 100, size=(3, 4))]),
@@ -59,13 +61,27 @@ def test_neighbours_equal_brute_force_among_twins_ties_and_outliers(spark, tiny_
 
 
 @pytest.mark.parametrize("dimensions", [3, 18])
-def test_approximate_neighbours_are_nearly_all_true_ones(spark, monkeypatch, dimensions):
-    monkeypatch.setattr(neighbours, "CELL_POINTS", 100)
-    vectors = np.random.default_rng(2).normal(size=(3_000, dimensions))
-    found = frame(nearest_neighbours(points(spark, {0: vectors}), 3, APPROXIMATE_REACH), "reading_id", "neighbour_no")
-    distances, (_, true_distances) = found.distance.to_numpy().reshape(-1, 3), three_nearest(vectors)
-    assert (distances <= true_distances[:, 2:] + 1e-12).mean() >= 0.95
-    assert (distances <= true_distances / APPROXIMATE_REACH).all()
+def test_approximate_neighbours_of_fifty_thousand_failures_are_nearly_all_true_ones(spark, tmp_path, dimensions):
+    values = pd.DataFrame(np.random.default_rng(2).normal(size=(50_000, dimensions)), columns=SENSORS[:dimensions])
+    readings = values.assign(reading_id=values.index, pump_id=values.index, machine_status="BROKEN")
+    readings.assign(ts=np.datetime64("2025-01-01", "us")).to_parquet(tmp_path / "sensor_readings.parquet")
+    found = frame(resampling.approx_failure_neighbours(spark, str(tmp_path)), "reading_id", "neighbour_no")
+    vectors = ((values - values.mean()) / values.std(ddof=0)).to_numpy()
+    apart = np.linalg.norm(vectors.repeat(3, axis=0) - vectors[found.neighbour_id], axis=1)
+    np.testing.assert_allclose(found.distance, apart)
+    true_thirds = [np.partition(np.linalg.norm(vectors - vector, axis=1), 3)[3:4] for vector in vectors[::100]]
+    assert (apart.reshape(-1, 3)[::100] <= np.array(true_thirds) + 1e-12).mean() >= 0.95
+
+
+def test_ten_times_the_points_take_about_ten_times_the_distances():
+    def distances_per_point(n_points: int) -> float:
+        rng, n_cells = np.random.default_rng(3), n_points // neighbours.CELL_POINTS
+        pivots = np.array(spread_pivots(rng.normal(size=(n_cells * neighbours.SAMPLES_PER_CELL, 18)), n_cells))
+        _, homes, probes = zip(*cells_to_search(rng.normal(size=(20_000, 18)), pivots, None))
+        cell_sizes = np.bincount(np.concatenate(homes), minlength=n_cells) * n_points / 20_000
+        return n_cells + np.vstack(probes).mean(axis=0) @ cell_sizes
+
+    assert distances_per_point(1_000_000) < 1.5 * distances_per_point(100_000)
 
 
 def test_approximate_neighbours_are_exact_among_few_failures(spark, small_fleet):

@@ -1,86 +1,79 @@
 """Nearest neighbours among the points of each fit, without comparing all pairs.
 
-The method is that of Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", VLDB 2012. Pivots
-divide a fit's space into cells. A point first searches its own cell, which bounds how far its true neighbours can
-be, and then visits only the cells that reach within that distance. Searches run in blocks of bounded size, and each
-hands back no more than ``k`` candidates per point.
+Pivots divide a fit's space into small cells, whatever its size. Every point first searches a fixed number of the cells
+nearest to it, which finds nearly all its neighbours for work in proportion to the points. For an exact result, what it
+found then bounds how far a better neighbour can be, and it visits those other cells whose border lies within that
+distance (Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", VLDB 2012).
+
+Adjacent cells are searched together in blocks of bounded size. A point travels once to each block that it needs, and
+only ids and distances come back.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from volute.functions.draws import draw, unit_interval
 from volute.functions.sql import exprs
 from volute.functions.vectors import rows_by_key, squared_distances_to, to_matrix
-from volute.operators.lookups import attach, fetch, settle
+from volute.operators.lookups import attach, fetch, join_side, local_table, settle
 from volute.operators.scaling import FIT, MAX_FITS
 from volute.schema import SEED
 from volute.sources.folders import materialize
 
-CELL_POINTS = 8_192
-MAX_CELLS = 8_192
-SAMPLES_PER_CELL = 32
-# A block holds at most this many cells' worth of members, and as many of visitors.
-CELLS_PER_BLOCK = 4
-# The share of its search radius that a point covers in an approximate search. In many dimensions little of the way
-# to a neighbour leads straight across a cell's border, so this finds nearly all of them.
-APPROXIMATE_REACH = 0.4
-
-_DISTANCES_AT_ONCE = 1 << 19
+N_PROBES = 24
+# A fit gets cells of CELL_POINTS, but smaller ones until it has MIN_CELLS and larger ones once all fits have MAX_CELLS.
+CELL_POINTS = 512
+MIN_CELLS, MAX_CELLS = 32, 16_384
+SAMPLES_PER_CELL = 16
+# Probes are scattered and later visits many, so the latter go to wider blocks.
+CELLS_PER_PROBED_BLOCK, CELLS_PER_VISITED_BLOCK = 4, 48
+# A task holds at most this many members of a block, and as many visitors.
+TASK_POINTS = 32_768
+
+_DISTANCES_AT_ONCE = 1 << 18
 # Distances from matrix products are slightly off, so every bound that rules a point out gives way by this share.
 _FLOAT_SLACK = 1e-11
-_FOUND = pa.schema(
-    {
-        "fit_id": pa.int64(),
-        "reading_id": pa.int64(),
-        "vector": pa.list_(pa.float64()),
-        "neighbour_no": pa.int32(),
-        "neighbour_id": pa.int64(),
-        "neighbour_vector": pa.list_(pa.float64()),
-        "distance": pa.float64(),
-    }
-)
+_POINT = (*FIT, "reading_id", "vector")
+_FOUND = "fit_id long, reading_id long, neighbour_id long, distance double"
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, reach: float = 1.0, sizes: Mapping[int, int] | None = None
+    points: DataFrame, k: int, exact: bool = True, sizes: Mapping[int, int] | None = None
 ) -> DataFrame:
     """Each point's ``k`` nearest others in its fit by Euclidean distance, with ties going to the lower id.
 
-    ``points`` has ``fit_id``, ``reading_id`` and ``vector``; ``sizes`` may give their number per fit. The result adds
-    ``neighbour_no``, ``neighbour_id``, ``neighbour_vector`` and ``distance``. It is exact unless ``reach`` is below
-    1, which visits fewer cells and may return a neighbour up to ``1 / reach`` times as far as the true one.
+    ``points`` is a stored table of ``fit_id``, ``reading_id`` and ``vector``; ``sizes`` may give their number per fit.
+    The result has the two ids, ``neighbour_no``, ``neighbour_id`` and the true ``distance``. Without ``exact`` the
+    search ends after the probes, so a few neighbours may be farther than the true ones.
     """
-    points = points.select(*FIT, "reading_id", "vector")
+    points = points.select(*_POINT)
     if sizes is None:
         sizes = dict(zip(*fetch(points.groupBy(*FIT).count(), MAX_FITS, "The fits' sizes").to_pydict().values()))
+    pivots = _choose_pivots(points, sizes)
+    probing = _routed(points.withColumn("radius", F.lit(math.inf)), pivots, probing=True)
     # Of points at the very same place, only the lowest k + 1 can be anyone's neighbours.
-    is_member = f"row_number() OVER (PARTITION BY fit_id, vector ORDER BY reading_id) <= {k + 1} AS is_member"
-    if max(sizes.values(), default=0) <= CELL_POINTS:
-        one_cell = points.repartition(*FIT).selectExpr("*", is_member, "double('inf') AS radius")
-        return materialize(_search_blocks(one_cell, FIT, k))
+    twin_no = F.expr("row_number() OVER (PARTITION BY fit_id, vector ORDER BY reading_id)")
+    members = probing.select(*_POINT, "cell", twin_no.alias("twin_no")).where(f"twin_no <= {k + 1}").drop("twin_no")
+    found = materialize(_nearest(_search_blocks(probing, members, CELLS_PER_PROBED_BLOCK, k), k))
 
-    points = materialize(points)
-    pivots = _choose_pivots(points, sizes)
-    homed = materialize(_with_home_cell(points, pivots))
-    members = materialize(homed.selectExpr("*", is_member).where("is_member"))
+    # An approximate search goes on only for points whose probes met fewer than k others.
+    radii = found.where(f"neighbour_no = {k}").selectExpr(*FIT, "reading_id", "distance AS radius")
+    unsure = points.join(join_side(radii), [*FIT, "reading_id"], "left").where(f"{exact} OR radius IS NULL")
+    visiting = _routed(unsure.fillna(math.inf, ["radius"]), pivots, probing=False)
+    further = _search_blocks(visiting, members, CELLS_PER_VISITED_BLOCK, k)
+    return materialize(_nearest(found.drop("neighbour_no").unionByName(further), k))
 
-    at_home = materialize(_search_cells(homed.selectExpr("*", "double('inf') AS radius"), members, k))
-    radii = at_home.where(f"neighbour_no = {k}").selectExpr(*FIT, "reading_id", "distance AS radius")
-    bounded = homed.join(radii, [*FIT, "reading_id"], "left").fillna(math.inf, ["radius"])
-    visits = materialize(_with_cells_in_reach(bounded, pivots, reach))
-    abroad = _search_cells(visits.withColumn("cell", F.explode("cells")).drop("cells"), members, k)
 
-    rank = F.expr("row_number() OVER (PARTITION BY fit_id, reading_id ORDER BY distance, neighbour_id)")
-    ranked = at_home.unionByName(abroad).withColumn("neighbour_no", rank)
-    return materialize(ranked.where(f"neighbour_no <= {k}"))
+def _nearest(candidates: DataFrame, k: int) -> DataFrame:
+    """The best of each point's candidates. One from a cell that was both probed and visited counts once."""
+    rank = F.expr("dense_rank() OVER (PARTITION BY fit_id, reading_id ORDER BY distance, neighbour_id)")
+    return candidates.withColumn("neighbour_no", rank).where(f"neighbour_no <= {k}").distinct()
 
 
 def _chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -88,90 +81,99 @@ def _chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
-def _nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    to_pivots = squared_distances_to(pivots)
-    return np.concatenate([to_pivots(vectors[chunk]).argmin(axis=1) for chunk in _chunks(len(vectors), len(pivots))])
+def spread_pivots(sample: np.ndarray, n_cells: int) -> list[np.ndarray]:
+    """The centres of equal parts of a sample, which is halved again and again across its longest axis."""
+    centre = sample.mean(axis=0)
+    if n_cells < 2 or (sample == sample[0]).all():
+        return [centre]
+    axis = np.linalg.eigh((sample - centre).T @ (sample - centre))[1][:, -1]
+    low, high = np.split(sample[np.argsort(sample @ axis, kind="stable")], [len(sample) * (n_cells // 2) // n_cells])
+    return spread_pivots(low, n_cells // 2) + spread_pivots(high, n_cells - n_cells // 2)
 
 
 def _choose_pivots(points: DataFrame, sizes: Mapping[int, int]) -> Broadcast:
-    """A matrix of pivots for each fit that fills more than one cell. ``MAX_CELLS`` bounds their number."""
-    cell_points = max(CELL_POINTS, math.ceil(sum(sizes.values()) / MAX_CELLS))
+    """A matrix of pivots per fit, near ones adjacent. There are about ``MIN_CELLS`` per fit and ``MAX_CELLS`` more."""
+    cell_points = max(CELL_POINTS, sum(sizes.values()) / MAX_CELLS)
+    shares = ((fit_id, SAMPLES_PER_CELL * max(MIN_CELLS / size, 1 / cell_points)) for fit_id, size in sizes.items())
 
-    def spread_out(sample: pa.Table) -> pa.Table:
-        vectors = to_matrix(sample.sort_by("drawn")["vector"])
-        pivots = np.unique(vectors[::SAMPLES_PER_CELL], axis=0)
-        for _ in range(4):
-            cells = _nearest_pivot(vectors, pivots)
-            pivots = np.array([vectors[cells == cell].mean(axis=0) for cell in np.unique(cells)])
-        return pa.table({"fit_id": sample["fit_id"][:1], "pivots": [pivots.tolist()]})
+    def of_fit(sample: pa.Table) -> pa.Table:
+        pivots = spread_pivots(to_matrix(sample.sort_by("reading_id")["vector"]), len(sample) // SAMPLES_PER_CELL)
+        return pa.table({"fit_id": sample["fit_id"][:1], "pivots": [pivots]})
 
     chosen = (
-        points.where(F.col("fit_id").isin([fit_id for fit_id, size in sizes.items() if size > cell_points]))
-        .withColumn("drawn", F.expr(unit_interval(draw("pivot", SEED, "reading_id"))))
-        .where(F.col("drawn") < SAMPLES_PER_CELL / cell_points)
+        attach(points, local_table(points.sparkSession, shares, "fit_id long, share double"), FIT)
+        .where(f"{unit_interval(draw('pivot', SEED, 'reading_id'))} < share")
         .groupBy(*FIT)
-        .applyInArrow(spread_out, "fit_id long, pivots array<array<double>>")
+        .applyInArrow(of_fit, "fit_id long, pivots array<array<double>>")
     )
     return points.sparkSession.sparkContext.broadcast({fit: np.array(pivots) for fit, pivots in chosen.collect()})
 
 
-def _fits_with_pivots(batch: pa.RecordBatch, pivots: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return ((rows, pivots[fit_id]) for fit_id, rows in rows_by_key(batch["fit_id"]) if fit_id in pivots)
-
-
-def _with_home_cell(points: DataFrame, pivots: Broadcast) -> DataFrame:
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, cells = to_matrix(batch["vector"]), np.zeros(len(batch), np.int32)
-            for rows, own_pivots in _fits_with_pivots(batch, pivots.value):
-                cells[rows] = _nearest_pivot(vectors[rows], own_pivots)
-            yield batch.append_column("cell", pa.array(cells))
-
-    return points.mapInArrow(locate, points.selectExpr("*", "int(NULL) AS cell").schema)
-
+def cells_to_search(vectors: np.ndarray, pivots: np.ndarray, radii: np.ndarray | None) -> Iterator[tuple]:
+    """For a chunk of vectors at a time: the chunk, their own cells, and a mask by vector and cell.
 
-def _distances_to_borders(vectors: np.ndarray, homes: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """A shade under each vector's distance to the planes midway between its pivot and the others; NaN for its own."""
-    to_pivots, own = squared_distances_to(pivots), (np.arange(len(vectors)), homes)
-    slack = _FLOAT_SLACK * (1 + (vectors**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1).max())
-    squares, apart = to_pivots(vectors), np.sqrt(to_pivots(pivots[homes]) + slack)
-    apart[own] = np.nan
-    return (squares - squares[own][:, None] - slack) / (2 * apart)
-
-
-def _with_cells_in_reach(points: DataFrame, pivots: Broadcast, reach: float) -> DataFrame:
-    """List the other ``cells`` whose border with the point's own lies within ``reach`` times its radius."""
+    The mask has the cells to probe or, given ``radii``, the others whose border with the vector's own is that near.
+    """
+    to_pivots, n_probes = squared_distances_to(pivots), min(N_PROBES, len(pivots))
+    slacks = _FLOAT_SLACK * (1 + (vectors**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1).max())
+    for chunk in _chunks(len(vectors), len(pivots)):
+        squares, slack = to_pivots(vectors[chunk]), slacks[chunk]
+        homes, last_probe = squares.argmin(axis=1), np.partition(squares, n_probes - 1, axis=1)[:, n_probes - 1, None]
+        if radii is None:
+            yield chunk, homes, squares <= last_probe
+        else:
+            farther_by = squares - squares.min(axis=1, keepdims=True) - slack
+            in_reach = farther_by <= 2 * radii[chunk, None] * np.sqrt(to_pivots(pivots[homes]) + slack)
+            yield chunk, homes, in_reach & (squares >= last_probe - slack)
+
+
+def _routed(points: DataFrame, pivots: Broadcast, probing: bool) -> DataFrame:
+    """Add each point's own ``cell`` and its ``visits``: blocks, each with a bit for every cell to search there."""
+    width = CELLS_PER_PROBED_BLOCK if probing else CELLS_PER_VISITED_BLOCK
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors, homes, radii = to_matrix(batch["vector"]), batch["cell"].to_numpy(), batch["radius"].to_numpy()
-            cells = [()] * len(batch)
-            for fit_rows, own_pivots in _fits_with_pivots(batch, pivots.value):
-                for rows in (fit_rows[chunk] for chunk in _chunks(len(fit_rows), len(own_pivots))):
-                    for row, distances in zip(rows, _distances_to_borders(vectors[rows], homes[rows], own_pivots)):
-                        cells[row] = np.flatnonzero(distances <= reach * radii[row])
-            yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
-
-    return points.mapInArrow(route, points.selectExpr("*", "cast(NULL AS array<int>) AS cells").schema)
-
-
-def _search_cells(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Search each cell for its visitors. A crowded cell is dealt into several blocks, on either side."""
-    cell, block_points = [*FIT, "cell"], CELLS_PER_BLOCK * CELL_POINTS
-    both = visitors.selectExpr("*", "false AS is_member").unionByName(members, allowMissingColumns=True)
+            for fit_id, rows in rows_by_key(batch["fit_id"]):
+                own = batch.take(rows)
+                radii = None if probing else own["radius"].to_numpy()
+                for chunk, homes, wanted in cells_to_search(to_matrix(own["vector"]), pivots.value[fit_id], radii):
+                    homed = own[chunk].append_column("cell", pa.array(homes))
+                    yield homed.append_column("visits", _visits(wanted, width))
+
+    schema = f"{points.schema.toNullable().toDDL()}, cell long, visits array<struct<block long, cells long>>"
+    return materialize(points.mapInArrow(route, schema))
+
+
+def _visits(wanted: np.ndarray, width: int) -> pa.Array:
+    point, cell = np.nonzero(wanted)
+    firsts = np.flatnonzero(np.diff(point * wanted.shape[1] + cell // width, prepend=-1))
+    visits = [cell[firsts] // width, np.add.reduceat(1 << cell % width, firsts)]
+    offsets = np.searchsorted(point[firsts], np.arange(len(wanted) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(visits, ["block", "cells"]))
+
+
+def _search_blocks(visitors: DataFrame, members: DataFrame, width: int, k: int) -> DataFrame:
+    """Each visitor's ``k`` nearest in each block. A crowded block is dealt over several tasks, on either side."""
+    block = [*FIT, "block"]
+    both = visitors.selectExpr(*_POINT, "radius", "inline(visits)", "false AS is_member").unionByName(
+        members.selectExpr(
+            *_POINT, f"cell div {width} AS block", f"shiftleft(1L, int(cell % {width})) AS cells", "true AS is_member"
+        ),
+        allowMissingColumns=True,
+    )
     shares = settle(
-        both.groupBy(*cell)
+        both.groupBy(*block)
         .agg(
             *exprs(
-                f"ceil(count_if(is_member) / {block_points}) AS member_shares",
-                f"ceil(count_if(NOT is_member) / {block_points}) AS visitor_shares",
+                f"ceil(count_if(is_member) / {TASK_POINTS}) AS member_shares",
+                f"ceil(count_if(NOT is_member) / {TASK_POINTS}) AS visitor_shares",
             )
         )
         .where("member_shares > 0 AND visitor_shares > 0")
     )
     own_share = "pmod(xxhash64(reading_id), if(is_member, member_shares, visitor_shares))"
     dealt = (
-        attach(both, shares, cell)
+        attach(both, shares, block)
         .selectExpr("*", "explode(sequence(0, if(is_member, visitor_shares, member_shares) - 1)) AS other_share")
         .selectExpr(
             *both.columns,
@@ -179,47 +181,40 @@ def _search_cells(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
             f"if(is_member, other_share, {own_share}) AS visitor_share",
         )
     )
-    block = [*cell, "member_share", "visitor_share"]
-    # Blocks are small in bytes and heavy in arithmetic, so their number sets the parallelism.
-    n_blocks = shares.agg(F.expr("sum(member_shares * visitor_shares)")).first()[0] or 1
-    return _search_blocks(dealt.repartition(min(n_blocks, 4 * MAX_CELLS), *block), block, k)
-
-
-def _search_blocks(points: DataFrame, block: Sequence[str], k: int) -> DataFrame:
-    """In each block, find the ``k`` nearest members of every point that has a ``radius``, within that radius."""
-
-    def search(table: pa.Table) -> pa.Table:
-        visitors, members = table.filter(table["radius"].is_valid()), table.filter(table["is_member"])
-        visitor, member, distance = _closest(visitors, members, k)
-        order = np.lexsort((members["reading_id"].to_numpy()[member], distance, visitor))
-        rank = np.arange(len(order)) - np.searchsorted(visitor[order], visitor[order]) + 1
-        kept = order[rank <= k]
-        bases = visitors.select(["fit_id", "reading_id", "vector"]).take(visitor[kept])
-        neighbours = members.select(["reading_id", "vector"]).take(member[kept])
-        return pa.table([*bases.columns, rank[rank <= k], *neighbours.columns, distance[kept]], schema=_FOUND)
-
-    return points.groupBy(*block).applyInArrow(search, from_arrow_schema(_FOUND))
-
-
-def _closest(visitors: pa.Table, members: pa.Table, k: int) -> tuple[np.ndarray, ...]:
-    """Row numbers and exact distances of a few members per visitor, among which are its ``k`` nearest."""
-    if not len(visitors) or not len(members):
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
-    here, there = to_matrix(visitors["vector"]), to_matrix(members["vector"])
-    middle, limits = np.median(there, axis=0), visitors["radius"].to_numpy() ** 2
-    to_members = squared_distances_to(there - middle)
-    group_starts, hits = np.arange(0, len(there), math.ceil(len(there) / (16 * (k + 1)))), []
+    # Blocks are small in bytes and heavy in arithmetic, so Spark must not size these tasks by their bytes.
+    n_tasks = min(shares.agg(F.expr("sum(member_shares * visitor_shares)")).first()[0] or 1, 2 * MAX_CELLS)
+    task = [*block, "member_share", "visitor_share"]
+    return dealt.repartition(n_tasks, *task).groupBy(*task).applyInArrow(lambda table: _search(table, k), _FOUND)
+
+
+def _search(block: pa.Table, k: int) -> pa.Table:
+    """Every visitor's ``k`` nearest members within its ``radius``, in the cells that it asks for."""
+    is_member, vectors = block["is_member"].to_numpy(), to_matrix(block["vector"])
+    visitors, members = block.filter(~is_member), block.filter(is_member)
+    here, there = vectors[~is_member], vectors[is_member]
+    wanted, limits, hits = visitors["cells"].to_numpy(), visitors["radius"].to_numpy() ** 2, [np.empty((2, 0), int)]
+    for bit, inside in rows_by_key(members["cells"]):
+        asking = np.flatnonzero(wanted & bit)
+        close = _closest(here[asking], there[inside], limits[asking], k)
+        hits += ((asking[row], inside[member]) for row, member in close)
+    visitor, member = np.hstack(hits)
+    ids, neighbour_ids = visitors["reading_id"].to_numpy()[visitor], members["reading_id"].to_numpy()[member]
+    distances = np.linalg.norm(here[visitor] - there[member], axis=1)
+    order = np.lexsort((neighbour_ids, distances, visitor))
+    order = order[ids[order] != neighbour_ids[order]]
+    kept = order[np.arange(len(order)) - np.searchsorted(visitor[order], visitor[order]) < k]
+    found = {"reading_id": ids[kept], "neighbour_id": neighbour_ids[kept], "distance": distances[kept]}
+    return pa.table({"fit_id": visitors["fit_id"].take(visitor[kept]), **found})
+
+
+def _closest(here: np.ndarray, there: np.ndarray, limits: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pairs of row numbers: for each vector here a few there, among which are its ``k + 1`` nearest in its limit."""
+    middle = there.mean(axis=0)
+    to_members, last = squared_distances_to(there - middle), min(k, len(there) - 1)
     for chunk in _chunks(len(here), len(there)):
         centred = here[chunk] - middle
-        squares = to_members(centred)
-        # The best of k + 1 groups of members bound the k nearest others, and are much quicker to find than those.
-        bests = np.sort(np.minimum.reduceat(squares, group_starts, axis=1), axis=1)
-        cutoffs = np.minimum(limits[chunk], bests[:, k] if len(group_starts) > k else np.inf)
-        cutoffs += _FLOAT_SLACK * (cutoffs + (centred**2).sum(axis=1))
-        hopeful = np.flatnonzero(bests[:, 0] <= cutoffs)
-        row, member = np.divmod(np.flatnonzero(squares[hopeful] <= cutoffs[hopeful, None]), len(there))
-        hits.append((chunk.start + hopeful[row], member))
-    visitor, member = np.hstack(hits)
-    others = visitors["reading_id"].to_numpy()[visitor] != members["reading_id"].to_numpy()[member]
-    visitor, member = visitor[others], member[others]
-    return visitor, member, np.linalg.norm(here[visitor] - there[member], axis=1)
+        squares, slack = to_members(centred), _FLOAT_SLACK * (centred**2).sum(axis=1)
+        hopeful = np.flatnonzero(squares.min(axis=1) <= limits[chunk] * (1 + _FLOAT_SLACK) + slack)
+        cutoffs = np.minimum(limits[chunk][hopeful], np.partition(squares[hopeful], last, axis=1)[:, last])
+        row, member = np.nonzero(squares[hopeful] <= (cutoffs * (1 + _FLOAT_SLACK) + slack[hopeful])[:, None])
+        yield chunk.start + hopeful[row], member

@@ -45,13 +45,13 @@ def class_counts(rows: DataFrame) -> dict[int, ClassCounts]:
 class Rebalancer(NamedTuple):
     """How far to rebalance. Both ratios are failures per other reading, after that step.
 
-    A ``reach`` below 1 finds neighbours approximately, for fits with too many failures for an exact search.
+    The ``neighbour_search`` is ``exact`` or, for fits with many millions of failures, ``approximate``.
     """
 
     oversampled_ratio: float = 0.1
     undersampled_ratio: float = 0.5
     n_neighbours: int = 3
-    reach: float = 1.0
+    neighbour_search: str = "exact"
     seed: int = SEED
 
     def oversampled(self, counts: ClassCounts) -> ClassCounts:
@@ -99,14 +99,21 @@ class Rebalancer(NamedTuple):
         return mark_sample(rows, quotas, FIT, drawn, "kept").withColumn("kept", F.expr("kept OR label = 1"))
 
     def _synthesize(self, rows: DataFrame, counts: Mapping[int, ClassCounts]) -> DataFrame:
+        if self.neighbour_search not in ("exact", "approximate"):
+            raise ValueError(f"The neighbour search must be exact or approximate, not {self.neighbour_search!r}")
         k, sizes = self.n_neighbours, {fit_id: own.n_failures for fit_id, own in counts.items()}
         fewest = min(sizes.values(), default=0)
         if fewest <= k:
             raise TooFewFailures(f"Oversampling needs at least {k + 1} failures, but found {fewest}")
 
-        segments = nearest_neighbours(rows.where("label = 1"), k, self.reach, sizes)
+        failures = materialize(rows.where("label = 1").select(*FIT, "reading_id", "vector"))
+        segments = nearest_neighbours(failures, k, self.neighbour_search == "exact", sizes)
         series = Series.plan(segments, FIT, ["reading_id", "neighbour_no"], k * sum(sizes.values()))
-        numbered = materialize(series.scan(segments, {"segment_no": position()}))
+        numbered = materialize(
+            series.scan(segments, {"segment_no": position()})
+            .join(failures, [*FIT, "reading_id"])
+            .join(failures.toDF(*FIT, "neighbour_id", "neighbour_vector"), [*FIT, "neighbour_id"])
+        )
         orders = [(fit_id, k * n, self.oversampled(counts[fit_id]).n_failures - n) for fit_id, n in sizes.items()]
         draws = _numbered_up_to_n_new(rows.sparkSession, orders).selectExpr(
             *FIT,

@@ -8,7 +8,7 @@ from volute.functions.sql import exprs
 from volute.functions.values import failure_label
 from volute.operators.history import timed
 from volute.operators.lookups import local_table
-from volute.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
+from volute.operators.neighbours import nearest_neighbours
 from volute.operators.predictions import reading_labels
 from volute.operators.rebalancing import ClassCounts, Rebalancer, resampling_report
 from volute.operators.sampling import N_FOLDS, SPLIT_NAME, TEST_SHARE, as_fraction, assign_folds, hold_out
@@ -24,22 +24,26 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(as_one_fit(reading_labels(timed(load(spark, data_dir, "sensor_readings")))))
 
 
-def failure_neighbours(spark: SparkSession, data_dir: str, reach: float = 1.0) -> DataFrame:
+def _neighbours(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
+    _, scaled = scaled_rows(spark, data_dir)
+    neighbours = nearest_neighbours(materialize(scaled.where("label = 1")), Rebalancer().n_neighbours, exact)
+    return neighbours.select("reading_id", "neighbour_no", "neighbour_id", "distance")
+
+
+def failure_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every failure to the three that resemble it most, on any pump, by distance over the standardised features.
 
     One row per failure and neighbour, nearest first; a tie goes to the lower id.
     """
-    _, scaled = scaled_rows(spark, data_dir)
-    neighbours = nearest_neighbours(scaled.where("label = 1"), Rebalancer().n_neighbours, reach)
-    return neighbours.select("reading_id", "neighbour_no", "neighbour_id", "distance")
+    return _neighbours(spark, data_dir, exact=True)
 
 
 def approx_failure_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give ``failure_neighbours`` for a fraction of the work on large fleets, missing about one neighbour in fifty.
+    """Give ``failure_neighbours`` for a fixed amount of work per failure, missing a few neighbours in a hundred.
 
     The distances are true ones.
     """
-    return failure_neighbours(spark, data_dir, APPROXIMATE_REACH)
+    return _neighbours(spark, data_dir, exact=False)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, rebalancer: Rebalancer = Rebalancer()) -> DataFrame:
