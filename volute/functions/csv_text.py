@@ -49,6 +49,23 @@ def as_time(field: str) -> str:
     return f"if({_matches(field, _TIME)}, try_cast({field} AS timestamp_ntz), NULL)"
 
 
+def as_exact_time(field: str) -> str:
+    """Like ``as_time``, but also with a ``T`` after the date, a fraction of a second or outer spaces."""
+    pattern = rf" *+{_TIME.replace(' ', '[ T]')}(?:\.[0-9]{{1,6}}0*+)? *+"
+    return f"if({_matches(field, pattern)}, try_cast({field} AS timestamp_ntz), NULL)"
+
+
+def scanned_type(field: str) -> str:
+    """The narrowest SQL type that holds the field's value, outer spaces aside."""
+    return f"""CASE
+        WHEN {_matches(field, " *+[+-]?[0-9]{1,38}+ *+")}
+        THEN if(try_cast({field} AS bigint) IS NULL, 'decimal(38,0)', 'bigint')
+        WHEN {_matches(field, f" *+(?:{_DECIMAL}|[+-]?(?i:inf(?:inity)?|nan)) *+")} THEN 'double'
+        WHEN {as_exact_time(field)} IS NOT NULL THEN 'timestamp_ntz'
+        ELSE 'string'
+    END"""
+
+
 def narrowest_type(field: str) -> str:
     """The first of ``integer``, ``double``, ``timestamp`` and ``string`` that can hold the field."""
     return f"""CASE

@@ -18,6 +18,7 @@ from volute.operators.history import forward_fill
 from volute.operators.lookups import attach, settle
 from volute.operators.series import Series, previous, running_sum
 from volute.schema import SENSORS, sensor_columns
+from volute.sources.folders import materialize
 
 ACCEPTED = "accepted"
 REJECTIONS = ("no_header", "open_quote", "wrong_field_count", "bad_time")
@@ -72,22 +73,31 @@ class ParsedExports:
         timed = laid_out.selectExpr("*", computed_once({"ts": as_time("get(fields, time_place)")}))
         return timed.selectExpr("*", verdict)
 
-    def readings(self) -> DataFrame:
-        """One typed reading per accepted line. Index columns and other unknown ones are dropped."""
-        accepted = self._judged(self._lines.distinct()).where(f"verdict = '{ACCEPTED}'")
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        """Every data line, parsed once: its values if it is accepted, and its text if it is not."""
+        data = self._judged(_spread_out(self._lines)).where(F.col("verdict").isin(ACCEPTED, *REJECTIONS))
         numbers = f"transform(sensor_places, place -> {as_number('get(fields, place)')})"
-        return accepted.selectExpr("*", computed_once({"numbers": numbers})).selectExpr(
-            "file_id",
-            "line_no",
-            "pump_id",
-            "ts",
-            *(f"get(numbers, {place}) AS {sensor}" for place, sensor in enumerate(self._sensors)),
-            f"{as_text('get(fields, status_place)')} AS machine_status",
+        return materialize(
+            data.selectExpr("*", computed_once({"numbers": f"if(verdict = '{ACCEPTED}', {numbers}, NULL)"})).selectExpr(
+                "file_id",
+                "line_no",
+                "pump_id",
+                "ts",
+                *(f"get(numbers, {place}) AS {sensor}" for place, sensor in enumerate(self._sensors)),
+                f"{as_text('get(fields, status_place)')} AS machine_status",
+                "verdict",
+                f"if(verdict = '{ACCEPTED}', NULL, raw_line) AS raw_line",
+            )
         )
 
+    def readings(self) -> DataFrame:
+        """One typed reading per accepted line. Index columns and other unknown ones are dropped."""
+        return self._parsed.where(f"verdict = '{ACCEPTED}'").drop("verdict", "raw_line").distinct()
+
     def rejects(self) -> DataFrame:
         """The lines to quarantine, each with its ``reason``."""
-        rejected = self._judged(_spread_out(self._lines)).where(F.col("verdict").isin(*REJECTIONS))
+        rejected = self._parsed.where(f"verdict != '{ACCEPTED}'")
         return rejected.selectExpr("file_id", "line_no", "pump_id", "verdict AS reason", "raw_line").distinct()
 
     def audit(self) -> DataFrame:

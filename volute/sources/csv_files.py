@@ -1,10 +1,9 @@
-"""Reading CSV files from storage."""
+"""Reading the lines of logger exports from storage."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volute.functions.csv_text import as_number, as_text, as_time, common_type, is_missing, narrowest_type
-from volute.functions.sql import quoted, text
+from volute.functions.sql import text
 from volute.operators.series import Series, position
 from volute.sources.folders import exists, materialize
 from volute.sources.tables import load
@@ -12,35 +11,6 @@ from volute.sources.tables import load
 # Finds the pump in paths such as ``pump_id=17/march.csv`` and ``pump-17.csv``.
 PUMP_IN_PATH = r".*pump(?:_id=|[_-])([0-9]+)"
 
-_READ_AS = {
-    "integer": lambda field: f"try_cast({field} AS bigint)",
-    "double": as_number,
-    "timestamp": as_time,
-    "string": as_text,
-}
-
-
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header, giving each column the type that fits all its values.
-
-    Spark's own inference makes text of a column that holds ``NA`` or is empty. Here every spelling of a missing value
-    is null, an empty column is a double one, times have no zone and a blank header becomes ``Unnamed: <place>``.
-    """
-    raw = spark.read.csv(path, header=True, escape='"')
-    fields = [quoted(name) for name in raw.columns]
-    kinds = dict(
-        raw.selectExpr(f"posexplode(array({', '.join(fields)})) AS (place, field)")
-        .where(f"NOT {is_missing('field')}")
-        .selectExpr("place", f"{narrowest_type('field')} AS kind")
-        .groupBy("place")
-        .agg(F.expr(common_type("kind")))
-        .collect()
-    )
-    names = [f"Unnamed: {place}" if name == f"_c{place}" else name for place, name in enumerate(raw.columns)]
-    return raw.selectExpr(
-        *(f"{_READ_AS[kinds.get(n, 'double')](field)} AS {quoted(names[n])}" for n, field in enumerate(fields))
-    )
-
 
 def load_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``export_lines`` or, if there is none, the lines of the CSV files in ``<data_dir>/exports``."""
