@@ -1,6 +1,7 @@
 """CSV files, stored tables and what the jobs leave in their output folders."""
 
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,14 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import assert_same_rows
 from volute.operators.columns import drop_columns_matching
+from volute.operators.lookups import settle
 from volute.plans import cleaning, exports, features, scoring
 from volute.schema import sensor_columns
 from volute.session import side_by_side
-from volute.sources.csv_files import read_export_lines, scan_csv
+from volute.sources.csv_files import read_export_lines
+from volute.sources.csv_scan import scan_csv
 from volute.sources.folders import exists, materialize, scratch_scope
-from volute.sources.store import Output, Table
+from volute.sources.store import ForeignTable, Output, Table
 
 
 def test_scan_csv_infers_types_through_missing_values(spark, tmp_path):
@@ -22,7 +25,7 @@ def test_scan_csv_infers_types_through_missing_values(spark, tmp_path):
         "0,2025-03-09 02:30:00,1.5,,3,NORMAL\n"
         '1,2025-03-09 02:31:00,NA,,NaN,"STOPPED, ""VALVE"""\n'
     )
-    rows = drop_columns_matching(scan_csv(spark, str(tmp_path)))
+    rows = drop_columns_matching(scan_csv(spark, str(tmp_path)).rows)
     assert [kind for _, kind in rows.dtypes] == ["timestamp_ntz", "double", "double", "bigint", "string"]
     assert list(map(tuple, rows.collect())) == [
         (datetime(2025, 3, 9, 2, 30), 1.5, None, 3, "NORMAL"),
@@ -30,6 +33,53 @@ def test_scan_csv_infers_types_through_missing_values(spark, tmp_path):
     ]
 
 
+def test_scan_csv_matches_columns_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("flow,heat\n3,300\n")
+    (tmp_path / "b.csv").write_text("heat,flow,flow\n400,4,x\n")
+    rows = scan_csv(spark, str(tmp_path), order_as="row_no").rows
+    assert rows.columns == ["flow", "heat", "flow.1", "row_no"]
+    assert sorted(map(tuple, rows.collect())) == [(3, 300, None, 1), (4, 400, "x", 2)]
+
+
+def test_scan_csv_keeps_huge_integers_fractions_of_seconds_and_padded_numbers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,at,flow\n99999999999999999999,2025-01-01 00:00:00.5, 2.5\n-1,NA,-Infinity\n")
+    assert list(map(tuple, scan_csv(spark, str(tmp_path)).rows.collect())) == [
+        (Decimal("99999999999999999999"), datetime(2025, 1, 1, 0, 0, 0, 500_000), 2.5),
+        (-1, None, None),
+    ]
+
+
+def test_scan_csv_rejects_malformed_lines(spark, tmp_path):
+    # The broken lines are made up for the test.
+    (tmp_path / "a.csv").write_text('flow,heat\n1,2\n\n1,2,3\n1\n"x,2\n')
+    rows, rejects = scan_csv(spark, str(tmp_path))
+    assert list(map(tuple, rows.collect())) == [(1, 2)]
+    reasons = dict(rejects.select("raw_line", "reason").collect())
+    assert reasons == {"1,2,3": "wrong_field_count", "1": "wrong_field_count", '"x,2': "open_quote"}
+
+
+@pytest.mark.parametrize("n_rows", [10, 100_000])
+def test_settling_runs_its_plan_once(spark, n_rows):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    settled = settle(spark.range(n_rows).mapInArrow(counted, "id long").groupBy("id").count())
+    assert (settled.count(), n_read.value, settled.isLocal()) == (n_rows, n_rows, n_rows == 10)
+
+
+def test_a_table_is_either_replaced_or_appended_to(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for _ in range(3):
+        table.write(spark.range(2))
+    assert table.superseded() == list(table.commits(before=2).values())
+    with pytest.raises(ForeignTable):
+        table.write(spark.range(2), number=0)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path, tiny_limits):
     texts = {7: [f"line {n}" if n % 9 else "" for n in range(1, 400)], 8: ["only"]}
     (tmp_path / "pump_id=7").mkdir()

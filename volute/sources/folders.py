@@ -34,6 +34,16 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_at_once(rows: DataFrame, path: str) -> None:
+    """Write a new Parquet folder whose files all appear together, so that a stream cannot see only some of them."""
+    parent, _, name = path.rpartition("/")
+    unfinished = f"{parent}/_{name}"
+    rows.write.parquet(unfinished)
+    file_system, source = _locate(rows.sparkSession, unfinished)
+    if not file_system.rename(source, _locate(rows.sparkSession, path)[1]):
+        raise OSError(f"Could not move {unfinished} to {path}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -2,12 +2,16 @@
 
 Nothing is overwritten. Each write goes to a new numbered Parquet folder, which counts only once it holds a commit
 marker. A failed write therefore leaves the earlier result usable, and a retried batch is never stored twice.
-A table takes one writer at a time.
+
+Numbers mean something only to the writer that gave them, so a table belongs to one: a stream with its checkpoint, a
+job that numbers its writes, or a job that adds versions. Any other writer is refused.
 """
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +22,22 @@ from volute.sources.folders import create_empty_file, folders_holding, scratch_f
 
 COMMIT_MARKER = "_COMMITTED"
 
+_stream_id: ContextVar[str | None] = ContextVar("stream_id", default=None)
+
+
+class ForeignTable(ValueError):
+    """A table holds the writes of another writer."""
+
+
+@contextmanager
+def writing_for_stream(stream_id: str) -> Iterator[None]:
+    """Count the writes inside the block as those of the streaming query with this id."""
+    token = _stream_id.set(stream_id)
+    try:
+        yield
+    finally:
+        _stream_id.reset(token)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -35,14 +55,30 @@ class Table:
                 folders.setdefault(number, f"{self.path}/{name}")
         return folders
 
+    def _own_commits(self, is_numbered: bool) -> tuple[str, dict[int, str]]:
+        """The present writer's name and the finished writes, all of which must be its own."""
+        stream_id, finished = _stream_id.get(), self.commits()
+        writer = f"stream_{stream_id.replace('-', '')}" if stream_id else "batch" if is_numbered else "version"
+        if any(folder.rsplit("-", 2)[1] != writer for folder in finished.values()):
+            raise ForeignTable(f"{self.path} was written by another job or from another checkpoint; use a new folder")
+        return writer, finished
+
+    def holds(self, number: int) -> bool:
+        """Whether the present writer has finished its write of this number."""
+        return number in self._own_commits(is_numbered=True)[1]
+
+    def superseded(self) -> list[str]:
+        """The folders of a replaced table that ``latest`` no longer reads, for whoever manages retention."""
+        return list(self.commits().values())[:-1]
+
     def commit(self, fill: Callable[[str], None], number: int | None = None) -> str:
         """Have ``fill`` write a new folder, mark it finished and return it. A finished ``number`` is left as it is."""
-        finished = self.commits()
+        writer, finished = self._own_commits(is_numbered=number is not None)
         if number is None:
             number = max(finished, default=-1) + 1
         if number in finished:
             return finished[number]
-        folder = f"{self.path}/{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{number:08d}-{writer}-{uuid.uuid4().hex[:8]}"
         fill(folder)
         create_empty_file(self.spark, f"{folder}/{COMMIT_MARKER}")
         return folder
