@@ -5,6 +5,9 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, frame, roc_area
 from volute.operators import model as model_module
@@ -14,8 +17,11 @@ from volute.operators.lookups import local_table
 from volute.operators.model import FailureModel, Node
 from volute.operators.search import SEARCH_SPACE, Trial, best_trial, guided_search
 from volute.operators.training import Fits
+from volute.operators.wide_trees import fit_wide_trees
+from volute.plans import scoring
+from volute.schema import SEED
 from volute.sources.folders import materialize
-from volute.sources.models import load_newest_model, save_model
+from volute.sources.models import load_models, load_newest_model, save_model
 from volute.sources.store import Table
 
 PARAMS = TreeParams(max_depth=3, n_estimators=6, learning_rate=0.3, scale_pos_weight=3)
@@ -79,9 +85,29 @@ def test_holdout_results_from_counts_equal_those_from_scoring_rows(rows, cells):
 
 def test_large_models_score_as_compiled_ones_do(spark, rows, awkward_fleet, monkeypatch):
     model = load_newest_model(spark, awkward_fleet)
-    compiled = model.with_probability(rows)
+    compiled, leaves = model.with_probability(rows), rows.select(model.leaves()).collect()
     monkeypatch.setattr(model_module, "MAX_COMPILED_NODES", 0)
     assert_same_rows(model.with_probability(rows), compiled, tolerance=1e-12)
+    assert rows.select(model.leaves()).collect() == leaves
+
+
+def test_wide_trees_score_as_spark_ml_does(rows):
+    components = ["pc1", "pc2", "pc3"]
+    model = FailureModel(1, datetime(2025, 1, 1), PARAMS, [], fit_wide_trees(rows, components, PARAMS))
+    points = rows.withColumns({"features": array_to_vector(F.array(*components)), "weight": 1 + 2.0 * rows.label})
+    learner = GBTClassifier(weightCol="weight", maxDepth=3, maxIter=6, stepSize=0.3, seed=SEED)
+    both = model.with_probability(learner.fit(points).transform(points), "own")
+    np.testing.assert_allclose(*zip(*both.select("own", vector_to_array("probability")[1]).collect()))
+
+
+def test_a_registry_serves_all_its_versions(spark, awkward_fleet, tmp_path, monkeypatch):
+    models, registry = list(load_models(spark, awkward_fleet)), Table(spark, str(tmp_path))
+    for model in [*models, models[-1]]:
+        save_model(model, registry)
+    assert load_newest_model(spark, registry.path) == models[0]
+    expected = scoring.compare_saved_models(spark, awkward_fleet)
+    monkeypatch.setattr(scoring, "MODELS_PER_PASS", 2)
+    assert_same_rows(scoring.compare_saved_models(spark, awkward_fleet, registry.path), expected)
 
 
 def test_a_failed_save_raises_and_leaves_the_earlier_model(spark, small_fleet, tmp_path):
@@ -121,3 +147,20 @@ def test_a_stopped_search_resumes_without_repeating_trials(spark, tmp_path, trie
     resumed = guided_search(None, log, 30)
     assert len(tried) == 30
     assert resumed == guided_search(None, Table(spark, str(tmp_path / "unbroken")), 30)
+
+
+def test_a_search_that_fails_amid_a_batch_of_trials_repeats_only_that_batch(spark, tmp_path, tried, monkeypatch):
+    log, run_trials = Table(spark, str(tmp_path / "stopped")), search.run_trials
+
+    def failing_at_the_fourteenth(fits, candidates):
+        trials = run_trials(fits, candidates[: 14 - len(tried)])
+        if len(tried) == 14:
+            raise OSError("The power is off")
+        return trials
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(search, "run_trials", failing_at_the_fourteenth)
+        guided_search(None, log, 30)
+    resumed = guided_search(None, log, 30)
+    assert (len(tried), log.appended().count()) == (34, 30)
+    assert resumed == guided_search(None, Table(spark, str(tmp_path / "unbroken")), 30)

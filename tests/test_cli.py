@@ -5,6 +5,7 @@ import pytest
 from volute.cli import build_parser, job_arguments, main
 from volute.jobs import all_jobs
 from volute.operators.boosting import TreeParams
+from volute.operators.cleaner import Cleaning
 from volute.operators.rebalancing import Rebalancer
 
 
@@ -13,11 +14,13 @@ def test_help_lists_every_job():
 
 
 def test_options_follow_the_jobs_parameters():
-    options = build_parser().parse_args(["train_classifier", "data", "--max-depth", "3", "--reach", "0.4"])
+    flags = ["--max-depth", "3", "--neighbour-search", "approximate", "--fill-method", "cluster"]
+    options = build_parser().parse_args(["train_classifier", "data", *flags])
     assert job_arguments(all_jobs()[options.job], options) == {
         "output_dir": None,
         "params": TreeParams(max_depth=3),
-        "rebalancer": Rebalancer(reach=0.4),
+        "rebalancer": Rebalancer(neighbour_search="approximate"),
+        "cleaning": Cleaning(fill_method="cluster"),
     }
     with pytest.raises(SystemExit):
         build_parser().parse_args(["null_profile", "data", "--bins", "3"])

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from volute.jobs import all_jobs
-from volute.plans import breakdowns, cleaning, field_detectors
+from volute.operators.lookups import attach, join_side, settle
+from volute.plans import breakdowns, cleaning, features, field_detectors
 from volute.sources.models import load_newest_model
 from volute.sources.tables import load
 
@@ -32,6 +33,17 @@ def test_scoring_is_a_projection_in_the_jvm(spark, small_fleet, capsys):
     assert not re.search("Exchange|Python|Arrow", plan_of(scored.where("broken_pred = 1"), capsys))
 
 
+def test_components_are_projected_in_the_jvm(spark, small_fleet, capsys):
+    assert not re.search("Exchange|Python|Arrow", plan_of(features.pca_project(spark, small_fleet), capsys))
+
+
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (10_000, False)])
+def test_a_few_rows_are_broadcast_only_if_they_are_narrow_too(spark, capsys, length, is_broadcast):
+    rows, facts = spark.range(10), spark.range(500).selectExpr("id", f"array_repeat(0D, {length}) AS vector")
+    for joined in (attach(rows, settle(facts), ["id"]), rows.join(join_side(facts), "id")):
+        assert ("SortMergeJoin" not in plan_of(joined, capsys)) == is_broadcast
+
+
 @pytest.mark.parametrize("job", [breakdowns.status_episodes, field_detectors.classification_metrics])
 def test_jobs_that_need_no_sensor_read_none(spark, small_fleet, capsys, job):
     assert not re.search("ReadSchema: .*sensor_", plan_of(job(spark, small_fleet), capsys))

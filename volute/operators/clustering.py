@@ -1,11 +1,16 @@
 """Grouping similar readings by k-means, to find operating modes or to fill gaps."""
 
-from pyspark.ml.clustering import KMeans
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volute.functions.sql import exprs, number, quoted
+from volute.functions.sql import computed_once, exprs, number, quoted
 from volute.operators.lookups import attach, local_table
 from volute.operators.scaling import MAIN_FIT, Scaler
 from volute.schema import SEED, sensor_columns
@@ -15,20 +20,27 @@ MAX_ITERATIONS = 100
 # k-means stops once no centre moves further than this many standard deviations.
 TOLERANCE = 0.02
 
+CLUSTER_FILL_SCHEMA = "cluster_no int, sensor string, centre double, scale double, fill double"
 
-def assign_clusters(rows: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
-    """Add the k-means ``cluster`` of each row's standardised ``vector``."""
-    if rows.where("size(vector) > 0").isEmpty():
-        return rows.withColumn("cluster", F.lit(0))
-    points = rows.withColumn("_point", array_to_vector("vector"))
+
+def _k_means(rows: DataFrame, n_clusters: int, seed: int) -> KMeansModel:
+    points = rows.select(array_to_vector("vector").alias("_point"))
     k_means = KMeans(
         featuresCol="_point", predictionCol="cluster", k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    model = k_means.fit(points.select("_point"))
+    model = k_means.fit(points)
     if len(model.clusterCenters()) < n_clusters and model.summary.trainingCost > 0:
         # Far outliers can take all the draws that choose the first centres. Further draws get past them.
-        model = k_means.setInitSteps(2 * n_clusters).fit(points.select("_point"))
-    return model.transform(points).drop("_point")
+        model = k_means.setInitSteps(2 * n_clusters).fit(points)
+    return model
+
+
+def assign_clusters(rows: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
+    """Add the k-means ``cluster`` of each row's standardised ``vector``."""
+    if rows.where("size(vector) > 0").isEmpty():
+        return rows.withColumn("cluster", F.lit(0))
+    points = rows.withColumn("_point", array_to_vector("vector"))
+    return _k_means(rows, n_clusters, seed).transform(points).drop("_point")
 
 
 def operating_modes(scaled: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
@@ -52,22 +64,54 @@ def operating_modes(scaled: DataFrame, n_clusters: int = N_CLUSTERS, seed: int =
     return attach(clustered, modes, ["cluster"]).withColumn("distance", F.expr(distance)).drop("cluster", "centre")
 
 
-def fill_from_clusters(readings: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
-    """Fill each null sensor value with its mean in the reading's cluster, or in all readings if the cluster has none.
+class ClusterFill(NamedTuple):
+    """One sensor in one cluster: its value at the centre, the weight of a unit away from that, and its fill value."""
+
+    cluster_no: int
+    sensor: str
+    centre: float
+    scale: float
+    fill: float
+
+
+def fit_cluster_fills(readings: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> tuple[ClusterFill, ...]:
+    """Cluster one fit of distinct readings. A sensor's fill is its mean in the cluster, or overall if that has none.
 
-    ``readings`` is one fit of distinct readings. The result adds ``cluster_no``, from 1.
+    Clusters count from 1. Number 0 holds the overall means, which stand in for missing values in distances.
     """
     sensors = sensor_columns(readings)
     scaler = Scaler.fit(readings, sensors)
-    scaled = scaler.transform(readings.withColumn("_raw", F.struct(*sensors)))
-    clustered = assign_clusters(scaled, n_clusters, seed).selectExpr("* EXCEPT (_raw, vector)", "_raw.*")
-    overall = scaler.statistics[MAIN_FIT][0] if scaler.statistics else ()
-    means = ", ".join(f"coalesce(avg({quoted(sensor)}), {number(mean)})" for sensor, mean in zip(sensors, overall))
-    clusters = clustered.groupBy("cluster").agg(F.expr(f"cast(array({means}) AS array<double>)")).collect()
-    fills = local_table(
-        readings.sparkSession,
-        ((cluster_no, *cluster) for cluster_no, cluster in enumerate(sorted(clusters), start=1)),
-        "cluster_no int, cluster int, fills array<double>",
-    )
-    filled = {sensor: F.expr(f"coalesce({quoted(sensor)}, get(fills, {n}))") for n, sensor in enumerate(sensors)}
-    return attach(clustered, fills, ["cluster"]).withColumns(filled).drop("cluster", "fills")
+    if not scaler.statistics:
+        return ()
+    means, deviations = scaler.statistics[MAIN_FIT].tolist()
+    centres = [[0.0] * len(sensors), *_k_means(scaler.transform(readings), n_clusters, seed).clusterCenters()]
+    clusters = [
+        ClusterFill(cluster_no, sensor, mean + deviation * float(z), 1 / deviation if deviation else 0.0, mean)
+        for cluster_no, centre in enumerate(centres)
+        for sensor, mean, deviation, z in zip(sensors, means, deviations, centre)
+    ]
+    members = _with_nearest_cluster(readings, clusters).groupBy("cluster_no")
+    averages = members.agg(*(F.avg(sensor).alias(sensor) for sensor in sensors))
+    found = {(row.cluster_no, s): row[s] for row in averages.collect() for s in sensors if row[s] is not None}
+    return tuple(sorted(own._replace(fill=found.get((own.cluster_no, own.sensor), own.fill)) for own in clusters))
+
+
+def _with_nearest_cluster(readings: DataFrame, clusters: Sequence[ClusterFill]) -> DataFrame:
+    overall, *centres = [list(own) for _, own in groupby(sorted(clusters), lambda own: own.cluster_no)] or [[]]
+    values = [f"coalesce({quoted(own.sensor)}, {number(own.centre)})" for own in overall]
+    rows = readings.selectExpr("*", "1 AS cluster_no", "double('inf') AS _least")
+    for centre in centres:
+        gaps = (f"({value} - {number(own.centre)}) * {number(own.scale)}" for value, own in zip(values, centre))
+        rows = rows.selectExpr("*", computed_once({"_square": " + ".join(f"pow({gap}, 2)" for gap in gaps)}))
+        nearest = f"if(_square < _least, {centre[0].cluster_no}, cluster_no) AS cluster_no"
+        rows = rows.selectExpr("* EXCEPT (cluster_no, _least, _square)", nearest, "least(_least, _square) AS _least")
+    return rows.drop("_least")
+
+
+def fill_from_clusters(readings: DataFrame, clusters: Sequence[ClusterFill]) -> DataFrame:
+    """Add the nearest ``cluster_no`` and give each null sensor value that cluster's fill. Nothing is refitted."""
+    fills = defaultdict(list)
+    for own in sorted(clusters):
+        fills[own.sensor].append(own.fill)
+    filled = {sensor: F.coalesce(sensor, F.lit(values)[F.col("cluster_no")]) for sensor, values in fills.items()}
+    return _with_nearest_cluster(readings, clusters).withColumns(filled)

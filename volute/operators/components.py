@@ -8,12 +8,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from volute.functions.sql import computed_once
 from volute.functions.vectors import rows_by_key, to_matrix
-from volute.operators.lookups import local_table
+from volute.operators.lookups import attach, local_table
+from volute.operators.model import FeatureWeights
 from volute.operators.scaling import FIT, Scaler, aggregate_vectors
-from volute.schema import COMPONENTS
+from volute.schema import COMPONENTS, component_names
 
 # Variances and loadings smaller than this are floating-point noise.
 NOISE = 1e-9
@@ -74,20 +75,15 @@ class Components:
 
     def project(self, rows: DataFrame) -> DataFrame:
         """Replace ``vector`` by its centred coordinates ``pc1``, ``pc2``, ..."""
-        fits = rows.sparkSession.sparkContext.broadcast({n: (a.center, a.loadings) for n, a in self.fits.items()})
-        names = [f"pc{rank}" for rank in range(1, self.n_axes + 1)]
-
-        @F.arrow_udf(", ".join(f"{name} double" for name in names))
-        def coordinates(fit_ids: pa.Array, vectors: pa.Array) -> pa.Array:
-            matrix, result = to_matrix(vectors), np.empty((len(vectors), len(names)))
-            for fit_id, own in rows_by_key(fit_ids):
-                center, loadings = fits.value[fit_id]
-                # Unlike a matrix product, this gives equal vectors equal results wherever they lie in a batch.
-                result[own] = np.einsum("rf,af->ra", matrix[own] - center, loadings.T.copy())
-            return pa.StructArray.from_arrays(list(result.T), names)
-
-        projected = rows.withColumn("_point", coordinates("fit_id", "vector"))
-        return projected.selectExpr("* EXCEPT (vector, _point)", "_point.*")
+        n_features = len(self.features)
+        records = ((fit_id, own.loadings.T.ravel(), own.center @ own.loadings) for fit_id, own in self.fits.items())
+        axes = local_table(rows.sparkSession, records, "fit_id long, _loadings array<double>, _offsets array<double>")
+        # A step per axis keeps each generated method short enough for the JVM to compile.
+        rows = attach(rows.selectExpr("* EXCEPT (vector)", computed_once({"vector": "vector"})), axes, FIT)
+        for axis, name in enumerate(component_names(self.n_axes)):
+            terms = (f"get(vector, {n}) * get(_loadings, {axis * n_features + n})" for n in range(n_features))
+            rows = rows.selectExpr("*", computed_once({name: f"{' + '.join(terms)} - get(_offsets, {axis})"}))
+        return rows.drop("vector", "_loadings", "_offsets")
 
     def spreads(self, spark: SparkSession) -> DataFrame:
         """A row per fit with the standard deviations of its components as the array ``spreads``."""
@@ -123,5 +119,4 @@ class Components:
             for fit_id, axes in self.fits.items()
             for place, feature in enumerate(self.features)
         )
-        numbers = ["train_mean", "train_std", "center", *(f"loading_{rank + 1}" for rank in range(self.n_axes))]
-        return local_table(spark, records, "fit_id long, feature string, " + ", ".join(f"{n} double" for n in numbers))
+        return local_table(spark, records, f"fit_id long, {FeatureWeights.schema(self.n_axes)}")

@@ -1,8 +1,8 @@
 """Looking into fitted models: how they compare, what each tree adds and what each feature is worth."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.functions.metrics import COUNTS, confusion_counts, log_loss, metrics
@@ -10,44 +10,45 @@ from volute.functions.sql import computed_once, exprs, number
 from volute.functions.values import is_flagged
 from volute.operators.lookups import attach, local_table
 from volute.operators.model import FailureModel
-from volute.schema import COMPONENTS
 
 # A mean change in probability below this is floating-point noise.
 NO_CHANGE = 1e-12
 
 
-def compare_models(rows: DataFrame, models: Sequence[FailureModel]) -> DataFrame:
-    """Score labelled feature rows with every model in one pass. The best has the highest F1, then is the newest."""
-    for place, model in enumerate(models):
-        rows = model.score(rows).withColumnRenamed("broken_pred", f"_flag{place}").drop(*COMPONENTS, "probability")
-    flags = ", ".join(f"_flag{place}" for place in range(len(models)))
-    counts = (
-        rows.selectExpr("label", f"posexplode(cast(array({flags}) AS array<int>)) AS (place, broken_pred)")
+def with_probabilities(rows: DataFrame, models: Sequence[FailureModel]) -> DataFrame:
+    """Add the array of the models' ``probabilities`` to feature rows."""
+    names = [f"_probability{place}" for place in range(len(models))]
+    for model, name in zip(models, names):
+        rows = model.with_probability(model.with_components(rows), name).drop(*model.components)
+    return rows.withColumn("probabilities", F.array(*names)).drop(*names)
+
+
+def count_outcomes(rows: DataFrame, models: Sequence[FailureModel]) -> list[tuple]:
+    """Score labelled feature rows with some models in one pass: each one's id, time and confusion counts."""
+    found = (
+        with_probabilities(rows, models)
+        .selectExpr("label", "posexplode(probabilities) AS (place, probability)")
         .groupBy("place")
-        .agg(*exprs(*confusion_counts("broken_pred = 1")))
-    )
-    names = local_table(
-        rows.sparkSession,
-        ((place, model.model_id, model.saved_at) for place, model in enumerate(models)),
-        "place int, model_id long, saved_at timestamp_ntz",
-    )
-    return (
-        names.join(counts, "place", "left")
-        .fillna(0, list(COUNTS))
-        .selectExpr("*", *metrics("f1"))
-        .agg(F.expr("sort_array(collect_list(struct(f1, saved_at, model_id, tn, fp, fn, tp)), false) AS ranking"))
-        .selectExpr("posexplode(ranking) AS (rank, result)")
-        .selectExpr("result.model_id", *(f"result.{name}" for name in COUNTS), "result.f1", "rank = 0 AS is_best")
+        .agg(*exprs(*confusion_counts(is_flagged("probability"))))
     )
+    counts = {place: own for place, *own in found.collect()}
+    return [(own.model_id, own.saved_at, *counts.get(place, [0] * len(COUNTS))) for place, own in enumerate(models)]
+
+
+def rank_models(spark: SparkSession, outcomes: Iterable[tuple]) -> DataFrame:
+    """The results of ``count_outcomes`` with their F1. The best has the highest, and then is the newest."""
+    schema = "model_id long, saved_at timestamp_ntz, " + ", ".join(f"{name} long" for name in COUNTS)
+    results = local_table(spark, outcomes, schema).selectExpr("*", *metrics("f1"))
+    best = results.selectExpr("max(struct(f1, saved_at, model_id)).model_id AS best_id")
+    return attach(results, best, []).selectExpr("model_id", *COUNTS, "f1", "model_id = best_id AS is_best")
 
 
 def staged_quality(rows: DataFrame, model: FailureModel) -> DataFrame:
     """The log loss, counts and F1 of the model cut off after each of its trees."""
-    leaves = F.array(*(model.leaf_sum([tree_no]) for tree_no in model.trees)).cast("array<double>")
     # Readings that reach the same leaves are counted first, so running sums are taken per path and not per reading.
     paths = (
         model.with_components(rows)
-        .select("label", leaves.alias("leaves"))
+        .select("label", model.leaves().alias("leaves"))
         .groupBy("label", "leaves")
         .agg(F.expr("count(*) AS n"))
     )
@@ -70,15 +71,15 @@ def feature_influence(rows: DataFrame, model: FailureModel) -> DataFrame:
     """Per feature: how far probabilities move, and how many flags flip, when it is replaced by its training mean."""
 
     def without_feature(component: str) -> str:
-        loadings = ", ".join(number(weights.loadings[component]) for weights in model.features)
+        loadings = ", ".join(number(weights.loadings[components.index(component)]) for weights in model.features)
         return f"{component} - z * coalesce(get(array({loadings}), place), 0D)"
 
-    z_values = ", ".join(model.standardised(rows).values())
+    components, z_values = model.components, ", ".join(model.standardised(rows).values())
     before, after = is_flagged("probability"), is_flagged("changed")
     effects = (
         model.score(rows)
-        .selectExpr(*COMPONENTS, "probability", f"posexplode(cast(array({z_values}) AS array<double>)) AS (place, z)")
-        .selectExpr("place", "probability", computed_once({name: without_feature(name) for name in COMPONENTS}))
+        .selectExpr(*components, "probability", f"posexplode(cast(array({z_values}) AS array<double>)) AS (place, z)")
+        .selectExpr("place", "probability", computed_once({name: without_feature(name) for name in components}))
         .transform(model.with_probability, "changed")
         .groupBy("place")
         .agg(

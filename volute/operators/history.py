@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from volute.functions.clock import elapsed_hours
 from volute.functions.sql import quoted
 from volute.functions.values import failure_label, has_status
-from volute.operators.columns import drop_sparse_columns, missing_as_null
+from volute.operators.columns import MAX_NULL_PCT, drop_sparse_columns, missing_as_null
+from volute.operators.lookups import attach, settle
 from volute.operators.series import Measure, Series, last_present, next_present, position, running_min, running_sum
 from volute.schema import BROKEN, sensor_columns
 from volute.session import side_by_side
@@ -60,9 +61,16 @@ def backward_fill(readings: DataFrame, series: Series) -> DataFrame:
     return series.scan(missing_as_null(timed(readings), sensors), fills, distinct=True)
 
 
-def without_sparse_sensors(readings: DataFrame) -> DataFrame:
-    """The timed readings without the sensors that over half of them miss."""
-    return drop_sparse_columns(timed(readings), sensor_columns(readings), READING_ID)
+def with_operating_hours(rows: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add ``operational_hr`` to rows, from their pump's earliest time among the readings, without sorting either."""
+    origins = settle(timed(readings).groupBy("pump_id").agg(F.expr("min(ts) AS _origin")))
+    hours = F.expr(elapsed_hours("_origin", "ts"))
+    return attach(rows, origins, ["pump_id"]).withColumn("operational_hr", hours).drop("_origin")
+
+
+def without_sparse_sensors(readings: DataFrame, max_null_pct: float = MAX_NULL_PCT) -> DataFrame:
+    """The timed readings without the sensors that over half of them miss, or over another percentage."""
+    return drop_sparse_columns(timed(readings), sensor_columns(readings), READING_ID, max_null_pct)
 
 
 def clean_history(readings: DataFrame, **measures: Measure) -> DataFrame:

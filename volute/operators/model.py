@@ -1,10 +1,11 @@
-"""A fitted failure classifier: scaling, three principal components and boosted trees."""
+"""A fitted failure classifier: cleaning, scaling, principal components and boosted trees."""
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
+from itertools import count, cycle, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from volute.functions.sql import computed_once, number, quoted
 from volute.functions.values import flag, logistic
+from volute.functions.vectors import to_matrix
 from volute.operators.boosting import TreeParams
-from volute.schema import COMPONENTS
+from volute.operators.cleaner import Cleaner
+from volute.schema import COMPONENTS, component_names
 
 # Trees become SQL up to this many nodes in all. Larger models are walked in NumPy.
 MAX_COMPILED_NODES = 1_000
@@ -30,14 +33,23 @@ class FeatureWeights(NamedTuple):
     train_mean: float
     train_std: float
     center: float
-    loading_1: float
-    loading_2: float
-    loading_3: float
+    loadings: tuple[float, ...]
 
-    @property
-    def loadings(self) -> dict[str, float]:
-        """The loadings by component name."""
-        return dict(zip(COMPONENTS, (self.loading_1, self.loading_2, self.loading_3)))
+    @staticmethod
+    def schema(n_components: int) -> str:
+        """The columns of a stored record, which has one per loading."""
+        numbers = ["train_mean", "train_std", "center", *(f"loading_{rank + 1}" for rank in range(n_components))]
+        return "feature string, " + ", ".join(f"{name} double" for name in numbers)
+
+    @classmethod
+    def from_record(cls, record: Mapping) -> "FeatureWeights":
+        """Read a stored record."""
+        loadings = takewhile(lambda value: value is not None, (record.get(f"loading_{rank}") for rank in count(1)))
+        return cls(*(record[name] for name in cls._fields[:-1]), tuple(loadings))
+
+    def as_record(self) -> tuple:
+        """The values in the order of ``schema``."""
+        return *self[:-1], *self.loadings
 
 
 class Node(NamedTuple):
@@ -49,10 +61,9 @@ class Node(NamedTuple):
     threshold: float | None
     leaf_value: float | None
 
-    @property
-    def can_split(self) -> bool:
-        """Whether the node names both a component and a threshold."""
-        return self.threshold is not None and self.split_pc in range(1, len(COMPONENTS) + 1)
+    def can_split(self, n_components: int) -> bool:
+        """Whether the node names both one of the components and a threshold."""
+        return self.threshold is not None and self.split_pc in range(1, n_components + 1)
 
 
 Tree = Mapping[int, Node]
@@ -60,13 +71,27 @@ Tree = Mapping[int, Node]
 
 @dataclass(frozen=True)
 class FailureModel:
-    """Everything needed to score a reading. Scoring is a projection: it shuffles nothing and refits nothing."""
+    """Everything needed to score a reading. Scoring is a projection: it shuffles nothing and refits nothing.
+
+    A model with a ``horizon`` warns of a failure within that many readings; the others recognise one as it happens.
+    """
 
     model_id: int
     saved_at: datetime
     params: TreeParams
     features: Sequence[FeatureWeights]
     nodes: Sequence[Node]
+    cleaner: Cleaner = Cleaner()
+    horizon: int = 0
+
+    @property
+    def components(self) -> tuple[str, ...]:
+        """The names of the components that the trees test."""
+        return component_names(len(self.features[0].loadings)) if self.features else COMPONENTS
+
+    def renamed(self, names: Mapping[str, str]) -> "FailureModel":
+        """The same model for a table in which some features have other names."""
+        return replace(self, features=[w._replace(feature=names.get(w.feature, w.feature)) for w in self.features])
 
     @cached_property
     def trees(self) -> dict[int, Tree]:
@@ -87,41 +112,47 @@ class FailureModel:
         }
 
     def with_components(self, rows: DataFrame) -> DataFrame:
-        """Add ``pc1`` to ``pc3``."""
+        """Add ``pc1``, ``pc2``, ..."""
         z = self.standardised(rows)
         centred = {f"_centred{n}": f"{z[w.feature]} - {number(w.center)}" for n, w in enumerate(self.features)}
 
-        def component(name: str) -> str:
-            terms = (f"{value} * {number(w.loadings[name])}" for value, w in zip(centred, self.features))
+        def component(place: int) -> str:
+            terms = (f"{value} * {number(w.loadings[place])}" for value, w in zip(centred, self.features))
             return " + ".join(terms) or "0D"
 
         return (
             rows.selectExpr("*", *(f"{value} AS {name}" for name, value in centred.items()))
-            .selectExpr("*", computed_once({name: component(name) for name in COMPONENTS}))
+            .selectExpr("*", computed_once({name: component(place) for place, name in enumerate(self.components)}))
             .drop(*centred)
         )
 
-    def leaf_sum(self, tree_nos: Sequence[int]) -> Column:
-        """The sum of the leaves that ``pc1`` to ``pc3`` lead to in these trees."""
-        trees = [self.trees[tree_no] for tree_no in tree_nos]
+    def _walk(self, trees: Sequence[Tree], summed: bool) -> Column:
+        """The leaves that the components lead to in these trees, as their sum or as an array."""
         if len(self.nodes) <= MAX_COMPILED_NODES:
-            return F.expr(" + ".join(map(_as_sql, trees)))
+            leaves = [_as_sql(tree, self.components) for tree in trees]
+            return F.expr(" + ".join(leaves) if summed else f"cast(array({', '.join(leaves)}) AS array<double>)")
+
+        @F.arrow_udf("double" if summed else "array<double>")
+        def reached(points: pa.Array) -> pa.Array:
+            components, leaves = to_matrix(points).T.copy(), np.zeros((1 if summed else len(trees), len(points)))
+            for tree, sums in zip(trees, cycle(leaves)):
+                _add_leaves(tree, components, np.arange(len(points)), sums)
+            if summed:
+                return pa.array(leaves[0])
+            return pa.FixedSizeListArray.from_arrays(leaves.T.ravel(), len(trees)).cast(pa.list_(pa.float64()))
 
-        @F.arrow_udf("double")
-        def sum_of_leaves(pc1: pa.Array, pc2: pa.Array, pc3: pa.Array) -> pa.Array:
-            components, sums = np.stack([pc1, pc2, pc3]), np.zeros(len(pc1))
-            for tree in trees:
-                _add_leaves(tree, components, np.arange(len(sums)), sums)
-            return pa.array(sums)
+        return reached(F.array(*self.components))
 
-        return sum_of_leaves(*COMPONENTS)
+    def leaves(self) -> Column:
+        """The array of the leaves that the components lead to, tree by tree."""
+        return self._walk(list(self.trees.values()), summed=False)
 
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
-        """Add the probability of failure to rows that have ``pc1`` to ``pc3``."""
+        """Add the probability of failure to rows that have the components."""
         n_steps = math.ceil(len(self.nodes) / NODES_PER_STEP) if len(self.nodes) <= MAX_COMPILED_NODES else 1
         rows = rows.withColumn("_log_odds", F.lit(0.0))
         for step in range(min(n_steps, len(self.trees))):
-            summed = rows.withColumn("_leaves", self.leaf_sum(list(self.trees)[step::n_steps]))
+            summed = rows.withColumn("_leaves", self._walk(list(self.trees.values())[step::n_steps], summed=True))
             running_total = computed_once({"_log_odds": "_log_odds + _leaves"})
             rows = summed.selectExpr("* EXCEPT (_log_odds, _leaves)", running_total)
         return rows.withColumn(name, F.expr(logistic("_log_odds"))).drop("_log_odds")
@@ -131,16 +162,17 @@ class FailureModel:
         return self.with_probability(self.with_components(rows)).withColumn("broken_pred", F.expr(flag("probability")))
 
 
-def _as_sql(tree: Tree, node_no: int = 1) -> str:
+def _as_sql(tree: Tree, components: Sequence[str], node_no: int = 1) -> str:
     node = tree.get(node_no)
     if node is None:
         return "0D"
     if node.leaf_value is not None:
         return number(node.leaf_value)
-    otherwise = _as_sql(tree, 2 * node_no + 1)
-    if not node.can_split:
+    otherwise = _as_sql(tree, components, 2 * node_no + 1)
+    if not node.can_split(len(components)):
         return otherwise
-    return f"if({COMPONENTS[node.split_pc - 1]} < {number(node.threshold)}, {_as_sql(tree, 2 * node_no)}, {otherwise})"
+    below = _as_sql(tree, components, 2 * node_no)
+    return f"if({components[node.split_pc - 1]} < {number(node.threshold)}, {below}, {otherwise})"
 
 
 def _add_leaves(tree: Tree, components: np.ndarray, rows: np.ndarray, sums: np.ndarray, node_no: int = 1) -> None:
@@ -150,6 +182,7 @@ def _add_leaves(tree: Tree, components: np.ndarray, rows: np.ndarray, sums: np.n
     if node.leaf_value is not None:
         sums[rows] += node.leaf_value
         return
-    below = components[node.split_pc - 1][rows] < node.threshold if node.can_split else np.zeros(len(rows), bool)
+    splits = node.can_split(len(components))
+    below = components[node.split_pc - 1][rows] < node.threshold if splits else np.zeros(len(rows), bool)
     _add_leaves(tree, components, rows[below], sums, 2 * node_no)
     _add_leaves(tree, components, rows[~below], sums, 2 * node_no + 1)

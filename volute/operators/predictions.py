@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volute.functions.clock import elapsed_hours
 from volute.functions.sql import exprs
 from volute.functions.values import failure_label, flag, valid_score
-from volute.operators.history import forward_fill, timed
-from volute.operators.lookups import attach, settle
+from volute.operators.history import forward_fill, timed, with_operating_hours
 from volute.operators.series import Series
 
 PREDICTION_KEY = ("model_name", "reading_id")
@@ -44,9 +42,7 @@ def reading_labels(readings: DataFrame) -> DataFrame:
 
 def labels_with_hours(readings: DataFrame) -> DataFrame:
     """``reading_labels`` of the timed readings with ``operational_hr``, computed without sorting any series."""
-    origins = settle(timed(readings).groupBy("pump_id").agg(F.expr("min(ts) AS origin")))
-    labels = attach(reading_labels(timed(readings)), origins, ["pump_id"])
-    return labels.withColumn("operational_hr", F.expr(elapsed_hours("origin", "ts"))).drop("origin")
+    return with_operating_hours(reading_labels(timed(readings)), readings)
 
 
 def judged_predictions(log: DataFrame, readings: DataFrame) -> DataFrame:

@@ -35,10 +35,13 @@ def status_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot_rows(load(spark, data_dir, "sensor_readings"), "machine_status", READING_ID)
 
 
-def status_indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the machine status as one 0/1 column per status found in the data."""
+def status_indicator_columns(spark: SparkSession, data_dir: str, categories: str | None = None) -> DataFrame:
+    """Encode the machine status as one 0/1 column per status found in the data.
+
+    Name the ``categories``, separated by commas, to fix the columns or if the data has over a thousand statuses.
+    """
     statuses = load(spark, data_dir, "sensor_readings").select(*READING_ID, "machine_status")
-    return one_hot(statuses, "machine_status").distinct()
+    return one_hot(statuses, "machine_status", categories.split(",") if categories else None).distinct()
 
 
 @scratch_scope()
@@ -106,5 +109,6 @@ def cluster_impute(spark: SparkSession, data_dir: str, n_clusters: int = cluster
     readings = timed(load(spark, data_dir, "sensor_readings"))
     sensors = sensor_columns(drop_sparse_columns(readings, sensor_columns(readings), READING_ID))
     distinct = missing_as_null(readings.select(*READING_ID, *sensors), sensors).distinct()
-    filled = clustering.fill_from_clusters(materialize(as_one_fit(distinct)), n_clusters)
+    stored = materialize(as_one_fit(distinct))
+    filled = clustering.fill_from_clusters(stored, clustering.fit_cluster_fills(stored, n_clusters))
     return filled.selectExpr("reading_id", "cluster_no", *all_sensors(filled))

@@ -1,18 +1,43 @@
 """The feature rows that the modelling jobs start from."""
 
+from dataclasses import dataclass, replace
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from volute.operators.history import clean_history
+from volute.operators.cleaner import Cleaner, Cleaning
+from volute.operators.model import FailureModel
 from volute.operators.scaling import Scaler, as_one_fit
 from volute.schema import feature_columns
 from volute.sources.folders import materialize
 from volute.sources.tables import load
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with each reading's time, as one fit, stored for the several passes that fitting takes."""
-    cleaned = clean_history(load(spark, data_dir, "sensor_readings"))
-    return materialize(as_one_fit(cleaned.select("reading_id", "pump_id", "ts", *feature_columns(cleaned), "label")))
+@dataclass(frozen=True)
+class TrainingData:
+    """A folder's readings under a choice of cleaning. Nothing is computed until it is asked for."""
+
+    spark: SparkSession
+    data_dir: str
+    cleaning: Cleaning = Cleaning()
+
+    @cached_property
+    def _fitted(self) -> tuple[Cleaner, DataFrame]:
+        return Cleaner.fit(load(self.spark, self.data_dir, "sensor_readings"), self.cleaning)
+
+    def rows(self) -> DataFrame:
+        """The feature table with each reading's time, as one fit, stored for the several passes that fitting takes."""
+        cleaner, dense = self._fitted
+        return materialize(as_one_fit(cleaner.features(dense)))
+
+    def with_cleaner(self, model: FailureModel) -> FailureModel:
+        """A model trained on ``rows``, made to clean the readings that it scores in the same way."""
+        return replace(model, cleaner=self._fitted[0])
+
+
+def training_rows(spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()) -> DataFrame:
+    """``TrainingData.rows``, for jobs that save no model."""
+    return TrainingData(spark, data_dir, cleaning).rows()
 
 
 def scaled_rows(spark: SparkSession, data_dir: str) -> tuple[Scaler, DataFrame]:

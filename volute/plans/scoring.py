@@ -4,27 +4,46 @@
 """
 
 import logging
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from volute.operators import diagnostics
-from volute.operators.history import forward_fill, labelled, pump_series, timed
-from volute.operators.lookups import attach, settle
-from volute.operators.predictions import predicted_failures
+from volute.operators.alarm_budget import CUT_SCHEMA, alarm_terms, cuts_within_budget
+from volute.operators.history import timed
+from volute.operators.lookups import attach, local_table, settle
+from volute.operators.model import FailureModel
+from volute.operators.predictions import actual_or_predicted, predicted_failures
 from volute.operators.profiles import monthly_moments
-from volute.schema import COMPONENTS, feature_columns, sensor_columns
-from volute.sources.models import load_models, load_newest_model, model_folder, newest_first
+from volute.operators.sampling import as_fraction
+from volute.schema import all_sensors, sensor_columns
+from volute.sources.folders import materialize, scratch_scope
+from volute.sources.models import load_models, load_newest_model
 from volute.sources.store import Output
 from volute.sources.tables import load
 
 logger = logging.getLogger(__name__)
 
+MODELS_PER_PASS = 8
+FALSE_ALARMS_PER_PUMP_WEEK = 0.25
 
-def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _feature_rows(spark: SparkSession, data_dir: str, model: FailureModel) -> DataFrame:
     """No sensor is dropped here: the model decides which ones count, however sparse they have become."""
-    readings = load(spark, data_dir, "sensor_readings")
-    filled = forward_fill(labelled(readings), pump_series(readings))
-    return filled.select("reading_id", "pump_id", "ts", *feature_columns(filled), "label")
+    return model.cleaner.features(load(spark, data_dir, "sensor_readings"))
+
+
+def _in_passes(spark: SparkSession, path: str) -> Iterator[list[FailureModel]]:
+    """All models under a path, in lists of a few that clean alike and so can share a pass over the history."""
+    waiting = defaultdict(list)
+    for model in load_models(spark, path):
+        waiting[model.cleaner].append(model)
+        if len(waiting[model.cleaner]) == MODELS_PER_PASS:
+            yield waiting.pop(model.cleaner)
+    yield from waiting.values()
 
 
 def score_history(
@@ -37,10 +56,26 @@ def score_history(
     """
     model = load_newest_model(spark, model_dir or data_dir)
     output = Output(spark, output_dir)
-    scored = output.table("scored").write(model.score(_feature_rows(spark, data_dir)))
+    scored = output.table("scored").write(model.score(_feature_rows(spark, data_dir, model)))
     flagged = output.table("flagged").write(predicted_failures(scored))
     logger.info("Model %d flags %d readings", model.model_id, flagged.count())
-    return scored.select("reading_id", "pump_id", "operational_hr", *COMPONENTS, "probability", "broken_pred", "label")
+    verdict = ("probability", "broken_pred", "label")
+    return scored.select("reading_id", "pump_id", "operational_hr", *model.components, *verdict)
+
+
+def saved_model_outcomes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """List where the most recently saved model is right and wrong about failures, with the values that it saw.
+
+    One row per reading that is a failure or is flagged. Its ``outcome`` is ``TP`` if both, ``FP`` if only flagged and
+    ``FN`` if missed, and ``n_outcome`` is the number of rows that share it.
+    """
+    model = load_newest_model(spark, model_dir or data_dir)
+    outcomes = materialize(actual_or_predicted(model.score(_feature_rows(spark, data_dir, model))))
+    totals = settle(outcomes.groupBy("outcome").agg(F.expr("count(*) AS n_outcome")))
+    verdict = ("label", "probability", "broken_pred", "outcome", "n_outcome")
+    return attach(outcomes, totals, ["outcome"]).selectExpr(
+        "reading_id", "pump_id", "ts", *all_sensors(outcomes), "operational_hr", *verdict
+    )
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -48,7 +83,32 @@ def compare_saved_models(spark: SparkSession, data_dir: str, model_dir: str | No
 
     One row per model, with its confusion counts and F1. Of equally good models, the newest ``is_best``.
     """
-    return diagnostics.compare_models(_feature_rows(spark, data_dir), load_models(spark, model_dir or data_dir))
+    outcomes = []
+    for models in _in_passes(spark, model_dir or data_dir):
+        outcomes += diagnostics.count_outcomes(_feature_rows(spark, data_dir, models[0]), models)
+    return diagnostics.rank_models(spark, outcomes)
+
+
+@scratch_scope()
+def threshold_for_alarm_budget(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, budget: float = FALSE_ALARMS_PER_PUMP_WEEK
+) -> DataFrame:
+    """Find how low each saved model's cut may go before the crews get more false alarms than they can take.
+
+    ``budget`` is the false alarms allowed per pump and calendar week with readings. An alarm is a run of a pump's
+    flagged readings, and is false without a failure. One row per model, with the lowest cut at and above which the
+    budget holds, the alarms, counts and recall at that cut, and the false alarms at the usual cut of one half.
+    """
+    weeks = timed(load(spark, data_dir, "sensor_readings")).selectExpr("pump_id", "trunc(date(ts), 'week')")
+    n_pump_weeks, cuts = weeks.distinct().count(), []
+    for models in _in_passes(spark, model_dir or data_dir):
+        scored = diagnostics.with_probabilities(_feature_rows(spark, data_dir, models[0]), models)
+        stored = materialize(scored.select("reading_id", "pump_id", "ts", "label", "probabilities"))
+        terms = alarm_terms(stored, [model.model_id for model in models])
+        cuts += cuts_within_budget(terms, math.floor(as_fraction(budget) * n_pump_weeks)).collect()
+    return local_table(spark, cuts, CUT_SCHEMA).selectExpr(
+        "model_id", "threshold", f"{n_pump_weeks}L AS n_pump_weeks", "* EXCEPT (model_id, threshold)"
+    )
 
 
 def loss_by_tree_count(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -56,7 +116,8 @@ def loss_by_tree_count(spark: SparkSession, data_dir: str, model_dir: str | None
 
     One row per tree, with the log loss, counts and F1 that the model has on the history if it ends with that tree.
     """
-    return diagnostics.staged_quality(_feature_rows(spark, data_dir), load_newest_model(spark, model_dir or data_dir))
+    model = load_newest_model(spark, model_dir or data_dir)
+    return diagnostics.staged_quality(_feature_rows(spark, data_dir, model), model)
 
 
 def feature_influence(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -66,7 +127,7 @@ def feature_influence(spark: SparkSession, data_dir: str, model_dir: str | None
     probability and the flags that are lost and gained.
     """
     model = load_newest_model(spark, model_dir or data_dir)
-    return diagnostics.feature_influence(_feature_rows(spark, data_dir), model)
+    return diagnostics.feature_influence(_feature_rows(spark, data_dir, model), model)
 
 
 def sensor_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -75,11 +136,10 @@ def sensor_drift(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     One row per month and sensor of the model, over unfilled values. ``mean_shift`` is in training deviations and
     ``std_ratio`` a multiple of them; both are null for a sensor that was constant in training.
     """
-    folder = model_folder(spark, model_dir or data_dir)
-    newest = newest_first(spark, folder).limit(1).select("model_id")
-    scaling = load(spark, folder, "model_features").join(newest, "model_id").withColumnRenamed("feature", "sensor")
+    weights = load_newest_model(spark, model_dir or data_dir).features
+    scaling = local_table(spark, (own[:3] for own in weights), "sensor string, train_mean double, train_std double")
     readings = timed(load(spark, data_dir, "sensor_readings"))
-    return attach(monthly_moments(readings, sensor_columns(readings)), settle(scaling), ["sensor"]).selectExpr(
+    return attach(monthly_moments(readings, sensor_columns(readings)), scaling, ["sensor"]).selectExpr(
         "month_start",
         "sensor",
         "n",

@@ -1,6 +1,6 @@
 """The results of the jobs in ``scoring``, as DuckDB SQL."""
 
-from volute.plans.shared_sql import CONFUSION_COUNTS, F1, READINGS, unpivoted
+from volute.plans.shared_sql import ALL_SENSORS, CONFUSION_COUNTS, F1, READINGS, unpivoted
 
 NEWEST_MODEL = "(SELECT * FROM saved_models ORDER BY saved_at DESC, model_id DESC LIMIT 1)"
 
@@ -41,6 +41,13 @@ SCORE_HISTORY = f"""
 WITH RECURSIVE {READINGS}, {scoring_of("filled")}
 SELECT reading_id, pump_id, operational_hr, pc1, pc2, pc3, probability, broken_pred, label FROM scored"""
 
+SAVED_MODEL_OUTCOMES = f"""
+WITH RECURSIVE {READINGS}, {scoring_of("filled")}
+SELECT reading_id, pump_id, ts, {ALL_SENSORS}, operational_hr, label, probability, broken_pred,
+    CASE WHEN label = 0 THEN 'FP' WHEN broken_pred = 0 THEN 'FN' ELSE 'TP' END AS outcome,
+    count(*) OVER (PARTITION BY label, broken_pred) AS n_outcome
+FROM scored WHERE label = 1 OR broken_pred = 1"""
+
 COMPARE_SAVED_MODELS = f"""
 WITH RECURSIVE {READINGS}, {scoring_of("filled", "saved_models")}
 SELECT * EXCLUDE (saved_at), {F1} AS f1,

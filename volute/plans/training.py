@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from volute.functions.metrics import COUNTS, metrics
 from volute.functions.sql import exprs, text
 from volute.operators.boosting import TreeParams
+from volute.operators.cleaner import Cleaning
 from volute.operators.evaluation import confusion_cells, ranking_quality, tally_scores
 from volute.operators.lookups import attach, count_rows, in_memory, local_table, settle
 from volute.operators.rebalancing import Rebalancer, class_counts
 from volute.operators.sampling import SPLIT_NAME, assign_folds, hold_out
-from volute.operators.scaling import FIT, MAX_FITS, Scaler
-from volute.operators.training import Fits, fit_per_fold, prepare_fits
-from volute.operators.wide_trees import fit_pipeline, score_with
-from volute.plans.inputs import training_rows
+from volute.operators.scaling import FIT, MAX_FITS
+from volute.operators.training import BalancedRows, Fits, fit_per_fold, prepare_fits
+from volute.plans.inputs import TrainingData, training_rows
 from volute.schema import COMPONENTS, feature_columns
 from volute.session import side_by_side
-from volute.sources.folders import materialize, scratch_scope
+from volute.sources.folders import scratch_scope
 from volute.sources.models import load_newest_model, save_model
 from volute.sources.store import Output
 
@@ -50,12 +50,13 @@ def train_classifier(
     output_dir: str | None = None,
     params: TreeParams = TreeParams(),
     rebalancer: Rebalancer = Rebalancer(),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Fit the classifier on 70% of each label and score every timed reading, so that the rest is an honest test.
 
     Test rows take no part in any fitted step. Stores the test rows' ``metrics`` and ``confusion_matrix``.
     """
-    rows = hold_out(training_rows(spark, data_dir), strata=["label"])
+    rows = hold_out(training_rows(spark, data_dir, cleaning), strata=["label"])
     fits, output = prepare_fits(rows, rebalancer), Output(spark, output_dir)
     model, _ = side_by_side(spark, partial(fits.model, params), partial(report_holdout, fits, params, output))
     return model.score(rows).selectExpr("reading_id", SPLIT_NAME, "label", "probability", "broken_pred")
@@ -63,13 +64,17 @@ def train_classifier(
 
 @scratch_scope()
 def cross_validate(
-    spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
+    spark: SparkSession,
+    data_dir: str,
+    params: TreeParams = TreeParams(),
+    rebalancer: Rebalancer = Rebalancer(),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Test the whole training recipe three times, each time on a third of the readings that it did not see.
 
     One row per fold, with its confusion counts, F1 and ROC area, and the mean F1 of all folds.
     """
-    folds = in_memory(fold_fits(training_rows(spark, data_dir), rebalancer).evaluate([params]))
+    folds = in_memory(fold_fits(training_rows(spark, data_dir, cleaning), rebalancer).evaluate([params]))
     return attach(folds, folds.agg(F.expr("avg(f1) AS mean_f1")), []).selectExpr(
         "int(fit_id) AS fold", "n AS n_rows", "n_failures", *COUNTS, "f1", "mean_f1", "roc_auc"
     )
@@ -81,24 +86,30 @@ def model_save_reload(
     output_dir: str | None = None,
     params: TreeParams = TreeParams(),
     rebalancer: Rebalancer = Rebalancer(),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Train on the full history, save the result as ``model``, load it again and score every reading with both."""
-    rows = training_rows(spark, data_dir).withColumn("held_out", F.lit(False))
-    trained = prepare_fits(rows, rebalancer).model(params)
+    data = TrainingData(spark, data_dir, cleaning)
+    rows = data.rows().withColumn("held_out", F.lit(False))
+    trained = data.with_cleaner(prepare_fits(rows, rebalancer).model(params))
     loaded = load_newest_model(spark, save_model(trained, Output(spark, output_dir).table("model")))
     before = trained.score(rows).withColumnRenamed("probability", "trained_probability").drop(*COMPONENTS)
     return loaded.score(before).select("reading_id", "label", "trained_probability", "probability", "broken_pred")
 
 
 def per_pump_models(
-    spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
+    spark: SparkSession,
+    data_dir: str,
+    params: TreeParams = TreeParams(),
+    rebalancer: Rebalancer = Rebalancer(),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Find out whether pumps are better served by models of their own than by one for the fleet.
 
     One row per pump. One with at least six readings of each label is ``trained`` as in ``train_classifier``, on its
     rows alone, and has its test counts and F1; the others have nulls.
     """
-    rows = training_rows(spark, data_dir).withColumn("fit_id", F.col("pump_id"))
+    rows = training_rows(spark, data_dir, cleaning).withColumn("fit_id", F.col("pump_id"))
     enough = f"least(sum(label), sum(1 - label)) >= {MIN_ROWS_PER_LABEL} AS trained"
     pumps = settle(rows.groupBy(*FIT).agg(*exprs("count(*) AS n_rows", "sum(label) AS n_failures", enough)))
     n_turns = math.ceil(pumps.where("trained").count() / PUMPS_PER_TURN)
@@ -113,13 +124,17 @@ def per_pump_models(
 
 @scratch_scope()
 def monthly_backtest(
-    spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
+    spark: SparkSession,
+    data_dir: str,
+    params: TreeParams = TreeParams(),
+    rebalancer: Rebalancer = Rebalancer(),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Replay the past: at the start of each month, train on all earlier readings and flag that month's.
 
     One row per month that follows enough readings of both labels, with its confusion counts, F1 and ROC area.
     """
-    rows = training_rows(spark, data_dir).withColumn("month_no", F.expr("12L * year(ts) + month(ts) - 1"))
+    rows = training_rows(spark, data_dir, cleaning).withColumn("month_no", F.expr("12L * year(ts) + month(ts) - 1"))
     months = _months_with_enough_history(rows, rebalancer.n_neighbours + 1)
     if months:
         entered = (
@@ -154,13 +169,17 @@ def _months_with_enough_history(rows: DataFrame, min_per_label: int) -> dict[int
 
 @scratch_scope()
 def rebalancing_comparison(
-    spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
+    spark: SparkSession,
+    data_dir: str,
+    params: TreeParams = TreeParams(),
+    rebalancer: Rebalancer = Rebalancer(),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Tell which remedy for rare failures earns its keep: ``none``, ``weight``, ``resample`` or ``both``.
 
     One row per strategy, with the rows it was fitted on and its results on the same real test rows.
     """
-    rows = hold_out(training_rows(spark, data_dir), strata=["label"])
+    rows = hold_out(training_rows(spark, data_dir, cleaning), strata=["label"])
 
     def results(resampling: Rebalancer | None, unweighted: str, weighted: str) -> DataFrame:
         fits = prepare_fits(rows, resampling)
@@ -182,17 +201,23 @@ def rebalancing_comparison(
 
 @scratch_scope()
 def component_count_comparison(
-    spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(), rebalancer: Rebalancer = Rebalancer()
+    spark: SparkSession,
+    data_dir: str,
+    params: TreeParams = TreeParams(),
+    rebalancer: Rebalancer = Rebalancer(),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
-    """Measure what keeping only three components costs, by fitting Spark ML trees on three, six and all of them."""
-    rows = hold_out(training_rows(spark, data_dir), strata=["label"])
-    features = feature_columns(rows)
-    scaled = Scaler.fit(rows.where("NOT held_out"), features).transform(rows)
-    balanced = materialize(rebalancer.rebalance(scaled.where("NOT held_out")).select("label", "vector"))
+    """Measure what keeping only three components costs, by fitting Spark ML trees on three, six and all of them.
+
+    ``train_with_settings`` saves a model with the number that comes out best.
+    """
+    rows = hold_out(training_rows(spark, data_dir, cleaning), strata=["label"])
+    features, balanced = feature_columns(rows), BalancedRows.of(rows, rebalancer)
 
     def scores(n_components: int) -> DataFrame:
-        scored = score_with(fit_pipeline(balanced, n_components, params), scaled.where("held_out"))
-        return scored.selectExpr(f"{n_components} AS n_components", "label", "score")
+        model, _ = balanced.wide_model(n_components, params)
+        scored = model.score(rows.where("held_out"))
+        return scored.selectExpr(f"{n_components} AS n_components", "label", "probability AS score")
 
     counts = sorted({min(count, len(features)) for count in (len(COMPONENTS), 2 * len(COMPONENTS), len(features))})
     predictions = reduce(DataFrame.union, side_by_side(spark, *(partial(scores, count) for count in counts)))

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from volute.functions.draws import draw
 from volute.functions.metrics import COUNTS
 from volute.operators.boosting import PARAMS_SCHEMA, TreeParams, count_cells
+from volute.operators.cleaner import Cleaning
 from volute.operators.components import Components
 from volute.operators.lookups import attach, local_table, settle
+from volute.operators.model import FailureModel
 from volute.operators.rebalancing import Rebalancer, resampling_report
 from volute.operators.sampling import N_FOLDS, assign_folds, hold_out
 from volute.operators.scaling import MAIN_FIT, Scaler
 from volute.operators.search import GRID, N_TRIALS, best_trial, guided_search, run_trials, trials_table
 from volute.operators.training import Fits, fit_per_fold
-from volute.plans.inputs import training_rows
+from volute.plans.inputs import TrainingData
 from volute.plans.training import fold_fits, report_holdout
 from volute.schema import SEED, feature_columns
 from volute.session import side_by_side
@@ -40,11 +42,11 @@ def _resume_fits(output: Output, prepare: Callable[[], Fits]) -> Fits:
     )
 
 
-def _search_fits(output: Output, data_dir: str, rebalancer: Rebalancer) -> Fits:
+def _search_fits(output: Output, data: TrainingData, rebalancer: Rebalancer) -> Fits:
     """A fit per fold to search with, and the main fit on all readings for the winner."""
     return _resume_fits(
-        output.reserved_for("search", data_dir, rebalancer),
-        lambda: fold_fits(training_rows(output.spark, data_dir), rebalancer, with_main_fit=True),
+        output.reserved_for("search", data.data_dir, data.cleaning, rebalancer),
+        lambda: fold_fits(data.rows(), rebalancer, with_main_fit=True),
     )
 
 
@@ -54,31 +56,36 @@ def bayes_search(
     output_dir: str | None = None,
     n_trials: int = N_TRIALS,
     rebalancer: Rebalancer = Rebalancer(),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Look for the best tree parameters with few trials, by trying next what the scores so far make promising.
 
     One row per trial, scored as in ``cross_validate``. Stores ``trials`` as they finish, and the winner, refitted on
     all readings, as ``model``.
     """
-    output = Output(spark, output_dir)
-    fits = _search_fits(output, data_dir, rebalancer)
+    output, data = Output(spark, output_dir), TrainingData(spark, data_dir, cleaning)
+    fits = _search_fits(output, data, rebalancer)
     trials = guided_search(fits, output.table("trials"), n_trials)
-    save_model(fits.model(best_trial(trials).params), output.table("model"))
+    save_model(data.with_cleaner(fits.model(best_trial(trials).params)), output.table("model"))
     return trials_table(spark, trials)
 
 
 def grid_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rebalancer: Rebalancer = Rebalancer()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rebalancer: Rebalancer = Rebalancer(),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Score every combination of tree count, learning rate and failure weight at the least and greatest depth.
 
     One row for each of the 54, scored as in ``cross_validate``; a tie goes to the smallest parameters. Stores the
     winner, refitted on all readings, as ``model``.
     """
-    output = Output(spark, output_dir)
-    fits = _search_fits(output, data_dir, rebalancer)
+    output, data = Output(spark, output_dir), TrainingData(spark, data_dir, cleaning)
+    fits = _search_fits(output, data, rebalancer)
     trials = run_trials(fits, GRID)
-    save_model(fits.model(best_trial(trials).params), output.table("model"))
+    save_model(data.with_cleaner(fits.model(best_trial(trials).params)), output.table("model"))
     return trials_table(spark, trials).drop("trial_no")
 
 
@@ -88,6 +95,7 @@ def train_and_evaluate(
     output_dir: str | None = None,
     n_trials: int = N_TRIALS,
     rebalancer: Rebalancer = Rebalancer(),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Scale, rebalance and reduce all readings, then split, tune, save the best model and report its holdout metrics.
 
@@ -96,12 +104,17 @@ def train_and_evaluate(
     Stores ``row_counts``, ``component_variances``, ``trials``, ``model``, ``metrics``, ``confusion_matrix`` and
     the returned ``summary``.
     """
-    output = Output(spark, output_dir).reserved_for("train and evaluate", data_dir, n_trials, rebalancer)
-    return tune_on_balanced_rows(lambda: training_rows(spark, data_dir), output, n_trials, rebalancer)
+    output = Output(spark, output_dir).reserved_for("train and evaluate", data_dir, n_trials, rebalancer, cleaning)
+    data = TrainingData(spark, data_dir, cleaning)
+    return tune_on_balanced_rows(data.rows, output, n_trials, rebalancer, data.with_cleaner)
 
 
 def tune_on_balanced_rows(
-    build_rows: Callable[[], DataFrame], output: Output, n_trials: int, rebalancer: Rebalancer
+    build_rows: Callable[[], DataFrame],
+    output: Output,
+    n_trials: int,
+    rebalancer: Rebalancer,
+    before_saving: Callable[[FailureModel], FailureModel] = lambda model: model,
 ) -> DataFrame:
     """``train_and_evaluate`` for any feature rows in one fit. They are only built if a stage still needs them."""
 
@@ -111,7 +124,7 @@ def tune_on_balanced_rows(
         final = fits.where(F.col("fit_id") == MAIN_FIT)
         _, quality, n_fitted = side_by_side(
             output.spark,
-            lambda: save_model(final.model(best.params), output.table("model"), number=0),
+            lambda: save_model(before_saving(final.model(best.params)), output.table("model"), number=0),
             lambda: report_holdout(final, best.params, output, number=0),
             final.n_fitted,
         )
@@ -126,9 +139,8 @@ def _balance_then_split(rows: DataFrame, rebalancer: Rebalancer, output: Output)
     """The main fit holds 30% of the balanced rows out; fits 1 to 3 cross-validate on the rest, in random order."""
     spark, identity = output.spark, ("is_synthetic", "row_no")
     scaler = Scaler.fit(rows, feature_columns(rows))
-    balanced = rebalancer.rebalance(scaler.transform(rows)).selectExpr(
-        "fit_id", "label", "vector", "is_synthetic", "coalesce(reading_id, synthetic_no) AS row_no"
-    )
+    kept = ("fit_id", "label", "vector", "is_synthetic", "coalesce(reading_id, synthetic_no) AS row_no")
+    balanced = materialize(rebalancer.rebalance(scaler.transform(rows)).selectExpr(*kept))
     components = Components.fit(balanced, scaler.features)
     projected = materialize(components.project(balanced))
     output.write(

@@ -12,7 +12,6 @@ NORMAL = "NORMAL"
 RECOVERING = "RECOVERING"
 BROKEN = "BROKEN"
 
-COMPONENTS = ("pc1", "pc2", "pc3")
 SEED = 42
 
 
@@ -21,7 +20,13 @@ def sensor_names(n_sensors: int) -> tuple[str, ...]:
     return tuple(f"{SENSOR_PREFIX}{number:02d}" for number in range(n_sensors))
 
 
+def component_names(n_components: int) -> tuple[str, ...]:
+    """The columns of this many principal components: ``pc1``, ``pc2``, ..."""
+    return tuple(f"pc{rank}" for rank in range(1, n_components + 1))
+
+
 SENSORS = sensor_names(N_SENSORS)
+COMPONENTS = component_names(3)
 
 
 def sensor_columns(rows: DataFrame) -> list[str]:

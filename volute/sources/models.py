@@ -1,38 +1,43 @@
 """Models on storage: a folder with the Parquet tables ``saved_models``, ``model_features`` and ``model_nodes``.
 
-Trained models are saved in the layout that the scoring jobs read, so any of them can be put into service.
+A model that fills gaps from clusters also has ``model_clusters``. Trained models are saved in the layout that the
+scoring jobs read, each as one version of a registry, so any of them can be put into service.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from volute.operators.boosting import NODE_SCHEMA, PARAMS_SCHEMA, TreeParams
+from volute.operators.cleaner import Cleaner, Cleaning
+from volute.operators.clustering import CLUSTER_FILL_SCHEMA, ClusterFill
 from volute.operators.lookups import fetch, local_table
 from volute.operators.model import FailureModel, FeatureWeights, Node
 from volute.session import side_by_side
 from volute.sources.store import Table
 from volute.sources.tables import load
 
-# Sixty full trees of depth ten have about 123,000 nodes.
+# The limit for one model. Sixty full trees of depth ten have about 123,000 nodes.
 MAX_MODEL_ROWS = 1_000_000
 
-_MODEL_SCHEMA = f"model_id long, saved_at timestamp_ntz, {PARAMS_SCHEMA}"
-_WEIGHTS_SCHEMA = "model_id long, feature string, " + ", ".join(f"{name} double" for name in FeatureWeights._fields[1:])
+_MODEL_SCHEMA = f"saved_at timestamp_ntz, {PARAMS_SCHEMA}, fill_method string, max_null_pct double, horizon int"
 
 
 def save_model(model: FailureModel, registry: Table, number: int | None = None) -> str:
     """Save the model as the registry's next version and return its folder. If this raises, no version was added."""
     tables = {
-        "saved_models": ([(model.saved_at, *model.params)], _MODEL_SCHEMA),
-        "model_features": (model.features, _WEIGHTS_SCHEMA),
-        "model_nodes": (model.nodes, f"model_id long, {NODE_SCHEMA}"),
+        "saved_models": ([(model.saved_at, *model.params, *model.cleaner.settings, model.horizon)], _MODEL_SCHEMA),
+        "model_features": (map(FeatureWeights.as_record, model.features), FeatureWeights.schema(len(model.components))),
+        "model_nodes": (model.nodes, NODE_SCHEMA),
     }
+    if model.cleaner.settings.fill_method == "cluster":
+        tables["model_clusters"] = (model.cleaner.clusters, CLUSTER_FILL_SCHEMA)
 
     def write(folder: str, name: str) -> None:
         records, schema = tables[name]
-        rows = local_table(registry.spark, ((model.model_id, *record) for record in records), schema)
+        rows = local_table(registry.spark, ((model.model_id, *own) for own in records), f"model_id long, {schema}")
         rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
 
     def fill(folder: str) -> None:
@@ -41,47 +46,45 @@ def save_model(model: FailureModel, registry: Table, number: int | None = None)
     return registry.commit(fill, number)
 
 
-def model_folder(spark: SparkSession, path: str) -> str:
-    """Where the three tables are: in a registry's latest version, or else in ``path`` itself."""
-    versions = Table(spark, path).commits()
-    return versions[max(versions)] if versions else path
-
-
-def newest_first(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``saved_models`` by falling ``saved_at``, then falling id."""
-    return load(spark, folder, "saved_models").orderBy(F.desc("saved_at"), F.desc("model_id"))
-
-
-def load_models(spark: SparkSession, path: str, limit: int = MAX_MODEL_ROWS) -> list[FailureModel]:
-    """The models under a path, newest first."""
-    folder = model_folder(spark, path)
-    saved = newest_first(spark, folder).take(limit)
-
-    def parts(table: str, kind: type) -> dict[int, list]:
-        found: dict[int, list] = {row.model_id: [] for row in saved}
-        wanted = load(spark, folder, table).where(F.col("model_id").isin(list(found))).select("model_id", *kind._fields)
-        for row in fetch(wanted, MAX_MODEL_ROWS, f"The models' {table}").to_pylist():
-            found[row.pop("model_id")].append(kind(**row))
-        return found
-
-    features, nodes = side_by_side(
-        spark, lambda: parts("model_features", FeatureWeights), lambda: parts("model_nodes", Node)
+def load_models(spark: SparkSession, path: str) -> Iterator[FailureModel]:
+    """The models of a folder or of all versions of a registry, by falling ``saved_at`` and id, one at a time.
+
+    Of a model that was saved in several versions, the last one counts.
+    """
+    versions = list(Table(spark, path).commits().values())
+    saved = spark.read.parquet(*(f"{folder}/saved_models.parquet" for folder in versions or [path]))
+    version = F.regexp_extract("_metadata.file_path", r".*/([^/]+)/saved_models\.parquet", 1)
+    entries = saved.select(F.struct(version.alias("version"), "*").alias("entry"))
+    latest = entries.groupBy("entry.model_id").agg(F.max("entry").alias("entry")).select("entry.*")
+    for entry in latest.orderBy(F.desc("saved_at"), F.desc("model_id")).toLocalIterator():
+        yield _load_model(spark, f"{path}/{entry.version}" if versions else path, entry)
+
+
+def _load_model(spark: SparkSession, folder: str, entry: Row) -> FailureModel:
+    def records(table: str) -> list[dict]:
+        own = load(spark, folder, table).where(F.col("model_id") == entry.model_id)
+        return fetch(own, MAX_MODEL_ROWS, f"The {table} of model {entry.model_id}").to_pylist()
+
+    def picked(kind: type, record: dict) -> tuple:
+        return kind(**{name: record[name] for name in kind._fields if name in record})
+
+    saved = entry.asDict()
+    cleaning = picked(Cleaning, saved)
+    clusters = records("model_clusters") if cleaning.fill_method == "cluster" else ()
+    features, nodes = side_by_side(spark, partial(records, "model_features"), partial(records, "model_nodes"))
+    return FailureModel(
+        entry.model_id,
+        entry.saved_at,
+        picked(TreeParams, saved),
+        sorted(map(FeatureWeights.from_record, features)),
+        [picked(Node, record) for record in nodes],
+        Cleaner(cleaning, tuple(sorted(picked(ClusterFill, record) for record in clusters))),
+        saved.get("horizon", 0),
     )
-    return [
-        FailureModel(
-            row.model_id,
-            row.saved_at,
-            TreeParams(*(row[name] for name in TreeParams._fields)),
-            sorted(features[row.model_id]),
-            nodes[row.model_id],
-        )
-        for row in saved
-    ]
 
 
 def load_newest_model(spark: SparkSession, path: str) -> FailureModel:
-    """The model under a path that was saved last."""
-    models = load_models(spark, path, limit=1)
-    if not models:
-        raise ValueError(f"There is no saved model in {path}")
-    return models[0]
+    """The model under a path that has the latest ``saved_at``."""
+    for model in load_models(spark, path):
+        return model
+    raise ValueError(f"There is no saved model in {path}")
