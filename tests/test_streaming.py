@@ -7,13 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, frame, roc_area, run_sql, stated_sql
 from tests.odd_fleet import START, reading, write_tables
+from volute.plans.exports import ingest_csv_exports
 from volute.sources.csv_files import watch_export_lines
 from volute.sources.models import load_models, load_newest_model, save_model
 from volute.sources.store import Output, Table
 from volute.sources.tables import load
 from volute.streaming import backfill, ingest, live_fill, live_scoring, monitors
 from volute.streaming.backfill_sql import STREAM_SCORE_READINGS
-from volute.streaming.merges import FeatureHistory
+from volute.streaming.merges import FailureAlerts, FeatureHistory
 
 
 @pytest.mark.parametrize(
@@ -80,9 +81,9 @@ def test_a_late_failure_joins_two_alerts_and_a_repeat_counts_once(spark, batch_o
     output = Output(spark)
     early, between, later = (reading(n, 600 * n, "BROKEN") for n in range(3))
     feed(output, monitors.alerts_writer, batch_of(early, later), batch_of(between, early))
-    alerts = output.table("alerts")
-    assert alerts.latest(before=1).count() == 2
-    assert list(map(tuple, alerts.latest().collect())) == [(1, START, START + timedelta(minutes=20), 3, START)]
+    assert output.table("alerts").appended(before=1).count() == 2
+    (alert,) = FailureAlerts(output).standing().collect()
+    assert tuple(alert) == (1, START, START + timedelta(minutes=20), 3, START)
 
 
 def test_a_reading_that_is_delivered_again_is_neither_filled_nor_counted_again(spark, batch_of):
@@ -109,8 +110,36 @@ def test_csv_files_are_picked_up_from_a_folder(spark, tmp_path):
     assert frame(output.table("quarantine").appended(), "line_no").reason.to_dict() == {3: "wrong_field_count"}
 
 
-def test_scoring_switches_to_each_retrained_model(spark, medium_fleet, tmp_path):
+@pytest.mark.parametrize("first_loader", ["batch job", "stream"])
+def test_a_stream_refuses_tables_whose_batch_numbers_are_not_its_own(spark, awkward_fleet, tmp_path, first_loader):
+    output = Output(spark)
+
+    def stream_new_export(name: str, checkpoint: str) -> None:
+        (tmp_path / name).write_text("timestamp,sensor_00\n2025-01-01 00:00:00,1.5\n")
+        writer = ingest.export_writer(watch_export_lines(spark, str(tmp_path)), output).trigger(availableNow=True)
+        writer.option("checkpointLocation", f"{output.path}/{checkpoint}").start().awaitTermination()
+
+    if first_loader == "stream":
+        stream_new_export("pump-1.csv", "old")
+    else:
+        ingest_csv_exports(spark, awkward_fleet, output.path)
+    before = {name: output.table(name).commits() for name in ("readings", "quarantine", "files")}
+    with pytest.raises(StreamingQueryException, match="another job or from another checkpoint"):
+        stream_new_export("pump-2.csv", "fresh")
+    assert before == {name: output.table(name).commits() for name in before}
+
+
+def test_one_scoring_query_switches_to_each_retrained_model(spark, medium_fleet, tmp_path, monkeypatch):
+    commit, active_runs = live_fill.LiveFill.commit, []
+
+    def watched_commit(*arguments):
+        stored = commit(*arguments)
+        active_runs.append({query.runId for query in spark.streams.active})
+        return stored
+
+    monkeypatch.setattr(live_fill.LiveFill, "commit", watched_commit)
     scored = frame(backfill.stream_model_refresh(spark, medium_fleet, str(tmp_path), n_batches=2), "reading_id")
+    assert len(active_runs[0]) == 2 and active_runs == [active_runs[0]] * 2
     unrefreshed = frame(run_sql(STREAM_SCORE_READINGS, medium_fleet), "reading_id")
     assert scored.index.equals(unrefreshed.index)
     first, second = (batch for _, batch in scored.groupby("batch_no"))

@@ -10,8 +10,8 @@ from volute.schema import all_sensors
 from volute.sources.models import load_newest_model
 from volute.sources.store import Output
 from volute.streaming import ingest, live_fill, live_scoring, monitors
-from volute.streaming.merges import CurrentPredictions, FeatureHistory
-from volute.streaming.replay import N_BATCHES, Replay, run
+from volute.streaming.merges import CurrentPredictions, FailureAlerts, FeatureHistory
+from volute.streaming.replay import N_BATCHES, Replay, run, run_without_stopping
 
 _READING = ("reading_id", "pump_id", "ts")
 
@@ -100,16 +100,18 @@ def stream_model_refresh(
     output_dir: str | None = None,
     model_dir: str | None = None,
     n_batches: int = N_BATCHES,
+    retrain_after: int = live_scoring.RETRAIN_AFTER_FAILURES,
 ) -> DataFrame:
     """Score live readings, retrain as labelled ones add up, and switch to each new model from the next batch on.
 
-    Returns each reading's score with the ``model_id`` that gave it. No model has seen the readings it scores.
+    Returns each reading's score with the ``model_id`` that gave it. No model has seen the readings it scores. One
+    scoring query runs throughout, and another beside it retrains after every ``retrain_after`` new failures.
     """
     initial = load_newest_model(spark, model_dir or data_dir)
     output = Output(spark, output_dir)
     readings = Replay(output, data_dir, "sensor_readings", n_batches)
     scoring = live_scoring.scoring_writer(readings.stream(), output, live_scoring.newest_model(output, initial))
-    run([scoring, live_scoring.retraining_writer(readings.stream(), output, initial.params)], readings)
+    run_without_stopping([scoring, live_scoring.retraining_writer(output, initial.params, retrain_after)], readings)
     scored = labelled(output.table("scored").appended())
     return scored.select(*_READING, "batch_no", "model_id", "probability", "broken_pred", "label")
 
@@ -138,7 +140,7 @@ def stream_failure_alerts(
     output = Output(spark, output_dir)
     readings = Replay(output, data_dir, "sensor_readings", n_batches)
     run([monitors.alerts_writer(readings.stream(), output)], readings)
-    return output.table("alerts").latest()
+    return FailureAlerts(output).standing()
 
 
 def stream_hourly_health(

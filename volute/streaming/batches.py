@@ -1,7 +1,9 @@
 """What all incremental jobs share: handling a batch once, skipping repeats and upserting."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +11,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from volute.functions.sql import exprs
 from volute.operators.lookups import attach, settle
-from volute.sources.folders import scratch_scope
-from volute.sources.store import Output, Table
+from volute.sources.folders import materialize, scratch_scope
+from volute.sources.store import Output, Table, writing_for_stream
+
+DELIVERY = ("reading_id", "pump_id", "ts", "received_at")
+PUMP_BUCKETS = 1_024
+PUMP_BUCKET = f"pmod(hash(pump_id), {PUMP_BUCKETS}) AS pump_bucket"
 
 
 def for_each_batch(
     stream: DataFrame, output: Output, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that passes each batch and its number to ``handle``, and keeps its progress in the output folder."""
+
+    def handle_as_stream(batch: DataFrame, batch_no: int) -> None:
+        # The id is kept in the checkpoint, so it survives a restart and changes when the batch numbers start afresh.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope(), writing_for_stream(stream_id):
+            handle(batch, batch_no)
+
     writer = stream.writeStream.option("checkpointLocation", f"{output.path}/progress/{name}")
-    return writer.foreachBatch(scratch_scope()(handle))
+    return writer.foreachBatch(handle_as_stream)
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
@@ -27,6 +40,29 @@ def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFra
     return attach(stored, bounds, []).where(f"{column} >= _low AND {column} <= _high").drop("_low", "_high")
 
 
+def by_pump_bucket(rows: DataFrame) -> DataFrame:
+    """Add ``pump_bucket`` and order each file by it, so that ``since_each_pumps_start`` can skip pages."""
+    return rows.selectExpr("*", PUMP_BUCKET).sortWithinPartitions("pump_bucket")
+
+
+def since_each_pumps_start(stored: DataFrame, starts: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose time ``column`` is not before their pump's ``since``, with that pump's ``starts`` row.
+
+    The scan gets one bound for each doubling of lateness, tied to the buckets of the pumps that are so late. One
+    straggler therefore makes it read far back for that pump's bucket alone.
+    """
+    buckets = starts.groupBy(F.expr(PUMP_BUCKET)).agg(F.min("since")).collect()
+    newest, tiers = max((since for _, since in buckets), default=None), defaultdict(dict)
+    for bucket, since in buckets:
+        tiers[((newest - since) // timedelta(hours=1)).bit_length()][bucket] = since
+    bounds = [
+        f"({column} >= TIMESTAMP_NTZ '{min(tier.values())}' AND pump_bucket IN ({', '.join(map(str, tier))}))"
+        for tier in tiers.values()
+    ]
+    near = stored.where(" OR ".join(bounds) or "false").drop("pump_bucket")
+    return materialize(attach(near, starts, ["pump_id"]).where(f"{column} >= since").drop("since"))
+
+
 def unseen(batch: DataFrame, stored: DataFrame | None, key: Sequence[str], rising: str) -> DataFrame:
     """The batch's rows whose key is not stored yet. ``rising`` is a column that copies share and that mostly grows."""
     if stored is None:
@@ -56,7 +92,7 @@ class Upserts:
         self.table.write(rows.withColumn("batch_no", F.lit(batch_no)), batch_no)
 
     def resolve(self, stored: DataFrame) -> DataFrame:
-        """The current rows among stored ones, which may first be narrowed by any column that updates never change."""
+        """The current rows among stored ones, which may first be narrowed by any test that updates never make false."""
         updates = stored.where("is_update").groupBy(*self.key).agg(F.expr("max(batch_no) AS _last_update"))
         current = attach(stored, settle(updates), self.key, "left").where("batch_no = coalesce(_last_update, batch_no)")
         return current.select(*stored.columns).drop("is_update", "batch_no")

@@ -27,8 +27,9 @@ def export_writer(lines: DataFrame, output: Output, sensors: Sequence[str] = SEN
             batch = number_lines(batch)
         new_lines = unseen(batch, output.table("files").appended(before=batch_no), ["file_id"], "file_id")
         exports = ParsedExports(new_lines, sensors)
-        new_files = new_lines.select("file_id").distinct()
-        output.write(batch_no, readings=exports.readings(), quarantine=exports.rejects(), files=new_files)
+        output.write(batch_no, readings=exports.readings(), quarantine=exports.rejects())
+        # A file counts as loaded only once its lines are stored.
+        output.table("files").write(new_lines.select("file_id").distinct(), batch_no)
 
     return for_each_batch(lines, output, "exports", load_batch)
 

@@ -46,8 +46,8 @@ class LiveFill:
             f"{elapsed_hours('first_ts', 'ts')} AS operational_hr",
         )
 
-    def commit(self, filled: DataFrame, batch_no: int) -> None:
-        """Append the result of ``fill``, with any columns added since, and store the state that follows from it."""
+    def commit(self, filled: DataFrame, batch_no: int) -> DataFrame:
+        """Append and return the result of ``fill``, with any columns added since, and store the state after it."""
         stored = self.table.write(filled, batch_no)
         values = f"struct(ts, {listed(sensor_columns(stored))})"
         # The state row's null arrival sorts first, so it stands only if the pump sent nothing on time.
@@ -58,6 +58,7 @@ class LiveFill:
             .agg(*exprs("min(first_ts) AS first_ts", f"max_by({values}, {on_time}) AS newest"))
         )
         self._state.write(state.select("pump_id", "first_ts", "newest.*"), batch_no)
+        return stored
 
     def _after_state(self, readings: DataFrame, batch_no: int) -> DataFrame:
         state = self._state.latest(before=batch_no)

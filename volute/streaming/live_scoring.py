@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from volute.functions.sql import exprs
 from volute.operators.boosting import TreeParams
 from volute.operators.history import labelled
 from volute.operators.model import FailureModel
@@ -20,19 +19,27 @@ from volute.streaming.batches import for_each_batch
 from volute.streaming.live_fill import LiveFill
 
 MIN_ROWS_PER_LABEL = 10
-# Retraining waits until the failures seen have grown by this share, so all retrainings together cost a small
-# multiple of the last one.
-RETRAIN_GROWTH = 0.75
+RETRAIN_AFTER_FAILURES = 20
+
+_BATCH_COUNTS = "n_failures long, n_others long, batch_no int"
 
 
 def scoring_writer(readings: DataFrame, output: Output, current_model: Callable[[], FailureModel]) -> DataStreamWriter:
-    """Append each reading once to ``scored``, with its filled features, its score and the ``model_id`` behind it."""
+    """Append each reading once to ``scored``, with its filled features, its score and the ``model_id`` behind it.
+
+    Once a batch is stored, its class counts are appended to ``scored_batches``.
+    """
     live = LiveFill(output, "scored")
 
     def score_batch(batch: DataFrame, batch_no: int) -> None:
         model = current_model()
+        if model.cleaner.settings.fill_method != "forward":
+            raise ValueError(f"Live readings are filled forward, which model {model.model_id} was not trained for")
         scored = model.score(live.fill(batch, batch_no))
-        live.commit(scored.selectExpr("*", f"{model.model_id}L AS model_id", f"{batch_no} AS batch_no"), batch_no)
+        tags = f"{model.model_id}L AS model_id", f"{batch_no} AS batch_no"
+        stored = labelled(live.commit(scored.selectExpr("*", *tags), batch_no))
+        counts = stored.selectExpr("count_if(label = 1) AS n_failures", "count_if(label = 0) AS n_others", tags[1])
+        output.table("scored_batches").write(counts, batch_no)
 
     return for_each_batch(readings, output, "scoring", score_batch)
 
@@ -49,25 +56,33 @@ def newest_model(output: Output, initial: FailureModel) -> Callable[[], FailureM
 
 
 def retraining_writer(
-    readings: DataFrame, output: Output, params: TreeParams, rebalancer: Rebalancer = Rebalancer()
+    output: Output,
+    params: TreeParams,
+    retrain_after: int = RETRAIN_AFTER_FAILURES,
+    rebalancer: Rebalancer = Rebalancer(),
 ) -> DataStreamWriter:
-    """Save a new ``model`` whenever enough new failures have been scored.
+    """Save a new ``model`` whenever ``retrain_after`` failures have been scored that the last one has not seen.
 
-    This is a query of its own, so scoring goes on while it trains. It learns from the features as they were served.
+    This is a query of its own that follows ``scored_batches``, so scoring goes on while it trains, and batches that
+    finish meanwhile lead to one retraining. It learns from the features as they were served. A model is saved under the
+    number of the last batch that it saw.
     """
-    return for_each_batch(readings, output, "retraining", lambda *_: retrain_if_due(output, params, rebalancer))
-
-
-def retrain_if_due(output: Output, params: TreeParams, rebalancer: Rebalancer) -> None:
-    """Train on all of ``scored`` if it is time to. The model is saved under the number of the last batch it saw."""
-    scored, registry = output.table("scored"), output.table("model")
-    last_scored, last_learnt = max(scored.commits(), default=-1), max(registry.commits(), default=-1)
-    if last_scored <= last_learnt:
-        return
-    history = labelled(scored.appended(before=last_scored + 1))
-    n_failures, n_others, n_learnt = history.agg(
-        *exprs("count_if(label = 1)", "count_if(label = 0)", f"count_if(label = 1 AND batch_no <= {last_learnt})")
-    ).first()
-    if min(n_failures, n_others) >= MIN_ROWS_PER_LABEL and n_failures > (1 + RETRAIN_GROWTH) * n_learnt:
-        fits = prepare_fits(as_one_fit(history).withColumn("held_out", F.lit(False)), rebalancer)
-        save_model(fits.model(params), registry, last_scored)
+    scored, batches, registry = map(output.table, ("scored", "scored_batches", "model"))
+
+    def retrain_if_due(finished: DataFrame, _: int) -> None:
+        last_scored, last_learnt = finished.agg(F.max("batch_no")).first()[0], max(registry.commits(), default=-1)
+        if last_scored is None:
+            return
+        earlier = batches.appended(before=last_scored)
+        counts = finished if earlier is None else finished.union(earlier)
+        n_failures, n_others, n_new = (
+            counts.distinct()
+            .selectExpr("sum(n_failures)", "sum(n_others)", f"sum(if(batch_no > {last_learnt}, n_failures, 0))")
+            .first()
+        )
+        if min(n_failures, n_others) >= MIN_ROWS_PER_LABEL and n_new >= retrain_after:
+            history = as_one_fit(labelled(scored.appended(before=last_scored + 1))).withColumn("held_out", F.lit(False))
+            save_model(prepare_fits(history, rebalancer).model(params), registry, last_scored)
+
+    finished = output.spark.readStream.schema(_BATCH_COUNTS).parquet(f"{batches.path}/*")
+    return for_each_batch(finished, output, "retraining", retrain_if_due)

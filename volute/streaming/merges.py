@@ -7,35 +7,49 @@ from volute.functions.clock import elapsed_hours
 from volute.functions.sql import exprs
 from volute.functions.values import failure_label, flag
 from volute.operators.columns import missing_as_null
-from volute.operators.history import READING_ID, pump_series, timed, untimed
-from volute.operators.lookups import attach, settle
+from volute.operators.history import READING_ID, filter_failures, pump_series, timed, untimed
+from volute.operators.lookups import settle
 from volute.operators.predictions import PREDICTION_KEY, latest_entries
-from volute.operators.series import Series, last_present, running_min
+from volute.operators.series import Series, earlier_max, following, last_present, running_min, running_sum
 from volute.schema import sensor_columns
 from volute.sources.folders import scratch_scope
 from volute.sources.store import Output
-from volute.streaming.batches import Upserts, unseen, within_range_of
+from volute.streaming.batches import (
+    DELIVERY,
+    Upserts,
+    by_pump_bucket,
+    first_deliveries,
+    since_each_pumps_start,
+    unseen,
+    within_range_of,
+)
+
+ALERT_GAP_MINUTES = 10
 
 
 class FeatureHistory:
     """The filled feature history, in ``history``. Readings without a time go to ``untimed``.
 
     A stored row remembers which of its values were ``measured``, so its fills can be redone when a late reading
-    lands before it. Only each pump's rows from its earliest new reading on are refilled, and only those that change
-    are written.
+    lands before it. It also has the time ``until_ts`` up to which its values carry, and ``pump_ends`` has each pump's
+    last time, so the row before an arrival is found without a look at the earlier history. Only each pump's rows from
+    there on are read and refilled, and only those that change are written.
     """
 
     def __init__(self, output: Output) -> None:
         self.rows = Upserts(output.table("history"), READING_ID)
-        self._untimed = output.table("untimed")
+        self._untimed, self._ends = output.table("untimed"), output.table("pump_ends")
 
     @scratch_scope()
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Merge a batch of raw readings, unless a batch of this number has been merged."""
-        if batch_no in self.rows.table.commits():
+        if self.rows.table.holds(batch_no):
             return
         set_aside = unseen(untimed(batch), self._untimed.appended(before=batch_no), READING_ID, "received_at")
         self._untimed.write(set_aside, batch_no)
+        ends, times = self._ends.latest(before=batch_no), timed(batch).selectExpr("pump_id", "ts AS last_ts")
+        times = times if ends is None else times.union(ends)
+        self._ends.write(times.groupBy("pump_id").agg(F.expr("max(last_ts) AS last_ts")), batch_no)
 
         sensors, stored = sensor_columns(batch), self.rows.table.appended()
         rows = missing_as_null(unseen(timed(batch), stored, READING_ID, "received_at"), sensors).selectExpr(
@@ -43,27 +57,20 @@ class FeatureHistory:
             f"{failure_label()} AS label",
             f"array({', '.join(f'{sensor} IS NOT NULL' for sensor in sensors)}) AS measured",
             "ts AS first_ts",
+            "ts AS until_ts",
             "false AS is_update",
             "false AS is_anchor",
         )
         if stored is not None:
-            rows = rows.unionByName(self._affected(stored, rows))
-        self.rows.apply(_refill(rows, pump_series(rows)), batch_no)
+            rows = rows.unionByName(self._affected(stored, ends, rows))
+        self.rows.apply(by_pump_bucket(_refill(rows, pump_series(rows))), batch_no)
 
-    def _affected(self, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    def _affected(self, stored: DataFrame, ends: DataFrame, arrivals: DataFrame) -> DataFrame:
         """The stored rows that the arrivals may change, after the *anchor* rows whose values carry into them."""
-        starts = settle(arrivals.groupBy("pump_id").agg(F.expr("min(ts) AS start_ts")))
-        anchors = settle(
-            attach(stored, starts, ["pump_id"])
-            .groupBy("pump_id", "start_ts")
-            .agg(F.expr("coalesce(max(if(ts < start_ts, ts, NULL)), start_ts) AS anchor_ts"))
-        )
-        recent = attach(stored, anchors.agg(F.expr("min(anchor_ts) AS oldest_ts")), []).where("ts >= oldest_ts")
-        tails = self.rows.resolve(attach(recent, anchors, ["pump_id"]).where("ts >= anchor_ts"))
-        return tails.selectExpr(
-            "* EXCEPT (operational_hr, oldest_ts, start_ts, anchor_ts)",
-            "true AS is_update",
-            "ts < start_ts AS is_anchor",
+        starts = arrivals.groupBy("pump_id").agg(F.expr("min(ts) AS start_ts")).join(ends, "pump_id")
+        starts = settle(starts.selectExpr("pump_id", "start_ts", "least(start_ts, last_ts) AS since"))
+        return self.rows.resolve(since_each_pumps_start(stored, starts, "until_ts")).selectExpr(
+            "* EXCEPT (operational_hr, start_ts)", "true AS is_update", "ts < start_ts AS is_anchor"
         )
 
 
@@ -73,8 +80,10 @@ def _refill(rows: DataFrame, series: Series) -> DataFrame:
     measures = {
         sensor: last_present(f"if(is_anchor OR get(measured, {place}), {sensor}, NULL)")
         for place, sensor in enumerate(sensors)
-    } | {"first_ts": running_min("first_ts")}
+    } | {"first_ts": running_min("first_ts"), "until_ts": following("ts")}
     refilled = series.scan(rows, {f"new_{name}": measure for name, measure in measures.items()}, distinct=True)
+    # This time never moves back, so a scan that finds an old version of a row finds the current one too.
+    refilled = refilled.withColumn("new_until_ts", F.expr("greatest(until_ts, new_until_ts)"))
     unchanged = " AND ".join(f"{name} <=> new_{name}" for name in measures)
     return refilled.where(f"NOT (is_update AND {unchanged})").selectExpr(
         *(f"new_{name} AS {name}" if name in measures else name for name in rows.columns if name != "is_anchor"),
@@ -82,6 +91,58 @@ def _refill(rows: DataFrame, series: Series) -> DataFrame:
     )
 
 
+class FailureAlerts:
+    """One row per burst of a pump's failures, in ``alerts``. A pause of over the gap starts another.
+
+    New failures are merged as spans of time with the alerts that end near or after them, so a late one can extend or
+    join alerts. Only changes are written: an alert that has gone into another is stored once more with no readings.
+    """
+
+    def __init__(self, output: Output, gap_minutes: int = ALERT_GAP_MINUTES) -> None:
+        self.rows = Upserts(output.table("alerts"), ("pump_id", "start_ts"))
+        self._ledger, self._gap = output.table("alerted_readings"), gap_minutes
+
+    @scratch_scope()
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        """Merge a batch of raw readings, unless a batch of this number has been merged."""
+        if self.rows.table.holds(batch_no):
+            return
+        spans = first_deliveries(filter_failures(timed(batch)).select(*DELIVERY), self._ledger, batch_no).selectExpr(
+            "pump_id", "ts AS start_ts", "ts AS end_ts", "1L AS n_readings", "received_at AS first_received_at"
+        )
+        stored, near = self.rows.table.appended(), spans.limit(0)
+        if stored is not None:
+            starts = spans.groupBy("pump_id").agg(F.expr(f"min(start_ts) - INTERVAL {self._gap} MINUTE AS since"))
+            near = self.rows.resolve(since_each_pumps_start(stored, settle(starts), "end_ts")).where("n_readings > 0")
+        self.rows.apply(by_pump_bucket(_changes(near, _merge_spans(near.unionByName(spans), self._gap))), batch_no)
+
+    def standing(self) -> DataFrame:
+        """The alerts that have been raised and not since merged into others."""
+        return self.rows.current().where("n_readings > 0").drop("pump_bucket")
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    key, values = ["pump_id", "start_ts"], F.struct("end_ts", "n_readings", "first_received_at")
+    both = before.select(*key, values.alias("old")).join(after.select(*key, values.alias("new")), key, "full")
+    return both.where("NOT new <=> old").selectExpr(
+        *key,
+        "coalesce(new.end_ts, old.end_ts) AS end_ts",
+        "coalesce(new.n_readings, 0L) AS n_readings",
+        "new.first_received_at",
+        "old IS NOT NULL AS is_update",
+    )
+
+
+def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    totals = ("max(end_ts) AS end_ts", "sum(n_readings) AS n_readings", "min(first_received_at) AS first_received_at")
+    numbered = Series.plan(spans, ["pump_id"], ["start_ts"]).scan(
+        spans.groupBy("pump_id", "start_ts").agg(*exprs(*totals)),
+        {"last_end": earlier_max("end_ts")},
+        {"alert_no": running_sum(f"if(start_ts - last_end <= INTERVAL {gap_minutes} MINUTE, 0, 1)")},
+    )
+    return numbered.groupBy("pump_id", "alert_no").agg(*exprs("min(start_ts) AS start_ts", *totals)).drop("alert_no")
+
+
 class CurrentPredictions:
     """Each detector's standing prediction per reading, in ``predictions``."""
 
@@ -91,7 +152,7 @@ class CurrentPredictions:
     @scratch_scope()
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Merge a batch of log entries, keeping only those that are newer than what is stored."""
-        if batch_no in self.rows.table.commits():
+        if self.rows.table.holds(batch_no):
             return
         entries = latest_entries(batch).withColumn("broken_pred", F.expr(flag("score")))
         stored = self.rows.table.appended()

@@ -10,15 +10,11 @@ from volute.functions.sql import exprs, row_per_column
 from volute.functions.values import count_missing, finite, has_status, is_flagged
 from volute.operators.history import filter_failures, timed
 from volute.operators.predictions import latest_entries, reading_labels
-from volute.operators.series import Series, earlier_max, running_sum
 from volute.schema import BROKEN, RECOVERING, sensor_columns
 from volute.sources.folders import materialize
 from volute.sources.store import Output
-from volute.streaming.batches import Upserts, first_deliveries, for_each_batch, within_range_of
-
-ALERT_GAP_MINUTES = 10
-
-_DELIVERY = ("reading_id", "pump_id", "ts", "received_at")
+from volute.streaming.batches import DELIVERY, Upserts, first_deliveries, for_each_batch, within_range_of
+from volute.streaming.merges import ALERT_GAP_MINUTES, FailureAlerts
 
 
 def latest_values_writer(readings: DataFrame, output: Output) -> DataStreamWriter:
@@ -45,7 +41,7 @@ def latest_values_writer(readings: DataFrame, output: Output) -> DataStreamWrite
     )
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        if batch_no in table.commits():
+        if table.holds(batch_no):
             # Spark saves a batch's state only when the batch is computed, even if its rows are stored already.
             batch.write.format("noop").mode("append").save()
         else:
@@ -69,7 +65,7 @@ def hourly_health_writer(readings: DataFrame, output: Output) -> DataStreamWrite
         "n_missing": count_missing(sensor_columns(readings)),
         "n_late": f"int({arrived_late()})",
     }
-    tallied = timed(readings).selectExpr(*_DELIVERY, *(f"{value} AS {name}" for name, value in tallies.items()))
+    tallied = timed(readings).selectExpr(*DELIVERY, *(f"{value} AS {name}" for name, value in tallies.items()))
 
     def count_batch(batch: DataFrame, batch_no: int) -> None:
         parts = first_deliveries(batch, output.table("counted_readings"), batch_no).selectExpr(
@@ -89,30 +85,9 @@ def hourly_health_writer(readings: DataFrame, output: Output) -> DataStreamWrite
 
 
 def alerts_writer(readings: DataFrame, output: Output, gap_minutes: int = ALERT_GAP_MINUTES) -> DataStreamWriter:
-    """Replace ``alerts`` after each batch. A pump's failures share an alert until they pause for over the gap.
-
-    New failures are merged with the standing alerts as spans of time, so a late one can extend or join alerts.
-    """
-    table = output.table("alerts")
-
-    def merge_batch(batch: DataFrame, batch_no: int) -> None:
-        spans = first_deliveries(batch, output.table("alerted_readings"), batch_no).selectExpr(
-            "pump_id", "ts AS start_ts", "ts AS end_ts", "1L AS n_readings", "received_at AS first_received_at"
-        )
-        standing = table.latest(before=batch_no)
-        table.write(_merge_spans(spans if standing is None else standing.unionByName(spans), gap_minutes), batch_no)
-
-    return for_each_batch(filter_failures(timed(readings)).select(*_DELIVERY), output, "alerts", merge_batch)
-
-
-def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
-    totals = ("max(end_ts) AS end_ts", "sum(n_readings) AS n_readings", "min(first_received_at) AS first_received_at")
-    numbered = Series.plan(spans, ["pump_id"], ["start_ts"]).scan(
-        spans.groupBy("pump_id", "start_ts").agg(*exprs(*totals)),
-        {"last_end": earlier_max("end_ts")},
-        {"alert_no": running_sum(f"if(start_ts - last_end <= INTERVAL {gap_minutes} MINUTE, 0, 1)")},
-    )
-    return numbered.groupBy("pump_id", "alert_no").agg(*exprs("min(start_ts) AS start_ts", *totals)).drop("alert_no")
+    """Merge each batch's failures into ``FailureAlerts``."""
+    failures = filter_failures(readings).select(*DELIVERY, "machine_status")
+    return for_each_batch(failures, output, "alerts", FailureAlerts(output, gap_minutes).apply)
 
 
 def confusion_writer(readings: DataFrame, log: DataFrame, output: Output) -> DataStreamWriter:

@@ -1,11 +1,14 @@
 """Sending stored history through the incremental jobs, in the order in which it arrived."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from volute.operators.lookups import attach, settle
+from volute.sources.folders import write_at_once
 from volute.sources.store import Output
 from volute.sources.tables import load
 
@@ -38,11 +41,11 @@ class Replay:
     def stream(self) -> DataFrame:
         """The stream on which ``run`` delivers the batches."""
         self.deliver(0)
-        return self._inbox.spark.readStream.schema(self._schema).parquet(f"{self._inbox.path}/*")
+        return self._inbox.spark.readStream.schema(self._schema).parquet(f"{self._inbox.path}/[0-9]*")
 
     def deliver(self, batch_no: int) -> None:
         """Put a batch into the folder that the stream watches, unless it is there already."""
-        self._inbox.commit(self.batches[batch_no].write.parquet, batch_no)
+        self._inbox.commit(partial(write_at_once, self.batches[batch_no]), batch_no)
 
 
 def run(writers: Sequence[DataStreamWriter], *replays: Replay) -> None:
@@ -52,3 +55,18 @@ def run(writers: Sequence[DataStreamWriter], *replays: Replay) -> None:
             replay.deliver(batch_no)
         for writer in writers:
             writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def run_without_stopping(writers: Sequence[DataStreamWriter], replay: Replay) -> None:
+    """Like ``run``, but the queries all stay active from the first batch to the last."""
+    with ExitStack() as running:
+        queries = []
+        for writer in writers:
+            queries.append(writer.trigger(processingTime="200 milliseconds").start())
+            running.callback(queries[-1].stop)
+        for batch_no in range(len(replay.batches)):
+            replay.deliver(batch_no)
+            for query in queries:
+                # The first wait can end on a look at the folder that began before the batch was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
