@@ -13,7 +13,9 @@ from volute.plans import (
     exports,
     features,
     field_detectors,
+    plain_csv,
     quality,
+    recipes,
     resampling,
     scoring,
     training,
@@ -30,8 +32,10 @@ THEMES = (
     features,
     resampling,
     training,
+    recipes,
     tuning,
     end_to_end,
+    plain_csv,
     scoring,
     field_detectors,
     backfill,
