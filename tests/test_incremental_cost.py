@@ -1,7 +1,6 @@
 """A batch costs the incremental jobs as much late in a history as early in it."""
 
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -37,21 +36,26 @@ def rows_scanned(rows: DataFrame) -> int:
 
 @pytest.mark.parametrize("merged_table", [FeatureHistory, FailureAlerts])
 def test_the_last_batch_reads_and_writes_about_as_much_as_the_third(spark, tmp_path, monkeypatch, merged_table):
-    output, attach, scanned, costs = Output(spark), batches.attach, [], {}
-    merged = merged_table(output)
+    merged, scanned, costs = merged_table(Output(spark)), [], {}
+    attach, within_range_of = batches.attach, batches.within_range_of
 
-    def watched_attach(rows: DataFrame, *arguments) -> DataFrame:
-        if any(Path(output.path).name in file for file in rows.inputFiles()):
+    def watched_attach(rows: DataFrame, facts: DataFrame, *arguments) -> DataFrame:
+        if "since" in facts.columns:
             scanned.append(rows)
-        return attach(rows, *arguments)
+        return attach(rows, facts, *arguments)
+
+    def watched_range(*arguments) -> DataFrame:
+        scanned.append(within_range_of(*arguments))
+        return scanned[-1]
 
     monkeypatch.setattr(batches, "attach", watched_attach)
+    monkeypatch.setattr(batches, "within_range_of", watched_range)
     for week in range(N_BATCHES):
         data_dir = write_tables(tmp_path / str(week), sensor_readings=weekly_readings(week))
         scanned.clear()
         merged.apply(load(spark, data_dir, "sensor_readings"), week)
         if week in (2, N_BATCHES - 1):
-            costs[week] = (rows_scanned(scanned[-1]), merged.rows.table.latest().count())
+            costs[week] = (sum(map(rows_scanned, scanned)), merged.rows.table.latest().count())
     (early_reads, early_writes), (late_reads, late_writes) = costs.values()
     assert 0 < late_reads <= early_reads + 2
     assert late_writes == early_writes

@@ -20,6 +20,11 @@ def elapsed_hours(start: str, end: str) -> str:
     return f"({elapsed_minutes(start, end)} / 60)"
 
 
+def hour_no(time: str) -> str:
+    """Whole hours since the start of 1970."""
+    return f"""({elapsed_seconds("TIMESTAMP_NTZ '1970-01-01'", time)} div 3600)"""
+
+
 def hour_start(time: str) -> str:
     """The time cut down to its clock hour."""
     midnight = f"cast(date({time}) AS timestamp_ntz)"

@@ -15,6 +15,7 @@ from volute.schema import SEED
 
 TEST_SHARE = 0.3
 N_FOLDS = 3
+DRAWS_PER_BAND = 1_000
 SPLIT_NAME = "if(held_out, 'test', 'train') AS split"
 
 
@@ -28,26 +29,23 @@ def mark_sample(rows: DataFrame, quotas: DataFrame, by: Sequence[str], drawn: st
 
     ``quotas`` has ``n`` and ``quota`` per group. A row whose draw is null is not among the ``n``, and is not marked.
     Draws are uniform, so a row's rank is known to within a few times the root of the quota. Only the draws that
-    close to the cut are sorted (Meng, "Scalable Simple Random Sampling", ICML 2013), and no row is shuffled.
+    close to the cut are looked at (Meng, "Scalable Simple Random Sampling", ICML 2013), and no row is shuffled. They
+    are gathered in bands of bounded size, whose counts then tell which band holds the cut.
     """
     expected_rank = f"{unit_interval('_draw')} * n"
     slack = "(8 * sqrt(quota) + 40)"
+    band = f"if({expected_rank} < quota - {slack}, -1, floor({expected_rank} / {DRAWS_PER_BAND})) AS band"
+    earlier = f"PARTITION BY {listed([*by, 'quota'])} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     cutoffs = (
         attach(rows.selectExpr(*by, f"{drawn} AS _draw"), quotas, by)
-        .where(f"{expected_rank} < quota + {slack}")
-        .withColumn("is_sure", F.expr(f"{expected_rank} < quota - {slack}"))
+        .where(f"quota > 0 AND {expected_rank} < quota + {slack}")
+        .groupBy(*by, "quota", F.expr(band))
+        .agg(*exprs("count(*) AS n", f"collect_list(if({expected_rank} < quota - {slack}, NULL, _draw)) AS draws"))
+        .selectExpr(*by, "draws", f"quota - coalesce(sum(n) OVER ({earlier}), 0) AS place")
         .groupBy(*by)
-        .agg(
-            *exprs(
-                "max(quota) AS quota",
-                "count_if(is_sure) AS n_sure",
-                "sort_array(collect_list(if(is_sure, NULL, _draw))) AS close_calls",
-            )
-        )
-        .where("quota > 0")
-        .selectExpr(
-            *by, "coalesce(get(close_calls, int(quota - n_sure) - 1), raise_error('Draws are not uniform')) AS _cutoff"
-        )
+        .agg(*exprs("max(get(sort_array(draws), try_cast(place - 1 AS int))) AS found", "count(*) AS n_bands"))
+        .where("n_bands > 0")
+        .selectExpr(*by, "coalesce(found, raise_error('Draws are not uniform')) AS _cutoff")
     )
     marked = attach(rows, settle(cutoffs), by, "left")
     return marked.withColumn(name, F.expr(f"coalesce({drawn} <= _cutoff, false)")).drop("_cutoff")

@@ -3,12 +3,12 @@
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from volute.functions.clock import hour_no
 from volute.functions.sql import exprs
 from volute.operators.lookups import attach, settle
 from volute.sources.folders import materialize, scratch_scope
@@ -18,6 +18,8 @@ DELIVERY = ("reading_id", "pump_id", "ts", "received_at")
 PUMP_BUCKETS = 1_024
 PUMP_BUCKET = f"pmod(hash(pump_id), {PUMP_BUCKETS}) AS pump_bucket"
 
+_HOUR_MARK = "hour_of_"
+
 
 def for_each_batch(
     stream: DataFrame, output: Output, name: str, handle: Callable[[DataFrame, int], None]
@@ -34,10 +36,21 @@ def for_each_batch(
     return writer.foreachBatch(handle_as_stream)
 
 
+def with_hour_marks(rows: DataFrame) -> DataFrame:
+    """Add the hour of each time as a number, for rows that later batches look up by time.
+
+    Spark skips Parquet files by the statistics of numbers, but not by those of times without a zone.
+    """
+    times = (name for name, kind in rows.dtypes if kind == "timestamp_ntz")
+    return rows.selectExpr("*", *(f"{hour_no(name)} AS {_HOUR_MARK}{name}" for name in times))
+
+
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows inside the batch's range of a column. Parquet statistics let Spark skip the other files."""
-    bounds = batch.agg(*exprs(f"min({column}) AS _low", f"max({column}) AS _high"))
-    return attach(stored, bounds, []).where(f"{column} >= _low AND {column} <= _high").drop("_low", "_high")
+    """The stored rows inside the batch's range of a number or a marked time. Spark skips the other files."""
+    is_time = dict(batch.dtypes)[column] == "timestamp_ntz"
+    value, mark = (hour_no(column), _HOUR_MARK + column) if is_time else (column, column)
+    bounds = batch.agg(*exprs(f"min({value}) AS _low", f"max({value}) AS _high"))
+    return attach(stored, bounds, []).where(f"{mark} >= _low AND {mark} <= _high").drop("_low", "_high")
 
 
 def by_pump_bucket(rows: DataFrame) -> DataFrame:
@@ -46,20 +59,20 @@ def by_pump_bucket(rows: DataFrame) -> DataFrame:
 
 
 def since_each_pumps_start(stored: DataFrame, starts: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose time ``column`` is not before their pump's ``since``, with that pump's ``starts`` row.
+    """The stored rows whose marked time is not before their pump's ``since``, with that pump's row of ``starts``.
 
     The scan gets one bound for each doubling of lateness, tied to the buckets of the pumps that are so late. One
     straggler therefore makes it read far back for that pump's bucket alone.
     """
-    buckets = starts.groupBy(F.expr(PUMP_BUCKET)).agg(F.min("since")).collect()
-    newest, tiers = max((since for _, since in buckets), default=None), defaultdict(dict)
-    for bucket, since in buckets:
-        tiers[((newest - since) // timedelta(hours=1)).bit_length()][bucket] = since
+    buckets = starts.groupBy(F.expr(PUMP_BUCKET)).agg(F.expr(f"min({hour_no('since')})")).collect()
+    newest, tiers = max((hour for _, hour in buckets), default=None), defaultdict(dict)
+    for bucket, hour in buckets:
+        tiers[(newest - hour).bit_length()][bucket] = hour
     bounds = [
-        f"({column} >= TIMESTAMP_NTZ '{min(tier.values())}' AND pump_bucket IN ({', '.join(map(str, tier))}))"
+        f"({_HOUR_MARK}{column} >= {min(tier.values())} AND pump_bucket IN ({', '.join(map(str, tier))}))"
         for tier in tiers.values()
     ]
-    near = stored.where(" OR ".join(bounds) or "false").drop("pump_bucket")
+    near = stored.where(" OR ".join(bounds) or "false")
     return materialize(attach(near, starts, ["pump_id"]).where(f"{column} >= since").drop("since"))
 
 
@@ -77,7 +90,7 @@ def first_deliveries(readings: DataFrame, ledger: Table, batch_no: int) -> DataF
     A streaming ``dropDuplicates`` would keep every id as state for good, and send all copies of a reading to one task.
     """
     earlier = ledger.appended(before=batch_no)
-    return ledger.write(unseen(readings.distinct(), earlier, ["reading_id"], "received_at"), batch_no)
+    return ledger.write(with_hour_marks(unseen(readings.distinct(), earlier, ["reading_id"], "received_at")), batch_no)
 
 
 @dataclass(frozen=True)
@@ -89,13 +102,14 @@ class Upserts:
 
     def apply(self, rows: DataFrame, batch_no: int) -> None:
         """Store one row per key. ``is_update`` must be true for each row whose key may be stored already."""
-        self.table.write(rows.withColumn("batch_no", F.lit(batch_no)), batch_no)
+        self.table.write(with_hour_marks(rows).withColumn("batch_no", F.lit(batch_no)), batch_no)
 
     def resolve(self, stored: DataFrame) -> DataFrame:
         """The current rows among stored ones, which may first be narrowed by any test that updates never make false."""
         updates = stored.where("is_update").groupBy(*self.key).agg(F.expr("max(batch_no) AS _last_update"))
         current = attach(stored, settle(updates), self.key, "left").where("batch_no = coalesce(_last_update, batch_no)")
-        return current.select(*stored.columns).drop("is_update", "batch_no")
+        marks = (name for name in stored.columns if name.startswith(_HOUR_MARK))
+        return current.select(*stored.columns).drop("is_update", "batch_no", "pump_bucket", *marks)
 
     def current(self) -> DataFrame | None:
         """The table as it stands, or None before the first batch."""

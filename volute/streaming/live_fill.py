@@ -14,7 +14,7 @@ from volute.operators.history import timed
 from volute.operators.series import Series, last_present, running_max, running_min
 from volute.schema import sensor_columns
 from volute.sources.store import Output
-from volute.streaming.batches import for_each_batch, unseen
+from volute.streaming.batches import for_each_batch, unseen, with_hour_marks
 
 _ARRIVAL = ("received_at", "reading_id")
 
@@ -48,7 +48,7 @@ class LiveFill:
 
     def commit(self, filled: DataFrame, batch_no: int) -> DataFrame:
         """Append and return the result of ``fill``, with any columns added since, and store the state after it."""
-        stored = self.table.write(filled, batch_no)
+        stored = self.table.write(with_hour_marks(filled), batch_no)
         values = f"struct(ts, {listed(sensor_columns(stored))})"
         # The state row's null arrival sorts first, so it stands only if the pump sent nothing on time.
         on_time = f"if(is_late, NULL, struct({listed(_ARRIVAL)}))"

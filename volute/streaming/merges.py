@@ -21,6 +21,7 @@ from volute.streaming.batches import (
     first_deliveries,
     since_each_pumps_start,
     unseen,
+    with_hour_marks,
     within_range_of,
 )
 
@@ -46,7 +47,7 @@ class FeatureHistory:
         if self.rows.table.holds(batch_no):
             return
         set_aside = unseen(untimed(batch), self._untimed.appended(before=batch_no), READING_ID, "received_at")
-        self._untimed.write(set_aside, batch_no)
+        self._untimed.write(with_hour_marks(set_aside), batch_no)
         ends, times = self._ends.latest(before=batch_no), timed(batch).selectExpr("pump_id", "ts AS last_ts")
         times = times if ends is None else times.union(ends)
         self._ends.write(times.groupBy("pump_id").agg(F.expr("max(last_ts) AS last_ts")), batch_no)
@@ -118,7 +119,7 @@ class FailureAlerts:
 
     def standing(self) -> DataFrame:
         """The alerts that have been raised and not since merged into others."""
-        return self.rows.current().where("n_readings > 0").drop("pump_bucket")
+        return self.rows.current().where("n_readings > 0")
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
