@@ -33,7 +33,7 @@ def test_the_corpus_has_the_digests_of_tiktoken_without_a_shuffle(spark, corpus_
         ids = np.array(expected_ids(text), "<u4")
         assert (row["n_tokens"], row["ids_sha256"]) == (len(ids), hashlib.sha256(ids).hexdigest())
         assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
-    assert "Exchange" not in plan_of(digests)
+    assert "Exchange" not in plan_of(digests) and plan_of(digests).count("ArrowEvalPython") == 1
 
 
 def test_odd_texts_have_the_right_ids_and_offsets_and_round_trip(spark, vocabulary, expected_ids):

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,19 +34,35 @@ def _typed(columns: Sequence, fields: pa.Schema) -> list[pa.Array]:
     ]
 
 
-def annotate(rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` derives from a batch of one column. Namesakes are replaced."""
-    _use_small_batches(rows.sparkSession)
-    added = StructType.fromDDL(schema)
-    fields = to_arrow_schema(added)
+def batch_function(
+    spark: SparkSession, compute: Callable[[pa.Array], Sequence], schema: str, read_ahead: int = 1
+) -> Callable[[Column | str], Column]:
+    """A function from a column to a struct of ``schema``, whose fields ``compute`` derives from a batch of values.
 
-    def as_struct(values: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(_typed(compute(values), fields), fields=list(fields))
+    Spark runs such functions in one worker when one is applied straight to another's result. One whose results are
+    larger than its input should ``read_ahead`` some batches: the worker's socket can stall when both directions fill.
+    """
+    _use_small_batches(spark)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_structs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in chain.from_iterable(batched(batches, read_ahead)):
+            yield pa.StructArray.from_arrays(_typed(compute(values), fields), fields=list(fields))
 
     # Spark would copy a deterministic function into each filter on its results.
-    function, result = F.arrow_udf(as_struct, added).asNondeterministic(), unused_name(rows, "result")
-    computed = rows.withColumn(result, function(column))
-    return computed.withColumns({name: F.col(result)[name] for name in added.names}).drop(result)
+    return F.arrow_udf(as_structs, StructType.fromDDL(schema)).asNondeterministic()
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns. Namesakes are replaced."""
+    name = unused_name(rows, "result")
+    computed = rows.withColumn(name, struct)
+    return computed.withColumns({own: F.col(name)[own] for own in computed.schema[name].dataType.names}).drop(name)
+
+
+def annotate(rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
+    """Add the columns of ``schema``, which ``compute`` derives from a batch of one column. Namesakes are replaced."""
+    return with_fields(rows, batch_function(rows.sparkSession, compute, schema)(column))
 
 
 def map_partitions(

@@ -14,14 +14,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from volute.llm.batches import Memo, annotate, as_lists, offsets_of, per_worker
+from volute.llm.batches import Memo, as_lists, batch_function, offsets_of, per_worker, with_fields
 from volute.llm.words import WHITE_SPACE, byte_set, from_bytes, string_bytes
 
 _SEGMENTS_PER_CALL = 1_024
+_READ_AHEAD = 32
+_IDS = "token_ids array<int>"
+_IDS_AND_OFFSETS = f"{_IDS}, token_starts array<int>, token_ends array<int>"
+_DECODED = "decoded_bytes binary"
 _IS_WHITE_SPACE = byte_set(WHITE_SPACE)
 # The bytes with which a white-space character of Unicode can begin in UTF-8.
 _MAY_START_WHITE_SPACE = byte_set(WHITE_SPACE + b"\xc2\xe1\xe2\xe3")
@@ -68,7 +72,8 @@ class Vocabulary:
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._tokenizer = vocabulary.tokenizer()
-        self._token_sizes = pc.binary_length(vocabulary.token_bytes()).to_numpy()
+        self._token_bytes = vocabulary.token_bytes()
+        self._token_sizes = pc.binary_length(self._token_bytes).to_numpy()
         self._packed_ids = Memo(self._encode_segments)
 
     def _encode_segments(self, segments: list[str]) -> Iterator[bytes]:
@@ -95,6 +100,17 @@ class _Encoder:
             columns += [begun_before[edges[:-1] + 1] - 1 - in_earlier_texts, begun_before[edges[1:]] - in_earlier_texts]
         return [as_lists(values, offsets) for values in columns]
 
+    def round_trip(self, texts: pa.Array) -> list[pa.Array]:
+        encoded = self.encode(texts, with_offsets=True)
+        return [*encoded, _join_tokens(encoded[0], self._token_bytes)]
+
+
+def _join_tokens(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(token_bytes) - 1
+    data, edges = string_bytes(token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    n_tokens = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return from_bytes(data, edges[offsets_of(n_tokens)], pa.large_binary())
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = True) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, replacing columns of the same names.
@@ -102,10 +118,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = True) -
     ``token_starts`` and ``token_ends`` give each token's code points, end exclusive; tokens that share a character
     each cover all of it. There are no special tokens. Null and empty texts give empty lists, and repeated rows agree.
     """
-    encoder = per_worker(docs.sparkSession, _Encoder, vocabulary)
-    names = ["token_ids", "token_starts", "token_ends"] if with_offsets else ["token_ids"]
-    schema = ", ".join(f"{name} array<int>" for name in names)
-    return annotate(docs, "text", lambda texts: encoder().encode(texts, with_offsets), schema)
+    spark, schema = docs.sparkSession, _IDS_AND_OFFSETS if with_offsets else _IDS
+    encoder = per_worker(spark, _Encoder, vocabulary)
+    encoded = batch_function(spark, lambda texts: encoder().encode(texts, with_offsets), schema, _READ_AHEAD)
+    return with_fields(docs, encoded("text"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -115,13 +131,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     is cut short at the edge of a list keeps its bytes and reads as U+FFFD, as does a null or unknown id. A null list is
     empty.
     """
-    token_bytes = per_worker(encoded.sparkSession, vocabulary.token_bytes)
+    spark = encoded.sparkSession
+    token_bytes = per_worker(spark, vocabulary.token_bytes)
+    joined = batch_function(spark, lambda lists: [_join_tokens(lists, token_bytes())], _DECODED, _READ_AHEAD)
+    decoded = with_fields(encoded, joined("token_ids"))
+    return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
-    def join(lists: pa.Array) -> list[pa.Array]:
-        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(token_bytes()) - 1
-        data, edges = string_bytes(token_bytes().take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        n_tokens = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return [from_bytes(data, edges[offsets_of(n_tokens)], pa.large_binary())]
 
-    decoded = annotate(encoded, "token_ids", join, "decoded_bytes binary")
-    return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
+def round_trip(spark: SparkSession, vocabulary: Vocabulary, text: Column | str = "text") -> Column:
+    """A struct of all that ``encode`` adds for a text, and the ``decoded_bytes`` of those ids.
+
+    Both directions run in one worker. A ``batch_function`` over the struct keeps what is not needed out of the JVM.
+    """
+    encoder, schema = per_worker(spark, _Encoder, vocabulary), f"{_IDS_AND_OFFSETS}, {_DECODED}"
+    return batch_function(spark, lambda texts: encoder().round_trip(texts), schema, _READ_AHEAD)(text)

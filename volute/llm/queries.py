@@ -1,15 +1,13 @@
 """The corpus operators applied to the tables ``documents``, ``labels`` and ``embeddings`` of a data folder."""
 
-import hashlib
 import os
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.llm import byte_bpe
-from volute.llm.batches import offsets_of
+from volute.llm.batches import batch_function, offsets_of, with_fields
 from volute.llm.language_id import fit_languages, identify_languages
 from volute.llm.lattice_scoring import PieceModel, score_texts
 from volute.llm.mixing import mix_sources, repeating_weights, with_sampling_keys
@@ -19,6 +17,7 @@ from volute.llm.quality_rules import apply_quality_rules
 from volute.llm.secret_scan import scan_secrets
 from volute.llm.token_counts import count_tokens
 from volute.llm.toxicity import fit_toxicity, score_toxicity
+from volute.llm.words import sha256_between, string_bytes
 from volute.sources.folders import materialize
 from volute.sources.tables import load
 
@@ -78,22 +77,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    """The digest of each list of ids as little-endian unsigned 32-bit integers."""
-    ids, bounds = lists.flatten().to_numpy().astype("<u4"), offsets_of(lists.value_lengths().to_numpy())
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)], pa.string())
+def _digests(trips: pa.StructArray) -> tuple:
+    """The number of ids, their digest as little-endian unsigned 32-bit integers, and that of the decoded bytes."""
+    ids = trips.field("token_ids")
+    n_tokens = ids.value_lengths().to_numpy()
+    ids_sha256 = sha256_between(ids.flatten().to_numpy().astype("<u4"), offsets_of(n_tokens))
+    return n_tokens, ids_sha256, sha256_between(*string_bytes(trips.field("decoded_bytes")))
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document encoded and decoded again: its number of tokens, and digests of the ids and the decoded bytes."""
     vocabulary = byte_bpe.Vocabulary.from_ranks(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode(load(spark, data_dir, "documents"), vocabulary, with_offsets=False)
-    return byte_bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-    )
+    digests = batch_function(spark, _digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return with_fields(docs, digests(byte_bpe.round_trip(spark, vocabulary))).drop("text")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The words, byte n-grams and hashes of a batch of texts, as flat arrays."""
 
+import hashlib
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -62,6 +64,11 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return scramble(np.diff(sums[offsets]))
 
 
+def sha256_between(values: np.ndarray, offsets: np.ndarray) -> list[str]:
+    """The hexadecimal SHA-256 of the bytes of each run of values."""
+    return [hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(offsets)]
+
+
 def byte_grams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte of each word and at a closing space, and the offsets between words.
 
