@@ -4,15 +4,18 @@ Every stage is a function of a session, the documents that the stage before it k
 last return ``DOCUMENT_COLUMNS`` and leave out any others. A stage that is given no documents returns none.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.llm import byte_bpe
+from volute.llm.batches import batch_function, with_fields
 from volute.llm.mixing import mix_sources, repeat_copies, repeating_weights, with_sampling_keys
 from volute.llm.near_duplicates import drop_near_duplicates
 from volute.llm.quality_rules import apply_quality_rules
 from volute.llm.queries import BYTE_BPE_RANKS, SOURCE_WEIGHTS, tokenizer_file
 from volute.llm.secret_scan import mask_secrets, scan_secrets
+from volute.llm.words import sha256_between, string_bytes
 from volute.sources.folders import materialize
 from volute.sources.tables import load
 
@@ -42,17 +45,21 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return repeat_copies(mixed).select(*DOCUMENT_COLUMNS)
 
 
+def _ids_and_digest(trips: pa.StructArray) -> tuple:
+    return trips.field("token_ids"), sha256_between(*string_bytes(trips.field("decoded_bytes")))
+
+
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text with its token ids and their number, and tell whether they decode to it again."""
-    vocabulary = byte_bpe.Vocabulary.from_ranks(tokenizer_file(BYTE_BPE_RANKS))
-    encoded = byte_bpe.encode(docs.select(*DOCUMENT_COLUMNS), vocabulary, with_offsets=False)
-    return byte_bpe.decode(encoded, vocabulary).selectExpr(
+    trips = byte_bpe.round_trip(spark, byte_bpe.Vocabulary.from_ranks(tokenizer_file(BYTE_BPE_RANKS)))
+    needed = batch_function(spark, _ids_and_digest, "token_ids array<int>, decoded_sha256 string")
+    return with_fields(docs.select(*DOCUMENT_COLUMNS), needed(trips)).selectExpr(
         "doc_id",
         "lang",
         "source",
         "bigint(size(token_ids)) AS n_tokens",
         "token_ids",
-        "decoded_bytes = binary(coalesce(text, '')) AS round_trips",
+        "decoded_sha256 = sha2(coalesce(text, ''), 256) AS round_trips",
     )
 
 
