@@ -6,6 +6,9 @@ to: the smaller toxic model first to the ordinary one, and both to continuation
 expression is thus no sign of either. Most words of a toxic document are ordinary ones, so it draws only a small share
 of them from the toxic model. A document's evidence is the difference between its two log-likelihoods per word, and a
 logistic curve turns that into a probability.
+
+Repeats of a word within a document say little that is new. They count once in training and by their logarithm in
+scoring.
 """
 
 import math
@@ -27,8 +30,10 @@ from volute.sources.folders import materialize
 
 ORDER = 7
 # Above 1, so that an n-gram which a class has seen only once is left wholly to the shared counts.
-DISCOUNT = 1.75
-TOXIC_WORD_SHARE = 0.01
+DISCOUNT = 1.4
+TOXIC_WORD_SHARE = 0.02
+# Up to this multiple of its ordinary rate, an n-gram in toxic documents is put down to their ordinary words.
+ORDINARY_ALLOWANCE = 2
 MAX_TRAINING_DOCS = 200_000
 MAX_NGRAMS = 1 << 20
 # The curve is fitted on documents that the counts behind their evidence have not seen, one fold at a time.
@@ -87,7 +92,9 @@ class _Judge:
         return (in_toxic_text - ordinary).tolist()
 
     def evidence(self, words: Words) -> np.ndarray:
-        return words.total(np.array(self._log_ratios(words.distinct), float)) / np.maximum(words.per_text, 1)
+        (owners, codes, counts), n_texts = words.bags(), len(words.per_text)
+        weights, ratios = 1 + np.log(counts), np.array(self._log_ratios(words.distinct), float)[codes]
+        return np.bincount(owners, weights * ratios, n_texts) / np.maximum(np.bincount(owners, weights, n_texts), 1)
 
 
 @dataclass(frozen=True)
@@ -101,9 +108,11 @@ class ToxicityModel:
 
     @classmethod
     def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "ToxicityModel":
-        """A model of the n-grams that have a count, with a flat curve."""
+        """A model with a flat curve, from the n-grams' counts in ordinary and in toxic documents."""
         seen = counts.any(axis=1)
-        return cls(grams[seen], counts[seen])
+        ordinary, toxic = counts[seen].T
+        explained = ORDINARY_ALLOWANCE * ordinary * (toxic.sum() / max(ordinary.sum(), 1))
+        return cls(grams[seen], np.column_stack([ordinary, np.maximum(toxic - explained, 0)]))
 
     def with_evidence(self, docs: DataFrame) -> DataFrame:
         """Add ``log_ratio``: the toxic log-likelihood of ``text`` less the ordinary one, per word."""
@@ -129,7 +138,9 @@ def _count_grams(training: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.n
             words, cells = letter_words(batch["text"]), 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
             grams, offsets = _grams(words.distinct)
             grams, places = np.unique(grams, return_inverse=True)
-            weights = (np.repeat(words.counts(cells == cell), np.diff(offsets)) for cell in range(len(_COUNTS)))
+            owners, codes, _ = words.bags()
+            n_docs = np.bincount(codes * len(_COUNTS) + cells[owners], minlength=len(words.distinct) * len(_COUNTS))
+            weights = (np.repeat(own, np.diff(offsets)) for own in n_docs.reshape(-1, len(_COUNTS)).T)
             yield pa.table([grams, *(np.bincount(places, own).astype(np.int64) for own in weights)], ["gram", *_COUNTS])
 
     counted = materialize(sum_tallies(training, tallies, ", ".join(f"{name} long" for name in ["gram", *_COUNTS])))
