@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from volute.llm.tables import unused_name
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 COMBINE_BYTES = 24 << 20
-MEMO_BYTES = 80 << 20
+MEMO_BYTES = 40 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
