@@ -5,11 +5,15 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, table, words_of
-from volute.llm.quality_rules import apply_quality_rules, beta_prior
+from volute.llm.quality_rules import beta_prior, check_documents, with_host_verdicts
 from volute.llm.queries import document_quality
 from volute.operators.lookups import local_table
 
 
+def apply_quality_rules(docs):
+    return with_host_verdicts(check_documents(docs))
+
+
 def assert_measures(found: list[dict], texts) -> None:
     for row, text in zip(found, (text or "" for text in texts), strict=True):
         words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]

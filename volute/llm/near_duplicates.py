@@ -30,7 +30,8 @@ from volute.llm.list_merging import link_members
 from volute.llm.tables import unused_name
 from volute.llm.words import Words, scramble, string_bytes
 from volute.operators.lookups import join_side
-from volute.sources.folders import materialize
+from volute.sources.folders import materialize, scratch_scope
+from volute.sources.store import Output
 
 _SHINGLES_AT_ONCE = 1_024
 _SIGNED = "n_shingles long, fingerprint binary, signature array<int>, sketch binary"
@@ -161,6 +162,7 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> D
     return link_members(with_texts, confirm, "n_bytes")
 
 
+@scratch_scope()
 def _keepers(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row's ``identity`` and ``n_shingles``, and as its ``keeper`` the least identity in its component."""
     if not 0 < likeness.threshold <= 1 or likeness.shingle_words < 1:
@@ -181,9 +183,11 @@ def _keepers(docs: DataFrame, likeness: Likeness) -> DataFrame:
     placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = placed.groupBy("root").agg(F.min("identity").alias("keeper"), F.sum("n_rows").alias("n_group_rows"))
     grouped = placed.join(join_side(groups.where("n_group_rows > 1")), "root").select("fingerprint", "keeper")
-    return rows.join(join_side(grouped), "fingerprint", "left").select(
+    keepers = rows.join(join_side(grouped), "fingerprint", "left").select(
         "identity", "n_shingles", F.coalesce("keeper", "identity").alias("keeper")
     )
+    # Only this table outlasts the scope; signatures, postings and fetched texts are released.
+    return Output(docs.sparkSession).table("keepers").write(keepers)
 
 
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

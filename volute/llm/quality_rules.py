@@ -2,10 +2,9 @@
 
 A host whose documents mostly break the rules is rejected whole, since the rest of its output is seldom better. Its
 failure rate is first shrunk towards a beta prior fitted to all hosts, so that a few bad documents condemn no small
-host. Texts are read once, and only per-host counts are shuffled to reach the verdicts.
+host. Only per-host counts are shuffled to reach the verdicts.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -94,17 +93,11 @@ def judge_hosts(checked: DataFrame, max_failure_rate: float) -> DataFrame:
     return hosts.select("host", shrunk.alias("host_failure_rate"), rejected.alias("host_rejected"))
 
 
-def apply_quality_rules(
-    docs: DataFrame, origin: str = "source", rules: Rules = Rules(), drop: Sequence[str] = ()
-) -> DataFrame:
-    """Add measures and verdicts for each whole ``text``, replacing columns of the same names.
+def check_documents(docs: DataFrame, origin: str = "source", rules: Rules = Rules()) -> DataFrame:
+    """Add the measures of each whole ``text``, its failures and its ``host``, replacing columns of the same names.
 
     ``base_failed`` marks texts that are too short or repeat themselves, and ``rule_failed`` also those with too many
-    symbols or repeated lines. A document is ``kept`` if it fails no rule and is not ``host_rejected``. ``origin`` holds
-    URLs or names of hosts. Columns in ``drop`` are left out early, which saves storing texts that are not needed.
-
-    A null text has no words, and so fails. A document without a host is judged alone. Repeated rows each count for
-    their host and get the same verdict.
+    symbols or repeated lines. A null text has no words, and so fails. ``origin`` holds URLs or names of hosts.
     """
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_pct * n_words)
@@ -114,8 +107,17 @@ def apply_quality_rules(
         | (100 * F.col("n_dup_lines") > rules.max_dup_line_pct * F.col("n_lines"))
     )
     measured = annotate(docs.withColumn("host", host_of(F.col(origin))), "text", _measures, _MEASURES)
-    verdicts = measured.withColumns({"base_failed": base_failed, "rule_failed": rule_failed})
-    checked = materialize(verdicts.drop(*drop, "host_failure_rate", "host_rejected"))
+    return measured.withColumns({"base_failed": base_failed, "rule_failed": rule_failed})
+
+
+def with_host_verdicts(checked: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add ``host_failure_rate``, ``host_rejected`` and ``kept`` to checked documents, replacing any namesakes.
+
+    A document is kept if it fails no rule and its host is not rejected. One without a host is judged alone. Repeated
+    rows each count for their host and get the same verdict. The input is read twice, which is cheaper than storing
+    texts; store it first if they are not needed.
+    """
+    checked = checked.drop("host_failure_rate", "host_rejected")
     return (
         checked.join(join_side(judge_hosts(checked, rules.max_host_failure_rate)), "host", "left")
         .withColumn("host_rejected", F.expr("coalesce(host_rejected, false)"))

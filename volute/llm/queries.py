@@ -13,7 +13,7 @@ from volute.llm.lattice_scoring import PieceModel, score_texts
 from volute.llm.mixing import mix_sources, repeating_weights, with_sampling_keys
 from volute.llm.near_duplicates import Likeness, find_near_duplicates
 from volute.llm.projection_forest import search_neighbours
-from volute.llm.quality_rules import apply_quality_rules
+from volute.llm.quality_rules import check_documents, with_host_verdicts
 from volute.llm.secret_scan import scan_secrets
 from volute.llm.token_counts import count_tokens
 from volute.llm.toxicity import fit_toxicity, score_toxicity
@@ -97,7 +97,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict under the quality rules, with its source as its host."""
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdicts = "base_failed", "kept", "rule_failed", "host", "host_failure_rate", "host_rejected"
-    return apply_quality_rules(load(spark, data_dir, "documents"), drop=["text"]).select("doc_id", *measures, *verdicts)
+    checked = check_documents(load(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    return with_host_verdicts(materialize(checked.drop("text"))).select("doc_id", *measures, *verdicts)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     known = "filter(secrets, span -> span.kind != 'random')"
     count = "bigint(size(filter(secrets, span -> span.kind = '{0}'))) AS n_{0}"
-    return scan_secrets(load(spark, data_dir, "documents"), drop=["text"]).selectExpr(
+    return scan_secrets(load(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         *map(count.format, ("assign", "access", "hex")),
         f"sha2({listed(known)}, 256) AS base_sha256",

@@ -11,16 +11,13 @@ import codecs
 import math
 import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from operator import add
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from volute.llm.tables import unused_name
-from volute.sources.folders import materialize
-
 # The known shapes: a value assigned to a telling name, a cloud access key id, and a long hexadecimal number.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED_LENGTH = 8
@@ -226,19 +223,16 @@ def _clearing_levels(tokens: DataFrame, false_discovery_rate: float) -> list[int
     return [found.get(number, _TOP_LEVEL + 1) for number in range(len(ENCODINGS) * _N_BANDS)]
 
 
-def scan_secrets(
-    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, drop: Sequence[str] = ()
-) -> DataFrame:
+def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Add ``secrets``, the spans found in each whole ``text``, replacing a column of that name.
 
     A span has a ``kind`` from ``KINDS``, and a ``start`` and exclusive ``end`` in code points that cover the whole
-    match. Spans are ordered by start and then by kind, and those of different kinds may overlap. Columns in ``drop``
-    are left out early, which saves storing texts that are not needed. Null and empty texts have no spans, and repeated
-    rows have the same.
+    match. Spans are ordered by start and then by kind, and those of different kinds may overlap. Null and empty texts
+    have no spans, and repeated rows have the same. The texts are read once more for the thresholds, and never stored.
     """
-    text, tokens = F.coalesce("text", F.lit("")), unused_name(docs, "tokens")
-    scanned = materialize(docs.withColumns({"secrets": _known_shapes(text), tokens: _tested_tokens(text)}).drop(*drop))
-    levels = _clearing_levels(scanned.select(F.inline(tokens)), false_discovery_rate)
+    text = F.coalesce("text", F.lit(""))
+    tokens = _tested_tokens(text)
+    levels = _clearing_levels(docs.select(F.inline(tokens)), false_discovery_rate)
     cleared_from = F.expr(f"array({', '.join(map(str, levels))})")
     random = F.filter(tokens, lambda token: token.level < cleared_from[token.stratum])
 
@@ -246,8 +240,8 @@ def scan_secrets(
         kind = F.lit(list(KINDS))[span.kind_no]
         return F.struct(kind.alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
-    spans = F.sort_array(F.concat("secrets", _as_spans(random, "random")))
-    return scanned.withColumn("secrets", F.transform(spans, named)).drop(tokens)
+    spans = F.sort_array(F.concat(_known_shapes(text), _as_spans(random, "random")))
+    return docs.withColumn("secrets", F.transform(spans, named))
 
 
 def mask_secrets(scanned: DataFrame, mask: str = MASK) -> DataFrame:
