@@ -12,7 +12,7 @@ from volute.llm import byte_bpe
 from volute.llm.batches import batch_function, with_fields
 from volute.llm.mixing import mix_sources, repeat_copies, repeating_weights, with_sampling_keys
 from volute.llm.near_duplicates import drop_near_duplicates
-from volute.llm.quality_rules import apply_quality_rules
+from volute.llm.quality_rules import check_documents, with_host_verdicts
 from volute.llm.queries import BYTE_BPE_RANKS, SOURCE_WEIGHTS, tokenizer_file
 from volute.llm.secret_scan import mask_secrets, scan_secrets
 from volute.llm.words import sha256_between, string_bytes
@@ -24,7 +24,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule, null and empty ones included, and all those of a rejected host."""
-    return apply_quality_rules(docs.select(*DOCUMENT_COLUMNS)).where("kept").select(*DOCUMENT_COLUMNS)
+    return with_host_verdicts(check_documents(docs.select(*DOCUMENT_COLUMNS))).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
