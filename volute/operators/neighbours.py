@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from volute.functions.draws import draw, unit_interval
 from volute.functions.sql import exprs
 from volute.functions.vectors import rows_by_key, squared_distances_to, to_matrix
-from volute.operators.lookups import attach, fetch, join_side, local_table, settle
+from volute.operators.lookups import attach, fetch, local_table, settle
 from volute.operators.scaling import FIT, MAX_FITS
 from volute.schema import SEED
 from volute.sources.folders import materialize
@@ -64,7 +64,7 @@ def nearest_neighbours(
 
     # An approximate search goes on only for points whose probes met fewer than k others.
     radii = found.where(f"neighbour_no = {k}").selectExpr(*FIT, "reading_id", "distance AS radius")
-    unsure = points.join(join_side(radii), [*FIT, "reading_id"], "left").where(f"{exact} OR radius IS NULL")
+    unsure = points.join(radii, [*FIT, "reading_id"], "left").where(f"{exact} OR radius IS NULL")
     visiting = _routed(unsure.fillna(math.inf, ["radius"]), pivots, probing=False)
     further = _search_blocks(visiting, members, CELLS_PER_VISITED_BLOCK, k)
     return materialize(_nearest(found.drop("neighbour_no").unionByName(further), k))
@@ -182,7 +182,7 @@ def _search_blocks(visitors: DataFrame, members: DataFrame, width: int, k: int)
         )
     )
     # Blocks are small in bytes and heavy in arithmetic, so Spark must not size these tasks by their bytes.
-    n_tasks = min(shares.agg(F.expr("sum(member_shares * visitor_shares)")).first()[0] or 1, 2 * MAX_CELLS)
+    n_tasks = min(sum(n for n, in shares.selectExpr("member_shares * visitor_shares").collect()) or 1, 2 * MAX_CELLS)
     task = [*block, "member_share", "visitor_share"]
     return dealt.repartition(n_tasks, *task).groupBy(*task).applyInArrow(lambda table: _search(table, k), _FOUND)
 
