@@ -10,6 +10,7 @@ from volute.operators import history
 from volute.operators.clustering import ClusterFill, fill_from_clusters, fit_cluster_fills
 from volute.operators.columns import MAX_NULL_PCT, missing_as_null
 from volute.operators.scaling import as_one_fit
+from volute.operators.series import Series
 from volute.schema import feature_columns, sensor_columns
 from volute.sources.folders import materialize
 
@@ -42,13 +43,17 @@ class Cleaner:
         distinct = missing_as_null(dense.select(*history.READING_ID, *sensors), sensors).distinct()
         return cls(settings, fit_cluster_fills(materialize(as_one_fit(distinct)))), dense
 
-    def features(self, readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The distinct timed readings with filled sensors, operating hours, label and the columns to ``keep``."""
+    def features(self, readings: DataFrame, keep: Sequence[str] = (), series: Series | None = None) -> DataFrame:
+        """The distinct timed readings with filled sensors, operating hours, label and the columns to ``keep``.
+
+        Pass the readings' ``series`` if it has been planned already.
+        """
         rows = history.labelled(readings)
         if self.settings.fill_method == "forward":
-            filled = history.forward_fill(rows, history.pump_series(readings))
+            filled = history.forward_fill(rows, series or history.pump_series(readings))
         elif self.settings.fill_method == "backward":
-            filled = history.with_operating_hours(history.backward_fill(rows, history.pump_series(readings)), readings)
+            from_next = history.backward_fill(rows, series or history.pump_series(readings))
+            filled = history.with_operating_hours(from_next, readings)
         else:
             distinct = missing_as_null(history.timed(rows), sensor_columns(rows)).distinct()
             filled = history.with_operating_hours(fill_from_clusters(distinct, self.clusters), readings)

@@ -41,10 +41,9 @@ def mark_sample(rows: DataFrame, quotas: DataFrame, by: Sequence[str], drawn: st
         .where(f"quota > 0 AND {expected_rank} < quota + {slack}")
         .groupBy(*by, "quota", F.expr(band))
         .agg(*exprs("count(*) AS n", f"collect_list(if({expected_rank} < quota - {slack}, NULL, _draw)) AS draws"))
-        .selectExpr(*by, "draws", f"quota - coalesce(sum(n) OVER ({earlier}), 0) AS place")
-        .groupBy(*by)
-        .agg(*exprs("max(get(sort_array(draws), try_cast(place - 1 AS int))) AS found", "count(*) AS n_bands"))
-        .where("n_bands > 0")
+        .selectExpr(*by, "quota", "draws", f"quota - coalesce(sum(n) OVER ({earlier}), 0) AS place")
+        .groupBy(*by, "quota")
+        .agg(F.expr("max(get(sort_array(draws), try_cast(place - 1 AS int))) AS found"))
         .selectExpr(*by, "coalesce(found, raise_error('Draws are not uniform')) AS _cutoff")
     )
     marked = attach(rows, settle(cutoffs), by, "left")

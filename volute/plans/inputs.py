@@ -6,9 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.operators.cleaner import Cleaner, Cleaning
+from volute.operators.history import pump_series
 from volute.operators.model import FailureModel
 from volute.operators.scaling import Scaler, as_one_fit
 from volute.schema import feature_columns
+from volute.session import side_by_side
 from volute.sources.folders import materialize
 from volute.sources.tables import load
 
@@ -23,12 +25,15 @@ class TrainingData:
 
     @cached_property
     def _fitted(self) -> tuple[Cleaner, DataFrame]:
-        return Cleaner.fit(load(self.spark, self.data_dir, "sensor_readings"), self.cleaning)
+        readings = load(self.spark, self.data_dir, "sensor_readings")
+        (cleaner, dense), series = side_by_side(
+            self.spark, lambda: Cleaner.fit(readings, self.cleaning), lambda: pump_series(readings)
+        )
+        return cleaner, cleaner.features(dense, series=series)
 
     def rows(self) -> DataFrame:
         """The feature table with each reading's time, as one fit, stored for the several passes that fitting takes."""
-        cleaner, dense = self._fitted
-        return materialize(as_one_fit(cleaner.features(dense)))
+        return materialize(as_one_fit(self._fitted[1]))
 
     def with_cleaner(self, model: FailureModel) -> FailureModel:
         """A model trained on ``rows``, made to clean the readings that it scores in the same way."""

@@ -143,14 +143,18 @@ def _balance_then_split(rows: DataFrame, rebalancer: Rebalancer, output: Output)
     balanced = materialize(rebalancer.rebalance(scaler.transform(rows)).selectExpr(*kept))
     components = Components.fit(balanced, scaler.features)
     projected = materialize(components.project(balanced))
-    output.write(
-        row_counts=resampling_report(rows, projected).drop("fit_id"),
-        component_variances=components.variances(spark).where(f"component <= {components.n_axes}").drop("fit_id"),
-    )
-
-    split = hold_out(projected, identity=identity).withColumn("shuffled", F.expr(draw("shuffle", SEED, *identity)))
-    folded = assign_folds(split.where("NOT held_out"), ["shuffled", *identity])
-    entered = fit_per_fold(folded, with_main_fit=True).unionByName(split.where("held_out"))
     every_fit = F.expr(f"explode(sequence({MAIN_FIT}L, {N_FOLDS}L))")
-    spreads = settle(components.spreads(spark).withColumn("fit_id", every_fit))
+
+    def report() -> None:
+        variances = components.variances(spark).where(f"component <= {components.n_axes}").drop("fit_id")
+        output.write(row_counts=resampling_report(rows, projected).drop("fit_id"), component_variances=variances)
+
+    def enter_fits() -> DataFrame:
+        split = hold_out(projected, identity=identity).withColumn("shuffled", F.expr(draw("shuffle", SEED, *identity)))
+        folded = assign_folds(split.where("NOT held_out"), ["shuffled", *identity])
+        return fit_per_fold(folded, with_main_fit=True).unionByName(split.where("held_out"))
+
+    entered, spreads, _ = side_by_side(
+        spark, enter_fits, lambda: settle(components.spreads(spark).withColumn("fit_id", every_fit)), report
+    )
     return Fits(components.with_scaling(spark, scaler), count_cells(entered, spreads))
