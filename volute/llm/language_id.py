@@ -24,7 +24,7 @@ ORDERS = (2, 4)
 # N-grams are hashed into as many buckets as keep the table of languages by buckets within MODEL_CELLS.
 MODEL_CELLS = 1 << 22
 MIN_BUCKETS, MAX_BUCKETS = 1 << 8, 1 << 18
-EM_ROUNDS = 15
+EM_STEPS = 15
 # What a further language must add to the log-likelihood, per unit of the logarithm of the number of words.
 PENALTY = 2.0
 
@@ -59,10 +59,10 @@ class _Bags:
     def mixed(self, shares: np.ndarray) -> np.ndarray:
         return np.einsum("lw,lw->w", np.repeat(shares, self.sizes, axis=1), self.likelihoods)
 
-    def fit(self, allowed: np.ndarray, n_rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    def fit(self, allowed: np.ndarray, n_steps: int) -> tuple[np.ndarray, np.ndarray]:
         """The shares of each document's allowed languages by expectation-maximisation, and its log-likelihood."""
         shares = allowed / allowed.sum(axis=0)
-        for _ in range(n_rounds):
+        for _ in range(n_steps):
             shares = shares * self.total(self.likelihoods / self.mixed(shares))
             shares /= shares.sum(axis=0)
         return shares, self.total(np.log(self.mixed(shares)))
@@ -73,7 +73,7 @@ class _Bags:
         Sets grow in the order of the latter shares, for as long as even the full mixture could pay for one more.
         """
         n_languages, n_documents = len(self.likelihoods), len(self.sizes)
-        free_shares, ceiling = self.fit(np.ones((n_languages, n_documents)), EM_ROUNDS)
+        free_shares, ceiling = self.fit(np.ones((n_languages, n_documents)), EM_STEPS)
         ranks = (-free_shares).argsort(axis=0, kind="stable").argsort(axis=0)
         price = penalty * np.log1p(self.total(1.0)) + np.log(n_languages)
         best_shares, best = self.fit(ranks == 0, 0)
@@ -81,7 +81,7 @@ class _Bags:
             hopeful = ceiling - n_further * price > best
             if not hopeful.any():
                 break
-            shares, likelihood = self.only(hopeful).fit(ranks[:, hopeful] <= n_further, EM_ROUNDS)
+            shares, likelihood = self.only(hopeful).fit(ranks[:, hopeful] <= n_further, EM_STEPS)
             penalised = likelihood - n_further * price[hopeful]
             gains = penalised > best[hopeful]
             improved = np.flatnonzero(hopeful)[gains]

@@ -156,10 +156,10 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return sum_tallies(texts, tallies, "word string, n_all long, n_learned long")
 
 
-def _adapted(model: PieceModel, vocabulary: DataFrame, n_rounds: int) -> PieceModel:
+def _adapted(model: PieceModel, vocabulary: DataFrame, n_steps: int) -> PieceModel:
     """Move the probabilities towards the corpus by expectation-maximisation. The pieces stay as they are."""
     prior = PRIOR_PIECES * np.exp(model.log_probabilities)
-    for _ in range(n_rounds):
+    for _ in range(n_steps):
         shared = per_worker(vocabulary.sparkSession, PieceModel, model.pieces, model.log_probabilities)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[tuple]:

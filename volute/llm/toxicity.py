@@ -4,8 +4,8 @@ Toxic and ordinary documents each give an interpolated Kneser-Ney model of the b
 unseen forms of an expression. The classes have their own counts at the highest order and share all that they back off
 to: the smaller toxic model first to the ordinary one, and both to continuation counts over the two classes. A rare
 expression is thus no sign of either. Most words of a toxic document are ordinary ones, so it draws only a small share
-of them from the toxic model. A document's evidence is the difference between its two log-likelihoods per word, and a
-logistic curve turns that into a probability.
+of them from the toxic model, which is trained on the counts that ordinary words do not explain. A document's evidence
+is the difference between its two log-likelihoods per word, and a logistic curve turns that into a probability.
 
 Repeats of a word within a document say little that is new. They count once in training and by their logarithm in
 scoring.
