@@ -96,6 +96,17 @@ def test_the_number_of_cuts_is_bounded(spark, monkeypatch):
     assert 5 <= len(Series.plan(spark.range(2_000_000), [], ["id"]).cuts) <= 20
 
 
+@pytest.mark.parametrize("time", ["id", "if(id % 3 = 0, 0, id)"], ids=["steady", "flooded"])
+def test_a_large_sample_is_sorted_in_several_ranges(spark, monkeypatch, time):
+    monkeypatch.setattr(s, "SAMPLES_PER_TASK", 300)
+    rows = spark.range(150_000).selectExpr(f"{time} AS at")
+    series = Series.plan(rows, [], ["at"])
+    assert list(series.cuts) == sorted(series.cuts)
+    assert 24 <= len(series.cuts) <= 40
+    scanned = series.scan(rows, {"place": s.position()}, distinct=True).toPandas().sort_values("at")
+    assert scanned.place.tolist() == list(range(1, rows.distinct().count() + 1))
+
+
 @pytest.mark.parametrize("n_cuts", [3, 4, 16, 37])
 def test_rows_find_their_slices_through_several_levels_of_cuts(spark, monkeypatch, n_cuts):
     monkeypatch.setattr(s, "BITS_PER_NODE", 2)

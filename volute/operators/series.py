@@ -21,6 +21,7 @@ MIN_SLICE_ROWS = 4_000
 MAX_SLICE_ROWS = 500_000
 MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 32
+SAMPLES_PER_TASK = 100_000
 # A series is left whole unless it would fill more than this many slices.
 UNCUT_SLICES = 4
 # From this many rows on, windows get a task per slice's worth of rows instead of the session's number of tasks.
@@ -125,6 +126,21 @@ def _slice_rows(n_rows: int, parallelism: int) -> int:
     return max(MIN_SLICE_ROWS, min(fair_share, MAX_SLICE_ROWS), math.ceil(n_rows / MAX_SLICES))
 
 
+def _evenly_spaced(sample: DataFrame, keys: Sequence[str], step: int, n_ranges: int) -> DataFrame:
+    """Every ``step``-th point of each long series' sample, in order. Each range of the sample is sorted on its own."""
+    point = [quoted(name) for name in sample.columns]
+    return (
+        sample.withColumn("_copy", F.monotonically_increasing_id())
+        .repartitionByRange(n_ranges, *point, "_copy")
+        .withColumn("_range", F.spark_partition_id())
+        .groupBy("_range", *map(quoted, keys))
+        .agg(F.expr(f"sort_array(collect_list(struct({listed(sample.columns)}))) AS _sample"))
+        .where(f"size(_sample) > {UNCUT_SLICES * step}")
+        .selectExpr(f"inline(filter(_sample, (point, place) -> place % {step} = {step - 1}))")
+        .orderBy(*point)
+    )
+
+
 def _rank_among(rows: DataFrame, cuts: Sequence[tuple]) -> DataFrame:
     """Add ``_rank``, the number of sorted cuts up to each row's ``_point``, and the cuts ``_below`` and ``_above`` it.
 
@@ -169,15 +185,8 @@ class Series:
         if n_rows <= UNCUT_SLICES * slice_rows:
             return cls(keys, order)
         step = min(SAMPLES_PER_SLICE, slice_rows)
-        cuts = (
-            rows.selectExpr(*map(quoted, [*keys, *order]))
-            .sample(step / slice_rows, SEED)
-            .groupBy(*map(quoted, keys))
-            .agg(F.expr(f"sort_array(collect_list(struct({listed([*keys, *order])}))) AS _sample"))
-            .where(f"size(_sample) > {UNCUT_SLICES * step}")
-            .selectExpr(f"inline(filter(_sample, (point, place) -> place % {step} = {step - 1}))")
-            .orderBy(*map(quoted, [*keys, *order]))
-        )
+        sample = rows.selectExpr(*map(quoted, [*keys, *order])).sample(step / slice_rows, SEED)
+        cuts = _evenly_spaced(sample, keys, step, math.ceil(n_rows * step / slice_rows / SAMPLES_PER_TASK))
         n_tasks = math.ceil(n_rows / slice_rows) if n_rows >= MANY_ROWS else None
         return cls(keys, order, tuple(zip(*fetch(cuts, 2 * MAX_SLICES, "The cuts").to_pydict().values())), n_tasks)
 
