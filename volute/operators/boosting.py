@@ -97,7 +97,8 @@ def fit_trees(cells: DataFrame, params: TreeParams) -> DataFrame:
 def holdout_tally(cells: DataFrame, candidates: Sequence[TreeParams]) -> DataFrame:
     """Boost every fit with every candidate, and tally the held-out rows by ``score`` per fit and ``candidate_no``.
 
-    Candidates that differ only in their number of trees share one run.
+    Candidates that differ only in their number of trees share one run. Each tally is left in one partition, so that
+    ranking its scores takes no further shuffle.
     """
     runs: dict[TreeParams, dict[int, int]] = {}
     for candidate_no, candidate in enumerate(candidates):
@@ -124,6 +125,7 @@ def holdout_tally(cells: DataFrame, candidates: Sequence[TreeParams]) -> DataFra
         .repartition(n_tasks, *FIT, "run_no")
         .groupBy(*FIT, "run_no")
         .applyInArrow(tally, "fit_id long, held_failures long, held_others long, log_odds double, candidate_no int")
+        .repartition(*FIT, "candidate_no")
         .groupBy(*FIT, "candidate_no", F.expr(f"{logistic('log_odds')} AS score"))
         .agg(*exprs("sum(held_failures) AS n_failures", "sum(held_others) AS n_others"))
     )
@@ -155,32 +157,44 @@ def _grow_tree(
     splits, leaves, step = [], [], np.zeros(len(gradient))
     cells, slots, node_nos = np.arange(len(gradient)), np.zeros(len(gradient), np.intp), np.array([1])
     for depth in range(params.max_depth + 1):
-        places = slots * BINS + bins
-        left_g, left_h = (_sums_up_to_bin(places, values, len(node_nos)) for values in (gradient, hessian))
-        all_g, all_h = left_g[:, -1:], left_h[:, -1:]
-        gain = _merit(left_g, left_h) + _merit(all_g - left_g, all_h - left_h) - _merit(all_g, all_h)
-        gain[np.minimum(left_h, all_h - left_h) < MIN_CHILD_WEIGHT] = 0
-        axes, last_bins = np.divmod(gain.argmax(axis=1), BINS)
-        divides = (gain.max(axis=1) > MIN_GAIN) & (depth < params.max_depth)
-        values = -params.learning_rate * all_g[:, 0] / (all_h[:, 0] + L2_PENALTY)
+        all_g, all_h = (np.bincount(slots, values, len(node_nos)) for values in (gradient, hessian))
+        values = -params.learning_rate * all_g / (all_h + L2_PENALTY)
+        step[cells] = values.take(slots)
+        if depth == params.max_depth:
+            leaves += zip(node_nos.tolist(), values.tolist())
+            break
+        axes, last_bins, divides = _best_splits(slots * BINS + bins, gradient, hessian, len(node_nos))
         splits += zip(node_nos[divides].tolist(), axes[divides].tolist(), last_bins[divides].tolist())
         leaves += zip(node_nos[~divides].tolist(), values[~divides].tolist())
-        step[cells] = values[slots]
         if not divides.any():
             break
         if not divides.all():
-            moving = np.flatnonzero(divides[slots])
-            cells, slots, gradient, hessian = cells[moving], slots[moving], gradient[moving], hessian[moving]
+            moving = np.flatnonzero(divides.take(slots))
+            cells, slots, gradient, hessian = (own.take(moving) for own in (cells, slots, gradient, hessian))
             bins = bins.take(moving, axis=1)
-        goes_right = bins[axes[slots], np.arange(len(slots))] > last_bins[slots]
-        slots = 2 * (divides.cumsum() - 1)[slots] + goes_right
+        goes_right = bins.take((axes * len(slots)).take(slots) + np.arange(len(slots))) > last_bins.take(slots)
+        slots = (2 * divides.cumsum() - 2).take(slots) + goes_right
         node_nos = (2 * node_nos[divides, None] + [0, 1]).ravel()
     return splits, leaves, step
 
 
+def _best_splits(places: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, n_nodes: int) -> tuple[np.ndarray, ...]:
+    """Each node's best axis and last left bin, and whether that split gains enough to be made."""
+    left_g, left_h = (_sums_up_to_bin(places, values, n_nodes) for values in (gradient, hessian))
+    all_g, all_h = left_g[:, -1:], left_h[:, -1:]
+    right_h = all_h - left_h
+    gain = _merit(left_g, left_h) + _merit(all_g - left_g, right_h) - _merit(all_g, all_h)
+    gain *= (left_h >= MIN_CHILD_WEIGHT) & (right_h >= MIN_CHILD_WEIGHT)
+    best = gain.argmax(axis=1)
+    return *np.divmod(best, BINS), gain[np.arange(n_nodes), best] > MIN_GAIN
+
+
 def _sums_up_to_bin(places: np.ndarray, values: np.ndarray, n_nodes: int) -> np.ndarray:
     """A row per node of running sums over the bins, with the three axes side by side."""
-    return np.hstack([np.bincount(axis, values, n_nodes * BINS).reshape(-1, BINS).cumsum(axis=1) for axis in places])
+    sums = np.empty((n_nodes, len(places), BINS))
+    for axis, own in enumerate(places):
+        np.bincount(own, values, n_nodes * BINS).reshape(-1, BINS).cumsum(axis=1, out=sums[:, axis])
+    return sums.reshape(n_nodes, -1)
 
 
 def _merit(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
