@@ -40,9 +40,9 @@ def fetch(rows: DataFrame, limit: int, what: str) -> pa.Table:
     return head
 
 
-def in_memory(report: DataFrame) -> DataFrame:
+def in_memory(report: DataFrame, limit: int = MAX_REPORT_ROWS) -> DataFrame:
     """Compute a report of a few rows now, so that it no longer depends on the tables it came from."""
-    return report.sparkSession.createDataFrame(fetch(report, MAX_REPORT_ROWS, "The results"), report.schema)
+    return report.sparkSession.createDataFrame(fetch(report, limit, "The results"), report.schema)
 
 
 def _width(value: str, kind: DataType) -> str:
@@ -76,7 +76,8 @@ def count_rows(rows: DataFrame) -> int:
     return measure(rows.select())[0]
 
 
-def _store_and_weigh(facts: DataFrame) -> tuple[DataFrame, int]:
+def store_and_weigh(facts: DataFrame) -> tuple[DataFrame, int]:
+    """The table, stored, and the bytes that it would take in memory, both from one pass."""
     written = Observation()
     stored = materialize(facts.observe(written, F.expr(f"sum({_row_width(facts)}) AS n_bytes")))
     return stored, written.get.get("n_bytes") or 0
@@ -84,7 +85,7 @@ def _store_and_weigh(facts: DataFrame) -> tuple[DataFrame, int]:
 
 def settle(facts: DataFrame) -> DataFrame:
     """Compute a table once for repeated use: stored, and held in memory if it proves to fit ``LOCAL_BYTES``."""
-    stored, n_bytes = _store_and_weigh(facts)
+    stored, n_bytes = store_and_weigh(facts)
     return facts.sparkSession.createDataFrame(stored.toArrow(), stored.schema) if n_bytes <= LOCAL_BYTES else stored
 
 
@@ -93,7 +94,7 @@ def join_side(facts: DataFrame) -> DataFrame:
 
     A larger one is shuffled straight from storage, which lets adaptive execution split the other side's hot keys.
     """
-    stored, n_bytes = _store_and_weigh(facts)
+    stored, n_bytes = store_and_weigh(facts)
     return F.broadcast(stored) if n_bytes <= BROADCAST_BYTES else stored.hint("merge")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from volute.functions.draws import draw, unit_interval
 from volute.functions.sql import exprs
 from volute.functions.vectors import rows_by_key, squared_distances_to, to_matrix
-from volute.operators.lookups import attach, fetch, local_table, settle
+from volute.operators.lookups import attach, fetch, in_memory, local_table
 from volute.operators.scaling import FIT, MAX_FITS
 from volute.schema import SEED
 from volute.sources.folders import materialize
@@ -59,14 +59,15 @@ def nearest_neighbours(
     probing = _routed(points.withColumn("radius", F.lit(math.inf)), pivots, probing=True)
     # Of points at the very same place, only the lowest k + 1 can be anyone's neighbours.
     twin_no = F.expr("row_number() OVER (PARTITION BY fit_id, vector ORDER BY reading_id)")
-    members = probing.select(*_POINT, "cell", twin_no.alias("twin_no")).where(f"twin_no <= {k + 1}").drop("twin_no")
-    found = materialize(_nearest(_search_blocks(probing, members, CELLS_PER_PROBED_BLOCK, k), k))
+    members = materialize(probing.withColumn("twin_no", twin_no).where(f"twin_no <= {k + 1}").select(*_POINT, "cell"))
+    n_cells = sum(map(len, pivots.value.values()))
+    found = materialize(_nearest(_search_blocks(probing, members, n_cells, CELLS_PER_PROBED_BLOCK, k), k))
 
     # An approximate search goes on only for points whose probes met fewer than k others.
     radii = found.where(f"neighbour_no = {k}").selectExpr(*FIT, "reading_id", "distance AS radius")
     unsure = points.join(radii, [*FIT, "reading_id"], "left").where(f"{exact} OR radius IS NULL")
     visiting = _routed(unsure.fillna(math.inf, ["radius"]), pivots, probing=False)
-    further = _search_blocks(visiting, members, CELLS_PER_VISITED_BLOCK, k)
+    further = _search_blocks(visiting, members, n_cells, CELLS_PER_VISITED_BLOCK, k)
     return materialize(_nearest(found.drop("neighbour_no").unionByName(further), k))
 
 
@@ -152,7 +153,7 @@ def _visits(wanted: np.ndarray, width: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(visits, ["block", "cells"]))
 
 
-def _search_blocks(visitors: DataFrame, members: DataFrame, width: int, k: int) -> DataFrame:
+def _search_blocks(visitors: DataFrame, members: DataFrame, n_cells: int, width: int, k: int) -> DataFrame:
     """Each visitor's ``k`` nearest in each block. A crowded block is dealt over several tasks, on either side."""
     block = [*FIT, "block"]
     both = visitors.selectExpr(*_POINT, "radius", "inline(visits)", "false AS is_member").unionByName(
@@ -161,7 +162,7 @@ def _search_blocks(visitors: DataFrame, members: DataFrame, width: int, k: int)
         ),
         allowMissingColumns=True,
     )
-    shares = settle(
+    shares = in_memory(
         both.groupBy(*block)
         .agg(
             *exprs(
@@ -169,7 +170,8 @@ def _search_blocks(visitors: DataFrame, members: DataFrame, width: int, k: int)
                 f"ceil(count_if(NOT is_member) / {TASK_POINTS}) AS visitor_shares",
             )
         )
-        .where("member_shares > 0 AND visitor_shares > 0")
+        .where("member_shares > 0 AND visitor_shares > 0"),
+        n_cells,
     )
     own_share = "pmod(xxhash64(reading_id), if(is_member, member_shares, visitor_shares))"
     dealt = (
