@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from tests.comparing import frame, run_sql
+from tests.comparing import assert_same_rows, frame, run_sql
 from tests.odd_fleet import reading, write_tables
+from volute.operators.cleaner import Cleaner, Cleaning
 from volute.operators.clustering import assign_clusters
 from volute.operators.components import Components
 from volute.operators.lookups import local_table
@@ -13,6 +14,7 @@ from volute.plans import features
 from volute.plans.features_sql import STANDARD_SCALE
 from volute.plans.shared_sql import ALL_SENSORS, READINGS
 from volute.sources.store import Output
+from volute.sources.tables import load
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,23 @@ def assert_k_means(points, cluster_nos):
     return own
 
 
+def test_pooled_parts_give_the_scaler_of_their_rows_together(spark):
+    records = [(1, 1e9 + 1, 0.1, None), (1, 1e9 + 4, 0.1, None), (2, None, 0.1, None), (3, 1e9 + 10, 0.1, 5.0)]
+    rows = local_table(spark, records, "month int, far double, constant double, rare double")
+    scaler = Scaler.pooled(rows, ["far", "constant", "rare"], "month", {month: range(month) for month in (1, 3, 4)})
+    assert scaler.statistics.keys() == {3, 4}
+    np.testing.assert_allclose(scaler.statistics[3], [[1e9 + 2.5, 0.1, 0], [1.5, 0, 0]], rtol=1e-12)
+    np.testing.assert_allclose(scaler.statistics[4], [[1e9 + 5, 0.1, 5], [14**0.5, 0, 0]], rtol=1e-12)
+
+
+@pytest.mark.parametrize("cleaning", [Cleaning(), Cleaning("backward", 10)], ids=["default", "strict"])
+def test_sparse_sensors_found_while_filling_are_those_found_beforehand(spark, awkward_fleet, cleaning):
+    readings = load(spark, awkward_fleet, "sensor_readings")
+    cleaner, dense = Cleaner.fit(readings, cleaning)
+    assert len(dense.columns) < len(readings.columns)
+    assert_same_rows(Cleaner.fit_and_store(readings, cleaning)[1], cleaner.features(dense), tolerance=0)
+
+
 def test_each_fit_is_scaled_by_its_own_population_deviation(spark):
     records = [(0, 1, 0.1), (0, 2, 0.1), (0, 3, 0.1), (0, None, None), (1, 10, None), (1, 30, None)]
     rows = local_table(spark, records, "fit_id long, x int, constant double")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 
 from volute.operators import history
 from volute.operators.clustering import ClusterFill, fill_from_clusters, fit_cluster_fills
-from volute.operators.columns import MAX_NULL_PCT, missing_as_null
+from volute.operators.columns import MAX_NULL_PCT, missing_as_null, store_without_sparse_columns
 from volute.operators.scaling import as_one_fit
-from volute.operators.series import Series
 from volute.schema import feature_columns, sensor_columns
 from volute.sources.folders import materialize
 
@@ -43,16 +42,25 @@ class Cleaner:
         distinct = missing_as_null(dense.select(*history.READING_ID, *sensors), sensors).distinct()
         return cls(settings, fit_cluster_fills(materialize(as_one_fit(distinct)))), dense
 
-    def features(self, readings: DataFrame, keep: Sequence[str] = (), series: Series | None = None) -> DataFrame:
-        """The distinct timed readings with filled sensors, operating hours, label and the columns to ``keep``.
+    @classmethod
+    def fit_and_store(cls, readings: DataFrame, settings: Cleaning) -> tuple["Cleaner", DataFrame]:
+        """The cleaner for these readings, and their stored ``features`` without the sparse sensors.
 
-        Pass the readings' ``series`` if it has been planned already.
+        A fill in time treats each sensor on its own, so the sparse ones can be found in the same pass.
         """
+        if settings.fill_method in ("forward", "backward"):
+            cleaner, sensors = cls(settings), sensor_columns(readings)
+            return cleaner, store_without_sparse_columns(readings, sensors, cleaner.features, settings.max_null_pct)
+        cleaner, dense = cls.fit(readings, settings)
+        return cleaner, materialize(cleaner.features(dense))
+
+    def features(self, readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The distinct timed readings with filled sensors, operating hours, label and the columns to ``keep``."""
         rows = history.labelled(readings)
         if self.settings.fill_method == "forward":
-            filled = history.forward_fill(rows, series or history.pump_series(readings))
+            filled = history.forward_fill(rows, history.pump_series(readings))
         elif self.settings.fill_method == "backward":
-            from_next = history.backward_fill(rows, series or history.pump_series(readings))
+            from_next = history.backward_fill(rows, history.pump_series(readings))
             filled = history.with_operating_hours(from_next, readings)
         else:
             distinct = missing_as_null(history.timed(rows), sensor_columns(rows)).distinct()

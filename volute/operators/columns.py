@@ -1,7 +1,7 @@
 """Choosing and encoding columns: missing values, sparse and unnamed columns, indicators."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import batched, chain, count
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,15 @@ from volute.functions.values import finite, has_status
 from volute.operators.lookups import attach, count_rows, fetch, settle
 from volute.operators.series import Series, position
 from volute.schema import require_columns
+from volute.sources.folders import materialize
 
 MAX_NULL_PCT = 50.0
 MAX_INDICATOR_COLUMNS = 1_000
 # An exported row index has "unnamed" in its header, or a blank header, which Spark's CSV reader calls _c0.
 INDEX_COLUMN = r"unnamed|^_c[0-9]+$"
 
+_BITS_PER_MASK = 63
+
 
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop the named columns. Unlike ``DataFrame.drop``, a misspelt name is an error."""
@@ -29,14 +32,33 @@ def drop_columns_matching(rows: DataFrame, pattern: str = INDEX_COLUMN) -> DataF
     return rows.drop(*(name for name in rows.columns if re.search(pattern, name, re.IGNORECASE)))
 
 
+def _floating(rows: DataFrame, columns: Sequence[str]) -> set[str]:
+    return {name for name, kind in rows.dtypes if name in columns and kind in ("double", "float")}
+
+
 def missing_as_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn NaN and infinities into null in those of the columns that can hold them."""
-    floating = {name for name, kind in rows.dtypes if name in columns and kind in ("double", "float")}
+    floating = _floating(rows, columns)
     return rows.selectExpr(
         *(f"{finite(quoted(name))} AS {quoted(name)}" if name in floating else quoted(name) for name in rows.columns)
     )
 
 
+def _mask_names(columns: Sequence[str]) -> list[str]:
+    return [f"_mask{word}" for word, _ in enumerate(batched(columns, _BITS_PER_MASK))]
+
+
+def _with_masks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the columns of ``_mask_names``, which have a bit set for each missing value."""
+    floating = _floating(rows, columns)
+    values = (finite(quoted(name)) if name in floating else quoted(name) for name in columns)
+    masks = (
+        " | ".join(f"if({value} IS NULL, {1 << bit}L, 0L)" for bit, value in enumerate(some)) + f" AS {mask}"
+        for mask, some in zip(_mask_names(columns), batched(values, _BITS_PER_MASK))
+    )
+    return rows.selectExpr("*", *masks)
+
+
 def null_profile(
     rows: DataFrame, columns: Sequence[str], identity: Sequence[str] = (), max_null_pct: float = MAX_NULL_PCT
 ) -> DataFrame:
@@ -44,14 +66,14 @@ def null_profile(
 
     Rows that share their ``identity`` count once. Only one bit per column is shuffled to find them.
     """
-    rows = missing_as_null(rows, columns)
-    masks, is_null = [], {}
-    for word, names in enumerate(batched(columns, 63)):
-        bits = " | ".join(f"if({quoted(name)} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(names))
-        masks.append(f"{bits} AS _mask{word}")
-        is_null.update({name: f"getbit(_mask{word}, {bit})" for bit, name in enumerate(names)})
-    patterns = rows.selectExpr(*map(quoted, identity), *masks)
-    counts = (patterns.distinct() if identity else patterns).agg(
+    patterns = _with_masks(rows, columns).selectExpr(*map(quoted, identity), *_mask_names(columns))
+    return _profile_of_masks(patterns.distinct() if identity else patterns, columns, max_null_pct)
+
+
+def _profile_of_masks(rows: DataFrame, columns: Sequence[str], max_null_pct: float) -> DataFrame:
+    words = zip(_mask_names(columns), batched(columns, _BITS_PER_MASK))
+    is_null = {name: f"getbit({mask}, {bit})" for mask, names in words for bit, name in enumerate(names)}
+    counts = rows.agg(
         *exprs("count(*) AS n_rows", *(f"coalesce(sum({bit}), 0) AS {quoted(name)}" for name, bit in is_null.items()))
     )
     return counts.selectExpr(
@@ -77,6 +99,23 @@ def drop_sparse_columns(
     return rows.drop(*(p.column_name for p in profile if p.is_sparse or p.n_rows - p.n_null < min_non_null))
 
 
+def store_without_sparse_columns(
+    rows: DataFrame,
+    columns: Sequence[str],
+    fill: Callable[[DataFrame, Sequence[str]], DataFrame],
+    max_null_pct: float = MAX_NULL_PCT,
+) -> DataFrame:
+    """Store the filled rows, and drop the columns that missed over ``max_null_pct`` percent of them before the fill.
+
+    ``fill`` drops repeats and must keep the columns that it is given the names of. They carry a bit per missing value,
+    so the values are read only once and the count needs no shuffle of its own.
+    """
+    masks = _mask_names(columns)
+    stored = materialize(fill(_with_masks(rows, columns), masks))
+    profile = _profile_of_masks(stored, columns, max_null_pct).collect() if columns else []
+    return stored.drop(*masks, *(own.column_name for own in profile if own.is_sparse))
+
+
 def _categories(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(f"{quoted(column)} AS category").where("category IS NOT NULL").distinct()
 

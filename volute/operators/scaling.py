@@ -4,7 +4,7 @@ Like every training step, this works per ``fit_id``. Folds, months or pumps that
 so fitted together, in the same passes over the data.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,8 @@ MAIN_FIT = 0
 # What is learnt per fit is held in memory and broadcast, so more fits than this must be trained in turns.
 MAX_FITS = 10_000
 
+_MOMENTS = ("count(value)", "coalesce(avg(value), 0D)", "coalesce(var_pop(value), 0D)", "min(value)", "max(value)")
+
 
 def as_one_fit(rows: DataFrame) -> DataFrame:
     """Put all rows into the one fit ``MAIN_FIT``."""
@@ -44,6 +46,15 @@ def aggregate_vectors(rows: DataFrame, length: int, *aggregates: str) -> dict[in
     return dict(zip(fit_ids.to_pylist()[::length], matrices))
 
 
+def _pool(moments: Sequence[np.ndarray]) -> np.ndarray:
+    """The means and deviations of several parts together, from the ``_MOMENTS`` of each."""
+    counts, means, variances, least, greatest = np.stack(moments, axis=1)
+    shares = counts / np.maximum(counts.sum(axis=0), 1)
+    mean = (shares * means).sum(axis=0)
+    deviation = np.sqrt((shares * (variances + (means - mean) ** 2)).sum(axis=0))
+    return np.array([mean, np.where(np.fmin.reduce(least) < np.fmax.reduce(greatest), deviation, 0.0)])
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Each fit's means and population deviations, as two rows in the order of ``features``."""
@@ -57,6 +68,19 @@ class Scaler:
         mean, deviation = "coalesce(avg(value), 0D)", "if(min(value) < max(value), stddev_pop(value), 0D)"
         return cls(tuple(features), aggregate_vectors(assemble(rows, features), len(features), mean, deviation))
 
+    @classmethod
+    def pooled(
+        cls, rows: DataFrame, features: Sequence[str], part: str, parts_of_fits: Mapping[int, Container[int]]
+    ) -> "Scaler":
+        """``fit`` for fits that overlap, each made of some values of the column ``part``, such as folds or months.
+
+        Every row is measured once, however many fits it is in. A fit without rows is left out.
+        """
+        by_part = assemble(rows.withColumn("fit_id", F.col(part).cast("long")), features)
+        moments = aggregate_vectors(by_part, len(features), *_MOMENTS)
+        members = {fit_id: [moments[no] for no in moments if no in parts] for fit_id, parts in parts_of_fits.items()}
+        return cls(tuple(features), {fit_id: _pool(own) for fit_id, own in members.items() if own})
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the feature columns by their standardised ``vector``. Missing and constant values become 0."""
         if not self.features:

@@ -1,43 +1,36 @@
 """The feature rows that the modelling jobs start from."""
 
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.operators.cleaner import Cleaner, Cleaning
-from volute.operators.history import pump_series
 from volute.operators.model import FailureModel
 from volute.operators.scaling import Scaler, as_one_fit
 from volute.schema import feature_columns
-from volute.session import side_by_side
-from volute.sources.folders import materialize
 from volute.sources.tables import load
 
 
-@dataclass(frozen=True)
+@dataclass
 class TrainingData:
     """A folder's readings under a choice of cleaning. Nothing is computed until it is asked for."""
 
     spark: SparkSession
     data_dir: str
     cleaning: Cleaning = Cleaning()
+    _cleaner: Cleaner | None = field(default=None, init=False, repr=False)
 
-    @cached_property
-    def _fitted(self) -> tuple[Cleaner, DataFrame]:
-        readings = load(self.spark, self.data_dir, "sensor_readings")
-        (cleaner, dense), series = side_by_side(
-            self.spark, lambda: Cleaner.fit(readings, self.cleaning), lambda: pump_series(readings)
-        )
-        return cleaner, cleaner.features(dense, series=series)
+    def _readings(self) -> DataFrame:
+        return load(self.spark, self.data_dir, "sensor_readings")
 
     def rows(self) -> DataFrame:
         """The feature table with each reading's time, as one fit, stored for the several passes that fitting takes."""
-        return materialize(as_one_fit(self._fitted[1]))
+        self._cleaner, stored = Cleaner.fit_and_store(self._readings(), self.cleaning)
+        return as_one_fit(stored)
 
     def with_cleaner(self, model: FailureModel) -> FailureModel:
-        """A model trained on ``rows``, made to clean the readings that it scores in the same way."""
-        return replace(model, cleaner=self._fitted[0])
+        """A model trained on ``rows``, in this run or an earlier one, made to clean what it scores in the same way."""
+        return replace(model, cleaner=self._cleaner or Cleaner.fit(self._readings(), self.cleaning)[0])
 
 
 def training_rows(spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()) -> DataFrame:

@@ -13,8 +13,8 @@ from volute.operators.cleaner import Cleaning
 from volute.operators.evaluation import confusion_cells, ranking_quality, tally_scores
 from volute.operators.lookups import attach, count_rows, in_memory, local_table, settle
 from volute.operators.rebalancing import Rebalancer, class_counts
-from volute.operators.sampling import SPLIT_NAME, assign_folds, hold_out
-from volute.operators.scaling import FIT, MAX_FITS
+from volute.operators.sampling import N_FOLDS, SPLIT_NAME, assign_folds, hold_out
+from volute.operators.scaling import FIT, MAIN_FIT, MAX_FITS, Scaler
 from volute.operators.training import BalancedRows, Fits, fit_per_fold, prepare_fits
 from volute.plans.inputs import TrainingData, training_rows
 from volute.schema import COMPONENTS, feature_columns
@@ -40,8 +40,10 @@ def report_holdout(fits: Fits, params: TreeParams, output: Output, number: int |
 
 def fold_fits(rows: DataFrame, rebalancer: Rebalancer, with_main_fit: bool = False) -> Fits:
     """Prepare a fit per validation fold. Each label's rows are cut into folds in time order."""
-    folded = assign_folds(rows, ["ts", "reading_id"])
-    return prepare_fits(fit_per_fold(folded, with_main_fit=with_main_fit), rebalancer)
+    folded, folds = assign_folds(rows, ["ts", "reading_id"]), set(range(1, N_FOLDS + 1))
+    fit_ids = folds | {MAIN_FIT} if with_main_fit else folds
+    scaler = Scaler.pooled(folded, feature_columns(rows), "fold", {fit_id: folds - {fit_id} for fit_id in fit_ids})
+    return prepare_fits(fit_per_fold(folded, with_main_fit=with_main_fit), rebalancer, scaler)
 
 
 def train_classifier(
@@ -142,7 +144,8 @@ def monthly_backtest(
             .where("month_no <= fit_id")
             .withColumn("held_out", F.expr("month_no = fit_id"))
         )
-        results = in_memory(prepare_fits(entered, rebalancer).evaluate([params]))
+        scaler = Scaler.pooled(rows, feature_columns(rows), "month_no", {month: range(month) for month in months})
+        results = in_memory(prepare_fits(entered, rebalancer, scaler).evaluate([params]))
     else:
         results = local_table(spark, [], f"fit_id long, n long, n_failures long, {_RESULT_SCHEMA}, roc_auc double")
     return attach(results, local_table(spark, months.items(), "fit_id long, n_train long"), FIT).selectExpr(
