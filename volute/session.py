@@ -15,6 +15,13 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Searches and streams repeat more plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregate clears a page of this size first. The default of up to 64 MB dwarfs a short task.
+    "spark.buffer.pageSize": "4m",
+    # A Python worker that neither reads nor writes for this long is stuck. Ending it lets Spark retry its task.
+    "spark.python.worker.idleTimeoutSeconds": "900",
+    "spark.python.worker.killOnIdleTimeout": "true",
+    # Noting the Python line behind every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
