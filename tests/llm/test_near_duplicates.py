@@ -2,6 +2,7 @@ import random
 from itertools import combinations, pairwise
 
 import numpy as np
+import pytest
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, table, words_of
 from volute.llm import list_merging
@@ -66,7 +67,9 @@ def test_odd_texts_and_pairs_right_at_the_threshold(spark):
     assert by_id(find_near_duplicates(docs, Likeness(shingle_words=2))) == by_all_pairs(texts, 2)
 
 
-def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_one_row_of_each_group_stays_whatever_its_ids(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     first, second, third = (prose(200, seed) for seed in range(3))
     texts = [(7, first), (7, first), (None, edited(first, 1, 0)), (9, first), (7, second), (None, third), (1, None)]
     docs = table(spark, [(*row, "en", None) for row in texts], ["identity", "kept"])

@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 from volute.llm.batches import annotate, offsets_of, ranges
 from volute.llm.components import connected_components
 from volute.llm.list_merging import link_members
-from volute.llm.tables import unused_name
+from volute.llm.tables import join_sparingly, unused_name
 from volute.llm.words import Words, scramble, string_bytes
 from volute.operators.lookups import join_side
 from volute.sources.folders import materialize, scratch_scope
@@ -153,8 +153,7 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> D
         .join(nodes.select("node", "identity", "sketch"), "node")
     )
     with_texts = materialize(
-        docs.select(_identity().alias("identity"), "text")
-        .join(join_side(wanted), "identity")
+        join_sparingly(docs.select(_identity().alias("identity"), "text"), wanted, "identity")
         .dropDuplicates(["node"])
         .selectExpr("leaders", "node", "sketch", "text", "octet_length(text) AS n_bytes")
     ).selectExpr("explode(leaders) AS leader", "* EXCEPT (leaders)")
@@ -215,7 +214,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         .select(F.col("identity").alias(identity), F.expr("identity = keeper AS kept"))
     )
     named, repeated = docs.withColumn(identity, _identity()), contested.where("kept").select(identity)
-    kept = named.join(join_side(contested.select(identity)), identity, "left_anti")
+    kept = join_sparingly(named, contested.select(identity), identity, "left_anti")
     if not repeated.isEmpty():
-        kept = kept.union(named.join(join_side(repeated), identity, "left_semi").dropDuplicates([identity]))
+        kept = kept.unionByName(join_sparingly(named, repeated, identity, "left_semi").dropDuplicates([identity]))
     return kept.drop(identity)

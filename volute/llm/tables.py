@@ -6,7 +6,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from volute.functions.sql import quoted
+from volute.operators import lookups
+from volute.sources.folders import materialize
+
+# A Bloom filter has at most this many 64-bit words. It passes a fifth of all other rows once it holds ten million keys.
+FILTER_WORDS = 1 << 19
+
 _BANDS_PER_DOUBLING = 16
+_BITS_PER_KEY = 3
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -27,3 +35,30 @@ def most_frequent(rows: DataFrame, count: Column, size: int) -> DataFrame:
     bands = sorted(rows.groupBy(band).count().collect(), reverse=True)
     n_fitting = bisect_right(list(accumulate(n_rows for _, n_rows in bands)), size)
     return rows.where(band > bands[n_fitting][0]) if n_fitting < len(bands) else rows
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``on`` may be among the keys, and those whose surely is not. Neither is shuffled.
+
+    Each key sets a few bits in one word of a broadcast Bloom filter (Putze et al., WEA 2007). The column must have the
+    same type in both tables.
+    """
+    digest, word_name, bits_name = f"xxhash64({quoted(on)})", unused_name(rows, "word"), unused_name(rows, "bits")
+    word = f"pmod({digest} >> {6 * _BITS_PER_KEY}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(({digest} >> {6 * place}) & 63))" for place in range(_BITS_PER_KEY))
+    words = materialize(keys.groupBy(F.expr(word).alias(word_name)).agg(F.expr(f"bit_or({bits})").alias(bits_name)))
+    passes = F.expr(f"{word} = {word_name} AND (({bits}) & ~{bits_name}) = 0")
+    return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")
+
+
+def join_sparingly(rows: DataFrame, facts: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """An ``inner``, ``left_semi`` or ``left_anti`` join for wide rows, such as texts, that mostly have no match.
+
+    The facts are broadcast if their bytes allow it. Otherwise only the rows that may have a match are shuffled.
+    """
+    stored, n_bytes = lookups.store_and_weigh(facts)
+    if n_bytes <= lookups.BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), on, how)
+    hopeful, unmatched = sift(rows, stored, on)
+    joined = hopeful.join(stored.hint("merge"), on, how)
+    return joined.unionByName(unmatched) if how == "left_anti" else joined
