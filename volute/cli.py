@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,16 +14,27 @@ from volute.session import build_session
 ROWS_SHOWN = 20
 
 
+class Program(NamedTuple):
+    """A command and the jobs that it offers."""
+
+    name: str
+    description: str
+    jobs: Mapping[str, Callable]
+
+
+TELEMETRY = Program("volute", "Failure detection on labelled pump telemetry.", all_jobs())
+
+
 def _defaults(job: Callable) -> dict[str, object]:
     """A job's optional parameters. One whose default is a named tuple gets an option for each of its fields."""
     return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(program: Program = TELEMETRY) -> argparse.ArgumentParser:
     """A subcommand per job, with options that follow the job's parameters."""
-    parser = argparse.ArgumentParser(prog="volute", description="Failure detection on labelled pump telemetry.")
+    parser = argparse.ArgumentParser(prog=program.name, description=program.description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for job_name, job in all_jobs().items():
+    for job_name, job in program.jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(job_name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -44,12 +56,12 @@ def job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, objec
     }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, program: Program = TELEMETRY) -> None:
     """Run one job."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(program).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("volute").setLevel(logging.INFO)
-    job = all_jobs()[options.job]
+    job = program.jobs[options.job]
     result = job(spark or build_session(), options.data_dir, **job_arguments(job, options))
     if options.result:
         result.write.parquet(options.result)

@@ -1,7 +1,8 @@
 """The catalogue of jobs, by theme."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -42,11 +43,11 @@ THEMES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(themes: Sequence[ModuleType] = THEMES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name. A job is a public function of a theme that takes ``spark`` and ``data_dir``."""
     return {
         name: function
-        for theme in THEMES
+        for theme in themes
         for name, function in inspect.getmembers(theme, inspect.isfunction)
         if function.__module__ == theme.__name__
         and not name.startswith("_")
