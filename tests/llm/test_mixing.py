@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from tests.comparing import frame
 from tests.llm.samples import ODD_TEXTS, documents, plan_of, table, words_of
-from volute.llm.mixing import mix_sources, repeat_copies, repeating_weights, with_sampling_keys, with_sums_before
+from volute.llm.mixing import (
+    last_keys_taken,
+    mix_sources,
+    repeat_copies,
+    repeating_weights,
+    with_sampling_keys,
+    with_sums_before,
+)
 from volute.llm.queries import source_mix
+from volute.operators import lookups
 
 
 def targets_by_resharing(sizes: dict) -> dict:
@@ -69,5 +77,20 @@ def test_sums_carry_across_the_slices_of_a_hot_key(spark):
     assert (found.n_before + found.n == found.groupby("key", dropna=False).n.cumsum()).all()
 
 
+def test_a_hot_source_is_split_when_the_sources_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    source = "named_struct('source', if(id < 100, string(id), NULL)) AS source_group"
+    draws = session.range(50_000).selectExpr(source, "double(id) AS sampling_key", "1L AS size")
+    targets = session.range(101).selectExpr(source, "1L AS source_size", "30000D AS target", "0 AS epochs")
+    found = last_keys_taken(draws, lookups.join_side(targets))
+    assert {group.source: key for group, key in found.collect()} == {None: 30_099} | {str(n): n for n in range(100)}
+    assert "skew=true" in plan_of(found)
+
+
 def test_an_empty_table(spark):
     assert mix_sources(with_sampling_keys(documents(spark, [])), repeating_weights(1)).count() == 0

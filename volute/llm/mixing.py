@@ -99,6 +99,19 @@ def source_targets(sources: DataFrame, budget_share: float, max_epochs: float) -
     return sources.withColumn("target", F.least(share, float(max_epochs) * F.col("source_size")))
 
 
+def last_keys_taken(draws: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per ``source_group``, the ``last_key`` that fits what its complete ``epochs`` leave of its ``target``."""
+    return (
+        with_sums_before(draws, ["source_group"], ["sampling_key"], ["size"])
+        .join(targets, "source_group")
+        .where("size_before + size / 2 < target - epochs * source_size")
+        # Spark does not split a hot key in a shuffled join whose partitioning the next aggregate would reuse.
+        .groupBy("source_group.source")
+        .agg(F.max("sampling_key").alias("last_key"))
+        .selectExpr("struct(source) AS source_group", "last_key")
+    )
+
+
 def mix_sources(
     keyed: DataFrame,
     weigh: Callable[[DataFrame], DataFrame],
@@ -123,14 +136,7 @@ def mix_sources(
         .select("source_group", "source_size", "target")
         .withColumn("epochs", F.expr("int(coalesce(floor(try_divide(target, source_size)), 0))"))
     )
-    cut_offs = (
-        with_sums_before(draws, ["source_group"], ["sampling_key"], ["size"])
-        .join(targets, "source_group")
-        .where("size_before + size / 2 < target - epochs * source_size")
-        .groupBy("source_group")
-        .agg(F.max("sampling_key").alias("last_key"))
-    )
-    plan_name = unused_name(keyed, "plan")
+    cut_offs, plan_name = last_keys_taken(draws, targets), unused_name(keyed, "plan")
     plans = cut_offs.unionByName(targets, allowMissingColumns=True).groupBy(F.col("source_group").alias(group_name))
     fields = (F.max(name).alias(name) for name in ("source_size", "target", "epochs", "last_key"))
     plan = F.col(plan_name)
