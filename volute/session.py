@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A hot key in one task costs more than the further shuffle that splitting it may call for.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Isolation gives every stream its own Python workers and its own copy of all generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every adaptive step describes its whole plan to the listeners, by default with all columns of every operator.
+    "spark.sql.ui.explainMode": "simple",
     # The JVM does not compile longer methods, and expressions over twenty sensors can produce them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Searches and streams repeat more plans than the default cache of generated code holds.
