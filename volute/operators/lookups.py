@@ -109,6 +109,15 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     n_facts, n_bytes = measure(facts)
     if n_facts == 1 and how == "inner":
         return _with_constants(rows, facts, on)
+    return _join_by_weight(rows, facts, n_bytes, on, how)
+
+
+def store_and_attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``attach`` for facts that are yet to be computed. One pass both stores and weighs them."""
+    return _join_by_weight(rows, *store_and_weigh(facts), on, how)
+
+
+def _join_by_weight(rows: DataFrame, facts: DataFrame, n_bytes: int, on: Sequence[str], how: str) -> DataFrame:
     if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), list(on), how)
     return _salted_join(rows, facts, list(on), how)

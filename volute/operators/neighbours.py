@@ -61,14 +61,15 @@ def nearest_neighbours(
     twin_no = F.expr("row_number() OVER (PARTITION BY fit_id, vector ORDER BY reading_id)")
     members = materialize(probing.withColumn("twin_no", twin_no).where(f"twin_no <= {k + 1}").select(*_POINT, "cell"))
     n_cells = sum(map(len, pivots.value.values()))
-    found = materialize(_nearest(_search_blocks(probing, members, n_cells, CELLS_PER_PROBED_BLOCK, k), k))
+    probed, _ = _search_blocks(probing, members, n_cells, CELLS_PER_PROBED_BLOCK, k)
+    found = materialize(_nearest(probed, k))
 
     # An approximate search goes on only for points whose probes met fewer than k others.
     radii = found.where(f"neighbour_no = {k}").selectExpr(*FIT, "reading_id", "distance AS radius")
     unsure = points.join(radii, [*FIT, "reading_id"], "left").where(f"{exact} OR radius IS NULL")
     visiting = _routed(unsure.fillna(math.inf, ["radius"]), pivots, probing=False)
-    further = _search_blocks(visiting, members, n_cells, CELLS_PER_VISITED_BLOCK, k)
-    return materialize(_nearest(found.drop("neighbour_no").unionByName(further), k))
+    further, n_searches = _search_blocks(visiting, members, n_cells, CELLS_PER_VISITED_BLOCK, k)
+    return materialize(_nearest(found.drop("neighbour_no").unionByName(further), k)) if n_searches else found
 
 
 def _nearest(candidates: DataFrame, k: int) -> DataFrame:
@@ -129,7 +130,7 @@ def cells_to_search(vectors: np.ndarray, pivots: np.ndarray, radii: np.ndarray |
 
 
 def _routed(points: DataFrame, pivots: Broadcast, probing: bool) -> DataFrame:
-    """Add each point's own ``cell`` and its ``visits``: blocks, each with a bit for every cell to search there."""
+    """The points that have ``visits`` to make, which are blocks with a bit per cell to search, and their ``cell``."""
     width = CELLS_PER_PROBED_BLOCK if probing else CELLS_PER_VISITED_BLOCK
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +143,7 @@ def _routed(points: DataFrame, pivots: Broadcast, probing: bool) -> DataFrame:
                     yield homed.append_column("visits", _visits(wanted, width))
 
     schema = f"{points.schema.toNullable().toDDL()}, cell long, visits array<struct<block long, cells long>>"
-    return materialize(points.mapInArrow(route, schema))
+    return materialize(points.mapInArrow(route, schema).where("size(visits) > 0"))
 
 
 def _visits(wanted: np.ndarray, width: int) -> pa.Array:
@@ -153,8 +154,8 @@ def _visits(wanted: np.ndarray, width: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(visits, ["block", "cells"]))
 
 
-def _search_blocks(visitors: DataFrame, members: DataFrame, n_cells: int, width: int, k: int) -> DataFrame:
-    """Each visitor's ``k`` nearest in each block. A crowded block is dealt over several tasks, on either side."""
+def _search_blocks(visitors: DataFrame, members: DataFrame, n_cells: int, width: int, k: int) -> tuple[DataFrame, int]:
+    """Each visitor's ``k`` nearest in each block, and the number of searches. A crowded block takes several."""
     block = [*FIT, "block"]
     both = visitors.selectExpr(*_POINT, "radius", "inline(visits)", "false AS is_member").unionByName(
         members.selectExpr(
@@ -183,10 +184,11 @@ def _search_blocks(visitors: DataFrame, members: DataFrame, n_cells: int, width:
             f"if(is_member, other_share, {own_share}) AS visitor_share",
         )
     )
-    # Blocks are small in bytes and heavy in arithmetic, so Spark must not size these tasks by their bytes.
-    n_tasks = min(sum(n for n, in shares.selectExpr("member_shares * visitor_shares").collect()) or 1, 2 * MAX_CELLS)
+    n_searches = sum(n for n, in shares.selectExpr("member_shares * visitor_shares").collect())
     task = [*block, "member_share", "visitor_share"]
-    return dealt.repartition(n_tasks, *task).groupBy(*task).applyInArrow(lambda table: _search(table, k), _FOUND)
+    # Blocks are small in bytes and heavy in arithmetic, so Spark must not size these tasks by their bytes.
+    searches = dealt.repartition(min(n_searches or 1, 2 * MAX_CELLS), *task).groupBy(*task)
+    return searches.applyInArrow(lambda table: _search(table, k), _FOUND), n_searches
 
 
 def _search(block: pa.Table, k: int) -> pa.Table:

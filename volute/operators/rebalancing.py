@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.draws import draw, unit_interval
 from volute.functions.sql import exprs
-from volute.operators.lookups import attach, fetch, local_table
+from volute.operators.lookups import fetch, local_table, store_and_attach
 from volute.operators.neighbours import nearest_neighbours
 from volute.operators.sampling import as_fraction, mark_sample
 from volute.operators.scaling import FIT, MAX_FITS
@@ -109,7 +109,7 @@ class Rebalancer(NamedTuple):
         failures = materialize(rows.where("label = 1").select(*FIT, "reading_id", "vector"))
         segments = nearest_neighbours(failures, k, self.neighbour_search == "exact", sizes)
         series = Series.plan(segments, FIT, ["reading_id", "neighbour_no"], k * sum(sizes.values()))
-        numbered = materialize(
+        numbered = (
             series.scan(segments, {"segment_no": position()})
             .join(failures, [*FIT, "reading_id"])
             .join(failures.toDF(*FIT, "neighbour_id", "neighbour_vector"), [*FIT, "neighbour_id"])
@@ -121,7 +121,7 @@ class Rebalancer(NamedTuple):
             f"pmod({draw('segment', self.seed, 'synthetic_no')}, n_segments) + 1 AS segment_no",
             f"{unit_interval(draw('fraction', self.seed, 'synthetic_no'))} AS fraction",
         )
-        return attach(draws, numbered, [*FIT, "segment_no"]).selectExpr(
+        return store_and_attach(draws, numbered, [*FIT, "segment_no"]).selectExpr(
             *FIT,
             "synthetic_no",
             "reading_id AS base_id",
