@@ -104,6 +104,7 @@ def holdout_tally(cells: DataFrame, candidates: Sequence[TreeParams]) -> DataFra
     for candidate_no, candidate in enumerate(candidates):
         runs.setdefault(candidate._replace(n_estimators=0), {})[candidate.n_estimators] = candidate_no
     run_list = [(params._replace(n_estimators=max(stops)), stops) for params, stops in runs.items()]
+    run_list.sort(key=lambda run: run[0].max_depth * run[0].n_estimators, reverse=True)
 
     def tally(grid: pa.Table) -> pa.Table:
         params, stops = run_list[grid["run_no"][0].as_py()]
@@ -120,10 +121,14 @@ def holdout_tally(cells: DataFrame, candidates: Sequence[TreeParams]) -> DataFra
 
     # Grids are small in bytes and slow to boost, so Spark must not size these tasks by their bytes.
     n_tasks = cells.sparkSession.sparkContext.defaultParallelism * min(len(run_list), 4)
+    # A search's few folds and runs are dealt in turn, longest first. Hashing would pile some up in one task.
+    in_turn = f"run_no * {max(n_tasks // len(run_list), 1)} + int(fit_id % {n_tasks})"
+    task_no = in_turn if len(run_list) > 1 else "hash(fit_id)"
     return (
         cells.withColumn("run_no", F.expr(f"explode(sequence(0, {len(run_list) - 1}))"))
-        .repartition(n_tasks, *FIT, "run_no")
-        .groupBy(*FIT, "run_no")
+        .withColumn("task_no", F.expr(task_no))
+        .repartitionById(n_tasks, "task_no")
+        .groupBy("task_no", *FIT, "run_no")
         .applyInArrow(tally, "fit_id long, held_failures long, held_others long, log_odds double, candidate_no int")
         .repartition(*FIT, "candidate_no")
         .groupBy(*FIT, "candidate_no", F.expr(f"{logistic('log_odds')} AS score"))
