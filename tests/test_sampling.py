@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 
 from tests.comparing import assert_same_rows, frame, run_sql
-from volute.operators import neighbours, rebalancing
+from volute.functions.draws import draw
+from volute.operators import lookups, neighbours, rebalancing
 from volute.operators.lookups import local_table
 from volute.operators.neighbours import cells_to_search, nearest_neighbours, spread_pivots
 from volute.operators.rebalancing import Rebalancer, TooFewFailures
-from volute.operators.sampling import assign_folds, hold_out
+from volute.operators.sampling import assign_folds, draw_folds, hold_out
 from volute.plans import resampling
 from volute.plans.features_sql import STANDARD_SCALE
 from volute.plans.resampling_sql import FAILURE_NEIGHBOURS
@@ -106,6 +107,14 @@ def test_folds_of_a_label_with_fewer_rows_than_folds(spark):
     assert frame(assign_folds(rows, ["id"], 4), "id").fold.tolist() == [1, 1, 2, 1, 1, 2, 2, 3, 4]
 
 
+@pytest.mark.parametrize(("n_folds", "local_bytes"), [(2, lookups.LOCAL_BYTES), (5, 0)])
+def test_drawn_folds_equal_those_from_sorting_the_draws(spark, monkeypatch, n_folds, local_bytes):
+    monkeypatch.setattr(lookups, "LOCAL_BYTES", local_bytes)
+    rows = spark.range(1, 30_000).selectExpr("id", "int(log2(id)) AS label", f"{draw('order', 1, 'id')} AS drawn")
+    assert_same_rows(draw_folds(rows, "drawn", n_folds), assign_folds(rows, ["drawn"], n_folds))
+    assert draw_folds(rows.limit(0), "drawn", n_folds).isEmpty()
+
+
 def test_train_test_split_is_exact_and_even_over_pumps(spark, medium_fleet):
     split = frame(resampling.train_test_split(spark, medium_fleet), "reading_id").eval("is_test = split == 'test'")
     assert split.index.is_unique

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from volute.functions.draws import draw, unit_interval
 from volute.functions.sql import exprs, listed
 from volute.operators.history import READING_ID
-from volute.operators.lookups import attach, settle
+from volute.operators.lookups import attach, count_rows, in_memory, settle
 from volute.operators.series import Series, position, total
 from volute.schema import SEED
 
@@ -28,6 +28,19 @@ def mark_sample(rows: DataFrame, quotas: DataFrame, by: Sequence[str], drawn: st
     """Add a column that is true for exactly ``quota`` of the ``n`` rows of each group: those with the lowest draws.
 
     ``quotas`` has ``n`` and ``quota`` per group. A row whose draw is null is not among the ``n``, and is not marked.
+    """
+    marked = attach(rows, _held_like(quotas, _cutoffs(rows, quotas, by, drawn)), by, "left")
+    return marked.withColumn(name, F.expr(f"coalesce({drawn} <= _cutoff, false)")).drop("_cutoff")
+
+
+def _held_like(quotas: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Cutoffs take no more room than their quotas, so they need not be stored if those fit in memory."""
+    return in_memory(cutoffs, count_rows(quotas)) if quotas.isLocal() else settle(cutoffs)
+
+
+def _cutoffs(rows: DataFrame, quotas: DataFrame, by: Sequence[str], drawn: str) -> DataFrame:
+    """The ``_cutoff`` of each group with a positive quota: the draw that has this rank.
+
     Draws are uniform, so a row's rank is known to within a few times the root of the quota. Only the draws that
     close to the cut are looked at (Meng, "Scalable Simple Random Sampling", ICML 2013), and no row is shuffled. They
     are gathered in bands of bounded size, whose counts then tell which band holds the cut.
@@ -36,7 +49,7 @@ def mark_sample(rows: DataFrame, quotas: DataFrame, by: Sequence[str], drawn: st
     slack = "(8 * sqrt(quota) + 40)"
     band = f"if({expected_rank} < quota - {slack}, -1, floor({expected_rank} / {DRAWS_PER_BAND})) AS band"
     earlier = f"PARTITION BY {listed([*by, 'quota'])} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    cutoffs = (
+    return (
         attach(rows.selectExpr(*by, f"{drawn} AS _draw"), quotas, by)
         .where(f"quota > 0 AND {expected_rank} < quota + {slack}")
         .groupBy(*by, "quota", F.expr(band))
@@ -46,8 +59,6 @@ def mark_sample(rows: DataFrame, quotas: DataFrame, by: Sequence[str], drawn: st
         .agg(F.expr("max(get(sort_array(draws), try_cast(place - 1 AS int))) AS found"))
         .selectExpr(*by, "coalesce(found, raise_error('Draws are not uniform')) AS _cutoff")
     )
-    marked = attach(rows, settle(cutoffs), by, "left")
-    return marked.withColumn(name, F.expr(f"coalesce({drawn} <= _cutoff, false)")).drop("_cutoff")
 
 
 def hold_out(
@@ -63,7 +74,15 @@ def hold_out(
     parts, whole = as_fraction(share).as_integer_ratio()
     quota = f"(count(*) * {parts} + {whole - 1}) div {whole} AS quota"
     quotas = rows.groupBy(*strata).agg(*exprs("count(*) AS n", quota))
-    return mark_sample(rows, settle(quotas), strata, draw("holdout", seed, *identity), "held_out")
+    quotas = settle(quotas) if strata else in_memory(quotas)
+    return mark_sample(rows, quotas, strata, draw("holdout", seed, *identity), "held_out")
+
+
+def _fold_ends(n: str, n_folds: int) -> list[str]:
+    """SQL for the place among ``n`` rows at which each fold but the last ends. Larger folds come first."""
+    if n_folds < 2:
+        raise ValueError(f"Cross-validation needs at least two folds, not {n_folds}")
+    return [f"{k} * ({n} div {n_folds}) + least({k}, {n} % {n_folds})" for k in range(1, n_folds)]
 
 
 def assign_folds(rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS) -> DataFrame:
@@ -71,16 +90,24 @@ def assign_folds(rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS)
 
     ``order`` must tell the rows apart. Only those columns are ranked; the rows themselves stay in place.
     """
-    if n_folds < 2:
-        raise ValueError(f"Cross-validation needs at least two folds, not {n_folds}")
-    places = rows.select("label", *order)
+    places, ends = rows.select("label", *order), _fold_ends("_n", n_folds)
     ranked = Series.plan(places, ["label"], order).scan(places, {"_place": position(), "_n": total("1")})
     place = f"struct({listed(order)})"
-    first_places = (f"{k} * (_n div {n_folds}) + least({k}, _n % {n_folds}) + 1" for k in range(1, n_folds))
     starts = (
-        ranked.where(f"_place IN ({', '.join(first_places)})")
+        ranked.where(f"_place - 1 IN ({', '.join(ends)})")
         .groupBy("label")
         .agg(F.expr(f"collect_list({place}) AS _starts"))
     )
     fold = " + ".join(["1", *(f"if({place} >= get(_starts, {n}), 1, 0)" for n in range(n_folds - 1))])
     return attach(rows, settle(starts), ["label"], "left").withColumn("fold", F.expr(fold)).drop("_starts")
+
+
+def draw_folds(rows: DataFrame, drawn: str, n_folds: int = N_FOLDS) -> DataFrame:
+    """``assign_folds`` in the order of a random draw. Only the draws near the folds' ends are shuffled and sorted."""
+    ends = f"posexplode(array({', '.join(_fold_ends('n', n_folds))})) AS (_end_no, quota)"
+    quotas = settle(rows.groupBy("label").agg(F.expr("count(*) AS n")).selectExpr("*", ends))
+    per_end = rows.withColumn("_end_no", F.expr(f"explode(sequence(0, {n_folds - 2}))"))
+    cutoffs = _cutoffs(per_end, quotas, ["label", "_end_no"], drawn)
+    last_draws = _held_like(quotas, cutoffs.groupBy("label").agg(F.expr("collect_list(_cutoff) AS _cutoffs")))
+    fold = " + ".join(["1", *(f"if({drawn} > get(_cutoffs, {n}), 1, 0)" for n in range(n_folds - 1))])
+    return attach(rows, last_draws, ["label"], "left").withColumn("fold", F.expr(fold)).drop("_cutoffs")

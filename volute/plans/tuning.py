@@ -15,10 +15,10 @@ from volute.functions.metrics import COUNTS
 from volute.operators.boosting import PARAMS_SCHEMA, TreeParams, count_cells
 from volute.operators.cleaner import Cleaning
 from volute.operators.components import Components
-from volute.operators.lookups import attach, local_table, settle
+from volute.operators.lookups import attach, in_memory, local_table
 from volute.operators.model import FailureModel
 from volute.operators.rebalancing import Rebalancer, resampling_report
-from volute.operators.sampling import N_FOLDS, assign_folds, hold_out
+from volute.operators.sampling import N_FOLDS, draw_folds, hold_out
 from volute.operators.scaling import MAIN_FIT, Scaler
 from volute.operators.search import GRID, N_TRIALS, best_trial, guided_search, run_trials, trials_table
 from volute.operators.training import Fits, fit_per_fold
@@ -150,11 +150,11 @@ def _balance_then_split(rows: DataFrame, rebalancer: Rebalancer, output: Output)
         output.write(row_counts=resampling_report(rows, projected).drop("fit_id"), component_variances=variances)
 
     def enter_fits() -> DataFrame:
-        split = hold_out(projected, identity=identity).withColumn("shuffled", F.expr(draw("shuffle", SEED, *identity)))
-        folded = assign_folds(split.where("NOT held_out"), ["shuffled", *identity])
+        split = hold_out(projected, identity=identity)
+        folded = draw_folds(split.where("NOT held_out"), draw("shuffle", SEED, *identity))
         return fit_per_fold(folded, with_main_fit=True).unionByName(split.where("held_out"))
 
     entered, spreads, _ = side_by_side(
-        spark, enter_fits, lambda: settle(components.spreads(spark).withColumn("fit_id", every_fit)), report
+        spark, enter_fits, lambda: in_memory(components.spreads(spark).withColumn("fit_id", every_fit)), report
     )
     return Fits(components.with_scaling(spark, scaler), count_cells(entered, spreads))
