@@ -56,6 +56,20 @@ def test_new_forms_of_an_insult_and_odd_rows(spark):
     assert all(0 <= row["score"] <= 1 for row in rest)
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, tiny_limits):
+    training = documents(spark, [remark(n, "" if n % 15 else "grobnak дурнак") for n in range(150)])
+    marks = labels(spark, [(n, int(n % 15 == 0)) for n in range(150)])
+    texts = [remark(1_000, "GROBNAKish ДУРНАК"), remark(1_000), *ODD_TEXTS[:-1], prose(500, seed=2)]
+    docs = documents(spark, texts, ["log_ratio", "digest", "evidence", "word"])
+    docs = docs.union(docs)
+    broadcast, joined = (
+        pd.DataFrame(by_id(score_toxicity(docs, fit_toxicity(training, marks, **limit))))
+        for limit in ({}, {"max_ngrams": 50})
+    )
+    assert joined.predicted[:4].tolist() == [1, 1, 0, 0]
+    pd.testing.assert_frame_equal(joined, broadcast, rtol=0, atol=1e-7)
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 0)]])
 def test_without_toxic_examples_nothing_is_flagged(spark, marks):
     docs = documents(spark, ["some words", None])

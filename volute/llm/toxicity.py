@@ -9,24 +9,28 @@ is the difference between its two log-likelihoods per word, and a logistic curve
 
 Repeats of a word within a document say little that is new. They count once in training and by their logarithm in
 scoring.
+
+Every counted n-gram is part of the model. A small model is broadcast whole, and a larger one stays in tables and is
+reached by joins, with the same scores.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volute.functions.draws import draw, unit_interval
-from volute.llm.batches import Memo, annotate, per_worker, sum_tallies
-from volute.llm.tables import most_frequent
-from volute.llm.words import Words, byte_grams, last_bytes, letter_words
+from volute.llm.batches import Memo, annotate, as_lists, per_worker, sum_tallies
+from volute.llm.tables import most_frequent, unused_name
+from volute.llm.words import MAX_TABLE_WORD_BYTES, Words, WordTable, byte_grams, last_bytes, letter_words
+from volute.operators.lookups import join_side
 from volute.schema import SEED
-from volute.sources.folders import materialize
+from volute.sources.folders import materialize, scratch_scope
 
 ORDER = 7
 # Above 1, so that an n-gram which a class has seen only once is left wholly to the shared counts.
@@ -35,11 +39,13 @@ TOXIC_WORD_SHARE = 0.02
 # Up to this multiple of its ordinary rate, an n-gram in toxic documents is put down to their ordinary words.
 ORDINARY_ALLOWANCE = 2
 MAX_TRAINING_DOCS = 200_000
+# A model of more n-grams than this is joined instead of broadcast.
 MAX_NGRAMS = 1 << 20
 # The curve is fitted on documents that the counts behind their evidence have not seen, one fold at a time.
 N_FOLDS = 3
 
-_COUNTS = [f"{kind}_{fold}" for fold in range(N_FOLDS) for kind in ("ordinary", "toxic")]
+_CLASSES = ("ordinary", "toxic")
+_COUNTS = [f"{kind}_{fold}" for fold in range(N_FOLDS) for kind in _CLASSES]
 
 
 class KneserNey:
@@ -120,6 +126,100 @@ class ToxicityModel:
         return annotate(docs, "text", lambda texts: [judge().evidence(letter_words(texts))], "log_ratio double")
 
 
+def _smoothed(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """``KneserNey`` on a stored table: each ``gram`` with its probability per class in place of its counts.
+
+    An n-gram whose counts are all zero was never seen, and changes no other's probability. At most 256 n-grams share a
+    context or an end, so no key is hot.
+    """
+    classes, context = counts.columns[1:], Window.partitionBy(F.shiftright("gram", 8))
+    chance, columns = F.lit(1 / 256), []
+    if order > 1:
+        end, seen = F.col("gram") % (1 << 8 * (order - 1)), F.expr(" + ".join(classes)) > 0
+        continuations = materialize(counts.groupBy(end.alias("gram")).agg(F.count_if(seen).alias("shared")))
+        lower = _smoothed(continuations, order - 1).toDF("ending", "lower")
+        counts, chance = counts.withColumn("ending", end).join(lower.hint("merge"), "ending"), F.col("lower")
+    for name in classes:
+        kept, total = F.greatest(F.col(name) - DISCOUNT, F.lit(0)), F.greatest(F.sum(name).over(context), F.lit(1))
+        # Rounded to single precision, as ``KneserNey`` holds them.
+        chance = (kept / total).cast("float") + (1 - F.sum(kept).over(context) / total).cast("float") * chance
+        columns.append(chance.alias(name))
+    return counts.select("gram", *columns)
+
+
+def _weighed_vocabulary(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every different ``word`` of the texts, with its ``n`` occurrences and its log ``ratio`` under the counts."""
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            words = letter_words(batch["text"])
+            yield pa.table([words.distinct, words.counts()], ["word", "n"])
+
+    counted = sum_tallies(texts.select("text"), tallies, "word string, n long")
+    vocabulary = materialize(counted.withColumn("word_no", F.monotonically_increasing_id()))
+    spelled = annotate(vocabulary, "word", lambda words: [as_lists(*_grams(words))], "grams array<long>")
+    uses = spelled.select("word_no", F.explode("grams").alias("gram"))
+    every_gram = counts.join(uses.select("gram").distinct(), "gram", "full").fillna(0)
+    by_gram = _smoothed(materialize(every_gram)).selectExpr("gram", "ln(toxic / ordinary) AS ratio")
+    # Where the classes agree, an n-gram adds nothing to its word's sum.
+    sums = uses.join(join_side(by_gram.where("ratio != 0")), "gram").groupBy("word_no").agg(F.sum("ratio").alias("own"))
+    as_toxic, as_ordinary = math.log(TOXIC_WORD_SHARE) + F.col("own"), F.lit(math.log1p(-TOXIC_WORD_SHARE))
+    mixed = F.greatest(as_toxic, as_ordinary) + F.log1p(F.exp(-F.abs(as_toxic - as_ordinary)))
+    return materialize(vocabulary.join(sums, "word_no", "left").select("word", "n", mixed.alias("ratio")).fillna(0))
+
+
+def _mean_ratios(texts: DataFrame, vocabulary: DataFrame, n_broadcast: int) -> DataFrame:
+    """Each ``digest`` of the texts with its evidence. Frequent words are broadcast, and all others are joined."""
+    short = vocabulary.where(F.octet_length("word") <= MAX_TABLE_WORD_BYTES)
+    head = most_frequent(short, F.col("n"), n_broadcast).select("word", "ratio").toArrow()
+    shared = per_worker(texts.sparkSession, lambda: (WordTable(head["word"].combine_chunks()), np.array(head["ratio"])))
+
+    def look_up(batch: pa.Array) -> tuple:
+        (table, known), words = shared(), letter_words(batch)
+        (found, places), (owners, codes, counts) = table.find(words.distinct), words.bags()
+        ratios, weights, is_rare = np.zeros(len(found)), 1 + np.log(counts), ~found[codes]
+        ratios[found] = known[places]
+        shares = weights / np.bincount(owners, weights)[owners]
+        rare = pa.StructArray.from_arrays([words.distinct.take(codes[is_rare]), shares[is_rare]], ["word", "share"])
+        offsets = np.searchsorted(owners[is_rare], np.arange(len(batch) + 1))
+        return np.bincount(owners, shares * ratios[codes], len(batch)), as_lists(rare, offsets)
+
+    begun = annotate(texts, "text", look_up, "part double, rare array<struct<word string, share double>>")
+    begun = materialize(begun.drop("text").dropDuplicates(["digest"]))
+    rest = begun.select("digest", F.inline("rare")).join(vocabulary.select("word", "ratio").hint("merge"), "word")
+    parts = begun.select("digest", "part").union(rest.selectExpr("digest", "share * ratio"))
+    return parts.groupBy("digest").agg(F.sum("part"))
+
+
+@dataclass(frozen=True)
+class StoredToxicityModel:
+    """A ``ToxicityModel`` of any size. Its counts are a scratch table, which lasts until the application ends."""
+
+    counts: DataFrame
+    n_broadcast: int
+    slope: float = 0.0
+    intercept: float = 0.0
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, n_broadcast: int) -> "StoredToxicityModel":
+        """A model with a flat curve, from each ``gram`` with its ``ordinary`` and ``toxic`` counts."""
+        n_ordinary, n_toxic = counts.agg(*(F.coalesce(F.sum(kind), F.lit(0)) for kind in _CLASSES)).first()
+        explained = ORDINARY_ALLOWANCE * F.col("ordinary") * (n_toxic / max(n_ordinary, 1))
+        return cls(counts.withColumn("toxic", F.greatest(F.col("toxic") - explained, F.lit(0))), n_broadcast)
+
+    def with_evidence(self, docs: DataFrame) -> DataFrame:
+        """Add ``log_ratio`` as ``ToxicityModel`` does. The texts are read twice more, and never stored."""
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+        texts = docs.select("text", digest.alias("digest"))
+        key, value = unused_name(docs, "digest"), unused_name(docs, "evidence")
+        evidence = _mean_ratios(texts, _weighed_vocabulary(texts, self.counts), self.n_broadcast).toDF(key, value)
+        judged = docs.join(join_side(evidence), digest == F.col(key), "left")
+        return judged.withColumn("log_ratio", F.col(value)).drop(key, value)
+
+
+Model = ToxicityModel | StoredToxicityModel
+
+
 def _training_texts(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
     """``text``, ``toxic`` and ``fold`` of up to ``max_docs`` random labelled documents. Copies share a fold."""
     valid = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -130,8 +230,8 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFr
     return materialize(texts.selectExpr("*", f"pmod(xxhash64(text), {N_FOLDS}) AS fold"))
 
 
-def _count_grams(training: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams in order, and their counts by fold and class."""
+def _count_grams(training: DataFrame) -> DataFrame:
+    """Every ``gram``, with its counts by fold and class."""
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
@@ -143,10 +243,22 @@ def _count_grams(training: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.n
             weights = (np.repeat(own, np.diff(offsets)) for own in n_docs.reshape(-1, len(_COUNTS)).T)
             yield pa.table([grams, *(np.bincount(places, own).astype(np.int64) for own in weights)], ["gram", *_COUNTS])
 
-    counted = materialize(sum_tallies(training, tallies, ", ".join(f"{name} long" for name in ["gram", *_COUNTS])))
-    kept = most_frequent(counted, F.expr(" + ".join(_COUNTS)), max_ngrams).toArrow().sort_by("gram")
-    counts = np.column_stack([kept[name].to_numpy() for name in _COUNTS])
-    return kept["gram"].to_numpy(), counts.reshape(len(kept), N_FOLDS, 2)
+    return materialize(sum_tallies(training, tallies, ", ".join(f"{name} long" for name in ["gram", *_COUNTS])))
+
+
+def _model_maker(counted: DataFrame, max_ngrams: int) -> Callable[[list[int]], Model]:
+    """A function from some folds to the model of all their n-grams, which is in memory if there are few enough."""
+
+    def stored(folds: list[int]) -> StoredToxicityModel:
+        sums = (sum(F.col(f"{kind}_{fold}") for fold in folds).alias(kind) for kind in _CLASSES)
+        return StoredToxicityModel.from_counts(counted.select("gram", *sums), max_ngrams)
+
+    if counted.count() > max_ngrams:
+        return stored
+    held = counted.toArrow().sort_by("gram")
+    grams = held["gram"].to_numpy()
+    counts = np.column_stack([held[name].to_numpy() for name in _COUNTS]).reshape(len(held), N_FOLDS, 2)
+    return lambda folds: ToxicityModel.from_counts(grams, sum(counts[:, fold] for fold in folds))
 
 
 def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -170,26 +282,26 @@ def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, flo
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS, max_ngrams: int = MAX_NGRAMS
-) -> ToxicityModel:
+) -> Model:
     """Learn from the whole ``text`` of up to ``max_training_docs`` documents whose ``doc_id`` has a ``toxic`` label.
 
-    The model keeps the ``max_ngrams`` most frequent n-grams, which bounds its broadcast; rarer ones back off. Labels
+    The model keeps every n-gram: ``max_ngrams`` bounds the n-grams or words broadcast, and changes no score. Labels
     other than 0 and 1 are ignored, and a document that has both is toxic. Repeated documents each add to the counts.
     Without both classes every text gets the same score, which is below one half unless all labels are toxic.
     """
     training = _training_texts(docs, labels, max_training_docs)
-    grams, counts = _count_grams(training, max_ngrams)
-    totals, judged = counts.sum(axis=1), []
-    for fold in range(N_FOLDS):
-        of_other_folds = ToxicityModel.from_counts(grams, totals - counts[:, fold])
-        unseen = of_other_folds.with_evidence(training.where(f"fold = {fold}"))
-        judged.append(unseen.groupBy("doc_id", "toxic").agg(F.max("log_ratio").alias("log_ratio")).toArrow())
+    model_of, folds, judged = _model_maker(_count_grams(training), max_ngrams), list(range(N_FOLDS)), []
+    for fold in folds:
+        of_other_folds = model_of([other for other in folds if other != fold])
+        with scratch_scope():
+            unseen = of_other_folds.with_evidence(training.where(f"fold = {fold}"))
+            judged.append(unseen.groupBy("doc_id", "toxic").agg(F.max("log_ratio").alias("log_ratio")).toArrow())
     judged = pa.concat_tables(judged).sort_by("doc_id")
     slope, intercept = _logistic_curve(judged["log_ratio"].to_numpy(), judged["toxic"].to_numpy())
-    return replace(ToxicityModel.from_counts(grams, totals), slope=slope, intercept=intercept)
+    return replace(model_of(folds), slope=slope, intercept=intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``log_ratio``, a ``score`` from 0 to 1 and ``predicted``, replacing columns of the same names.
 
     Only the whole ``text`` is read, so repeated rows agree. A text that is null or has no words gives no evidence
