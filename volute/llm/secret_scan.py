@@ -5,6 +5,9 @@ encoding that can spell it: chi-squared uniformity over the alphabet, runs of ch
 correlation. The tests try to clear a token by showing that it is not random. Their power grows with length, so the
 Benjamini-Hochberg procedure sets a threshold per encoding and length band over the whole corpus, which bounds the
 expected share of real keys among the tokens cleared. A token that is not cleared is reported.
+
+A long token is a run of 16 or more base-64 characters that is not a plain word or number. Where a run mixes the two
+base-64 alphabets, as a path with hyphens does, its longest stretches in each alphabet are the tokens.
 """
 
 import codecs
@@ -37,7 +40,9 @@ ENCODINGS = {
     "base 64 for URLs": (ascii_uppercase, ascii_lowercase, digits, "-_"),
 }
 # Shorter tokens give the tests too little to go on.
-TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+MIN_TOKEN_LENGTH = 16
+TOKEN = rf"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}"
+ONE_ALPHABET_TOKENS = [rf"[A-Za-z0-9{symbols}]{{{MIN_TOKEN_LENGTH},}}" for symbols in ("+/", "_-")]
 PLAIN_WORD_OR_NUMBER = r"^(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)$"
 FALSE_DISCOVERY_RATE = 0.05
 MASK = "[REDACTED]"
@@ -186,6 +191,17 @@ def randomness_p_value(token: Column) -> Column:
     return _let(_encoding_of(token), lambda encoding: F.when(encoding.isNotNull(), _battery(token, encoding)))
 
 
+def _spellable_parts(run: Column) -> Column:
+    """A match of ``TOKEN`` if an encoding spells it, and otherwise its maximal runs per alphabet, which may overlap."""
+
+    def in_text(part: Column) -> Column:
+        start, end = run.start + part.start, run.start + part.end
+        return F.struct(part.value.alias("value"), start.alias("start"), end.alias("end"))
+
+    parts = F.concat(*(_matches(run.value, pattern) for pattern in ONE_ALPHABET_TOKENS))
+    return F.when(_encoding_of(run.value).isNotNull(), F.array(run)).otherwise(F.transform(parts, in_text))
+
+
 def _tested_tokens(text: Column) -> Column:
     """The text's candidates, each with its ``stratum`` and a ``level`` that rises as its p-value falls."""
 
@@ -201,10 +217,8 @@ def _tested_tokens(text: Column) -> Column:
             level.alias("level"),
         )
 
-    def could_be_key(found: Column) -> Column:
-        return ~found.value.rlike(PLAIN_WORD_OR_NUMBER) & _encoding_of(found.value).isNotNull()
-
-    return F.transform(F.filter(_matches(text, TOKEN), could_be_key), tested)
+    tokens = F.flatten(F.transform(_matches(text, TOKEN), _spellable_parts))
+    return F.transform(F.filter(tokens, lambda found: ~found.value.rlike(PLAIN_WORD_OR_NUMBER)), tested)
 
 
 def _clearing_levels(tokens: DataFrame, false_discovery_rate: float) -> list[int]:
@@ -227,8 +241,8 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     """Add ``secrets``, the spans found in each whole ``text``, replacing a column of that name.
 
     A span has a ``kind`` from ``KINDS``, and a ``start`` and exclusive ``end`` in code points that cover the whole
-    match. Spans are ordered by start and then by kind, and those of different kinds may overlap. Null and empty texts
-    have no spans, and repeated rows have the same. The texts are read once more for the thresholds, and never stored.
+    match. Spans are ordered by start and then by kind, and they may overlap. Null and empty texts have no spans, and
+    repeated rows have the same. The texts are read once more for the thresholds, and never stored.
     """
     text = F.coalesce("text", F.lit(""))
     tokens = _tested_tokens(text)
