@@ -43,3 +43,8 @@ def assert_whole_and_bounded(sizes: list[int]) -> None:
 def test_operating_modes_are_fitted_in_bounded_tasks(spark, fleet, points_per_task):
     assert features.operating_mode_clusters(spark, fleet).count() == N_READINGS
     assert_whole_and_bounded(points_per_task)
+
+
+def test_a_cleaner_fits_its_clusters_in_bounded_tasks(spark, fleet, points_per_task):
+    Cleaner.fit(load(spark, fleet, "sensor_readings"), Cleaning("cluster", 90))
+    assert_whole_and_bounded(points_per_task)
