@@ -48,3 +48,9 @@ def test_operating_modes_are_fitted_in_bounded_tasks(spark, fleet, points_per_ta
 def test_a_cleaner_fits_its_clusters_in_bounded_tasks(spark, fleet, points_per_task):
     Cleaner.fit(load(spark, fleet, "sensor_readings"), Cleaning("cluster", 90))
     assert_whole_and_bounded(points_per_task)
+
+
+def test_imputed_clusters_are_fitted_in_bounded_tasks(spark, fleet, points_per_task):
+    sizes = features.cluster_impute(spark, fleet).groupBy("cluster_no").count()
+    assert dict(sizes.collect()) == dict.fromkeys(range(1, 6), N_READINGS // 5)
+    assert_whole_and_bounded(points_per_task)
