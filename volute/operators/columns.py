@@ -59,6 +59,12 @@ def _with_masks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", *masks)
 
 
+def with_missing_bits(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, tuple[str, int]]]:
+    """The rows with masks that have a bit set for each missing value, and each column's mask and bit."""
+    words = zip(_mask_names(columns), batched(columns, _BITS_PER_MASK))
+    return _with_masks(rows, columns), {name: (mask, bit) for mask, names in words for bit, name in enumerate(names)}
+
+
 def null_profile(
     rows: DataFrame, columns: Sequence[str], identity: Sequence[str] = (), max_null_pct: float = MAX_NULL_PCT
 ) -> DataFrame:

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from volute.functions.clock import elapsed_seconds
 from volute.functions.sql import exprs, row_per_column
-from volute.operators.columns import MAX_NULL_PCT, missing_as_null
+from volute.operators.columns import MAX_NULL_PCT, missing_as_null, with_missing_bits
 from volute.operators.history import timed
-from volute.operators.series import Series, following, last_present, position, running_max, running_sum
+from volute.operators.series import Measure, Series, following, last_present, position, running_max, running_sum
 from volute.schema import sensor_columns
 
+# How many readings to each side are looked at to rule out a short gap. Longer gaps are counted in full.
+MAX_REACH = 8
+
 
 def fill_audit(readings: DataFrame, series: Series) -> DataFrame:
     """Per pump and sensor: how many values are present, filled and left missing, and the age of the oldest fill."""
@@ -32,13 +35,25 @@ def fill_audit(readings: DataFrame, series: Series) -> DataFrame:
     )
 
 
+def _lasting_bits(mask: str, reach: int) -> Measure:
+    """The mask's bits that stay set for ``reach`` rows to either side, or up to the edge of the row's slice."""
+    before, after = (
+        " & ".join(["{value}", *(f"{side}({{value}}, {step + 1}, -1L) OVER {{ordered}}" for step in range(reach))])
+        for side in ("lag", "lead")
+    )
+    return Measure(mask, f"({before}) | ({after})", "count(*)", "{value}", merge="{own}", window_counts_rows=True)
+
+
 def outages(readings: DataFrame, series: Series, min_readings: int = 10) -> DataFrame:
     """The runs of at least ``min_readings`` consecutive readings of a pump that miss a sensor.
 
-    A sensor's count of present values stands still during an outage, so it serves as the outage's number.
+    A sensor's count of present values stands still during an outage, so it serves as the outage's number. Each of its
+    readings has at least half of the others on one side, which rules out the many short gaps before they are grouped.
     """
     sensors = sensor_columns(readings)
+    rows, bits = with_missing_bits(missing_as_null(timed(readings), sensors), sensors)
     measures = {
+        **{mask: _lasting_bits(mask, min(min_readings // 2, MAX_REACH)) for mask, _ in bits.values()},
         **{f"{sensor}_seen": running_sum(f"int({sensor} IS NOT NULL)") for sensor in sensors},
         **{f"{sensor}_last": last_present(sensor) for sensor in sensors},
         "seq_no": position(),
@@ -46,12 +61,13 @@ def outages(readings: DataFrame, series: Series, min_readings: int = 10) -> Data
     }
 
     def cell(sensor: str) -> dict[str, str]:
-        return {"missing": f"{sensor} IS NULL", "outage_no": f"{sensor}_seen", "carried_value": f"{sensor}_last"}
+        lasting = "getbit({}, {}) = 1".format(*bits[sensor])
+        return {"lasting": lasting, "outage_no": f"{sensor}_seen", "carried_value": f"{sensor}_last"}
 
     return (
-        series.scan(missing_as_null(timed(readings), sensors), measures, distinct=True)
+        series.scan(rows, measures, distinct=True)
         .selectExpr("pump_id", "ts", "reading_id", "seq_no", "next_id", row_per_column("sensor", sensors, cell))
-        .where("missing")
+        .where("lasting")
         .groupBy("pump_id", "sensor", "outage_no")
         .agg(
             *exprs(

@@ -18,6 +18,7 @@ from volute.schema import SEED
 from volute.sources.folders import materialize
 
 MIN_SLICE_ROWS = 4_000
+# This also holds for a series that is left whole, which is a single slice.
 MAX_SLICE_ROWS = 500_000
 MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 32
@@ -122,8 +123,8 @@ def _windows(partition: Sequence[str], order: Sequence[str]) -> dict[str, str]:
 
 
 def _slice_rows(n_rows: int, parallelism: int) -> int:
-    fair_share = n_rows // (max(parallelism, 8) * UNCUT_SLICES)
-    return max(MIN_SLICE_ROWS, min(fair_share, MAX_SLICE_ROWS), math.ceil(n_rows / MAX_SLICES))
+    longest_uncut = min(n_rows // max(parallelism, 8), MAX_SLICE_ROWS)
+    return max(MIN_SLICE_ROWS, longest_uncut // UNCUT_SLICES, math.ceil(n_rows / MAX_SLICES))
 
 
 def _evenly_spaced(sample: DataFrame, keys: Sequence[str], step: int, n_ranges: int) -> DataFrame:
@@ -197,9 +198,7 @@ class Series:
         so dropping them needs no other.
         """
         unshuffled = self._sliced(rows) if self.cuts else rows
-        rows = self._without_floods(unshuffled) if distinct else unshuffled
-        if self.n_tasks:
-            rows = rows.repartition(self.n_tasks, *map(quoted, self._piece))
+        rows = self._dealt(self._without_floods(unshuffled) if distinct else unshuffled)
         for measures in steps:
             rows = unshuffled = self._measure(rows, unshuffled, measures, distinct)
             distinct = False
@@ -209,6 +208,9 @@ class Series:
     def _piece(self) -> list[str]:
         return [*self.keys, "_slice"] if self.cuts else [*self.keys]
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.n_tasks, *map(quoted, self._piece)) if self.n_tasks else rows
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice, which is the count of cuts up to it. A series that is left whole gets -1."""
         points = rows.selectExpr("*", f"struct({listed([*self.keys, *self.order])}) AS _point")
@@ -270,7 +272,7 @@ class Series:
             (of_distinct if distinct and measure.summary_counts_rows else of_all).append(summary)
         parts = [rows.groupBy(*piece).agg(*exprs(*of_all))] if of_all else []
         if of_distinct:
-            first_copies = self._windowed(self._without_floods(rows), [], distinct)
+            first_copies = self._windowed(self._dealt(self._without_floods(rows)), [], distinct)
             parts.append(first_copies.groupBy(*piece).agg(*exprs(*of_distinct)))
         summaries = parts[0]
         if len(parts) > 1:
