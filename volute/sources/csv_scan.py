@@ -1,20 +1,24 @@
 """Reading CSV tables whose columns and types are not known beforehand."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import chain, count
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.functions.csv_text import as_exact_time, as_number, as_text, is_missing, scanned_type, split_fields
-from volute.functions.sql import computed_once, quoted
-from volute.operators.lookups import attach, fetch, local_table, settle
-from volute.operators.series import Series, position
+from volute.functions.sql import computed_once, exprs, quoted
+from volute.operators.lookups import attach, fetch, local_table, settle, store_and_attach
+from volute.operators.series import Series, running_sum
 from volute.sources.folders import materialize
 
 # Any number of files may share a header.
 MAX_DIFFERENT_HEADERS = 1_000
+# Rows are numbered from one summary per this many lines, which bounds the rejects that each row is compared with.
+STRETCH_LINES = 4_096
 
 # The numeric types, narrowest first.
 _NUMERIC = ("bigint", "decimal(38,0)", "double")
@@ -41,7 +45,7 @@ def scan_csv(
     ``types`` fixes the types of some columns, whose unfitting values then become null. ``order_as`` names a further
     column that numbers the rows from 1, by file name and line.
     """
-    lines = materialize(
+    lines = (
         spark.read.text(path)
         .where("value != ''")
         .selectExpr(
@@ -51,37 +55,73 @@ def scan_csv(
             "value AS raw_line",
         )
     )
-    first_line = F.expr("min(struct(block_start, line_id)).line_id AS line_id")
-    headers = settle(attach(lines, settle(lines.groupBy("file").agg(first_line).drop("file")), ["line_id"]))
+    headers = settle(_first_lines(lines))
     names, layouts = _layouts(headers)
-    files = attach(headers, layouts, ["raw_line"]).selectExpr("file", "line_id AS header_id", "n_fields", "places")
+    files = attach(headers, layouts, ["raw_line"]).selectExpr(
+        "file", "xxhash64(raw_line) AS header_hash", "n_fields", "places"
+    )
     reason = "CASE WHEN fields IS NULL THEN 'open_quote' WHEN size(fields) != n_fields THEN 'wrong_field_count' END"
     judged = (
         attach(lines, settle(files), ["file"])
-        .where("line_id != header_id")
         .selectExpr("*", computed_once({"fields": split_fields("raw_line")}))
         .selectExpr("*", f"{reason} AS reason")
     )
-    split = materialize(
+    stored = materialize(
         judged.selectExpr(
             "file",
             "block_start",
             "line_id",
+            "xxhash64(raw_line) = header_hash AS may_be_header",
             "reason",
             "if(reason IS NULL, NULL, raw_line) AS raw_line",
             *(f"get(fields, get(places, {n})) AS field{n}" for n in range(len(names))),
         )
     )
+    # Every reading of the files may give other line ids, so the headers' ids are taken from the stored lines.
+    first_line = F.expr("min(struct(block_start, line_id)).line_id AS header_id")
+    header_ids = settle(stored.where("may_be_header").groupBy("file").agg(first_line))
+    split = attach(stored, header_ids, ["file"]).where("line_id != header_id")
     accepted = split.where("reason IS NULL")
     kinds = dict(zip(names, _inferred_types(accepted, len(names)))) | dict(types or {})
     columns = [f"{_read_as(kinds[name], f'field{n}')} AS {quoted(name)}" for n, name in enumerate(names)]
     if order_as:
-        accepted = Series.plan(accepted, [], ["file", "block_start", "line_id"]).scan(accepted, {"row_no": position()})
+        accepted = _numbered_accepted(split)
         columns.append(f"row_no AS {quoted(order_as)}")
     rejects = split.where("reason IS NOT NULL").select("file", "reason", "raw_line")
     return CsvScan(accepted.selectExpr(*columns), rejects)
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each ``file`` with its first ``raw_line``. Aggregating text takes a sort, so only a few candidates enter it."""
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = pa.table(batch).group_by(["file", "block_start"], use_threads=False)
+            yield batch.filter(pc.is_in(batch["line_id"], blocks.aggregate([("line_id", "min")])["line_id_min"]))
+
+    first_line = F.expr("min_by(raw_line, struct(block_start, line_id)) AS raw_line")
+    return lines.mapInArrow(candidates, lines.schema).groupBy("file").agg(first_line)
+
+
+def _numbered_accepted(split: DataFrame) -> DataFrame:
+    """The accepted lines with their ``row_no``, for which only a summary of each stretch of lines is sorted.
+
+    A block's line ids are consecutive, so a row's number is its id, shifted, less the rejects before it in its stretch.
+    """
+    stretch = ["file", "block_start", "stretch_no"]
+    lines = split.selectExpr("*", f"line_id div {STRETCH_LINES} AS stretch_no")
+    summary = exprs(
+        "min(line_id) AS first_id",
+        "count_if(reason IS NULL) AS n_accepted",
+        "collect_list(if(reason IS NULL, NULL, line_id)) AS rejected_ids",
+    )
+    stretches = materialize(lines.groupBy(*stretch).agg(*summary))
+    counted = Series.plan(stretches, [], stretch).scan(stretches, {"n_so_far": running_sum("n_accepted")})
+    shifts = counted.selectExpr(*stretch, "n_so_far - n_accepted + 1 - first_id AS shift", "rejected_ids")
+    row_no = F.expr("line_id + shift - size(filter(rejected_ids, id -> id < line_id))")
+    return store_and_attach(lines.where("reason IS NULL"), shifts, stretch).withColumn("row_no", row_no)
+
+
 def _layouts(headers: DataFrame) -> tuple[list[str], DataFrame]:
     """The names of all columns, and for each different header its number of fields and the place of each column."""
     different = headers.groupBy("raw_line").agg(F.min("file").alias("file"))
