@@ -10,6 +10,7 @@ from volute.operators.series import Measure, Series
 MAX_SLICE_ROWS = 60
 JOBS = [
     "sensor_outages",
+    "approx_failure_neighbours",
 ]
 
 
