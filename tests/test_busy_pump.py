@@ -11,6 +11,7 @@ MAX_SLICE_ROWS = 60
 JOBS = [
     "sensor_outages",
     "approx_failure_neighbours",
+    "failure_neighbours",
 ]
 
 
