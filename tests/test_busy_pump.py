@@ -12,6 +12,7 @@ JOBS = [
     "sensor_outages",
     "approx_failure_neighbours",
     "failure_neighbours",
+    "smote_oversample",
 ]
 
 
