@@ -14,6 +14,7 @@ JOBS = [
     "failure_neighbours",
     "smote_oversample",
     "train_and_evaluate",
+    "train_classifier",
 ]
 
 
