@@ -15,6 +15,7 @@ JOBS = [
     "smote_oversample",
     "train_and_evaluate",
     "train_classifier",
+    "model_save_reload",
 ]
 
 
