@@ -16,6 +16,7 @@ JOBS = [
     "train_and_evaluate",
     "train_classifier",
     "model_save_reload",
+    "pca_loadings",
 ]
 
 
