@@ -17,6 +17,7 @@ JOBS = [
     "train_classifier",
     "model_save_reload",
     "pca_loadings",
+    "pca_project",
 ]
 
 
