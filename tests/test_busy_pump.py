@@ -18,6 +18,7 @@ JOBS = [
     "model_save_reload",
     "pca_loadings",
     "pca_project",
+    "pca_variance",
 ]
 
 
