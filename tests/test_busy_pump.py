@@ -19,6 +19,7 @@ JOBS = [
     "pca_loadings",
     "pca_project",
     "pca_variance",
+    "per_pump_models",
 ]
 
 
