@@ -21,6 +21,7 @@ JOBS = [
     "pca_variance",
     "per_pump_models",
     "rebalance_classes",
+    "rebalancing_comparison",
 ]
 
 
