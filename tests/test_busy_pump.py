@@ -22,6 +22,7 @@ JOBS = [
     "per_pump_models",
     "rebalance_classes",
     "rebalancing_comparison",
+    "backward_fill",
 ]
 
 
