@@ -23,6 +23,7 @@ JOBS = [
     "rebalance_classes",
     "rebalancing_comparison",
     "backward_fill",
+    "fill_audit",
 ]
 
 
