@@ -24,6 +24,7 @@ JOBS = [
     "rebalancing_comparison",
     "backward_fill",
     "fill_audit",
+    "saved_model_outcomes",
 ]
 
 
