@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volute.operators import clustering
 from volute.operators.columns import drop_sparse_columns, missing_as_null, one_hot, one_hot_rows
 from volute.operators.components import Components
-from volute.operators.history import READING_ID, clean_history, timed
+from volute.operators.history import READING_ID, clean_history, timed, without_repeats
 from volute.operators.scaling import as_one_fit
 from volute.plans.inputs import scaled_rows
 from volute.schema import COMPONENTS, all_sensors, feature_columns, sensor_columns
@@ -108,7 +108,7 @@ def cluster_impute(spark: SparkSession, data_dir: str, n_clusters: int = cluster
     """
     readings = timed(load(spark, data_dir, "sensor_readings"))
     sensors = sensor_columns(drop_sparse_columns(readings, sensor_columns(readings), READING_ID))
-    distinct = missing_as_null(readings.select(*READING_ID, *sensors), sensors).distinct()
+    distinct = without_repeats(missing_as_null(readings.select(*READING_ID, *sensors), sensors))
     stored = materialize(as_one_fit(distinct))
     filled = clustering.fill_from_clusters(stored, clustering.fit_cluster_fills(stored, n_clusters))
     return filled.selectExpr("reading_id", "cluster_no", *all_sensors(filled))
